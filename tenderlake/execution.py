@@ -1,10 +1,12 @@
-"""Intermediate results that survive the loss of an executor."""
+"""How jobs use the cluster: shared scratch space, caching and parallelism."""
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -31,7 +33,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, cutting their lineage."""
+    """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -44,3 +46,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a plain scan out over all cores, if its few files would leave most of them idle.
+
+    This pays before costly work such as JSON parsing. A large input is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
+def side_by_side(spark: SparkSession, action: Callable, items: Sequence) -> list:
+    """Run the Spark jobs of `action` for a few items at once. All end before an error is raised."""
+    with ThreadPoolExecutor() as threads:
+        runs = [threads.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [run.result() for run in runs]

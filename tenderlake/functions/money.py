@@ -30,13 +30,13 @@ _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\
 
 def finite_number(text: Column) -> Column:
     """Plain or exponent notation as a double. Commas, words, NaN and infinities give null."""
-    number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
-    return finite_or_null(number)
+    return finite_or_null(F.regexp_extract(text, _NUMBER, 0).try_cast("double"))
 
 
 def finite_or_null(number: Column) -> Column:
     """The number, unless it is NaN or infinite."""
-    return F.when(F.abs(number) < float("inf"), number)
+    # Infinity times zero is NaN. Unlike a condition, this lets Spark compute `number` once.
+    return F.nanvl(number + number * 0, F.lit(None))
 
 
 def value_band(value: Column) -> Column:

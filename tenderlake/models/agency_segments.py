@@ -1,12 +1,12 @@
 """Segments of agencies that buy a similar mix of sectors."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.schemas import AGENCY
-from tenderlake.scratch import cached, materialize
+from tenderlake.execution import materialize
+from tenderlake.models.fitting import fit_kmeans
 
 SHARES = {
     "Obras": "share_obras",
@@ -16,11 +16,9 @@ SHARES = {
     "Outros": "share_outros",
 }
 
-_AGENCIES_PER_TASK = 100_000
-
 
 def segment_agencies(
-    notices: DataFrame, max_segments: int = 5, min_notices: int = 20, restarts: int = 3
+    notices: DataFrame, max_segments: int = 5, min_notices: int = 20, starts: int = 4
 ) -> DataFrame:
     """Each agency with enough notices: its sector shares, `segment_no` and `distance` to its mean.
 
@@ -40,11 +38,8 @@ def segment_agencies(
         .where(F.col("notice_count") >= min_notices)
     )
     points = materialize(VectorAssembler(inputCols=shares, outputCol="features").transform(mixes))
-    agency_count = points.count()
-    if agency_count:
-        assigned = _best_model(points, agency_count, max_segments, restarts).transform(points)
-    else:
-        assigned = points.withColumn("prediction", F.lit(0))
+    model = fit_kmeans(points, AGENCY, starts, k=max_segments, maxIter=100, tol=1e-5)
+    assigned = model.transform(points) if model else points.withColumn("prediction", F.lit(0))
 
     # At most `max_segments` rows.
     means = assigned.groupBy("prediction").agg(F.array(*map(F.avg, shares)).alias("mean"))
@@ -56,14 +51,3 @@ def segment_agencies(
     return assigned.join(F.broadcast(segments), "prediction").select(
         *mixes.columns, "segment_no", F.sqrt(sum(squares)).alias("distance")
     )
-
-
-def _best_model(points: DataFrame, count: int, max_segments: int, restarts: int) -> KMeansModel:
-    # A seed gives the same start only on the same layout, so the layout follows from the data.
-    laid_out = points.repartition(count // _AGENCIES_PER_TASK + 1, AGENCY)
-    with cached(laid_out.sortWithinPartitions(AGENCY)) as train:
-        models = [
-            KMeans(k=max_segments, seed=seed, maxIter=100, tol=1e-5).fit(train)
-            for seed in range(restarts)
-        ]
-    return min(models, key=lambda model: round(model.summary.trainingCost, 6))

@@ -2,17 +2,16 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.functions.dates import utc_midnight
 from tenderlake.models.features import categories, plain_words, with_features
+from tenderlake.models.fitting import fit_logistic
 from tenderlake.operators.notices import LANDING_ORDER, sightings
 from tenderlake.schemas import AGENCY, CANCELLED_STATUSES, KEY, VALUE
-from tenderlake.scratch import materialize
+from tenderlake.execution import materialize
 
 _HASH_BITS = 16
 _CATEGORIES = ("modalidade_id", AGENCY, "uf")
@@ -40,23 +39,24 @@ def score_cancellation_risk(records: DataFrame, test_from: date) -> DataFrame:
         .select("*", "first.*")
     )
     shown = (KEY, "data_role", "cancelled")
-    examples = materialize(_with_risk_features(notices).select(*shown, "label", "features"))
+    examples = materialize(
+        with_features(notices, _risk_tokens(), _HASH_BITS).select(*shown, "label", "features")
+    )
     train = examples.where(F.col("data_role") == "train")
     train_size, base_rate = train.agg(F.count("*"), F.zeroifnull(F.avg("label"))).first()
     if base_rate in (0, 1):
         return examples.select(*shown, F.lit(base_rate).alias("risk"))
 
-    model = LogisticRegression(regParam=10 / train_size, standardization=False, maxIter=30).fit(train)
+    model = fit_logistic(train, regParam=10 / train_size, maxIter=30)
     return model.transform(examples).select(*shown, vector_to_array("probability")[1].alias("risk"))
 
 
-def _with_risk_features(notices: DataFrame) -> DataFrame:
-    sized = notices.withColumns(
-        {
-            "has_value": F.col(VALUE) > 0,
-            "magnitude": F.log(F.greatest(F.col(VALUE), F.lit(1.0))),
-        }
+def _risk_tokens() -> Column:
+    """Words, categories, and one token for each doubling that the value reaches."""
+    doublings = F.floor(F.log2(F.when(F.col(VALUE) >= 1, F.col(VALUE))))
+    size = F.transform(F.sequence(F.lit(0), doublings), lambda step: F.format_string("2^%d", step))
+    return F.concat(
+        plain_words(F.col("objeto_compra")),
+        categories(*_CATEGORIES),
+        F.coalesce(size, F.lit(["no value"])),
     )
-    tokens = F.concat(plain_words(F.col("objeto_compra")), categories(*_CATEGORIES, "has_value"))
-    assembler = VectorAssembler(inputCols=["hashed", "magnitude"], outputCol="features")
-    return assembler.transform(with_features(sized, tokens, _HASH_BITS, "hashed"))

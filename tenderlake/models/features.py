@@ -22,7 +22,7 @@ def categories(*columns: str) -> Column:
     return F.array(*[F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in columns])
 
 
-def with_features(rows: DataFrame, tokens: Column, bits: int, name: str = "features") -> DataFrame:
-    """Add a vector of 2^`bits` zeros and ones that says which `tokens` occur."""
-    hashing = HashingTF(inputCol="_tokens", outputCol=name, numFeatures=1 << bits, binary=True)
+def with_features(rows: DataFrame, tokens: Column, bits: int) -> DataFrame:
+    """Add `features`, a vector of 2^`bits` zeros and ones that says which `tokens` occur."""
+    hashing = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=1 << bits, binary=True)
     return hashing.transform(rows.withColumn("_tokens", tokens)).drop("_tokens")

@@ -2,8 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +9,10 @@ from pyspark.sql import functions as F
 from tenderlake.functions.dates import utc_midnight
 from tenderlake.functions.sectors import DEFAULT_SECTOR
 from tenderlake.models.features import plain_words, with_features
+from tenderlake.models.fitting import fit_logistic
 from tenderlake.reports.sectors import reviewed_labels
 from tenderlake.schemas import KEY
-from tenderlake.scratch import materialize
+from tenderlake.execution import materialize
 
 _HASH_BITS = 14
 
@@ -30,25 +29,15 @@ def learn_sectors(notices: DataFrame, reviews: DataFrame, test_from: date) -> Da
         .otherwise("test")
     )
     shown = (KEY, "data_role", "ramo_revisado", "ramo_mei")
-    labelled = materialize(
-        notices.join(reviewed_labels(reviews), KEY, "left")
-        .withColumn("data_role", role)
-        .select(*shown, "objeto_compra")
-    )
-    examples = with_features(labelled, plain_words(F.col("objeto_compra")), _HASH_BITS)
+    labelled = notices.join(reviewed_labels(reviews), KEY, "left").withColumn("data_role", role)
+    tokens = plain_words(F.col("objeto_compra"))
+    examples = materialize(with_features(labelled, tokens, _HASH_BITS).select(*shown, "features"))
     train = examples.where(F.col("data_role") == "train")
     train_size = train.count()
     if not train_size:
-        return labelled.select(*shown, F.lit(DEFAULT_SECTOR).alias("ramo_previsto"))
-
-    model = Pipeline(
-        stages=[
-            StringIndexer(inputCol="ramo_revisado", outputCol="label"),
-            LogisticRegression(
-                family="multinomial", regParam=1 / train_size, standardization=False, maxIter=30
-            ),
-        ]
-    ).fit(train)
-    indexer, classifier = model.stages
+        return examples.select(*shown, F.lit(DEFAULT_SECTOR).alias("ramo_previsto"))
+
+    indexer = StringIndexer(inputCol="ramo_revisado", outputCol="label").fit(train)
+    model = fit_logistic(indexer.transform(train), regParam=1 / train_size, maxIter=30)
     sector = F.lit(indexer.labels)[F.col("prediction").cast("int")]
-    return classifier.transform(examples).select(*shown, sector.alias("ramo_previsto"))
+    return model.transform(examples).select(*shown, sector.alias("ramo_previsto"))

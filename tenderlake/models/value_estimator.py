@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tenderlake.functions.dates import publication_day
 from tenderlake.models.features import categories, plain_words, with_features
 from tenderlake.schemas import AGENCY, KEY, VALUE
-from tenderlake.scratch import materialize
+from tenderlake.execution import materialize
 
 _HASH_BITS = 16
 _CATEGORIES = ("modalidade_id", AGENCY, "uf", "municipio_nome")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.operators.joins import salted_join
-from tenderlake.scratch import scratch_folder
+from tenderlake.execution import scratch_folder
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from tenderlake.operators.skew import hot_key_test
-from tenderlake.scratch import materialize
+from tenderlake.execution import materialize
 
 MAX_BROADCAST_ROWS = 100_000
 

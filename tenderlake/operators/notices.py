@@ -45,11 +45,8 @@ def with_landing_version(rows: DataFrame) -> DataFrame:
 
 
 def current_notices(records: DataFrame) -> DataFrame:
-    """One classified row per control number: its latest record, taken whole.
-
-    Classifying first keeps descriptions out of the shuffle when only the sector is wanted.
-    """
-    return latest(with_sector(sightings(records)), [KEY], LANDING_ORDER)
+    """One classified row per control number: its latest record, taken whole."""
+    return with_sector(latest(sightings(records), [KEY], LANDING_ORDER))
 
 
 def current_notices_where(records: DataFrame, condition: Column) -> DataFrame:

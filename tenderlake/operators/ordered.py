@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.operators.joins import join_null_safe
 from tenderlake.operators.skew import hot_key_test
-from tenderlake.scratch import materialize
+from tenderlake.execution import materialize
 
 SLICE = "_slice"
 
@@ -49,14 +49,12 @@ def slice_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     is_hot = hot_key_test(rows, keys)
     if is_hot is None:
         return rows
-    hot = (
-        rows.where(is_hot)
-        .withColumn("_tie", F.monotonically_increasing_id())
-        .repartitionByRange(_slice_count(rows), *keys, *order, "_tie")
-        .select(*rows.columns, F.spark_partition_id().alias(SLICE))
-    )
-    # Range boundaries differ from one evaluation to the next, so they are fixed by writing.
-    return rows.where(~is_hot).unionByName(materialize(hot), allowMissingColumns=True)
+    # Row ids let even identical rows be split. They and the range boundaries would come out
+    # differently if a lost task were computed again, so each is fixed by writing it.
+    hot = materialize(rows.where(is_hot).withColumn("_id", F.monotonically_increasing_id()))
+    ranged = hot.repartitionByRange(_slice_count(rows), *keys, *order, "_id")
+    sliced = materialize(ranged.select(*rows.columns, F.spark_partition_id().alias(SLICE)))
+    return rows.where(~is_hot).unionByName(sliced, allowMissingColumns=True)
 
 
 def look_back(

@@ -13,7 +13,7 @@ from tenderlake.functions.sectors import DEFAULT_SECTOR
 from tenderlake.functions.text import is_filled, literal_pattern
 from tenderlake.operators.joins import salted_join
 from tenderlake.schemas import KEY
-from tenderlake.scratch import materialize
+from tenderlake.execution import materialize
 
 MAX_INLINED_RULES = 500
 

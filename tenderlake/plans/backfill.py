@@ -13,7 +13,7 @@ from tenderlake.operators.periods import collection_day
 from tenderlake.operators.versions import latest
 from tenderlake.plans.gold import store_history, with_update_time
 from tenderlake.schemas import KEY
-from tenderlake.scratch import cached
+from tenderlake.execution import materialize, side_by_side
 
 
 def store_as_first_collected(lake: Lake, records: DataFrame) -> None:
@@ -33,18 +33,19 @@ def backfill(
     """
     day = collection_day(ano, mes, dia)
     published = records.where(F.col("data_publicacao").startswith(day.isoformat()))
-    tables = {}
-    with cached(daily_cells(_notices_per_day(published), PERIOD_TARGETS)) as cells:
-        for target in PERIOD_TARGETS:
-            table = lake.gold(target)
-            label = table.merge(with_update_time(target.pick(cells)))
-            tables[target] = _as_backfill_outcomes(table.with_outcomes(label), day)
-    return tables
+    cells = materialize(daily_cells(_notices_per_day(published), PERIOD_TARGETS))
+
+    def merge(target: Target) -> DataFrame:
+        table = lake.gold(target)
+        label = table.merge(with_update_time(target.pick(cells)))
+        return _as_backfill_outcomes(table.with_outcomes(label), day)
+
+    return dict(zip(PERIOD_TARGETS, side_by_side(lake.spark, merge, PERIOD_TARGETS)))
 
 
 def _notices_per_day(records: DataFrame) -> DataFrame:
     """A notice whose date was corrected counts on both days, as it does in two daily runs."""
-    return latest(with_sector(dated(sightings(records))), [KEY, "publication_day"], LANDING_ORDER)
+    return with_sector(latest(dated(sightings(records)), [KEY, "publication_day"], LANDING_ORDER))
 
 
 def _as_backfill_outcomes(merged: DataFrame, day: date) -> DataFrame:

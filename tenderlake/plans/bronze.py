@@ -1,6 +1,5 @@
 """Bronze: keep every raw record of the landed pages, and publish it to the raw topic."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,14 +9,12 @@ from tenderlake.lake import Lake
 from tenderlake.operators.documents import patch_documents
 from tenderlake.operators.joins import span_of
 from tenderlake.schemas import HEADERS, KEY, PERIOD
-from tenderlake.scratch import cached
+from tenderlake.execution import cached, spread
 from tenderlake.sinks.encoding import as_messages
 from tenderlake.sources.pages import page_items
 from tenderlake.sources.records import accepted, rejected
 from tenderlake.streaming.drain import Batch, drain
 
-_log = logging.getLogger(__name__)
-
 
 def run_bronze(lake: Lake, pages: DataFrame, day: date | None = None) -> None:
     """Ingest the landed pages of one collection day, or of all days."""
@@ -41,15 +38,15 @@ def ingest_fetches(lake: Lake, pages: DataFrame, fetches: DataFrame) -> None:
 
     def ingest(batch: Batch) -> None:
         nearby = pages.where(F.col("fetch_id").between(*span_of(batch.rows, "fetch_id")))
-        _store_and_publish(lake, nearby.join(batch.rows, "fetch_id"), batch.label)
+        _store_and_publish(lake, spread(nearby).join(batch.rows, "fetch_id"), batch.label)
 
     drain(admitted.stream(), lake.position("bronze"), ingest)
 
 
-def apply_patches(lake: Lake, patches: DataFrame, label: str | None = None) -> int:
-    """Patch the Bronze documents and return how many were written. Others are not rewritten."""
+def apply_patches(lake: Lake, patches: DataFrame, label: str | None = None) -> None:
+    """Patch the Bronze documents. Those without a patch are not rewritten."""
     stored = lake.bronze.lookup(patches.select(KEY).distinct())
-    return lake.bronze.upsert(patch_documents(stored, patches), label)
+    lake.bronze.upsert(patch_documents(stored, patches), label)
 
 
 def _store_and_publish(lake: Lake, pages: DataFrame, label: str) -> None:
@@ -57,7 +54,6 @@ def _store_and_publish(lake: Lake, pages: DataFrame, label: str) -> None:
     with cached(page_items(pages).select(*columns)) as items:
         payload = F.coalesce(F.to_json("content"), "body_text")
         unusable = rejected(items).withColumn("payload", payload)
-        set_aside = lake.quarantined_pages.append(unusable, label)
-        written = apply_patches(lake, accepted(items), label)
+        lake.quarantined_pages.append(unusable, label)
+        apply_patches(lake, accepted(items), label)
         lake.raw_topic.publish(as_messages(accepted(items), F.to_json("content")), label)
-    _log.info("Bronze wrote %d documents and set %d pages or records aside", written, set_aside)

@@ -7,8 +7,8 @@ from tenderlake.lake import Lake
 from tenderlake.operators.joins import salted_join
 from tenderlake.operators.versions import version_of
 from tenderlake.plans.silver import STAGE, publish_written, silver_rows
-from tenderlake.schemas import KEY, TOPIC_MESSAGE, VALUE
-from tenderlake.scratch import cached, materialize
+from tenderlake.schemas import KEY, VALUE
+from tenderlake.execution import cached, materialize
 from tenderlake.sinks.log import Log, new_label
 from tenderlake.sources.messages import decode_raw_values, last_valid
 from tenderlake.sources.records import accepted, rejected
@@ -17,7 +17,7 @@ from tenderlake.streaming.drain import quarantine_messages
 
 def split_messages(lake: Lake, messages: DataFrame, output: Log, label: str | None = None) -> None:
     """Pass valid raw `messages` on to `output` and quarantine the others, all unchanged."""
-    with cached(decode_raw_values(messages).select(*TOPIC_MESSAGE.names, "reason")) as judged:
+    with cached(decode_raw_values(messages, fields=()).drop("record", KEY)) as judged:
         output.append(accepted(judged), label)
         quarantine_messages(lake, STAGE, judged, label)
 

@@ -1,6 +1,5 @@
 """Gold: keep the five aggregate tables current."""
 
-import logging
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
@@ -22,22 +21,22 @@ from tenderlake.operators.gold import (
     with_dimensions,
     with_period,
 )
-from tenderlake.operators.joins import broadcast_if_small, join_null_safe
+from tenderlake.operators.joins import join_null_safe
 from tenderlake.operators.merge import require_unique, unmatched_rows
 from tenderlake.operators.notices import current_notices, with_landing_version
 from tenderlake.operators.periods import collection_day
 from tenderlake.operators.versions import latest
-from tenderlake.schemas import AGENCY, HEADERS, KEY, PERIOD, VALUE
-from tenderlake.scratch import cached
+from tenderlake.schemas import AGENCY, KEY, PERIOD, VALUE
+from tenderlake.execution import materialize, side_by_side, spread
 from tenderlake.sinks.files import Folder
 from tenderlake.sinks.log import new_label
-from tenderlake.sources.messages import decode_transformed, without_valid_text
+from tenderlake.sources.messages import decode_transformed
 from tenderlake.sources.records import accepted
 from tenderlake.streaming.drain import Batch, dead_letter_on_failure, drain, quarantine_messages
 
 STAGE = "gold"
 
-_log = logging.getLogger(__name__)
+_FACTS = (AGENCY, "uf", "data_publicacao", "ano_compra", "situacao_nome", VALUE, "ramo_mei")
 
 
 def run_gold(
@@ -60,19 +59,15 @@ def run_gold(
     """
     run_day = f"{collection_day(ano, mes, dia):%Y%m%d}"
     batch_days = Folder(lake.spark, f"{lake.position(STAGE)}/days")
-    facts = [name for name in lake.gold_notices.schema.names if name not in HEADERS.names]
 
     def aggregate(batch: Batch) -> None:
         with dead_letter_on_failure(lake, STAGE, batch):
             day = F.lit(batch_days.remember(batch.label, run_day))
-            decoded = with_dimensions(decode_transformed(batch.rows))
-            decoded = decoded.withColumns({name: F.coalesce(name, day) for name in PERIOD})
-            with cached(without_valid_text(decoded, *facts)) as slim:
-                set_aside = quarantine_messages(lake, STAGE, slim, batch.label)
-                notices = latest(accepted(slim), lake.gold_notices.keys, ["version"])
-                counted = lake.gold_notices.upsert(notices, batch.label)
+            quarantine_messages(lake, STAGE, decode_transformed(batch.rows, fields=()), batch.label)
+            notices = with_dimensions(accepted(decode_transformed(spread(batch.rows), _FACTS)))
+            notices = notices.withColumns({name: F.coalesce(name, day) for name in PERIOD})
+            lake.gold_notices.upsert(latest(notices, [KEY, *PERIOD], ["version"]), batch.label)
             _refresh(lake, batch.label, targets, zero_emptied)
-        _log.info("Gold counted %d notices and set %d messages aside", counted, set_aside)
 
     stream = lake.transformed_topic.stream() if messages is None else messages
     drain(stream, lake.position(STAGE), aggregate)
@@ -85,7 +80,7 @@ def add_to_monthly_series(lake: Lake, records: DataFrame) -> str:
     """
     label = new_label()
     lake.gold_notices.upsert(with_dimensions(with_landing_version(current_notices(records))), label)
-    _refresh(lake, label, [BY_MONTH], zero_emptied=True)
+    _refresh_months(lake, label, zero_emptied=True)
     return label
 
 
@@ -98,23 +93,15 @@ def store_period(
 ) -> None:
     """Aggregate classified `notices` under one period, and upsert the cells."""
     labelled = with_period(with_dimensions(notices), F.lit(first_day), F.lit(last_day))
-    with cached(gold_cells(labelled, targets)) as cells:
-        store_cells(lake, cells, targets)
+    cells = gold_cells(labelled, targets)
+    _store_cells(lake, materialize(cells) if len(targets) > 1 else cells, targets)
 
 
 def store_history(lake: Lake, notices: DataFrame, targets: Sequence[Target] = TARGETS) -> None:
     """Aggregate classified `notices` with each publication day as its period, and upsert them."""
-    with cached(daily_cells(notices, targets)) as cells:
-        require_unique(cells, CELL_KEY.names)
-        store_cells(lake, cells, targets)
-
-
-def store_cells(
-    lake: Lake, cells: DataFrame, targets: Sequence[Target], label: str | None = None
-) -> None:
-    """Upsert stacked cells, each into the table of its target."""
-    for target in targets:
-        lake.gold(target).upsert(with_update_time(target.pick(cells)), label)
+    cells = materialize(daily_cells(notices, targets))
+    require_unique(cells, CELL_KEY.names)
+    _store_cells(lake, cells, targets)
 
 
 def stored_cells(lake: Lake, targets: Sequence[Target] = TARGETS) -> DataFrame:
@@ -131,12 +118,20 @@ def with_update_time(cells: DataFrame) -> DataFrame:
     return cells.withColumn("data_atualizacao", F.current_timestamp())
 
 
+def _store_cells(lake: Lake, cells: DataFrame, targets: Sequence[Target]) -> None:
+    def store(target: Target) -> None:
+        lake.gold(target).upsert(with_update_time(target.pick(cells)))
+
+    side_by_side(lake.spark, store, targets)
+
+
 def _refresh(lake: Lake, label: str, targets: Sequence[Target], zero_emptied: bool) -> None:
-    period_targets = [target for target in targets if target != BY_MONTH]
-    if period_targets:
-        _refresh_periods(lake, label, period_targets, zero_emptied)
+    refreshes = []
+    if period_targets := [target for target in targets if target != BY_MONTH]:
+        refreshes.append(lambda: _refresh_periods(lake, label, period_targets, zero_emptied))
     if BY_MONTH in targets:
-        _refresh_months(lake, label, zero_emptied)
+        refreshes.append(lambda: _refresh_months(lake, label, zero_emptied))
+    side_by_side(lake.spark, lambda refresh: refresh(), refreshes)
 
 
 def _refresh_periods(lake: Lake, label: str, targets: Sequence[Target], zero_emptied: bool) -> None:
@@ -144,14 +139,17 @@ def _refresh_periods(lake: Lake, label: str, targets: Sequence[Target], zero_emp
     # One value per calendar day at most.
     days = lake.gold_notices.written_by(label).agg(F.collect_set("periodo_inicio")).first()[0]
     is_touched = F.col("periodo_inicio").isin(days)
-    with cached(gold_cells(lake.gold_notices.read().where(is_touched), targets)) as cells:
-        for target in targets:
-            table, fresh = lake.gold(target), target.pick(cells)
-            if zero_emptied:
-                emptied = unmatched_rows(table.read().where(is_touched), fresh, target.keys)
-                zeros = emptied.withColumns(dict.fromkeys(CELL_MEASURES.names, F.lit(0)))
-                fresh = fresh.union(zeros.to(target.schema))
-            table.upsert(with_update_time(fresh), label)
+    cells = materialize(gold_cells(lake.gold_notices.read().where(is_touched), targets))
+
+    def store(target: Target) -> None:
+        table, fresh = lake.gold(target), target.pick(cells)
+        if zero_emptied:
+            emptied = unmatched_rows(table.read().where(is_touched), fresh, target.keys)
+            zeros = emptied.withColumns(dict.fromkeys(CELL_MEASURES.names, F.lit(0)))
+            fresh = fresh.union(zeros.to(target.schema))
+        table.upsert(with_update_time(fresh), label)
+
+    side_by_side(lake.spark, store, targets)
 
 
 def _refresh_months(lake: Lake, label: str, zero_emptied: bool) -> None:
@@ -174,9 +172,12 @@ def _refresh_months(lake: Lake, label: str, zero_emptied: bool) -> None:
         label,
     )
 
-    touched = lake.monthly_moves.written_by(label).select(*BY_MONTH.keys).distinct()
+    new_moves = lake.monthly_moves.written_by(label)
+    old_moves = lake.monthly_moves.read(lake.monthly_moves.segments(before=label))
+    touched = new_moves.select(*BY_MONTH.keys).distinct()
     cells = (
-        join_null_safe(lake.monthly_moves.read(), broadcast_if_small(touched), BY_MONTH.keys, "semi")
+        join_null_safe(old_moves, touched, BY_MONTH.keys, "left_semi")
+        .union(new_moves)
         .groupBy(*BY_MONTH.keys, AGENCY)
         .agg(F.sum("notices").alias("notices"), sum_amounts(F.col("amount")).alias("amount"))
         .groupBy(*BY_MONTH.keys)

@@ -14,10 +14,10 @@ from tenderlake.operators.notices import (
     with_sector,
 )
 from tenderlake.operators.versions import version_of
-from tenderlake.schemas import FLAT_NOTICE, KEY, LANDED_RECORD, require_schema
-from tenderlake.scratch import cached
+from tenderlake.schemas import KEY, LANDED_RECORD, require_schema
+from tenderlake.execution import spread
 from tenderlake.sinks.encoding import encode_silver_rows
-from tenderlake.sources.messages import decode_raw, last_valid, without_valid_text
+from tenderlake.sources.messages import decode_raw, last_valid
 from tenderlake.sources.records import accepted, decode_documents, rejected
 from tenderlake.streaming.drain import Batch, dead_letter_on_failure, drain, quarantine_messages
 
@@ -36,11 +36,9 @@ def run_silver(lake: Lake, messages: DataFrame | None = None) -> int:
 
     def transform(batch: Batch) -> None:
         with dead_letter_on_failure(lake, STAGE, batch):
-            with cached(without_valid_text(decode_raw(batch.rows), *FLAT_NOTICE.names)) as decoded:
-                set_aside = quarantine_messages(lake, STAGE, decoded, batch.label)
-                written = lake.silver.upsert(silver_rows(last_valid(decoded)), batch.label)
+            quarantine_messages(lake, STAGE, decode_raw(batch.rows, fields=()), batch.label)
+            lake.silver.upsert(silver_rows(last_valid(decode_raw(spread(batch.rows)))), batch.label)
             publish_written(lake, batch.label)
-        _log.info("Silver wrote %d notices and set %d messages aside", written, set_aside)
 
     stream = lake.raw_topic.stream() if messages is None else messages
     drain(stream, lake.position(STAGE), transform)
@@ -49,35 +47,27 @@ def run_silver(lake: Lake, messages: DataFrame | None = None) -> int:
     return size
 
 
-def load_landed_records(lake: Lake, records: DataFrame) -> int:
-    """Upsert the current notices of landed `records` into Silver, and return their number.
+def load_landed_records(lake: Lake, records: DataFrame) -> None:
+    """Upsert the current notices of landed `records` into Silver, and quarantine keyless records.
 
     Raises `SchemaMismatch` if the records do not have the declared fields.
     """
     require_schema(records.schema, LANDED_RECORD)
     keyless = records.where(~is_filled(KEY)).dropDuplicates(["record_id"])
     lake.quarantined_records.upsert(keyless.withColumn("reason", F.lit("missing_key")))
-    return lake.silver.upsert(silver_rows_of_records(records))
+    lake.silver.upsert(silver_rows_of_records(records))
 
 
-def rebuild_silver(lake: Lake, documents: DataFrame | None = None) -> int:
-    """Replace Silver by what Bronze, or a backup of its `documents`, holds. Returns its size.
+def rebuild_silver(lake: Lake, documents: DataFrame | None = None) -> None:
+    """Replace Silver by what Bronze, or a backup of its `documents`, holds.
 
     This is the way back when the raw topic is lost or the sector rules have changed.
     """
-    decoded = decode_documents(lake.bronze.read() if documents is None else documents)
-    last_set = F.array_max(F.map_values("set_at"))
-    is_rejected = F.col("reason").isNotNull()
-    slim = decoded.withColumns(
-        {
-            "version": version_of(last_set, F.lit(None), F.lit(None)),
-            "doc": F.when(is_rejected, F.col("doc")),
-            "set_at": F.when(is_rejected, F.col("set_at")),
-        }
-    )
-    with cached(slim):
-        lake.quarantined_documents.replace(rejected(slim))
-        return lake.silver.replace(silver_rows(accepted(slim)))
+    documents = lake.bronze.read() if documents is None else documents
+    lake.quarantined_documents.replace(rejected(decode_documents(documents, fields=())))
+    last_set = version_of(F.array_max(F.map_values("set_at")), F.lit(None), F.lit(None))
+    notices = accepted(decode_documents(documents)).withColumn("version", last_set)
+    lake.silver.replace(silver_rows(notices))
 
 
 def silver_rows(flat_notices: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderlake.queries.inputs import read_records
+from tenderlake.queries.inputs import read_payloads, read_records
 from tenderlake.reports import changes, layers, quality
 from tenderlake.schemas import KEY
+from tenderlake.sources.messages import decode_raw, decode_transformed
 from tenderlake.sources.tables import read_table
 
 LAYER_KEYS = {
@@ -32,6 +33,15 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size, offset gaps, invalid messages and wrong keys of both topics' partitions."""
+    raw = read_table(spark, data_dir, "raw_messages")
+    transformed = read_table(spark, data_dir, "transformed_messages")
+    return layers.partition_health(
+        {"raw": decode_raw(raw, fields=()), "transformed": decode_transformed(transformed, fields=())}
+    )
+
+
 def stale_gold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold cells that corrections have emptied."""
     return layers.stale_cells(read_records(spark, data_dir))
@@ -54,7 +64,7 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that the raw topic really holds, month by month."""
-    return quality.schema_drift(read_table(spark, data_dir, "raw_messages"))
+    return quality.schema_drift(read_payloads(spark, data_dir, "raw_messages"))
 
 
 def upsert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,10 @@ from tenderlake.lake import Lake
 from tenderlake.operators.documents import document_fields
 from tenderlake.plans.bronze import apply_patches, run_bronze
 from tenderlake.plans.dead_letters import split_messages
-from tenderlake.queries.inputs import new_lake, read_records
+from tenderlake.queries.inputs import new_lake, read_payloads, read_records
 from tenderlake.reports import changes
 from tenderlake.schemas import FLAT_NOTICE, KEY, VALUE
-from tenderlake.scratch import cached
+from tenderlake.execution import cached
 from tenderlake.sinks.encoding import encode_landed_records
 from tenderlake.sources.messages import decode_raw, raw_patches
 from tenderlake.sources.records import accepted, decode_documents
@@ -25,26 +25,19 @@ def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
     published = lake.raw_topic.read().groupBy(F.col("msg_key").alias(KEY)).count()
     names = F.array_join(F.array_sort(F.array_distinct(F.json_object_keys("doc"))), ",")
+    shown = ("uf", "municipio_nome", "situacao_nome", VALUE)
     return (
-        decode_documents(lake.bronze.read())
+        decode_documents(lake.bronze.read(), shown)
         .withColumn("field_names", F.when(F.col("reason") == "malformed", "").otherwise(names))
         .join(published, KEY, "left")
-        .select(
-            KEY,
-            "field_names",
-            "uf",
-            "municipio_nome",
-            "situacao_nome",
-            VALUE,
-            F.zeroifnull("count").alias("messages_published"),
-        )
+        .select(KEY, "field_names", *shown, F.zeroifnull("count").alias("messages_published"))
     )
 
 
 def patch_bronze_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patch the stored documents with the raw topic, and list every field of the result."""
     lake = _lake_with_documents(spark, data_dir)
-    with cached(raw_patches(read_table(spark, data_dir, "raw_messages"))) as patches:
+    with cached(raw_patches(read_payloads(spark, data_dir, "raw_messages"))) as patches:
         apply_patches(lake, patches)
 
     value = F.col("field_value")
@@ -62,14 +55,14 @@ def patch_bronze_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notices on the raw topic that the stored documents lack."""
-    messages = read_table(spark, data_dir, "raw_messages")
+    messages = read_payloads(spark, data_dir, "raw_messages")
     return changes.new_notices(messages, read_table(spark, data_dir, "bronze_docs"))
 
 
 def upsert_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored documents that the raw topic would change, and how."""
-    messages = read_table(spark, data_dir, "raw_messages")
-    return changes.changed_notices(messages, read_table(spark, data_dir, "bronze_docs"))
+    messages = read_payloads(spark, data_dir, "raw_messages")
+    return changes.changed_notices(messages, read_payloads(spark, data_dir, "bronze_docs"))
 
 
 def publish_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +85,7 @@ def publish_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid messages of the raw topic as flat, typed notices."""
-    decoded = accepted(decode_raw(read_table(spark, data_dir, "raw_messages")))
+    decoded = accepted(decode_raw(read_payloads(spark, data_dir, "raw_messages")))
     return decoded.select("msg_partition", "msg_offset", *FLAT_NOTICE.names)
 
 
@@ -105,5 +98,5 @@ def dead_letter_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lake_with_documents(spark: SparkSession, data_dir: str) -> Lake:
     lake = new_lake(spark)
-    lake.bronze.replace(read_table(spark, data_dir, "bronze_docs"))
+    lake.bronze.replace(read_payloads(spark, data_dir, "bronze_docs"))
     return lake

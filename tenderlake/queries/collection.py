@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tenderlake.operators.notices import search
 from tenderlake.operators.periods import resolve_windows
 from tenderlake.plans.export import export_pages
-from tenderlake.queries.inputs import read_records
+from tenderlake.queries.inputs import read_payloads, read_records
 from tenderlake.reports import collection
 from tenderlake.schemas import DIRECT_PURCHASE, FLAT_NOTICE, KEY, NOTICE
-from tenderlake.scratch import scratch_folder
+from tenderlake.execution import scratch_folder
 from tenderlake.sources.pages import page_records
 from tenderlake.sources.tables import read_table
 
@@ -28,7 +28,7 @@ def collect_requested_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_paged_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record on a landed page, flat, with its page and position."""
-    records = page_records(read_table(spark, data_dir, "api_pages"))
+    records = page_records(read_payloads(spark, data_dir, "api_pages"))
     return records.select("fetch_id", "run_id", "pagina", "item_position", *FLAT_NOTICE.names)
 
 
@@ -42,6 +42,11 @@ def missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.missing_pages(read_table(spark, data_dir, "api_pages"))
 
 
+def fetch_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed page fetches per day and kind, and how many of them a retry made good."""
+    return collection.fetch_failures(read_table(spark, data_dir, "api_pages"))
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The publication days, and whether late or changed notices call for a backfill."""
     return collection.late_arrivals(read_records(spark, data_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tenderlake.functions.dates import utc_midnight
 from tenderlake.lake import Lake
 from tenderlake.operators.notices import current_notices
-from tenderlake.scratch import scratch_folder
+from tenderlake.execution import scratch_folder, spread
 from tenderlake.sources.tables import read_table
 
 
@@ -27,6 +27,11 @@ def read_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_notices(read_records(spark, data_dir))
 
 
+def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table whose JSON is about to be parsed in full, spread over all cores."""
+    return spread(read_table(spark, data_dir, name))
+
+
 def split_at(records: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
     """The records collected before `day` begins, and the rest."""
     is_earlier = F.col("collected_at") < utc_midnight(day)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tenderlake.models.agency_segments import segment_agencies
 from tenderlake.models.cancellation_risk import score_cancellation_risk
 from tenderlake.models.sector_classifier import learn_sectors
+from tenderlake.models.themes import discover_themes
 from tenderlake.models.value_estimator import estimate_values
 from tenderlake.models.volume_forecast import forecast_volume
 from tenderlake.queries.inputs import read_notices, read_records
@@ -48,3 +49,8 @@ def forecast_state_volume(
 ) -> DataFrame:
     """The expected notices per state, sector and day of the four weeks after `last_day`."""
     return forecast_volume(read_notices(spark, data_dir), first_day, last_day)
+
+
+def discover_unclassified_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The theme of every notice that no rule classifies, as candidates for new sectors."""
+    return discover_themes(read_notices(spark, data_dir))

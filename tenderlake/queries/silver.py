@@ -14,7 +14,7 @@ from tenderlake.plans.silver import (
     silver_rows,
     silver_rows_of_records,
 )
-from tenderlake.queries.inputs import new_lake, read_notices, read_records, split_at
+from tenderlake.queries.inputs import new_lake, read_notices, read_payloads, read_records, split_at
 from tenderlake.schemas import FLAT_NOTICE, KEY, NOTICE, STAMPED_NOTICE, VALUE
 from tenderlake.sinks.encoding import encode_silver_rows
 from tenderlake.sources.messages import decode_raw, decode_transformed, last_valid, status_updates
@@ -50,7 +50,7 @@ def transform_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_silver_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Silver afresh from the stored documents."""
     lake = new_lake(spark)
-    rebuild_silver(lake, read_table(spark, data_dir, "bronze_docs"))
+    rebuild_silver(lake, read_payloads(spark, data_dir, "bronze_docs"))
     return lake.silver.read().select(*NOTICE.names)
 
 
@@ -76,7 +76,7 @@ def upsert_partial_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Silver from the raw topic, replay the dead letters, and tell what became of each."""
     lake = new_lake(spark)
-    messages = read_table(spark, data_dir, "raw_messages")
+    messages = read_payloads(spark, data_dir, "raw_messages")
     lake.silver.replace(silver_rows(last_valid(decode_raw(messages))))
     return dead_letters.replay_dead_letters(lake, read_table(spark, data_dir, "dead_letters"))
 
@@ -95,5 +95,5 @@ def publish_silver_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_transformed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid messages of the transformed topic as typed Silver rows."""
-    decoded = accepted(decode_transformed(read_table(spark, data_dir, "transformed_messages")))
+    decoded = accepted(decode_transformed(read_payloads(spark, data_dir, "transformed_messages")))
     return decoded.select("msg_partition", "msg_offset", *STAMPED_NOTICE.names)

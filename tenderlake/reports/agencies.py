@@ -14,7 +14,7 @@ from tenderlake.operators.joins import salted_join
 from tenderlake.operators.notices import LANDING_ORDER, dated, flatten
 from tenderlake.operators.ordered import middle_values
 from tenderlake.schemas import AGENCY, BIGINT, CANCELLED_STATUSES, DATE, TEXT, VALUE, struct_of
-from tenderlake.scratch import materialize
+from tenderlake.execution import materialize
 from tenderlake.sinks.keyed_table import KeyedTable
 
 DAILY_SKETCH = struct_of(uf=TEXT, publication_day=DATE, notices=BIGINT, agencies=BinaryType())

@@ -16,7 +16,7 @@ from tenderlake.operators.joins import broadcast_if_small, join_null_safe, salte
 from tenderlake.operators.notices import dated
 from tenderlake.operators.ordered import join_next_event, middle_values
 from tenderlake.schemas import AGENCY, CANCELLED_STATUSES, DIRECT_PURCHASE, KEY, VALUE
-from tenderlake.scratch import materialize
+from tenderlake.execution import materialize
 
 
 def value_outliers(notices: DataFrame, factor: float = 100) -> DataFrame:

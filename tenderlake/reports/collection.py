@@ -11,7 +11,7 @@ from tenderlake.operators.periods import accepted_windows
 from tenderlake.operators.versions import latest
 from tenderlake.plans.export import pages_needed
 from tenderlake.schemas import DIRECT_PURCHASE, KEY
-from tenderlake.scratch import materialize
+from tenderlake.execution import materialize
 from tenderlake.sources.pages import HTTP_NO_CONTENT, with_envelope
 
 _PAGES_PER_BLOCK = 10_000
@@ -56,6 +56,37 @@ def missing_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def fetch_failures(pages: DataFrame) -> DataFrame:
+    """Per day and kind of failed fetch: how many there were, and how many a retry made good.
+
+    A failure is recovered when a later fetch of the same run and page brought its data array or
+    the answer that the search is empty. Kinds that are seldom recovered are the ones losing data.
+    """
+    status, order = F.col("http_status"), F.struct("fetched_at", "fetch_id")
+    kind = (
+        F.when(F.col("items").isNotNull() | (status == HTTP_NO_CONTENT), None)
+        .when(status.isNull(), "timeout")
+        .when(status >= 500, "server_error")
+        .when(status >= 400, "client_error")
+        .otherwise("bad_body")
+    )
+    page = ["run_id", "pagina"]
+    fetches = materialize(
+        with_envelope(pages).select(*page, "fetched_at", "fetch_id", kind.alias("failure_kind"))
+    )
+    has_failed = F.col("failure_kind").isNotNull()
+    successes = fetches.groupBy(*page).agg(F.max(F.when(~has_failed, order)).alias("last_success"))
+    return (
+        salted_join(fetches.where(has_failed), successes, page)
+        .groupBy(utc_day("fetched_at").alias("fetch_day"), "failure_kind")
+        .agg(
+            F.count("*").alias("failed_fetches"),
+            F.count_if(F.col("last_success") > order).alias("recovered_fetches"),
+            F.count_distinct("run_id").alias("runs_affected"),
+        )
+    )
+
+
 def answer_requests(
     requests: DataFrame, records: DataFrame, modalidade: int = DIRECT_PURCHASE
 ) -> DataFrame:

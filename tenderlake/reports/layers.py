@@ -1,6 +1,7 @@
 """Do the layers agree? Sizes, gaps between them, stale cells and failed batches."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.dates import utc_day
 from tenderlake.functions.text import is_filled
-from tenderlake.operators.gold import CELL_KEY, daily_cells
+from tenderlake.operators.gold import CELL_KEY, TARGETS, daily_cells
 from tenderlake.operators.merge import unmatched_rows
 from tenderlake.operators.notices import LANDING_ORDER, current_notices, sightings, with_sector
 from tenderlake.operators.versions import earliest
@@ -37,7 +38,7 @@ def reconcile(pages: DataFrame, documents: DataFrame, messages: DataFrame) -> Da
     sources = {
         "pages": accepted(page_items(pages)),
         "bronze": documents.where(is_filled(KEY)),
-        "topic": accepted(decode_raw_values(messages)),
+        "topic": accepted(decode_raw_values(messages, fields=())),
     }
     found = [rows.select(KEY, F.lit(name).alias("source")) for name, rows in sources.items()]
     counts = {name: F.count_if(F.col("source") == name) for name in sources}
@@ -55,13 +56,36 @@ def reconcile(pages: DataFrame, documents: DataFrame, messages: DataFrame) -> Da
     )
 
 
+def partition_health(decoded_topics: Mapping[str, DataFrame]) -> DataFrame:
+    """Per topic and partition: messages, gaps in the offsets, invalid and wrongly keyed messages.
+
+    A valid message whose key is not its control number may sit in another partition than the
+    notice's other messages, so consumers cannot rely on their order.
+    """
+    first, last = F.min("msg_offset"), F.max("msg_offset")
+    is_valid = F.col("reason").isNull()
+    figures = [
+        messages.groupBy(F.lit(name).alias("topic_name"), "msg_partition").agg(
+            F.count("*").alias("message_count"),
+            first.alias("first_offset"),
+            last.alias("last_offset"),
+            (last - first + 1 - F.count("*")).alias("skipped_offsets"),
+            F.count_if(~is_valid).alias("invalid_count"),
+            F.count_if(is_valid & ~F.col("msg_key").eqNullSafe(F.col(KEY))).alias("miskeyed_count"),
+        )
+        for name, messages in decoded_topics.items()
+    ]
+    return reduce(DataFrame.union, figures)
+
+
 def stale_cells(records: DataFrame) -> DataFrame:
     """The daily Gold cells built from first sightings that current notices no longer produce.
 
     A plain upsert of the current cells would leave these behind.
     """
-    first_versions = earliest(with_sector(sightings(records)), [KEY], LANDING_ORDER)
-    stored, fresh = daily_cells(first_versions), daily_cells(current_notices(records))
+    plain = [replace(target, extra_measures=()) for target in TARGETS]
+    stored = daily_cells(with_sector(earliest(sightings(records), [KEY], LANDING_ORDER)), plain)
+    fresh = daily_cells(current_notices(records), plain)
     return unmatched_rows(stored, fresh, CELL_KEY.names).select(
         *CELL_KEY.names, "total_contratacoes", "valor_total"
     )

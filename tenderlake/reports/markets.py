@@ -12,7 +12,7 @@ from tenderlake.operators.joins import join_null_safe
 from tenderlake.operators.notices import dated
 from tenderlake.operators.versions import top_per_group
 from tenderlake.schemas import AGENCY, VALUE
-from tenderlake.scratch import materialize
+from tenderlake.execution import materialize
 
 MARKET = ("uf", "ramo_mei")
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p90": 0.9, "p99": 0.99}

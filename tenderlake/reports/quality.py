@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.functions.dates import publication_day, utc_day, utc_month
@@ -13,7 +13,7 @@ from tenderlake.operators.merge import repeated_keys
 from tenderlake.operators.notices import LANDING_ORDER
 from tenderlake.operators.parsing import with_parsed_json
 from tenderlake.schemas import ANY_JSON, KEY, VALUE
-from tenderlake.scratch import materialize
+from tenderlake.execution import materialize
 
 
 def defects_per_day(records: DataFrame) -> DataFrame:
@@ -60,18 +60,29 @@ def key_violations(records: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFram
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:
-    """Per month, every field path (two levels deep) and JSON type that raw messages really hold."""
-    # The message itself is counted as a field without a path, which gives each month's total.
-    counts = materialize(
-        _fields_two_deep(messages)
-        .groupBy(utc_month("msg_time").alias("month_start"), "field_path", "json_type")
-        .agg(F.count("*").alias("message_count"), F.min("msg_time").alias("first_seen"))
+    """Per month, every field path (two levels deep) and JSON type that raw messages really hold.
+
+    Messages are first counted by their shape, and only one of each shape is taken apart.
+    """
+    shapes = materialize(
+        with_parsed_json(messages, F.col("msg_value"), ANY_JSON, "content")
+        .groupBy(
+            utc_month("msg_time").alias("month_start"), F.schema_of_variant("content").alias("shape")
+        )
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("msg_time").alias("first_seen"),
+            F.any_value("content").alias("example"),
+        )
+    ).where(F.col("shape").startswith("OBJECT"))
+    fields = (
+        shapes.select("*", F.inline(_fields_two_deep(F.col("example"))))
+        .groupBy("month_start", "field_path", "json_type")
+        .agg(F.sum("messages").alias("message_count"), F.min("first_seen").alias("first_seen"))
     )
-    is_total = F.col("field_path").isNull()
-    totals = counts.where(is_total).select("month_start", F.col("message_count").alias("total"))
     # One total per calendar month.
-    shares = counts.where(~is_total).join(F.broadcast(totals), "month_start")
-    return shares.select(
+    totals = F.broadcast(shapes.groupBy("month_start").agg(F.sum("messages").alias("total")))
+    return fields.join(totals, "month_start").select(
         "month_start",
         "field_path",
         "json_type",
@@ -81,17 +92,16 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     )
 
 
-def _fields_two_deep(messages: DataFrame) -> DataFrame:
-    def described(path, value):
+def _fields_two_deep(content: Column) -> Column:
+    def described(path: Column, value: Column) -> Column:
         return F.struct(path.alias("field_path"), json_type(value).alias("json_type"))
 
-    def with_children(field):
+    def with_children(field: Column) -> Column:
+        name, value = field["key"], field["value"]
         children = F.transform(
-            F.map_entries(as_fields(field["value"])),
-            lambda child: described(F.concat_ws(".", field["key"], child["key"]), child["value"]),
+            F.map_entries(as_fields(value)),
+            lambda child: described(F.concat_ws(".", name, child["key"]), child["value"]),
         )
-        return F.array_append(F.coalesce(children, F.array()), described(field["key"], field["value"]))
+        return F.array_append(F.coalesce(children, F.array()), described(name, value))
 
-    parsed = with_parsed_json(messages, F.col("msg_value"), ANY_JSON, "content")
-    fields = F.flatten(F.transform(F.map_entries(as_fields(F.col("content"))), with_children))
-    return parsed.select("msg_time", F.inline(F.array_append(F.array_distinct(fields), F.lit(None))))
+    return F.array_distinct(F.flatten(F.transform(F.map_entries(as_fields(content)), with_children)))

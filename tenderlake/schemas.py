@@ -32,6 +32,7 @@ def struct_of(*bases: StructType, **fields: DataType) -> StructType:
 
 
 KEY = "numero_controle"
+RAW_KEY = "numeroControle"
 AGENCY = "cnpj_orgao"
 VALUE = "valor_total_estimado"
 PERIOD = ("periodo_inicio", "periodo_fim")
@@ -54,7 +55,7 @@ class NoticeField(NamedTuple):
 
 
 NOTICE_FIELDS = (
-    NoticeField(KEY, TEXT, "numeroControle", "numero_controle"),
+    NoticeField(KEY, TEXT, RAW_KEY, "numero_controle"),
     NoticeField(AGENCY, TEXT, "orgaoEntidade.cnpj", "orgao_entidade.cnpj"),
     NoticeField("razao_social", TEXT, "orgaoEntidade.razaoSocial", "orgao_entidade.razao_social"),
     NoticeField(

@@ -10,7 +10,7 @@ from tenderlake.operators.joins import join_null_safe
 from tenderlake.operators.merge import merge_rows, require_unique
 from tenderlake.operators.versions import latest
 from tenderlake.schemas import BIGINT, TEXT, struct_of
-from tenderlake.scratch import cached
+from tenderlake.execution import materialize
 from tenderlake.sinks.log import Log, Segment, new_label, next_number
 
 # Columns that say when a row was seen or written. They are no reason to call it updated.
@@ -56,15 +56,15 @@ class KeyedTable:
         keys = self._log.read(segments).select(*self.keys)
         return (keys.distinct() if len(segments) > 1 else keys).count()
 
-    def upsert(self, rows: DataFrame, label: str | None = None) -> int:
-        """Insert or replace whole rows, and return how many were written.
+    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
+        """Insert or replace whole rows.
 
         This is the fast path for rows that are unique by construction, such as those of an
         aggregate: nothing stored is read. Repeating a `label` writes nothing.
         """
         if len(self._live_segments(before=label)) >= self._max_segments and not self._has(label):
             self.compact()
-        return self._append(rows, label)
+        self._append(rows, label)
 
     def merge(self, rows: DataFrame) -> str:
         """Upsert rows that may lack some columns, recording the outcome of each.
@@ -74,15 +74,15 @@ class KeyedTable:
         """
         label = new_label()
         carried = [name for name in self.schema.names if name in rows.columns]
-        with cached(rows.select(*carried)) as incoming:
-            require_unique(incoming, self.keys)
-            merged = merge_rows(incoming, self.read(), self.keys, BOOKKEEPING)
-            self.upsert(merged.withColumnRenamed("outcome", "_outcome"), label)
+        incoming = materialize(rows.select(*carried))
+        require_unique(incoming, self.keys)
+        merged = merge_rows(incoming, self.read(), self.keys, BOOKKEEPING)
+        self.upsert(merged.withColumnRenamed("outcome", "_outcome"), label)
         return label
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. The earlier table stays readable until they are written."""
-        return self._append(rows, _SNAPSHOT + new_label(), keep_empty=True)
+        self._append(rows, _SNAPSHOT + new_label(), keep_empty=True)
 
     def compact(self) -> None:
         """Fold all writes into one snapshot, which is read without a shuffle."""
@@ -115,9 +115,9 @@ class KeyedTable:
     def _has(self, label: str | None) -> bool:
         return any(segment.label == label for segment in self._log.segments())
 
-    def _append(self, rows: DataFrame, label: str | None, keep_empty: bool = False) -> int:
+    def _append(self, rows: DataFrame, label: str | None, keep_empty: bool = False) -> None:
         numbered = rows.withColumn("_segment", F.lit(next_number(self._log.segments())))
-        return self._log.append(numbered, label, keep_empty)
+        self._log.append(numbered, label, keep_empty)
 
     def _live_segments(self, before: str | None = None) -> list[Segment]:
         live = []

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,33 +48,26 @@ class Log:
         segments = (Segment(int(number), label) for number, _, label in parts if number.isdigit())
         return list(takewhile(lambda segment: segment.label != before, segments))
 
-    def append(self, rows: DataFrame, label: str | None = None, keep_empty: bool = False) -> int:
-        """Add `rows` as one segment and return their number; 0 if the label was used before.
+    def append(self, rows: DataFrame, label: str | None = None, keep_empty: bool = False) -> bool:
+        """Add `rows`, fitted to the schema by column name, and tell whether that made a segment.
 
-        Rows are fitted to the schema by column name. No rows make no segment, unless
-        `keep_empty` is set.
+        It does not if the label was used before, nor, without `keep_empty`, if there are no rows.
         """
         segments = self.segments()
         if any(segment.label == label for segment in segments):
-            return 0
-        draft, written = self._folder.new_draft(), Observation()
-        rows.to(self.schema).observe(written, F.count("*").alias("rows")).write.parquet(draft.path)
-        row_count = written.get["rows"]
-        if row_count or keep_empty:
-            draft.publish_as(Segment(next_number(segments), label or new_label()).name)
-        else:
+            return False
+        draft = self._folder.new_draft()
+        rows.to(self.schema).write.parquet(draft.path)
+        if not keep_empty and self._scan(draft.path).isEmpty():
             draft.discard()
-        return row_count
+            return False
+        draft.publish_as(Segment(next_number(segments), label or new_label()).name)
+        return True
 
     def read(self, segments: Sequence[Segment] | None = None) -> DataFrame:
         """The rows of `segments`, by default of all that are published now."""
-        paths = [
-            f"{self.path}/{segment.name}"
-            for segment in (self.segments() if segments is None else segments)
-        ]
-        if not paths:
-            return self.spark.range(0).to(self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        segments = self.segments() if segments is None else segments
+        return self._scan(*[f"{self.path}/{segment.name}" for segment in segments])
 
     def written_by(self, label: str) -> DataFrame:
         """The rows of the write with this label."""
@@ -90,6 +83,11 @@ class Log:
         start = self.read(last).agg(F.max(column)).first()[0] + 1 if last else 0
         return F.monotonically_increasing_id() + start
 
+    def _scan(self, *paths: str) -> DataFrame:
+        if not paths:
+            return self.spark.range(0).to(self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
 
 def next_number(segments: Sequence[Segment]) -> int:
     """The number that the segment after these will get."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tenderlake.execution import spread
 from tenderlake.operators.parsing import with_parsed_json
 from tenderlake.schemas import ANY_JSON, FLAT_NOTICE, RAW_RECORD
 from tenderlake.sources.records import flat_fields
@@ -15,7 +16,8 @@ def read_record_files(spark: SparkSession, path: str, whole_files: bool = False)
     Each line holds one record or an array of records; with `whole_files`, each file does. Blank
     lines are skipped. Any other line becomes a row of nulls with the line in `corrupt_text`.
     """
-    lines = spark.read.text(path, wholetext=whole_files).where(F.col("value").rlike(r"[^ \t\r\n]"))
+    texts = spread(spark.read.text(path, wholetext=whole_files))
+    lines = texts.where(F.col("value").rlike(r"[^ \t\r\n]"))
     content = F.col("content")
     batches = with_parsed_json(lines, F.col("value"), ANY_JSON, "content").withColumn(
         "records",

@@ -1,56 +1,59 @@
 """Decoding topic messages.
 
-Every message keeps its own columns and gains its notice fields, its `version` and a rejection
-`reason`, which is null if the message is valid. The message key is ignored: producers often leave
-it empty, and the control number inside the value is what counts.
+Every message keeps its own columns and gains its control number, the other `fields` asked for,
+its `version` and a rejection `reason`, which is null if the message is valid. The parser skips
+fields that are not asked for. The message key is ignored: producers often leave it empty, and the
+control number inside the value is what counts.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tenderlake.functions.json_values import only_string, read_as
 from tenderlake.operators.parsing import with_parsed_json
 from tenderlake.operators.versions import latest, version_of
-from tenderlake.schemas import (
-    ANY_JSON,
-    KEY,
-    RAW_RECORD,
-    STAMPED_NOTICE,
-    TOPIC_MESSAGE,
-    TRANSFORMED_RECORD,
+from tenderlake.schemas import ANY_JSON, KEY, RAW_KEY, STAMPED_NOTICE, TRANSFORMED_RECORD
+from tenderlake.sources.records import (
+    ALL_FIELDS,
+    accepted,
+    flat_fields,
+    record_schema,
+    rejection_reason,
 )
-from tenderlake.sources.records import accepted, flat_fields, rejection_reason
-
 
-def decode_raw_values(rows: DataFrame) -> DataFrame:
-    """Decode the raw JSON records in `msg_value`. The untyped fields stay in `record`."""
-    record = F.col("record")
-    parsed = with_parsed_json(rows, F.col("msg_value"), RAW_RECORD, "record")
-    reason = rejection_reason(record, "numeroControle")
-    return parsed.withColumns(flat_fields(record) | {"reason": reason})
+_SILVER_FIELDS = tuple(STAMPED_NOTICE.names)
 
 
-def decode_raw(messages: DataFrame) -> DataFrame:
+def decode_raw(messages: DataFrame, fields: Collection[str] = ALL_FIELDS) -> DataFrame:
     """Decode messages of the raw topic."""
-    return decode_raw_values(messages).withColumn("version", message_version())
+    return decode_raw_values(messages, fields).withColumn("version", message_version())
+
 
+def decode_raw_values(rows: DataFrame, fields: Collection[str] = ALL_FIELDS) -> DataFrame:
+    """Decode the raw records in any rows' `msg_value`. The untyped fields stay in `record`."""
+    wanted, record = {KEY, *fields}, F.col("record")
+    parsed = with_parsed_json(rows, F.col("msg_value"), record_schema(wanted), "record")
+    reason = rejection_reason(record, RAW_KEY)
+    return parsed.withColumns(flat_fields(record, wanted) | {"reason": reason})
 
-def decode_transformed(messages: DataFrame) -> DataFrame:
+
+def decode_transformed(messages: DataFrame, fields: Collection[str] = _SILVER_FIELDS) -> DataFrame:
     """Decode messages of the transformed topic, where old producers wrote NaN for null."""
+    schema = StructType([field for field in TRANSFORMED_RECORD if field.name in {KEY, *fields}])
+    parsed = with_parsed_json(messages, F.col("msg_value"), schema, "record", allow_nan=True)
     record = F.col("record")
-    parsed = with_parsed_json(
-        messages, F.col("msg_value"), TRANSFORMED_RECORD, "record", allow_nan=True
-    )
-    fields = {field.name: read_as(record[field.name], field.dataType) for field in STAMPED_NOTICE}
+    columns = {name: read_as(record[name], STAMPED_NOTICE[name].dataType) for name in schema.names}
     return parsed.withColumns(
-        fields | {"reason": rejection_reason(record, KEY), "version": message_version()}
+        columns | {"reason": rejection_reason(record, KEY), "version": message_version()}
     )
 
 
-def without_valid_text(decoded: DataFrame, *columns: str) -> DataFrame:
-    """Slim decoded messages down for caching: `columns`, and the JSON text only if rejected."""
-    original = F.when(F.col("reason").isNotNull(), F.col("msg_value"))
-    return decoded.select(*TOPIC_MESSAGE.names, "reason", *columns).withColumn("msg_value", original)
+def message_version() -> Column:
+    """The version handed on by an earlier stage, or else the message's own time and place."""
+    return F.coalesce("version", version_of("msg_time", "msg_partition", "msg_offset"))
 
 
 def last_valid(decoded: DataFrame) -> DataFrame:
@@ -61,17 +64,13 @@ def last_valid(decoded: DataFrame) -> DataFrame:
 def raw_patches(messages: DataFrame) -> DataFrame:
     """The valid raw messages as patches: control number, `version` and the whole `content`."""
     parsed = with_parsed_json(messages, F.col("msg_value"), ANY_JSON, "content")
-    key = only_string(F.try_variant_get("content", "$.numeroControle", "variant"))
+    key = only_string(F.try_variant_get("content", f"$.{RAW_KEY}", "variant"))
     patches = parsed.select(key.alias(KEY), message_version().alias("version"), "content")
     return patches.where(F.col(KEY) != "")
 
 
 def status_updates(messages: DataFrame) -> DataFrame:
     """Each control number's status by its last raw message that states one, even as null."""
-    stating = decode_raw(messages).where(F.col("record.situacaoCompraNome").isNotNull())
-    return last_valid(stating).select(KEY, "situacao_id", "situacao_nome")
-
-
-def message_version() -> Column:
-    """The version handed on by an earlier stage, or else the message's own time and place."""
-    return F.coalesce("version", version_of("msg_time", "msg_partition", "msg_offset"))
+    status = ("situacao_id", "situacao_nome")
+    stating = decode_raw(messages, status).where(F.col("record.situacaoCompraNome").isNotNull())
+    return last_valid(stating).select(KEY, *status)

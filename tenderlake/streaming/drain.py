@@ -1,5 +1,6 @@
 """Draining a stream: process what has arrived since the saved position, then stop."""
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -13,6 +14,8 @@ from tenderlake.operators.parsing import accept_repeated_names
 from tenderlake.sources.messages import message_version
 from tenderlake.sources.records import rejected
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -55,6 +58,7 @@ def drain(stream: DataFrame, position: str, process: Callable[[Batch], None]) ->
         query.stop()
     if errors:
         raise errors[0]
+    _log.info("%s advanced by %d batches", position, len(finished))
     return len(finished)
 
 
@@ -81,7 +85,7 @@ def dead_letter_on_failure(lake: Lake, stage: str, batch: Batch) -> Iterator[Non
         raise
 
 
-def quarantine_messages(lake: Lake, stage: str, decoded: DataFrame, label: str | None) -> int:
-    """Set the invalid ones among `decoded` messages aside, and return their number."""
+def quarantine_messages(lake: Lake, stage: str, decoded: DataFrame, label: str | None) -> None:
+    """Set the invalid ones among `decoded` messages aside, with their reason."""
     invalid = rejected(decoded).withColumn("stage_name", F.lit(stage))
-    return lake.quarantined_messages.append(invalid, label)
+    lake.quarantined_messages.append(invalid, label)

@@ -32,7 +32,7 @@ def monitor_intake(lake: Lake, messages: DataFrame) -> KeyedTable:
     hours = lake.table("hourly_intake", HOURLY_INTAKE, "hour_start")
 
     def count(batch: Batch) -> None:
-        arrived = decode_raw(batch.rows).groupBy(
+        arrived = decode_raw(batch.rows, fields=()).groupBy(
             utc_hour("msg_time").alias("hour_start"),
             "reason",
             F.when(F.col("reason").isNull(), F.col(KEY)).alias(KEY),

@@ -10,7 +10,7 @@ from tenderlake.lake import Lake
 from tenderlake.operators.joins import broadcast_if_small
 from tenderlake.operators.ordered import look_back, running_max, slice_hot_groups
 from tenderlake.schemas import BIGINT, DATE, INT, TIMESTAMP, struct_of
-from tenderlake.scratch import cached
+from tenderlake.execution import cached, materialize
 from tenderlake.streaming.drain import Batch, drain
 
 ON_TIME_TOPIC = "on_time"
@@ -42,17 +42,18 @@ def route_late_messages(
     def route(batch: Batch) -> None:
         earlier = routed.read(routed.segments(before=batch.label))
         clocks = earlier.groupBy("msg_partition").agg(F.max("newest").alias("msg_time"))
-        with cached(_with_delay(batch.rows.select(*_PLACE, "msg_time"), clocks)) as delays:
-            late = broadcast_if_small(delays.where(is_late).select(*_PLACE))
-            lake.topic(ON_TIME_TOPIC).append(batch.rows.join(late, _PLACE, "anti"), batch.label)
-            lake.topic(BACKFILL_TOPIC).append(batch.rows.join(late, _PLACE, "semi"), batch.label)
-            figures = delays.groupBy("msg_partition", utc_day("msg_time").alias("message_day")).agg(
-                F.count_if(~is_late).alias("on_time_count"),
-                F.count_if(is_late).alias("late_count"),
-                F.max("delay").alias("max_delay"),
-                F.max("msg_time").alias("newest"),
-            )
-            routed.append(figures, batch.label)
+        with cached(batch.rows.select(*_PLACE, "msg_time")) as arrivals:
+            delays = materialize(_with_delay(arrivals, clocks))
+        late = broadcast_if_small(delays.where(is_late).select(*_PLACE))
+        lake.topic(ON_TIME_TOPIC).append(batch.rows.join(late, _PLACE, "left_anti"), batch.label)
+        lake.topic(BACKFILL_TOPIC).append(batch.rows.join(late, _PLACE, "left_semi"), batch.label)
+        figures = delays.groupBy("msg_partition", utc_day("msg_time").alias("message_day")).agg(
+            F.count_if(~is_late).alias("on_time_count"),
+            F.count_if(is_late).alias("late_count"),
+            F.max("delay").alias("max_delay"),
+            F.max("msg_time").alias("newest"),
+        )
+        routed.append(figures, batch.label)
 
     drain(messages, lake.position("late_routing"), route)
     return (

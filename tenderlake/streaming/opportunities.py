@@ -9,7 +9,7 @@ from tenderlake.lake import Lake
 from tenderlake.operators.joins import salted_join
 from tenderlake.operators.notices import with_sector
 from tenderlake.schemas import BIGINT, KEY, OPEN_STATUS, TEXT, TIMESTAMP, VALUE, struct_of
-from tenderlake.scratch import cached
+from tenderlake.execution import cached, spread
 from tenderlake.sinks.keyed_table import KeyedTable
 from tenderlake.sources.messages import decode_raw
 from tenderlake.sources.records import accepted
@@ -26,7 +26,7 @@ def alert_subscribers(lake: Lake, messages: DataFrame, subscriptions: DataFrame)
     alerts = lake.table("alerts", struct_of(ALERT, version=BIGINT), "subscription_id", KEY)
 
     def match(batch: Batch) -> None:
-        with cached(_open_offers(batch.rows)) as offers:
+        with cached(_open_offers(spread(batch.rows))) as offers:
             found = _first_matches(offers, subscriptions)
             # The highest version wins in the table, and here that must be the earliest match.
             alerts.upsert(found.withColumn("version", -F.unix_micros("matched_at")), batch.label)
@@ -36,10 +36,12 @@ def alert_subscribers(lake: Lake, messages: DataFrame, subscriptions: DataFrame)
 
 
 def _open_offers(messages: DataFrame) -> DataFrame:
-    notices = accepted(decode_raw(messages)).where(F.col("situacao_nome") == OPEN_STATUS)
-    return with_sector(notices).select(
+    """The offset is kept because it tells redeliveries apart, which lets the join spread them."""
+    notices = accepted(decode_raw(messages, [*_PLACE, "objeto_compra", "situacao_nome", VALUE]))
+    return with_sector(notices.where(F.col("situacao_nome") == OPEN_STATUS)).select(
         KEY,
         "msg_time",
+        "msg_offset",
         "ramo_mei",
         VALUE,
         *[F.lower(name).alias(name) for name in (*_PLACE, "objeto_compra")],

@@ -45,7 +45,7 @@ def watch_recoveries(
     failures = letters.where((F.col("stage_name") == "silver") & is_filled("msg_key")).select(
         "letter_id", "msg_key", "failed_at"
     )
-    sightings = accepted(decode_raw(messages)).select(F.lit(None), KEY, "msg_time")
+    sightings = accepted(decode_raw(messages, fields=())).select(F.lit(None), KEY, "msg_time")
     drain(failures.union(sightings).toDF(*_EVENT.names), lake.position("recoveries"), settle)
     return recoveries
 

@@ -7,7 +7,7 @@ from tenderlake.lake import Lake
 from tenderlake.operators.ordered import look_back, running_max, slice_hot_groups
 from tenderlake.operators.versions import latest
 from tenderlake.schemas import BIGINT, INT, KEY, TEXT, TIMESTAMP, struct_of
-from tenderlake.scratch import cached
+from tenderlake.execution import cached
 from tenderlake.sinks.log import Log
 from tenderlake.sources.messages import decode_raw
 from tenderlake.sources.records import accepted
@@ -39,7 +39,8 @@ def watch_status_changes(lake: Lake, messages: DataFrame) -> Log:
     last_statuses = lake.table("last_statuses", _STATUS, *_FOLLOWED)
 
     def compare(batch: Batch) -> None:
-        stating = accepted(decode_raw(batch.rows)).where(F.col("situacao_nome").isNotNull())
+        decoded = accepted(decode_raw(batch.rows, ["situacao_nome"]))
+        stating = decoded.where(F.col("situacao_nome").isNotNull())
         with cached(stating.select(*_STATUS.names)) as arrived:
             known = last_statuses.lookup(arrived.select(*_FOLLOWED).distinct(), before=batch.label)
             statuses = known.union(arrived)
