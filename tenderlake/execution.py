@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -10,6 +10,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Optional settings for a new session. They save time, and no job depends on them.
+SESSION_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names, which every executor can reach.
 
@@ -49,16 +56,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a plain scan out over all cores, if its few files would leave most of them idle.
+    """Deal a plain scan out over all cores, if its few row groups could leave some of them idle.
 
     This pays before costly work such as JSON parsing. A large input is returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def side_by_side(spark: SparkSession, action: Callable, items: Sequence) -> list:
-    """Run the Spark jobs of `action` for a few items at once. All end before an error is raised."""
+def side_by_side(spark: SparkSession, actions: Iterable[Callable]) -> list:
+    """Run a few independent Spark actions at once. All end before an error is raised."""
     with ThreadPoolExecutor() as threads:
-        runs = [threads.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        runs = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [run.result() for run in runs]

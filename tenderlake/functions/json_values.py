@@ -54,11 +54,13 @@ def as_text(value: Column) -> Column:
 
 def as_int(value: Column) -> Column:
     """A whole number, such as 2026 or 2026.0, or a string of digits, if it fits 32 bits."""
-    text = value.try_cast("string")
-    number = text.try_cast("double")
-    is_string = F.schema_of_variant(value) == "STRING"
-    fits = F.when(is_string, text.rlike(r"\A[0-9]+\z")).otherwise(number == F.rint(number))
-    return F.when(fits, number.try_cast("int"))
+    kind = F.schema_of_variant(value)
+    fits = (
+        F.when(kind == "BIGINT", True)
+        .when(kind == "STRING", value.try_cast("string").rlike(r"\A[0-9]+\z"))
+        .when(kind != "BOOLEAN", value.try_cast("double") % 1 == 0)
+    )
+    return F.when(fits, value.try_cast("int"))
 
 
 def as_number(value: Column) -> Column:

@@ -1,12 +1,12 @@
 """The built-in classification of descriptions into supplier sectors."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tenderlake.functions.text import sql_text
+
 # The sectors in order of priority, each with the lower-case stems that select it.
 SECTOR_STEMS = {
     "Obras": ("obra", "constru", "reforma", "paviment", "calçament", "edificaç"),
@@ -36,10 +36,12 @@ DEFAULT_SECTOR = "Outros"
 SECTORS = (*SECTOR_STEMS, DEFAULT_SECTOR)
 
 
-def sector_of(lowered: Column, stems: Mapping[str, Sequence[str]] = SECTOR_STEMS) -> Column:
-    """The first sector with a stem anywhere in the lower-cased text, even inside a word."""
-    matches = [
-        F.when(reduce(or_, map(lowered.contains, sector_stems)), sector)
+def sector_of(lowered: str, stems: Mapping[str, Sequence[str]] = SECTOR_STEMS) -> Column:
+    """The first sector with a stem anywhere in the lower-case column, even inside a word."""
+    # Spark searches bytes faster than text, and in UTF-8 both find the same.
+    cases = [
+        f"WHEN contains(binary(`{lowered}`), binary({sql_text(stem)})) THEN {sql_text(sector)}"
         for sector, sector_stems in stems.items()
+        for stem in sector_stems
     ]
-    return F.coalesce(*matches, F.lit(DEFAULT_SECTOR))
+    return F.expr(f"CASE {' '.join(cases)} ELSE {sql_text(DEFAULT_SECTOR)} END")

@@ -20,6 +20,11 @@ def words(text: Column, min_letters: int = 1) -> Column:
     return F.regexp_extract_all(lowered, F.lit(rf"\p{{L}}{{{min_letters},}}"), 0)
 
 
+def sql_text(text: str) -> str:
+    """A Spark SQL literal that holds exactly `text`."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def literal_pattern(term: str) -> str:
     """A Java regular expression that matches exactly `term`."""
     return r"\Q" + term.replace(r"\E", r"\E\\E\Q") + r"\E"

@@ -4,9 +4,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.schemas import AGENCY
 from tenderlake.execution import materialize
-from tenderlake.models.fitting import fit_kmeans
+from tenderlake.models.clustering import fit_kmeans
+from tenderlake.schemas import AGENCY
 
 SHARES = {
     "Obras": "share_obras",

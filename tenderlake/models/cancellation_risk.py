@@ -2,16 +2,16 @@
 
 from datetime import date
 
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderlake.execution import materialize, scratch_folder
 from tenderlake.functions.dates import utc_midnight
 from tenderlake.models.features import categories, plain_words, with_features
-from tenderlake.models.fitting import fit_logistic
 from tenderlake.operators.notices import LANDING_ORDER, sightings
 from tenderlake.schemas import AGENCY, CANCELLED_STATUSES, KEY, VALUE
-from tenderlake.execution import materialize
 
 _HASH_BITS = 16
 _CATEGORIES = ("modalidade_id", AGENCY, "uf")
@@ -47,10 +47,21 @@ def score_cancellation_risk(records: DataFrame, test_from: date) -> DataFrame:
     if base_rate in (0, 1):
         return examples.select(*shown, F.lit(base_rate).alias("risk"))
 
-    model = fit_logistic(train, regParam=10 / train_size, maxIter=30)
+    learner = LogisticRegression(regParam=10 / train_size, standardization=False, maxIter=30)
+    model = _saved(learner.fit(train), scratch_folder(records.sparkSession))
     return model.transform(examples).select(*shown, vector_to_array("probability")[1].alias("risk"))
 
 
+def _saved(model: LogisticRegressionModel, folder: str) -> LogisticRegressionModel:
+    """The model as read back from `folder`.
+
+    A freshly fitted model holds on to its session, and cannot be sent to executors once that
+    session has observed any metrics.
+    """
+    model.save(folder)
+    return LogisticRegressionModel.load(folder)
+
+
 def _risk_tokens() -> Column:
     """Words, categories, and one token for each doubling that the value reaches."""
     doublings = F.floor(F.log2(F.when(F.col(VALUE) >= 1, F.col(VALUE))))

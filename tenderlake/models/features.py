@@ -24,5 +24,5 @@ def categories(*columns: str) -> Column:
 
 def with_features(rows: DataFrame, tokens: Column, bits: int) -> DataFrame:
     """Add `features`, a vector of 2^`bits` zeros and ones that says which `tokens` occur."""
-    hashing = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=1 << bits, binary=True)
+    hashing = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=2**bits, binary=True)
     return hashing.transform(rows.withColumn("_tokens", tokens)).drop("_tokens")

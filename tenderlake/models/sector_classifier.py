@@ -2,17 +2,17 @@
 
 from datetime import date
 
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderlake.execution import materialize
 from tenderlake.functions.dates import utc_midnight
 from tenderlake.functions.sectors import DEFAULT_SECTOR
 from tenderlake.models.features import plain_words, with_features
-from tenderlake.models.fitting import fit_logistic
 from tenderlake.reports.sectors import reviewed_labels
 from tenderlake.schemas import KEY
-from tenderlake.execution import materialize
 
 _HASH_BITS = 14
 
@@ -20,8 +20,9 @@ _HASH_BITS = 14
 def learn_sectors(notices: DataFrame, reviews: DataFrame, test_from: date) -> DataFrame:
     """Predict `ramo_previsto` for every notice from the words of its description.
 
-    A multinomial logistic regression learns from the labels given before `test_from`. Later ones
-    are held out; `data_role` says `train`, `test` or `unlabelled`.
+    Complement naive Bayes (Rennie et al., 2003) learns from the labels given before `test_from`.
+    It only counts words, so it needs one pass and gives the same model in any order of the rows.
+    Later labels are held out; `data_role` says `train`, `test` or `unlabelled`.
     """
     role = (
         F.when(F.col("ramo_revisado").isNull(), "unlabelled")
@@ -33,11 +34,10 @@ def learn_sectors(notices: DataFrame, reviews: DataFrame, test_from: date) -> Da
     tokens = plain_words(F.col("objeto_compra"))
     examples = materialize(with_features(labelled, tokens, _HASH_BITS).select(*shown, "features"))
     train = examples.where(F.col("data_role") == "train")
-    train_size = train.count()
-    if not train_size:
+    if train.isEmpty():
         return examples.select(*shown, F.lit(DEFAULT_SECTOR).alias("ramo_previsto"))
 
     indexer = StringIndexer(inputCol="ramo_revisado", outputCol="label").fit(train)
-    model = fit_logistic(indexer.transform(train), regParam=1 / train_size, maxIter=30)
+    model = NaiveBayes(modelType="complement").fit(indexer.transform(train))
     sector = F.lit(indexer.labels)[F.col("prediction").cast("int")]
     return model.transform(examples).select(*shown, sector.alias("ramo_previsto"))

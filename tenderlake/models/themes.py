@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tenderlake.execution import materialize
 from tenderlake.functions.sectors import DEFAULT_SECTOR
+from tenderlake.models.clustering import fit_kmeans
 from tenderlake.models.features import plain_words
-from tenderlake.models.fitting import fit_kmeans
 from tenderlake.schemas import KEY
 
 NO_THEME = 0

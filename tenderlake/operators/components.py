@@ -5,11 +5,14 @@ number of passes grows with the logarithm of a chain's length, the number of edg
 and no step lists a node's neighbours.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.operators.joins import salted_join
 from tenderlake.execution import scratch_folder
+from tenderlake.operators.joins import salted_join
+from tenderlake.operators.skew import hot_rows
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -23,33 +26,41 @@ def component_roots(edges: DataFrame) -> DataFrame:
         .select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
         .distinct()
     )
-    while not _are_stars(links):
-        links = _written(_small_star(_written(_large_star(links))))
-    return links
+    while True:
+        unsettled, most_links = _progress(links)
+        if not unsettled:
+            return links
+        join = salted_join if most_links >= hot_rows(links.sparkSession) else _plain_join
+        links = _written(_small_star(_large_star(links, join), join))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _plain_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    return left.join(right, keys)
+
+
+def _large_star(links: DataFrame, join: Callable) -> DataFrame:
     """Point every link at the smallest neighbour of its smaller end."""
     ends = links.unionByName(links.select(F.col("root").alias("node"), "root"))
     smallest = ends.groupBy("node").agg(F.min("root")).toDF("root", "smallest")
-    moved = salted_join(links, smallest, ["root"])
-    return moved.select("node", F.col("smallest").alias("root")).distinct()
+    return join(links, smallest, ["root"]).select("node", F.col("smallest").alias("root"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, join: Callable) -> DataFrame:
     """Link every node, and its smaller neighbours, to the smallest of them."""
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
-    neighbours = salted_join(links, smallest, ["node"]).where(F.col("root") != F.col("smallest"))
+    neighbours = join(links, smallest, ["node"]).where(F.col("root") != F.col("smallest"))
     return neighbours.select("root", "smallest").union(smallest).toDF("node", "root").distinct()
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every linked node has one root, and is not itself a root."""
-    roles = links.select("node", F.lit(True).alias("is_leaf")).union(
+def _progress(links: DataFrame) -> tuple[int, int]:
+    """How many nodes have a root and still another link, and the most links of any node."""
+    roles = links.select("node", F.lit(True).alias("has_root")).union(
         links.select("root", F.lit(False))
     )
-    tally = roles.groupBy("node").agg(F.bool_or("is_leaf").alias("leaf"), F.count("*").alias("uses"))
-    return tally.where(F.col("leaf") & (F.col("uses") > 1)).isEmpty()
+    nodes = roles.groupBy("node").agg(
+        F.bool_or("has_root").alias("has_root"), F.count("*").alias("links")
+    )
+    return nodes.agg(F.count_if(F.col("has_root") & (F.col("links") > 1)), F.max("links")).first()
 
 
 def _written(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.json_values import as_fields
 from tenderlake.operators.parsing import with_parsed_json
-from tenderlake.operators.versions import latest, version_of
+from tenderlake.operators.skew import hot_key_test, reduce_per_key
+from tenderlake.operators.versions import latest
 from tenderlake.schemas import ANY_JSON, KEY
 
 
@@ -14,11 +15,7 @@ def document_fields(documents: DataFrame) -> DataFrame:
 
     A document that is no JSON object has no fields.
     """
-    parsed = with_parsed_json(documents, F.col("doc"), ANY_JSON, "content")
-    fields = F.explode(as_fields(F.col("content"))).alias("field_name", "field_value")
-    return parsed.select(KEY, "set_at", fields).withColumn(
-        "set_at", F.try_element_at("set_at", "field_name")
-    )
+    return _split_into_fields(_with_content(documents))
 
 
 def patch_documents(stored: DataFrame, patches: DataFrame) -> DataFrame:
@@ -30,26 +27,34 @@ def patch_documents(stored: DataFrame, patches: DataFrame) -> DataFrame:
     gathered: the only list is a finished document's fields.
 
     `set_at` remembers when each field was last set, so that an old patch that comes again does
-    not undo a newer one.
+    not undo a newer one. `patches` are read more than once, so cache them if they are costly.
     """
-    old_fields = document_fields(stored).select(
-        KEY,
-        version_of("set_at", F.lit(None), F.lit(None)).alias("version"),
-        "field_name",
-        "field_value",
-    )
-    new_fields = patches.select(
-        KEY, "version", F.explode(as_fields(F.col("content"))).alias("field_name", "field_value")
+    sources = _with_content(stored).unionByName(
+        patches.select(KEY, "version", "content"), allowMissingColumns=True
     )
-    winners = latest(new_fields.unionByName(old_fields), [KEY, "field_name"], ["version"])
-    fields = F.collect_list(F.struct("field_name", "field_value", "version.seen_at"))
-    content = F.map_from_arrays("fields.field_name", "fields.field_value")
+    return reduce_per_key(sources, [KEY], hot_key_test(patches, [KEY]), _assemble_last_fields)
+
+
+def _with_content(documents: DataFrame) -> DataFrame:
+    return with_parsed_json(documents, F.col("doc"), ANY_JSON, "content").drop("doc")
+
+
+def _split_into_fields(sources: DataFrame) -> DataFrame:
+    fields = F.explode(as_fields(F.col("content"))).alias("field_name", "field_value")
+    split = sources.select("*", fields).drop("content")
+    return split.withColumn("set_at", F.try_element_at("set_at", "field_name"))
+
+
+def _assemble_last_fields(sources: DataFrame) -> DataFrame:
+    set_at = F.coalesce("version.seen_at", "set_at")
+    timed = _split_into_fields(sources).withColumn("set_at", set_at)
     return (
-        winners.groupBy(KEY)
-        .agg(fields.alias("fields"))
+        latest(timed, [KEY, "field_name"], ["set_at", "version"])
+        .groupBy(KEY)
+        .agg(F.collect_list(F.struct("field_name", "field_value", "set_at")).alias("fields"))
         .select(
             KEY,
-            F.to_json(F.to_variant_object(content)).alias("doc"),
-            F.map_from_arrays("fields.field_name", "fields.seen_at").alias("set_at"),
+            F.to_json(F.map_from_arrays("fields.field_name", "fields.field_value")).alias("doc"),
+            F.map_from_arrays("fields.field_name", "fields.set_at").alias("set_at"),
         )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenderlake.functions.dates import period_label, publication_day
-from tenderlake.functions.money import amount_of, sum_amounts, sum_values, to_cents, value_band
+from tenderlake.functions.money import amount_of, sum_amounts, to_cents, value_band
 from tenderlake.schemas import AGENCY, BIGINT, DOUBLE, INT, PERIOD, TEXT, VALUE, struct_of
 
 # A cell is one row of one target. Cells of different targets stack under this schema.
@@ -120,10 +120,11 @@ def gold_cells(notices: DataFrame, targets: Sequence[Target] = TARGETS) -> DataF
         for target in targets
     }
     columns = list(dict.fromkeys(column for members in sets.values() for column in members))
-    partial = notices.groupingSets(list(sets.values()), *columns).agg(
+    priced = notices.withColumn("amount", amount_of(F.col(VALUE)))
+    partial = priced.groupingSets(list(sets.values()), *columns).agg(
         grouping_set_name(sets, columns).alias("target"),
         F.count("*").alias("notices"),
-        sum_values(VALUE).alias("amount"),
+        sum_amounts(F.col("amount")).alias("amount"),
         F.max(VALUE).alias("largest"),
     )
     agencies = F.count(AGENCY) if counting else F.lit(0)

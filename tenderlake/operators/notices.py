@@ -31,7 +31,7 @@ def sightings(records: DataFrame) -> DataFrame:
 def with_sector(rows: DataFrame, stems: Mapping[str, Sequence[str]] = SECTOR_STEMS) -> DataFrame:
     """Add `ramo_mei`, the sector of the whole description."""
     lowered = rows.withColumn("_lowered", F.lower("objeto_compra"))
-    return lowered.withColumn("ramo_mei", sector_of(F.col("_lowered"), stems)).drop("_lowered")
+    return lowered.withColumn("ramo_mei", sector_of("_lowered", stems)).drop("_lowered")
 
 
 def with_processing_time(rows: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tenderlake.execution import materialize
 from tenderlake.operators.joins import join_null_safe
 from tenderlake.operators.skew import hot_key_test
-from tenderlake.execution import materialize
 
 SLICE = "_slice"
 
@@ -135,7 +135,9 @@ def middle_values(rows: DataFrame, keys: Sequence[str], column: str) -> DataFram
     )
 
 
-def join_next_event(probes: DataFrame, events: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
+def join_next_event(
+    probes: DataFrame, events: DataFrame, keys: Sequence[str], at: str
+) -> DataFrame:
     """A forward as-of join: give each probe the first event of its key strictly after it.
 
     `at` is a numeric column of both sides. The event comes as the struct `next_event`, which

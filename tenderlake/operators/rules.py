@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tenderlake.execution import materialize
 from tenderlake.functions.sectors import DEFAULT_SECTOR
 from tenderlake.functions.text import is_filled, literal_pattern
 from tenderlake.operators.joins import salted_join
 from tenderlake.schemas import KEY
-from tenderlake.execution import materialize
 
 MAX_INLINED_RULES = 500
 
@@ -85,7 +85,8 @@ def _winner_if_found(rule: Row) -> Column:
 def _match_by_join(notices: DataFrame, rules: DataFrame) -> DataFrame:
     """Look up the rules whose term could open at each place of a text, and test them there."""
     notices = materialize(notices)
-    terms = rules.where(is_filled("term")).withColumn("opening", F.left("term", F.lit(_OPENING_SIZE)))
+    opening = F.substring("term", 1, _OPENING_SIZE)
+    terms = rules.where(is_filled("term")).withColumn("opening", opening)
     longest, opening_sizes = terms.agg(
         F.zeroifnull(F.max(F.length("term"))), F.collect_set(F.length("opening"))
     ).first()

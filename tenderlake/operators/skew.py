@@ -1,8 +1,8 @@
-"""Finding the keys that are too large for one task."""
+"""Finding the keys that are too large for one task, and routing them differently."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_ROWS_SETTING = "spark.tenderlake.hotKeyRows"
@@ -13,16 +13,37 @@ _MAX_HOT_KEYS = 1000
 _PROBED_ROWS_PER_HOT_KEY = 100
 
 
+def hot_rows(spark: SparkSession) -> int:
+    """The number of rows from which on a key is spread over several tasks."""
+    return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+
+
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds on the rows of the largest keys, or None if no key is large.
 
     Key sizes are only estimated. The answer chooses how a key's rows are spread over tasks and
     never which rows are processed, so a wrong estimate cannot change a result.
     """
-    hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    fraction = min(1.0, _PROBED_ROWS_PER_HOT_KEY / hot_rows)
+    limit = hot_rows(rows.sparkSession)
+    fraction = min(1.0, _PROBED_ROWS_PER_HOT_KEY / limit)
     key_hash = F.xxhash64(*keys)
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(key_hash.alias("key_hash")).count()
-    largest = sizes.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
+    largest = sizes.where(F.col("count") >= limit * fraction).orderBy(F.desc("count"))
     hashes = [row.key_hash for row in largest.take(_MAX_HOT_KEYS)]
     return key_hash.isin(hashes) if hashes else None
+
+
+def reduce_per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    is_hot: Column | None,
+    reduce: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Apply `reduce`, whose steps group by `keys` and ever fewer further columns.
+
+    Ordinary keys are brought together first, so that all the steps share one shuffle. Hot keys
+    take the steps one by one, each of which shrinks them before they are shuffled.
+    """
+    if is_hot is None:
+        return reduce(rows.repartition(*keys))
+    return reduce(rows.where(~is_hot).repartition(*keys)).union(reduce(rows.where(is_hot)))

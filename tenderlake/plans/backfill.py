@@ -1,10 +1,12 @@
 """Running one past day again with everything that is known now."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderlake.execution import materialize, side_by_side
 from tenderlake.functions.dates import publication_day, utc_day
 from tenderlake.lake import Lake
 from tenderlake.operators.gold import PERIOD_TARGETS, Target, daily_cells
@@ -13,7 +15,6 @@ from tenderlake.operators.periods import collection_day
 from tenderlake.operators.versions import latest
 from tenderlake.plans.gold import store_history, with_update_time
 from tenderlake.schemas import KEY
-from tenderlake.execution import materialize, side_by_side
 
 
 def store_as_first_collected(lake: Lake, records: DataFrame) -> None:
@@ -40,7 +41,8 @@ def backfill(
         label = table.merge(with_update_time(target.pick(cells)))
         return _as_backfill_outcomes(table.with_outcomes(label), day)
 
-    return dict(zip(PERIOD_TARGETS, side_by_side(lake.spark, merge, PERIOD_TARGETS)))
+    tables = side_by_side(lake.spark, [partial(merge, target) for target in PERIOD_TARGETS])
+    return dict(zip(PERIOD_TARGETS, tables))
 
 
 def _notices_per_day(records: DataFrame) -> DataFrame:

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderlake.execution import cached, spread
 from tenderlake.lake import Lake
 from tenderlake.operators.documents import patch_documents
 from tenderlake.operators.joins import span_of
 from tenderlake.schemas import HEADERS, KEY, PERIOD
-from tenderlake.execution import cached, spread
 from tenderlake.sinks.encoding import as_messages
 from tenderlake.sources.pages import page_items
 from tenderlake.sources.records import accepted, rejected
@@ -51,7 +51,7 @@ def apply_patches(lake: Lake, patches: DataFrame, label: str | None = None) -> N
 
 def _store_and_publish(lake: Lake, pages: DataFrame, label: str) -> None:
     columns = ("fetch_id", "item_position", "body_text", "content", "reason", KEY, *HEADERS.names)
-    with cached(page_items(pages).select(*columns)) as items:
+    with cached(page_items(pages, fields=()).select(*columns)) as items:
         payload = F.coalesce(F.to_json("content"), "body_text")
         unusable = rejected(items).withColumn("payload", payload)
         lake.quarantined_pages.append(unusable, label)

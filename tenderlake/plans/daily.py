@@ -33,7 +33,8 @@ def catch_up(lake: Lake, requests: DataFrame, pages: DataFrame) -> None:
     Each request's window is fixed here and travels with its records through both topics. Pages
     of rejected or unknown requests are ignored.
     """
-    fetches = salted_join(pages.select("fetch_id", "run_id"), accepted_windows(requests), ["run_id"])
+    windows = accepted_windows(requests)
+    fetches = salted_join(pages.select("fetch_id", "run_id"), windows, ["run_id"])
     ingest_fetches(lake, pages, fetches)
     run_silver(lake)
     run_gold(lake)

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderlake.execution import cached, materialize
 from tenderlake.lake import Lake
 from tenderlake.operators.joins import salted_join
 from tenderlake.operators.versions import version_of
 from tenderlake.plans.silver import STAGE, publish_written, silver_rows
 from tenderlake.schemas import KEY, VALUE
-from tenderlake.execution import cached, materialize
 from tenderlake.sinks.log import Log, new_label
-from tenderlake.sources.messages import decode_raw_values, last_valid
+from tenderlake.sources.messages import decode_raw_values, last_valid, without_valid_payloads
 from tenderlake.sources.records import accepted, rejected
 from tenderlake.streaming.drain import quarantine_messages
 
@@ -31,12 +31,8 @@ def replay_dead_letters(lake: Lake, letters: DataFrame | None = None) -> DataFra
     """
     letters = lake.dead_letters.read() if letters is None else letters
     version = F.coalesce("version", version_of("failed_at", "letter_id", F.lit(0)))
-    decoded = materialize(
-        decode_raw_values(letters.where(F.col("stage_name") == STAGE))
-        .withColumn("version", version)
-        .withColumn("msg_value", F.when(F.col("reason").isNotNull(), F.col("msg_value")))
-        .drop("record")
-    )
+    own_letters = letters.where(F.col("stage_name") == STAGE).withColumn("version", version)
+    decoded = materialize(without_valid_payloads(decode_raw_values(own_letters)))
     lake.quarantined_letters.upsert(rejected(decoded))
 
     shown = F.struct("situacao_nome", VALUE)

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderlake.execution import materialize, side_by_side, spread
 from tenderlake.functions.money import amount_of, sum_amounts, to_cents
 from tenderlake.lake import Lake
 from tenderlake.operators.gold import (
@@ -27,16 +28,15 @@ from tenderlake.operators.notices import current_notices, with_landing_version
 from tenderlake.operators.periods import collection_day
 from tenderlake.operators.versions import latest
 from tenderlake.schemas import AGENCY, KEY, PERIOD, VALUE
-from tenderlake.execution import materialize, side_by_side, spread
 from tenderlake.sinks.files import Folder
 from tenderlake.sinks.log import new_label
 from tenderlake.sources.messages import decode_transformed
-from tenderlake.sources.records import accepted
-from tenderlake.streaming.drain import Batch, dead_letter_on_failure, drain, quarantine_messages
+from tenderlake.streaming.drain import Batch, dead_letter_on_failure, drain, valid_messages
 
 STAGE = "gold"
 
 _FACTS = (AGENCY, "uf", "data_publicacao", "ano_compra", "situacao_nome", VALUE, "ramo_mei")
+_MONTHLY_FACTS = ("version", *BY_MONTH.keys, AGENCY, VALUE)
 
 
 def run_gold(
@@ -63,10 +63,11 @@ def run_gold(
     def aggregate(batch: Batch) -> None:
         with dead_letter_on_failure(lake, STAGE, batch):
             day = F.lit(batch_days.remember(batch.label, run_day))
-            quarantine_messages(lake, STAGE, decode_transformed(batch.rows, fields=()), batch.label)
-            notices = with_dimensions(accepted(decode_transformed(spread(batch.rows), _FACTS)))
-            notices = notices.withColumns({name: F.coalesce(name, day) for name in PERIOD})
-            lake.gold_notices.upsert(latest(notices, [KEY, *PERIOD], ["version"]), batch.label)
+            decoded = decode_transformed(spread(batch.rows), _FACTS)
+            with valid_messages(lake, STAGE, decoded, batch.label) as valid:
+                labelled = valid.withColumns({name: F.coalesce(name, day) for name in PERIOD})
+                notices = with_dimensions(latest(labelled, [KEY, *PERIOD], ["version"]))
+                lake.gold_notices.upsert(notices, batch.label)
             _refresh(lake, batch.label, targets, zero_emptied)
 
     stream = lake.transformed_topic.stream() if messages is None else messages
@@ -79,7 +80,8 @@ def add_to_monthly_series(lake: Lake, records: DataFrame) -> str:
     Returns the label of the write.
     """
     label = new_label()
-    lake.gold_notices.upsert(with_dimensions(with_landing_version(current_notices(records))), label)
+    notices = with_dimensions(with_landing_version(current_notices(records)))
+    lake.gold_notices.upsert(notices.select(KEY, *_MONTHLY_FACTS), label)
     _refresh_months(lake, label, zero_emptied=True)
     return label
 
@@ -122,16 +124,16 @@ def _store_cells(lake: Lake, cells: DataFrame, targets: Sequence[Target]) -> Non
     def store(target: Target) -> None:
         lake.gold(target).upsert(with_update_time(target.pick(cells)))
 
-    side_by_side(lake.spark, store, targets)
+    side_by_side(lake.spark, [partial(store, target) for target in targets])
 
 
 def _refresh(lake: Lake, label: str, targets: Sequence[Target], zero_emptied: bool) -> None:
     refreshes = []
     if period_targets := [target for target in targets if target != BY_MONTH]:
-        refreshes.append(lambda: _refresh_periods(lake, label, period_targets, zero_emptied))
+        refreshes.append(partial(_refresh_periods, lake, label, period_targets, zero_emptied))
     if BY_MONTH in targets:
-        refreshes.append(lambda: _refresh_months(lake, label, zero_emptied))
-    side_by_side(lake.spark, lambda refresh: refresh(), refreshes)
+        refreshes.append(partial(_refresh_months, lake, label, zero_emptied))
+    side_by_side(lake.spark, refreshes)
 
 
 def _refresh_periods(lake: Lake, label: str, targets: Sequence[Target], zero_emptied: bool) -> None:
@@ -149,7 +151,7 @@ def _refresh_periods(lake: Lake, label: str, targets: Sequence[Target], zero_emp
             fresh = fresh.union(zeros.to(target.schema))
         table.upsert(with_update_time(fresh), label)
 
-    side_by_side(lake.spark, store, targets)
+    side_by_side(lake.spark, [partial(store, target) for target in targets])
 
 
 def _refresh_months(lake: Lake, label: str, zero_emptied: bool) -> None:
@@ -161,16 +163,7 @@ def _refresh_months(lake: Lake, label: str, zero_emptied: bool) -> None:
     """
     arrived = lake.gold_notices.written_by(label)
     known = lake.gold_notices.lookup(arrived.select(KEY), before=label)
-    leaving = latest(known, [KEY], ["version"])
-    entering = latest(leaving.union(arrived), [KEY], ["version"])
-    moves = leaving.withColumn("sign", F.lit(-1)).union(entering.withColumn("sign", F.lit(1)))
-    lake.monthly_moves.append(
-        moves.groupBy(*BY_MONTH.keys, AGENCY).agg(
-            F.sum("sign").alias("notices"),
-            sum_amounts(amount_of(F.col("sign") * F.col(VALUE))).alias("amount"),
-        ),
-        label,
-    )
+    lake.monthly_moves.append(_moves(known, arrived), label)
 
     new_moves = lake.monthly_moves.written_by(label)
     old_moves = lake.monthly_moves.read(lake.monthly_moves.segments(before=label))
@@ -190,3 +183,25 @@ def _refresh_months(lake: Lake, label: str, zero_emptied: bool) -> None:
     if not zero_emptied:
         cells = cells.where(F.col("total_contratacoes") > 0)
     lake.gold(BY_MONTH).upsert(with_update_time(cells), label)
+
+
+def _moves(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Per monthly cell and agency, what `arrived` notices add and their `known` versions lose."""
+    facts = F.struct(*_MONTHLY_FACTS)
+    notices = (
+        known.select(KEY, facts.alias("before"), facts.alias("after"))
+        .union(arrived.select(KEY, F.lit(None), facts))
+        .groupBy(KEY)
+        .agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    )
+    signed = F.create_map(F.lit(-1), "before", F.lit(1), "after")
+    return (
+        notices.select(F.explode(signed).alias("sign", "facts"))
+        .where(F.col("facts").isNotNull())
+        .select("sign", "facts.*")
+        .groupBy(*BY_MONTH.keys, AGENCY)
+        .agg(
+            F.sum("sign").alias("notices"),
+            sum_amounts(amount_of(F.col("sign") * F.col(VALUE))).alias("amount"),
+        )
+    )

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderlake.execution import side_by_side, spread
 from tenderlake.functions.text import is_filled
 from tenderlake.lake import Lake
 from tenderlake.operators.notices import (
@@ -13,13 +14,12 @@ from tenderlake.operators.notices import (
     with_processing_time,
     with_sector,
 )
-from tenderlake.operators.versions import version_of
+from tenderlake.operators.versions import latest, version_of
 from tenderlake.schemas import KEY, LANDED_RECORD, require_schema
-from tenderlake.execution import spread
 from tenderlake.sinks.encoding import encode_silver_rows
-from tenderlake.sources.messages import decode_raw, last_valid
+from tenderlake.sources.messages import decode_raw
 from tenderlake.sources.records import accepted, decode_documents, rejected
-from tenderlake.streaming.drain import Batch, dead_letter_on_failure, drain, quarantine_messages
+from tenderlake.streaming.drain import Batch, dead_letter_on_failure, drain, valid_messages
 
 STAGE = "silver"
 
@@ -36,8 +36,9 @@ def run_silver(lake: Lake, messages: DataFrame | None = None) -> int:
 
     def transform(batch: Batch) -> None:
         with dead_letter_on_failure(lake, STAGE, batch):
-            quarantine_messages(lake, STAGE, decode_raw(batch.rows, fields=()), batch.label)
-            lake.silver.upsert(silver_rows(last_valid(decode_raw(spread(batch.rows)))), batch.label)
+            decoded = decode_raw(spread(batch.rows))
+            with valid_messages(lake, STAGE, decoded, batch.label) as valid:
+                lake.silver.upsert(silver_rows(latest(valid, [KEY], ["version"])), batch.label)
             publish_written(lake, batch.label)
 
     stream = lake.raw_topic.stream() if messages is None else messages
@@ -53,9 +54,14 @@ def load_landed_records(lake: Lake, records: DataFrame) -> None:
     Raises `SchemaMismatch` if the records do not have the declared fields.
     """
     require_schema(records.schema, LANDED_RECORD)
-    keyless = records.where(~is_filled(KEY)).dropDuplicates(["record_id"])
-    lake.quarantined_records.upsert(keyless.withColumn("reason", F.lit("missing_key")))
-    lake.silver.upsert(silver_rows_of_records(records))
+    keyless = records.where(~is_filled(KEY)).distinct().withColumn("reason", F.lit("missing_key"))
+    side_by_side(
+        lake.spark,
+        [
+            lambda: lake.quarantined_records.upsert(keyless),
+            lambda: lake.silver.upsert(silver_rows_of_records(records)),
+        ],
+    )
 
 
 def rebuild_silver(lake: Lake, documents: DataFrame | None = None) -> None:

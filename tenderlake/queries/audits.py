@@ -27,18 +27,18 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notices that the landed pages, the stored documents or the raw topic lack."""
     return layers.reconcile(
-        read_table(spark, data_dir, "api_pages"),
+        read_payloads(spark, data_dir, "api_pages"),
         read_table(spark, data_dir, "bronze_docs"),
-        read_table(spark, data_dir, "raw_messages"),
+        read_payloads(spark, data_dir, "raw_messages"),
     )
 
 
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, offset gaps, invalid messages and wrong keys of both topics' partitions."""
-    raw = read_table(spark, data_dir, "raw_messages")
-    transformed = read_table(spark, data_dir, "transformed_messages")
+    raw = read_payloads(spark, data_dir, "raw_messages")
+    flat = read_payloads(spark, data_dir, "transformed_messages")
     return layers.partition_health(
-        {"raw": decode_raw(raw, fields=()), "transformed": decode_transformed(transformed, fields=())}
+        {"raw": decode_raw(raw, fields=()), "transformed": decode_transformed(flat, fields=())}
     )
 
 

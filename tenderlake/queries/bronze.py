@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderlake.execution import cached
 from tenderlake.functions.json_values import json_type, only_string
 from tenderlake.lake import Lake
 from tenderlake.operators.documents import document_fields
@@ -11,7 +12,6 @@ from tenderlake.plans.dead_letters import split_messages
 from tenderlake.queries.inputs import new_lake, read_payloads, read_records
 from tenderlake.reports import changes
 from tenderlake.schemas import FLAT_NOTICE, KEY, VALUE
-from tenderlake.execution import cached
 from tenderlake.sinks.encoding import encode_landed_records
 from tenderlake.sources.messages import decode_raw, raw_patches
 from tenderlake.sources.records import accepted, decode_documents
@@ -92,7 +92,7 @@ def decode_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_letter_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw topic into accepted messages and a quarantine, and return the quarantine."""
     lake = new_lake(spark)
-    split_messages(lake, read_table(spark, data_dir, "raw_messages"), lake.topic("accepted"))
+    split_messages(lake, read_payloads(spark, data_dir, "raw_messages"), lake.topic("accepted"))
     return lake.quarantined_messages.read()
 
 

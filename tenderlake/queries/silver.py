@@ -69,7 +69,7 @@ def upsert_partial_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the landed notices, merge only the raw topic's statuses, and show outcomes."""
     silver = new_lake(spark).silver
     silver.replace(silver_rows_of_records(read_records(spark, data_dir)))
-    label = silver.merge(status_updates(read_table(spark, data_dir, "raw_messages")))
+    label = silver.merge(status_updates(read_payloads(spark, data_dir, "raw_messages")))
     return silver.with_outcomes(label).select(*NOTICE.names, "outcome")
 
 

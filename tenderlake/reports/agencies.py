@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from tenderlake.execution import materialize
 from tenderlake.functions.money import sum_values, to_cents
 from tenderlake.functions.sectors import SECTORS
 from tenderlake.functions.text import folded, is_filled
@@ -14,7 +15,6 @@ from tenderlake.operators.joins import salted_join
 from tenderlake.operators.notices import LANDING_ORDER, dated, flatten
 from tenderlake.operators.ordered import middle_values
 from tenderlake.schemas import AGENCY, BIGINT, CANCELLED_STATUSES, DATE, TEXT, VALUE, struct_of
-from tenderlake.execution import materialize
 from tenderlake.sinks.keyed_table import KeyedTable
 
 DAILY_SKETCH = struct_of(uf=TEXT, publication_day=DATE, notices=BIGINT, agencies=BinaryType())
@@ -81,12 +81,12 @@ def identity_groups(records: DataFrame) -> DataFrame:
 def store_daily_sketches(lake: Lake, notices: DataFrame) -> KeyedTable:
     """Upsert a count and a mergeable sketch of the agencies per state and publication day."""
     # Sketches skip empty text, so they are fed hashes: an empty tax id is an agency too.
-    agency = F.when(F.col(AGENCY).isNotNull(), F.xxhash64(AGENCY))
+    sketch = F.hll_sketch_agg(F.when(F.col(AGENCY).isNotNull(), F.xxhash64(AGENCY)), _SKETCH_BITS)
     table = lake.table("agency_sketches", DAILY_SKETCH, "uf", "publication_day")
     table.upsert(
         dated(notices)
         .groupBy(*table.keys)
-        .agg(F.count("*").alias("notices"), F.hll_sketch_agg(agency, _SKETCH_BITS).alias("agencies"))
+        .agg(F.count("*").alias("notices"), sketch.alias("agencies"))
     )
     return table
 

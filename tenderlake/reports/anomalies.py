@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenderlake.execution import materialize
 from tenderlake.functions.dates import publication_day
 from tenderlake.functions.money import (
     LOWEST_BAND_LIMIT,
@@ -16,7 +17,6 @@ from tenderlake.operators.joins import broadcast_if_small, join_null_safe, salte
 from tenderlake.operators.notices import dated
 from tenderlake.operators.ordered import join_next_event, middle_values
 from tenderlake.schemas import AGENCY, CANCELLED_STATUSES, DIRECT_PURCHASE, KEY, VALUE
-from tenderlake.execution import materialize
 
 
 def value_outliers(notices: DataFrame, factor: float = 100) -> DataFrame:
@@ -33,7 +33,9 @@ def value_outliers(notices: DataFrame, factor: float = 100) -> DataFrame:
     )
 
 
-def split_purchases(notices: DataFrame, limit: float = LOWEST_BAND_LIMIT, days: int = 30) -> DataFrame:
+def split_purchases(
+    notices: DataFrame, limit: float = LOWEST_BAND_LIMIT, days: int = 30
+) -> DataFrame:
     """Direct purchases within `limit` that exceed it together with those of the last `days`.
 
     Purchases are added up per agency, town and sector. The window runs over daily totals, so it
@@ -54,7 +56,10 @@ def split_purchases(notices: DataFrame, limit: float = LOWEST_BAND_LIMIT, days:
         purchases.groupBy(*buyer, "publication_day")
         .agg(F.count("*").alias("notices"), sum_values(VALUE).alias("amount"))
         .withColumns(
-            {"notices": F.sum("notices").over(recent), "amount": sum_amounts(F.col("amount"), recent)}
+            {
+                "notices": F.sum("notices").over(recent),
+                "amount": sum_amounts(F.col("amount"), recent),
+            }
         )
         .where(as_double(F.col("amount")) > limit)
     )

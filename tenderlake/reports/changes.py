@@ -49,15 +49,16 @@ def changed_notices(messages: DataFrame, documents: DataFrame) -> DataFrame:
 
 def daily_upsert_outcomes(records: DataFrame) -> DataFrame:
     """Per collection day, what upserting the landed rows one by one, in order, would do."""
-    content = F.struct(*_CONTENT)
+    sighting = F.struct(*LANDING_ORDER, F.struct(*_CONTENT).alias("content"))
+    rows = sightings(records).select(KEY, *LANDING_ORDER, sighting.alias("sighting"))
     compared = look_back(
-        slice_hot_groups(sightings(records), [KEY], LANDING_ORDER),
+        slice_hot_groups(rows, [KEY], LANDING_ORDER),
         [KEY],
         LANDING_ORDER,
-        previous=running_max(F.struct(*LANDING_ORDER, content.alias("content"))),
+        previous=running_max(F.col("sighting")),
     )
     is_known = F.col("previous").isNotNull()
-    is_same = content.eqNullSafe(F.col("previous.content"))
+    is_same = F.col("sighting.content").eqNullSafe(F.col("previous.content"))
     days = compared.groupBy(utc_day("collected_at").alias("collection_day")).agg(
         F.count_if(~is_known).alias("inseridos"),
         F.count_if(is_known & ~is_same).alias("atualizados"),

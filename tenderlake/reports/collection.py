@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenderlake.execution import materialize
 from tenderlake.functions.dates import period_label, publication_day, utc_day
 from tenderlake.functions.json_values import only_integer
 from tenderlake.operators.joins import join_null_safe, salted_join
@@ -11,7 +12,6 @@ from tenderlake.operators.periods import accepted_windows
 from tenderlake.operators.versions import latest
 from tenderlake.plans.export import pages_needed
 from tenderlake.schemas import DIRECT_PURCHASE, KEY
-from tenderlake.execution import materialize
 from tenderlake.sources.pages import HTTP_NO_CONTENT, with_envelope
 
 _PAGES_PER_BLOCK = 10_000
@@ -102,7 +102,10 @@ def answer_requests(
     search = ("periodo_inicio", "uf_filter")
     total = F.zeroifnull("notices")
     return join_null_safe(accepted_windows(requests), counts, search, "left").select(
-        "run_id", *search, total.alias("total_registros"), pages_needed(total).alias("total_paginas")
+        "run_id",
+        *search,
+        total.alias("total_registros"),
+        pages_needed(total).alias("total_paginas"),
     )
 
 
@@ -161,7 +164,7 @@ def _per_page(pages: DataFrame) -> DataFrame:
 
 
 def _announced(per_page: DataFrame) -> DataFrame:
-    """The totals on each run's first page: by default no records, on one page or, if empty, none."""
+    """The totals on each run's first page. The default is one page, or none if it was empty."""
     totals = F.max(F.when(F.col("pagina") == 1, F.col("totals")))
     default_pages = F.when(F.bool_or("was_empty"), 0).otherwise(1)
     return per_page.groupBy("run_id").agg(

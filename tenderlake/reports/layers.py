@@ -1,19 +1,23 @@
 """Do the layers agree? Sizes, gaps between them, stale cells and failed batches."""
 
 from collections.abc import Mapping
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.functions.dates import utc_day
+from tenderlake.functions.dates import publication_day, utc_day
+from tenderlake.functions.money import amount_of, sum_amounts, to_cents
 from tenderlake.functions.text import is_filled
-from tenderlake.operators.gold import CELL_KEY, TARGETS, daily_cells
-from tenderlake.operators.merge import unmatched_rows
-from tenderlake.operators.notices import LANDING_ORDER, current_notices, sightings, with_sector
-from tenderlake.operators.versions import earliest
-from tenderlake.schemas import KEY
+from tenderlake.operators.gold import (
+    CELL_KEY,
+    TARGETS,
+    grouping_set_name,
+    with_dimensions,
+    with_period,
+)
+from tenderlake.operators.notices import LANDING_ORDER, sightings, with_sector
+from tenderlake.schemas import KEY, VALUE
 from tenderlake.sources.messages import decode_raw_values
 from tenderlake.sources.pages import page_items
 from tenderlake.sources.records import accepted
@@ -34,9 +38,9 @@ def layer_counts(layers: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
 
 
 def reconcile(pages: DataFrame, documents: DataFrame, messages: DataFrame) -> DataFrame:
-    """The control numbers that the landed pages, Bronze or the raw topic lack, but not all three."""
+    """The control numbers found in only one or two of: landed pages, Bronze, the raw topic."""
     sources = {
-        "pages": accepted(page_items(pages)),
+        "pages": accepted(page_items(pages, fields=())),
         "bronze": documents.where(is_filled(KEY)),
         "topic": accepted(decode_raw_values(messages, fields=())),
     }
@@ -81,14 +85,35 @@ def partition_health(decoded_topics: Mapping[str, DataFrame]) -> DataFrame:
 def stale_cells(records: DataFrame) -> DataFrame:
     """The daily Gold cells built from first sightings that current notices no longer produce.
 
-    A plain upsert of the current cells would leave these behind.
+    A plain upsert of the current cells would leave these behind. First and current versions are
+    grouped together in one pass: a cell is stale if it holds no current one.
     """
-    plain = [replace(target, extra_measures=()) for target in TARGETS]
-    stored = daily_cells(with_sector(earliest(sightings(records), [KEY], LANDING_ORDER)), plain)
-    fresh = daily_cells(current_notices(records), plain)
-    return unmatched_rows(stored, fresh, CELL_KEY.names).select(
-        *CELL_KEY.names, "total_contratacoes", "valor_total"
+    dimensions = [name for name in CELL_KEY.names if name != "target"]
+    facts, order = F.struct(*dimensions, VALUE), F.struct(*LANDING_ORDER)
+    is_unchanged = F.col("first") == F.col("last")
+    both_ends = F.array(
+        F.col("first").withField("is_current", is_unchanged),
+        F.when(~is_unchanged, F.col("last").withField("is_current", F.lit(True))),
     )
+    sets = {target.name: target.keys for target in TARGETS}
+    cells = (
+        with_period(with_dimensions(with_sector(sightings(records))), publication_day())
+        .select(KEY, facts.alias("facts"), order.alias("order"))
+        .groupBy(KEY)
+        .agg(F.min_by("facts", "order").alias("first"), F.max_by("facts", "order").alias("last"))
+        .select(F.inline(both_ends))
+        .where(F.col("is_current").isNotNull())
+        .withColumn("amount", amount_of(F.when(~F.col("is_current"), F.col(VALUE))))
+        .groupingSets(list(sets.values()), *dimensions)
+        .agg(
+            grouping_set_name(sets, dimensions).alias("target"),
+            F.count("*").alias("total_contratacoes"),
+            to_cents(sum_amounts(F.col("amount"))).alias("valor_total"),
+            F.bool_or("is_current").alias("is_produced"),
+        )
+    )
+    stale = cells.where(~F.col("is_produced"))
+    return stale.select(*CELL_KEY.names, "total_contratacoes", "valor_total")
 
 
 def summarize_dead_letters(letters: DataFrame) -> DataFrame:

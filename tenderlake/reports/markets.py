@@ -6,13 +6,13 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenderlake.execution import materialize
 from tenderlake.functions.money import amount_of, as_double, sum_amounts, sum_values, to_cents
 from tenderlake.operators.gold import grouping_set_name, with_dimensions
 from tenderlake.operators.joins import join_null_safe
 from tenderlake.operators.notices import dated
 from tenderlake.operators.versions import top_per_group
 from tenderlake.schemas import AGENCY, VALUE
-from tenderlake.execution import materialize
 
 MARKET = ("uf", "ramo_mei")
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -42,7 +42,7 @@ def dashboard_cube(notices: DataFrame) -> DataFrame:
             F.count_distinct(AGENCY).alias("orgaos_distintos"),
         )
     )
-    return cube.select("grouped_by", *_CUBE, "total_contratacoes", "valor_total", "orgaos_distintos")
+    return cube.select("grouped_by", *cube.drop("grouped_by").columns)
 
 
 def monthly_trend(notices: DataFrame) -> DataFrame:
@@ -59,10 +59,11 @@ def monthly_trend(notices: DataFrame) -> DataFrame:
     month_before = Window.partitionBy(*MARKET).orderBy(month_no).rangeBetween(-1, -1)
     year_so_far = Window.partitionBy(*MARKET, F.year("month_start")).orderBy("month_start")
     previous_total = F.zeroifnull(F.sum("total_contratacoes").over(month_before))
+    year_to_date = sum_amounts(amount_of(F.col("valor_total")), year_so_far)
     return months.withColumn("previous_total", previous_total).withColumns(
         {
             "growth_ratio": F.try_divide("total_contratacoes", "previous_total"),
-            "valor_year_to_date": to_cents(sum_amounts(amount_of(F.col("valor_total")), year_so_far)),
+            "valor_year_to_date": to_cents(year_to_date),
         }
     )
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderlake.execution import materialize
 from tenderlake.functions.dates import publication_day, utc_day, utc_month
 from tenderlake.functions.json_values import as_fields, json_type
 from tenderlake.functions.money import finite_number
@@ -13,7 +14,6 @@ from tenderlake.operators.merge import repeated_keys
 from tenderlake.operators.notices import LANDING_ORDER
 from tenderlake.operators.parsing import with_parsed_json
 from tenderlake.schemas import ANY_JSON, KEY, VALUE
-from tenderlake.execution import materialize
 
 
 def defects_per_day(records: DataFrame) -> DataFrame:
@@ -67,7 +67,8 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     shapes = materialize(
         with_parsed_json(messages, F.col("msg_value"), ANY_JSON, "content")
         .groupBy(
-            utc_month("msg_time").alias("month_start"), F.schema_of_variant("content").alias("shape")
+            utc_month("msg_time").alias("month_start"),
+            F.schema_of_variant("content").alias("shape"),
         )
         .agg(
             F.count("*").alias("messages"),
@@ -104,4 +105,5 @@ def _fields_two_deep(content: Column) -> Column:
         )
         return F.array_append(F.coalesce(children, F.array()), described(name, value))
 
-    return F.array_distinct(F.flatten(F.transform(F.map_entries(as_fields(content)), with_children)))
+    families = F.transform(F.map_entries(as_fields(content)), with_children)
+    return F.array_distinct(F.flatten(families))

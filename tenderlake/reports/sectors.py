@@ -84,7 +84,8 @@ def reclassification_impact(notices: DataFrame, rules: DataFrame, rule_set: str)
     """Per state, the notices and value that `rule_set` would move from one sector to another."""
     return (
         classify_by_rules(notices, rules, rule_set)
-        .groupBy("uf", F.col("ramo_mei").alias("old_sector"), F.col("rule_label").alias("new_sector"))
+        .withColumnsRenamed({"ramo_mei": "old_sector", "rule_label": "new_sector"})
+        .groupBy("uf", "old_sector", "new_sector")
         .agg(
             F.count("*").alias("total_contratacoes"),
             to_cents(sum_values(VALUE)).alias("valor_total"),

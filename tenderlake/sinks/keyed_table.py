@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tenderlake.execution import materialize
 from tenderlake.operators.joins import join_null_safe
 from tenderlake.operators.merge import merge_rows, require_unique
 from tenderlake.operators.versions import latest
 from tenderlake.schemas import BIGINT, TEXT, struct_of
-from tenderlake.execution import materialize
 from tenderlake.sinks.log import Log, Segment, new_label, next_number
 
 # Columns that say when a row was seen or written. They are no reason to call it updated.
@@ -76,7 +76,8 @@ class KeyedTable:
         carried = [name for name in self.schema.names if name in rows.columns]
         incoming = materialize(rows.select(*carried))
         require_unique(incoming, self.keys)
-        merged = merge_rows(incoming, self.read(), self.keys, BOOKKEEPING)
+        stored = self.lookup(incoming.select(*self.keys))
+        merged = merge_rows(incoming, stored, self.keys, BOOKKEEPING)
         self.upsert(merged.withColumnRenamed("outcome", "_outcome"), label)
         return label
 

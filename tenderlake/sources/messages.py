@@ -56,6 +56,12 @@ def message_version() -> Column:
     return F.coalesce("version", version_of("msg_time", "msg_partition", "msg_offset"))
 
 
+def without_valid_payloads(decoded: DataFrame) -> DataFrame:
+    """Decoded messages at half the size: only the rejected ones keep their original text."""
+    original = F.when(F.col("reason").isNotNull(), F.col("msg_value"))
+    return decoded.withColumn("msg_value", original).drop("record")
+
+
 def last_valid(decoded: DataFrame) -> DataFrame:
     """Each control number's last valid message, taken whole."""
     return latest(accepted(decoded), [KEY], ["version"])

@@ -1,13 +1,15 @@
 """Landed answers of the paged search API."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.functions.json_values import as_elements
 from tenderlake.operators.parsing import with_parsed_json
 from tenderlake.operators.versions import version_of
-from tenderlake.schemas import ENVELOPE, RAW_RECORD
-from tenderlake.sources.records import flat_fields, rejection_reason
+from tenderlake.schemas import ENVELOPE, KEY, RAW_KEY
+from tenderlake.sources.records import ALL_FIELDS, flat_fields, record_schema, rejection_reason
 
 HTTP_OK = 200
 HTTP_NO_CONTENT = 204
@@ -23,37 +25,38 @@ def with_envelope(pages: DataFrame) -> DataFrame:
     return parsed.withColumn("items", as_elements(F.col("envelope.data")))
 
 
-def page_items(pages: DataFrame) -> DataFrame:
+def page_items(pages: DataFrame, fields: Collection[str] = ALL_FIELDS) -> DataFrame:
     """One row per element of a page's data array, and one per page that could not be used.
 
     An element has its `item_position` from 1, its whole `content`, a `version`, and, if it is an
-    object, the `record` and its flat fields. `reason` says why a row cannot be ingested. Only
-    unusable pages keep their `body_text`. The answer to an empty search gives no row.
+    object, the `record`, its control number and the other flat `fields` asked for. `reason` says
+    why a row cannot be ingested. Only unusable pages keep their `body_text`. The answer to an
+    empty search gives no row.
     """
-    status = F.col("http_status")
+    wanted, status, record = {KEY, *fields}, F.col("http_status"), F.col("record")
     page_problem = (
         F.when(F.col("items").isNotNull() | (status == HTTP_NO_CONTENT), None)
         .when(F.col("envelope").isNotNull(), "no_data")
         .when(status == HTTP_OK, "malformed_page")
         .otherwise("failed_fetch")
     )
-    judged = with_envelope(pages).withColumn("reason", page_problem)
-    elements = (
-        judged.withColumn("body_text", F.when(F.col("reason").isNotNull(), F.col("body_text")))
+    return (
+        with_envelope(pages)
+        .withColumn("reason", page_problem)
+        .withColumn("body_text", F.when(F.col("reason").isNotNull(), F.col("body_text")))
         .select(*pages.columns, "reason", F.posexplode_outer("items").alias("index", "content"))
         .where(F.col("index").isNotNull() | F.col("reason").isNotNull())
+        .withColumn("item_position", F.col("index") + 1)
+        .withColumn("record", F.col("content").try_cast(record_schema(wanted)))
+        .drop("index")
         .withColumns(
-            {"item_position": F.col("index") + 1, "record": F.col("content").try_cast(RAW_RECORD)}
+            flat_fields(record, wanted)
+            | {
+                "reason": F.coalesce("reason", rejection_reason(record, RAW_KEY)),
+                "version": version_of("fetched_at", "fetch_id", "item_position"),
+            }
         )
     )
-    record = F.col("record")
-    return elements.drop("index").withColumns(
-        flat_fields(record)
-        | {
-            "reason": F.coalesce("reason", rejection_reason(record, "numeroControle")),
-            "version": version_of("fetched_at", "fetch_id", "item_position"),
-        }
-    )
 
 
 def page_records(pages: DataFrame) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderlake.execution import cached
 from tenderlake.lake import Lake
 from tenderlake.operators.parsing import accept_repeated_names
-from tenderlake.sources.messages import message_version
-from tenderlake.sources.records import rejected
+from tenderlake.sources.messages import message_version, without_valid_payloads
+from tenderlake.sources.records import accepted, rejected
 
 _log = logging.getLogger(__name__)
 
@@ -85,6 +86,14 @@ def dead_letter_on_failure(lake: Lake, stage: str, batch: Batch) -> Iterator[Non
         raise
 
 
+@contextmanager
+def valid_messages(lake: Lake, stage: str, decoded: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Quarantine the invalid `decoded` messages and provide the others, parsing each only once."""
+    with cached(without_valid_payloads(decoded)) as judged:
+        quarantine_messages(lake, stage, judged, label)
+        yield accepted(judged)
+
+
 def quarantine_messages(lake: Lake, stage: str, decoded: DataFrame, label: str | None) -> None:
     """Set the invalid ones among `decoded` messages aside, with their reason."""
     invalid = rejected(decoded).withColumn("stage_name", F.lit(stage))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderlake.execution import spread
 from tenderlake.functions.dates import utc_hour
 from tenderlake.lake import Lake
 from tenderlake.operators.joins import span_of
@@ -32,7 +33,7 @@ def monitor_intake(lake: Lake, messages: DataFrame) -> KeyedTable:
     hours = lake.table("hourly_intake", HOURLY_INTAKE, "hour_start")
 
     def count(batch: Batch) -> None:
-        arrived = decode_raw(batch.rows, fields=()).groupBy(
+        arrived = decode_raw(spread(batch.rows), fields=()).groupBy(
             utc_hour("msg_time").alias("hour_start"),
             "reason",
             F.when(F.col("reason").isNull(), F.col(KEY)).alias(KEY),

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderlake.execution import spread
 from tenderlake.functions.dates import shifted
 from tenderlake.functions.text import is_filled
 from tenderlake.lake import Lake
@@ -12,8 +13,7 @@ from tenderlake.operators.joins import span_of
 from tenderlake.operators.ordered import join_next_event
 from tenderlake.schemas import BIGINT, KEY, TEXT, TIMESTAMP, struct_of
 from tenderlake.sinks.keyed_table import KeyedTable
-from tenderlake.sources.messages import decode_raw
-from tenderlake.sources.records import accepted
+from tenderlake.sources.messages import decode_raw_values
 from tenderlake.streaming.drain import Batch, drain
 
 RECOVERY = struct_of(letter_id=BIGINT, msg_key=TEXT, failed_at=TIMESTAMP, recovered_at=TIMESTAMP)
@@ -35,21 +35,31 @@ def watch_recoveries(
     recoveries = lake.table("recoveries", RECOVERY, "letter_id")
 
     def settle(batch: Batch) -> None:
-        events.append(batch.rows, batch.label)
+        events.append(_events(spread(batch.rows)), batch.label)
         first, last = span_of(events.written_by(batch.label), "event_time")
         time, is_letter = F.col("event_time"), F.col("letter_id").isNotNull()
         nearby = events.read().where(time.between(shifted(first, -within), shifted(last, within)))
         concerned = nearby.where(is_letter & (time <= last))
         recoveries.upsert(_recoveries(concerned, nearby.where(~is_letter), within), batch.label)
 
-    failures = letters.where((F.col("stage_name") == "silver") & is_filled("msg_key")).select(
-        "letter_id", "msg_key", "failed_at"
+    failures = letters.where((F.col("stage_name") == "silver") & is_filled("msg_key"))
+    both = failures.select("letter_id", "msg_key", "failed_at").unionByName(
+        messages.select("msg_time", "msg_value"), allowMissingColumns=True
     )
-    sightings = accepted(decode_raw(messages, fields=())).select(F.lit(None), KEY, "msg_time")
-    drain(failures.union(sightings).toDF(*_EVENT.names), lake.position("recoveries"), settle)
+    drain(both, lake.position("recoveries"), settle)
     return recoveries
 
 
+def _events(arrivals: DataFrame) -> DataFrame:
+    """Letters count under their message key, and messages under the number in their value."""
+    decoded = decode_raw_values(arrivals, fields=())
+    return decoded.where(F.col("letter_id").isNotNull() | F.col("reason").isNull()).select(
+        "letter_id",
+        F.coalesce("msg_key", KEY).alias(KEY),
+        F.coalesce("failed_at", "msg_time").alias("event_time"),
+    )
+
+
 def _recoveries(letters: DataFrame, sightings: DataFrame, within: timedelta) -> DataFrame:
     micros = F.unix_micros("event_time").alias("micros")
     followed = join_next_event(

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderlake.execution import cached, spread
 from tenderlake.lake import Lake
 from tenderlake.operators.ordered import look_back, running_max, slice_hot_groups
 from tenderlake.operators.versions import latest
 from tenderlake.schemas import BIGINT, INT, KEY, TEXT, TIMESTAMP, struct_of
-from tenderlake.execution import cached
 from tenderlake.sinks.log import Log
 from tenderlake.sources.messages import decode_raw
 from tenderlake.sources.records import accepted
@@ -23,7 +23,11 @@ STATUS_CHANGE = struct_of(
 )
 
 _STATUS = struct_of(
-    numero_controle=TEXT, msg_partition=INT, msg_offset=BIGINT, msg_time=TIMESTAMP, situacao_nome=TEXT
+    numero_controle=TEXT,
+    msg_partition=INT,
+    msg_offset=BIGINT,
+    msg_time=TIMESTAMP,
+    situacao_nome=TEXT,
 )
 _FOLLOWED = (KEY, "msg_partition")
 
@@ -39,7 +43,7 @@ def watch_status_changes(lake: Lake, messages: DataFrame) -> Log:
     last_statuses = lake.table("last_statuses", _STATUS, *_FOLLOWED)
 
     def compare(batch: Batch) -> None:
-        decoded = accepted(decode_raw(batch.rows, ["situacao_nome"]))
+        decoded = accepted(decode_raw(spread(batch.rows), ["situacao_nome"]))
         stating = decoded.where(F.col("situacao_nome").isNotNull())
         with cached(stating.select(*_STATUS.names)) as arrived:
             known = last_statuses.lookup(arrived.select(*_FOLLOWED).distinct(), before=batch.label)

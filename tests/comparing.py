@@ -20,7 +20,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         database.execute("SET TimeZone = 'UTC'")
         for name in TABLE_SCHEMAS:
             path = Path(table_path(data_dir, name))
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(name)
         return database.sql(statement).to_arrow_table()
 
 

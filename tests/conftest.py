@@ -4,8 +4,11 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tenderlake.execution import SESSION_SETTINGS
 from tenderlake.lake import Lake
 from tenderlake.operators.skew import HOT_ROWS_SETTING
+from tests.building import write_tables
+from tests.odd_tables import write_odd_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -15,13 +18,12 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session in a zone with daylight saving, because no result may depend on the zone."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -32,13 +34,18 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def tiny_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def small_tables() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def small_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def odd_tables(tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"), seed=1)
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture

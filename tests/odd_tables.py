@@ -21,6 +21,7 @@ _VALUES = [None, "0", "-0.125", "0.005", "1", "9000", "17600", " 17600.01 ", "8.
 _HOURS = [-24 * days + hour for days in (130, 71, 70, 40, 9, 7, 0, -1) for hour in (-1, 0, 12)]
 _DAYS = [date(2026, 5, 10) - timedelta(days) for days in (0, 0, 1, 29, 30, 60, 61, 129, 130)]
 _PUBLISHED = [None, "2026-02-30", *[f"{day}T23:00:00-03:00" for day in _DAYS]]
+_GAPS = [*[{}] * 8, {"orgao_entidade": None}, {"modalidade_id": None, "ano_compra": 26}]
 
 
 def write_odd_tables(folder: Path, seed: int) -> str:
@@ -51,7 +52,8 @@ def write_odd_tables(folder: Path, seed: int) -> str:
         return pick([*[text] * 25, None, "", text[:-3], f"[{text}]", "42"])
 
     def topic(make) -> list[dict]:
-        sent = [message(3 * place, payload(make), pick(_HOURS), pick([0, 0, 7])) for place in range(300)]
+        offsets = range(0, 900, 3)
+        sent = [message(place, payload(make), pick(_HOURS), pick([0, 0, 7])) for place in offsets]
         return sent + [pick(sent) | {"msg_offset": 1000 + place} for place in range(40)]
 
     def landed_page(fetch_id: int) -> dict:
@@ -76,7 +78,7 @@ def write_odd_tables(folder: Path, seed: int) -> str:
             town=pick(_TOWNS),
             text=pick(_TEXTS),
             published=pick(_PUBLISHED),
-            **pick([{}] * 8 + [{"orgao_entidade": None}, {"modalidade_id": None, "ano_compra": 26}]),
+            **pick(_GAPS),
         )
         for record_id in range(1200)
     ]

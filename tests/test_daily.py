@@ -24,7 +24,8 @@ CELL = ("periodo_inicio", "situacao_nome", "total_contratacoes")
 
 
 def test_a_stopped_catch_up_continues_and_a_repeated_one_changes_nothing(spark, lake, monkeypatch):
-    requests = frame(spark, RUN_REQUEST, [(1, at(1)), (2, at(2), 2026, 1, 5), (3, at(3), 2026, 2, 31)])
+    asked = [(1, at(1)), (2, at(2), 2026, 1, 5), (3, at(3), 2026, 2, 31)]
+    requests = frame(spark, RUN_REQUEST, asked)
     landed = pages(
         spark,
         page(1, [raw("a"), raw("b"), raw("b", "Suspensa"), raw("")]),

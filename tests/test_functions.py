@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from tenderlake.functions import dates, money
 from tenderlake.functions.sectors import SECTOR_STEMS, sector_of
 from tenderlake.functions.text import literal_pattern, words
-from tests.building import frame, rows_of
+from tenderlake.operators.notices import with_sector
+from tests.building import frame, in_order, rows_of
 
 NAN, INFINITY = float("nan"), float("inf")
 
@@ -65,7 +66,14 @@ def test_first_sector_with_a_stem_anywhere_wins(spark):
         ("x" * 20_000 + "\nsoftware", "TI"),
         *[(text, "Outros") for text in (None, "", "servico", "serviço", "TI", "ti x")],
     ]
-    assert_maps(spark, "string", sector_of(F.lower("x")), cases)
+    classified = with_sector(frame(spark, "objeto_compra string, expected string", cases))
+    assert rows_of(classified, "objeto_compra", "ramo_mei") == in_order(cases)
+
+
+def test_other_stems_may_hold_any_character(spark):
+    stems = {"Caixa d'água": ["d'água"], "Barra": ["a\\n%"]}
+    cases = [("caixa d'água", "Caixa d'água"), ("a\\n%", "Barra"), ("a\nb", "Outros")]
+    assert_maps(spark, "string", sector_of("x", stems), cases)
 
 
 def test_publication_day_is_a_real_date_at_the_start(spark):

@@ -57,9 +57,9 @@ def test_periods_count_their_own_messages_and_months_count_each_notice_once(lake
 
 
 def test_a_restart_finishes_the_other_targets_under_the_first_period(lake, monkeypatch):
-    gold = lake.gold
+    gold, working = lake.gold, TARGETS[:2]
     with monkeypatch.context() as outage, pytest.raises(Outage):
-        outage.setattr(lake, "gold", lambda target: gold(target) if target in TARGETS[:2] else fail())
+        outage.setattr(lake, "gold", lambda target: gold(target) if target in working else fail())
         # The second message is cut off on purpose.
         feed(lake, 10, message(1, notice("a")), message(2, "{cut"))
     assert stored_cells(lake).count() == 2

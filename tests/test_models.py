@@ -47,7 +47,7 @@ def test_the_classifier_beats_the_keywords_without_seeing_test_labels(spark, sma
     assert accuracy > max(0.85, (test.ramo_mei == test.ramo_revisado).mean())
 
     is_test = (F.col("reviewed_at") >= utc_midnight(APRIL)) & F.col("ramo_revisado").isNotNull()
-    spoiled = reviews.withColumn("ramo_revisado", F.when(is_test, "?").otherwise(reviews.ramo_revisado))
+    spoiled = reviews.withColumn("ramo_revisado", F.coalesce(F.when(is_test, "?"), "ramo_revisado"))
     shouted = notices.withColumn("objeto_compra", F.upper("objeto_compra"))
     assert by(learn_sectors(shouted, spoiled, APRIL)).ramo_previsto.equals(result.ramo_previsto)
 
@@ -66,7 +66,8 @@ def test_the_classifier_answers_with_known_labels_even_for_no_text(spark, labels
 def test_value_estimates_beat_the_median_without_seeing_test_values(spark, small_tables):
     notices = read_notices(spark, small_tables)
     result = by(estimate_values(notices, APRIL))
-    test, median = result[result.data_role == "test"], result[result.data_role == "train"][VALUE].median()
+    test = result[result.data_role == "test"]
+    median = result[result.data_role == "train"][VALUE].median()
     error = np.abs(np.log(test.valor_previsto / test[VALUE])).mean()
     assert error < 0.6 * np.abs(np.log(median / test[VALUE])).mean()
     assert (result.valor_previsto > 0).all() and np.isfinite(result.valor_previsto).all()
@@ -79,7 +80,8 @@ def test_value_estimates_beat_the_median_without_seeing_test_values(spark, small
 @pytest.mark.parametrize(("values", "estimate"), [([None, "0"], None), (["-1", "5", "5"], 5.0)])
 def test_value_estimates_with_nothing_to_learn(spark, values, estimate):
     notices = notices_of(spark, [{"value": value} for value in values])
-    assert rows_of(estimate_values(notices, NEXT_YEAR), "valor_previsto") == [(estimate,)] * len(values)
+    estimates = rows_of(estimate_values(notices, NEXT_YEAR), "valor_previsto")
+    assert estimates == [(estimate,)] * len(values)
 
 
 def test_risk_ranks_cancelled_notices_higher_without_seeing_the_future(spark, small_tables):
@@ -92,7 +94,8 @@ def test_risk_ranks_cancelled_notices_higher_without_seeing_the_future(spark, sm
 
     is_known = F.col("collected_at") < utc_midnight(MID_MARCH)
     status = F.when(is_known, F.col("situacao_compra_nome")).otherwise("Anulada")
-    again = by(score_cancellation_risk(landed.withColumn("situacao_compra_nome", status), MID_MARCH))
+    spoiled = landed.withColumn("situacao_compra_nome", status)
+    again = by(score_cancellation_risk(spoiled, MID_MARCH))
     assert np.allclose(again.risk, result.risk, rtol=1e-9)
 
 
@@ -121,7 +124,8 @@ def test_segments_are_tight_stable_and_independent_of_the_layout(spark, small_ta
 
 def test_agencies_with_equal_shares_form_one_segment(spark):
     notices = notices_of(spark, [{"agency": agency} for agency in ("1", "2", "", None)])
-    assert rows_of(segment_agencies(notices, min_notices=1), "segment_no", "distance") == [(1, 0)] * 3
+    segments = segment_agencies(notices, min_notices=1)
+    assert rows_of(segments, "segment_no", "distance") == [(1, 0)] * 3
 
 
 def test_the_forecast_is_the_least_squares_fit(spark):
@@ -152,7 +156,8 @@ def test_themes_recover_planted_subjects_and_ignore_common_phrasing(spark):
     purposes = ["para o gabinete", "na zona rural", "conforme memorial anexo"]
     texts = [f"{subject} {purpose}" for subject in subjects for purpose in purposes] * 2
     classified = [f"reforma {purpose}" for purpose in purposes] * 6
-    result = discover_themes(notices_of(spark, [{"text": text} for text in [*texts, None, *classified]]))
+    notices = notices_of(spark, [{"text": text} for text in [*texts, None, *classified]])
+    result = discover_themes(notices)
     assert rows_of(result.groupBy("theme_no", "telling_words", "theme_size").count()) == [
         (NO_THEME, None, 1, 1),
         (1, "atletas,hospedagem", 6, 6),

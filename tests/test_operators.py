@@ -40,7 +40,8 @@ def lopsided_rows(count: int = 400) -> list[tuple]:
 def test_look_back_sees_exactly_the_earlier_rows(spark, either_path):
     rows = lopsided_rows()
     sliced = slice_hot_groups(frame(spark, "k string, t int, v int", rows), ["k"], ["t"])
-    result = look_back(sliced, ["k"], ["t"], sum=running_sum(F.col("v")), top=running_max(F.col("v")))
+    value = F.col("v")
+    result = look_back(sliced, ["k"], ["t"], sum=running_sum(value), top=running_max(value))
 
     expected = []
     for key, place, _ in rows:

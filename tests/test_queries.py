@@ -1,13 +1,19 @@
-"""Every query against its SQL statement, on ordinary, awkward and empty tables."""
+"""Every query against its SQL statement, on ordinary, awkward and empty tables.
+
+A query over small tables leaves most cores idle. So the comparisons on one set of tables run side
+by side, and each test waits for its own.
+"""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from tenderlake.operators.gold import TARGETS
+from tenderlake.operators.skew import HOT_ROWS_SETTING
 from tenderlake.queries.catalog import all_queries
 from tenderlake.queries.statements import statements
-from tests.building import write_tables
 from tests.comparing import assert_same_result, run_sql
-from tests.odd_tables import write_odd_tables
 
 QUERIES, STATEMENTS = all_queries(), statements()
 WITHOUT_STATEMENT = sorted(QUERIES.keys() - STATEMENTS.keys())
@@ -15,16 +21,6 @@ SORTED_REPORTS = [target.name for target in TARGETS]
 WRITING_JSON = ["publish_raw_messages", "publish_silver_messages", "patch_bronze_docs"]
 
 
-@pytest.fixture(scope="module")
-def odd_tables(tmp_path_factory) -> str:
-    return write_odd_tables(tmp_path_factory.mktemp("odd"), seed=1)
-
-
-@pytest.fixture(scope="module")
-def empty_tables(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
 def assert_as_stated(spark, name: str, data_dir: str) -> None:
     assert_same_result(
         QUERIES[name](spark, data_dir),
@@ -34,23 +30,49 @@ def assert_as_stated(spark, name: str, data_dir: str) -> None:
     )
 
 
+def comparisons(request, spark, data_dir: str) -> Iterator[dict[str, Future]]:
+    """Start the comparison of every selected test that uses the requesting fixture."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    threads = ThreadPoolExecutor(max_workers=6)
+    yield {name: threads.submit(assert_as_stated, spark, name, data_dir) for name in names}
+    threads.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def on_ordinary(request, spark, small_tables):
+    yield from comparisons(request, spark, small_tables)
+
+
+@pytest.fixture(scope="module")
+def on_odd(request, spark, odd_tables):
+    skewed = spark.newSession()
+    skewed.conf.set(HOT_ROWS_SETTING, "3")
+    yield from comparisons(request, skewed, odd_tables)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_tables):
+    yield from comparisons(request, spark, empty_tables)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_ordinary_tables(spark, small_tables, name):
-    assert_as_stated(spark, name, small_tables)
+def test_on_ordinary_tables(on_ordinary, name):
+    on_ordinary[name].result()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_tables_with_hot_keys(spark, odd_tables, hot_keys, name):
-    assert_as_stated(spark, name, odd_tables)
+def test_on_odd_tables_with_hot_keys(on_odd, name):
+    on_odd[name].result()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_empty_tables(spark, empty_tables, name):
-    assert_as_stated(spark, name, empty_tables)
+def test_on_empty_tables(on_empty, name):
+    on_empty[name].result()
 
 
 @pytest.mark.parametrize("name", WITHOUT_STATEMENT)
-def test_estimates_keep_their_columns_on_odd_and_empty_tables(spark, odd_tables, empty_tables, name):
+def test_estimates_keep_their_columns_on_odd_and_no_rows(spark, odd_tables, empty_tables, name):
     odd, empty = (QUERIES[name](spark, folder).toArrow() for folder in (odd_tables, empty_tables))
     assert odd.num_rows > 0 and empty.num_rows == 0
     assert (odd.schema.names, odd.schema.types) == (empty.schema.names, empty.schema.types)

@@ -90,7 +90,8 @@ def test_publishing_keeps_a_key_in_one_partition_with_rising_offsets(spark, lake
     for turn in ("1", "2", "2"):
         batch = messages(spark, *[message(0, turn, key=key) for key in "aabbcc"])
         lake.raw_topic.publish(batch.repartition(3), label=turn)
-    published = rows_of(lake.raw_topic.read(), "msg_offset", "msg_value", "msg_key", "msg_partition")
+    columns = ("msg_offset", "msg_value", "msg_key", "msg_partition")
+    published = rows_of(lake.raw_topic.read(), *columns)
     assert [row[1] for row in published] == ["1"] * 6 + ["2"] * 6
     assert len({row[0] for row in published}) == 12
     assert len({row[2:] for row in published}) == 3

@@ -45,7 +45,8 @@ def intake(lake, data_dir):
 
 def alerts(lake, data_dir):
     subscriptions = read_table(lake.spark, data_dir, "alert_subscriptions")
-    return alert_subscribers(lake, lake.raw_topic.stream(), subscriptions).read().select(*ALERT.names)
+    table = alert_subscribers(lake, lake.raw_topic.stream(), subscriptions)
+    return table.read().select(*ALERT.names)
 
 
 def first_copies(lake, data_dir):
@@ -86,8 +87,10 @@ def forget_last_commits(lake) -> None:
 def test_three_batches_with_a_crash_equal_one_run(spark, lake, small_tables, name):
     consume = (IN_ANY_ORDER | IN_OFFSET_ORDER)[name]
     order = F.hash("msg_offset") if name in IN_ANY_ORDER else F.col("msg_offset")
-    topic = read_table(spark, small_tables, "transformed_messages" if consume is gold else "raw_messages")
-    thirds = topic.withColumn("third", F.ntile(3).over(Window.partitionBy("msg_partition").orderBy(order)))
+    source = "transformed_messages" if consume is gold else "raw_messages"
+    thirds = read_table(spark, small_tables, source).withColumn(
+        "third", F.ntile(3).over(Window.partitionBy("msg_partition").orderBy(order))
+    )
     for third in (1, 2, 3):
         lake.raw_topic.append(thirds.where(F.col("third") == third))
         result = consume(lake, small_tables)
@@ -127,8 +130,8 @@ def test_each_consumer_gets_every_message_once(spark, lake):
 def test_a_new_position_does_not_reuse_the_labels_of_an_old_one(spark, lake):
     lake.raw_topic.append(messages(spark, message(1, "x")))
     labels = set()
-    for position in ("old", "new"):
-        drain(lake.raw_topic.stream(), lake.position(position), lambda batch: labels.add(batch.label))
+    for position in map(lake.position, ("old", "new")):
+        drain(lake.raw_topic.stream(), position, lambda batch: labels.add(batch.label))
     assert len(labels) == 2
 
 
