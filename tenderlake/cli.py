@@ -5,24 +5,38 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tenderlake import schemas
+from tenderlake.execution import SESSION_SETTINGS
 from tenderlake.lake import Lake
+from tenderlake.operators.gold import TARGETS
 from tenderlake.operators.periods import PARAMETER_RANGES, collection_day
 from tenderlake.plans.backfill import backfill
 from tenderlake.plans.bronze import run_bronze
 from tenderlake.plans.daily import catch_up, run_day
 from tenderlake.plans.dead_letters import replay_dead_letters
 from tenderlake.plans.gold import run_gold
-from tenderlake.plans.silver import rebuild_silver, run_silver
+from tenderlake.plans.landing import land_pages
+from tenderlake.plans.silver import load_landed_records, rebuild_silver, run_silver
 from tenderlake.queries.catalog import all_queries
-from tenderlake.schemas import LANDED_PAGE, LANDED_RECORD, RUN_REQUEST, require_schema
 from tenderlake.sinks.topics import KafkaTopic
-
-_INPUTS = {
-    "pages": "Parquet of landed API pages",
-    "requests": "Parquet of run requests",
-    "records": "Parquet of landed nested records",
+from tenderlake.sources.api import SearchApi
+from tenderlake.streaming.intake import monitor_intake
+from tenderlake.streaming.lateness import route_late_messages
+from tenderlake.streaming.opportunities import alert_subscribers
+from tenderlake.streaming.recovery import watch_recoveries
+from tenderlake.streaming.relay import drop_redeliveries
+from tenderlake.streaming.status_changes import watch_status_changes
+
+_GOLD_TABLES = {target.name: target for target in TARGETS}
+_CONSUMERS = {
+    "intake": monitor_intake,
+    "late-messages": route_late_messages,
+    "recoveries": watch_recoveries,
+    "redeliveries": drop_redeliveries,
+    "status-changes": watch_status_changes,
 }
 
 
@@ -31,66 +45,111 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tenderlake").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession()
-    args.run(spark or SparkSession.builder.appName("tenderlake").getOrCreate(), args)
+    builder = SparkSession.builder.appName("tenderlake").config(map=SESSION_SETTINGS)
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
+    args.run(_lake(spark, args) if "lake" in args else spark, args)
+
+
+def _land(lake: Lake, args: argparse.Namespace) -> None:
+    """Fetch one day's pages from the source. Fails if some stay missing; run it again to resume."""
+    day = collection_day(args.ano, args.mes, args.dia)
+    asked = dict(run_id=args.run_id, ano=day.year, mes=day.month, dia=day.day, uf=args.uf)
+    request = lake.spark.range(1).withColumns({name: F.lit(value) for name, value in asked.items()})
+    api = SearchApi(args.url, args.modalidade, connections=args.connections)
+    if missing := land_pages(lake, request.to(schemas.RUN_REQUEST), api).count():
+        raise SystemExit(f"{missing} pages of run {args.run_id} are still missing")
 
 
-def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
+def _daily(lake: Lake, args: argparse.Namespace) -> None:
     """Take one day's landed pages through Bronze, Silver and Gold."""
-    pages = _read(spark, args.pages, LANDED_PAGE)
-    run_day(_lake(spark, args), pages, args.ano, args.mes, args.dia)
+    run_day(lake, _pages(lake, args), args.ano, args.mes, args.dia)
 
 
-def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
+def _catch_up(lake: Lake, args: argparse.Namespace) -> None:
     """Take the landed pages of all run requests through Bronze, Silver and Gold."""
-    requests = _read(spark, args.requests, RUN_REQUEST)
-    catch_up(_lake(spark, args), requests, _read(spark, args.pages, LANDED_PAGE))
+    catch_up(lake, _read(lake, args.requests, schemas.RUN_REQUEST), _pages(lake, args))
 
 
-def _bronze(spark: SparkSession, args: argparse.Namespace) -> None:
+def _bronze(lake: Lake, args: argparse.Namespace) -> None:
     """Store and publish the records on one day's landed pages."""
     day = None if args.all_days else collection_day(args.ano, args.mes, args.dia)
-    run_bronze(_lake(spark, args), _read(spark, args.pages, LANDED_PAGE), day)
+    run_bronze(lake, _pages(lake, args), day)
 
 
-def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
+def _silver(lake: Lake, args: argparse.Namespace) -> None:
     """Drain the raw topic into Silver."""
-    run_silver(_lake(spark, args))
+    run_silver(lake)
 
 
-def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
+def _gold(lake: Lake, args: argparse.Namespace) -> None:
     """Drain the transformed topic into the five Gold tables."""
-    run_gold(_lake(spark, args), ano=args.ano, mes=args.mes, dia=args.dia)
+    run_gold(lake, ano=args.ano, mes=args.mes, dia=args.dia)
 
 
-def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Recompute one past day's Gold cells from landed records."""
-    records = _read(spark, args.records, LANDED_RECORD)
-    backfill(_lake(spark, args), records, args.ano, args.mes, args.dia)
+def _load(lake: Lake, args: argparse.Namespace) -> None:
+    """Upsert landed nested records straight into Silver."""
+    load_landed_records(lake, _read(lake, args.records, schemas.LANDED_RECORD))
 
 
-def _rebuild_silver(spark: SparkSession, args: argparse.Namespace) -> None:
+def _backfill(lake: Lake, args: argparse.Namespace) -> None:
+    """Recompute one past day's Gold cells from landed nested records."""
+    backfill(lake, _read(lake, args.records, schemas.LANDED_RECORD), args.ano, args.mes, args.dia)
+
+
+def _rebuild_silver(lake: Lake, args: argparse.Namespace) -> None:
     """Replace Silver by what the Bronze documents hold."""
-    rebuild_silver(_lake(spark, args))
+    rebuild_silver(lake)
 
 
-def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+def _replay(lake: Lake, args: argparse.Namespace) -> None:
     """Feed the Silver stage's dead letters back into Silver."""
-    replay_dead_letters(_lake(spark, args)).groupBy("outcome").count().show()
+    replay_dead_letters(lake).groupBy("outcome").count().show()
+
+
+def _watch(lake: Lake, args: argparse.Namespace) -> None:
+    """Let a monitoring consumer catch up with the raw topic."""
+    _CONSUMERS[args.consumer](lake, lake.raw_topic.stream())
+
+
+def _alert(lake: Lake, args: argparse.Namespace) -> None:
+    """Match the new messages of the raw topic against saved searches."""
+    subscriptions = _read(lake, args.subscriptions, schemas.SUBSCRIPTION)
+    alert_subscribers(lake, lake.raw_topic.stream(), subscriptions)
+
+
+def _compact(lake: Lake, args: argparse.Namespace) -> None:
+    """Fold each layer's writes into one snapshot, and list the folders no longer needed."""
+    for table in (lake.bronze, lake.silver, lake.gold_notices, *map(lake.gold, TARGETS)):
+        table.compact()
+        for path in table.superseded_paths():
+            print(path)
+
+
+def _report(lake: Lake, args: argparse.Namespace) -> None:
+    """Show or export a Gold table."""
+    target = _GOLD_TABLES[args.table]
+    _hand_over(target.report(lake.gold(target).read()), args.output)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query over a folder of input tables."""
-    result = all_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
+    _hand_over(all_queries()[args.name](spark, args.data_dir), args.output)
+
+
+def _hand_over(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=40)
 
 
-def _read(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    rows = spark.read.parquet(path)
-    require_schema(rows.schema, declared)
+def _pages(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    return _read(lake, args.pages, schemas.LANDED_PAGE) if args.pages else lake.landed_pages.read()
+
+
+def _read(lake: Lake, path: str, declared: StructType) -> DataFrame:
+    rows = lake.spark.read.parquet(path)
+    schemas.require_schema(rows.schema, declared)
     return rows.select(*declared.names)
 
 
@@ -101,42 +160,56 @@ def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
     return Lake(spark, args.lake, *[KafkaTopic(spark, args.kafka, name) for name in names])
 
 
+def _option(*names: str, **settings) -> argparse.ArgumentParser:
+    """Arguments with the same settings, for subcommands to share."""
+    shared = argparse.ArgumentParser(add_help=False)
+    for name in names:
+        shared.add_argument(name, **settings)
+    return shared
+
+
 def _parser() -> argparse.ArgumentParser:
+    lake = _option("--lake", required=True, help="root folder of the lake")
+    lake.add_argument("--kafka", metavar="SERVERS", help="keep both topics on Kafka")
+    lake.add_argument("--raw-topic", default="notices.raw")
+    lake.add_argument("--transformed-topic", default="notices.transformed")
+
+    source = _option("--url", required=True, help="address of the paged search")
+    source.add_argument("--run-id", type=int, required=True, help="the same id resumes a run")
+    source.add_argument("--uf", help="one state instead of all")
+    source.add_argument("--modalidade", type=int, default=schemas.DIRECT_PURCHASE)
+    source.add_argument("--connections", type=int, default=1, help="requests open at a time")
+
+    day_parts = [f"--{name}" for name in PARAMETER_RANGES]
+    day = _option(*day_parts, type=int, help="today in UTC unless all three are given")
+    pages = _option("--pages", help="Parquet of landed pages; by default those of the lake")
+    records = _option("--records", required=True, help="Parquet of landed nested records")
+    requests = _option("--requests", required=True, help="Parquet of run requests")
+    searches = _option("--subscriptions", required=True, help="Parquet of saved searches")
+    output = _option("--output", help="new folder for the result; without it, rows are shown")
+    query = _option("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
+    query.add_argument("--data-dir", required=True, help="folder of the input tables")
+
     parser = argparse.ArgumentParser(prog="tenderlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        subparser.set_defaults(run=run)
-        return subparser
-
-    def job(name: str, run: Callable, *inputs: str) -> argparse.ArgumentParser:
-        subparser = command(name, run)
-        subparser.add_argument("--lake", required=True, help="root folder of the lake")
-        for source in inputs:
-            subparser.add_argument(f"--{source}", required=True, help=_INPUTS[source])
-        subparser.add_argument("--kafka", metavar="SERVERS", help="keep both topics on Kafka")
-        subparser.add_argument("--raw-topic", default="notices.raw")
-        subparser.add_argument("--transformed-topic", default="notices.transformed")
-        return subparser
-
-    def with_day(subparser: argparse.ArgumentParser, required: bool = False):
-        for name in PARAMETER_RANGES:
-            note = None if required else "today in UTC unless all three are given"
-            subparser.add_argument(f"--{name}", type=int, required=required, help=note)
-        return subparser
-
-    with_day(job("daily", _daily, "pages"))
-    job("catch-up", _catch_up, "requests", "pages")
-    with_day(job("bronze", _bronze, "pages")).add_argument("--all-days", action="store_true")
-    job("silver", _silver)
-    with_day(job("gold", _gold))
-    with_day(job("backfill", _backfill, "records"), required=True)
-    job("rebuild-silver", _rebuild_silver)
-    job("replay", _replay)
-
-    query = command("query", _query)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
-    query.add_argument("--data-dir", required=True, help="folder of the input tables")
-    query.add_argument("--output", help="new folder for the result; without it, rows are shown")
+    def command(name: str, run: Callable, *options: argparse.ArgumentParser) -> None:
+        about = {"help": run.__doc__, "description": run.__doc__}
+        commands.add_parser(name, parents=options, **about).set_defaults(run=run)
+
+    command("land", _land, lake, day, source)
+    command("daily", _daily, lake, day, pages)
+    command("catch-up", _catch_up, lake, requests, pages)
+    command("bronze", _bronze, lake, day, pages, _option("--all-days", action="store_true"))
+    command("silver", _silver, lake)
+    command("gold", _gold, lake, day)
+    command("load", _load, lake, records)
+    command("backfill", _backfill, lake, records, _option(*day_parts, type=int, required=True))
+    command("rebuild-silver", _rebuild_silver, lake)
+    command("replay", _replay, lake)
+    command("watch", _watch, lake, _option("consumer", choices=_CONSUMERS))
+    command("alert", _alert, lake, searches)
+    command("compact", _compact, lake)
+    command("report", _report, lake, _option("table", choices=_GOLD_TABLES), output)
+    command("query", _query, query, output)
     return parser

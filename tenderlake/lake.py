@@ -15,6 +15,7 @@ from tenderlake.schemas import (
     HEADERS,
     INT,
     KEY,
+    LANDED_PAGE,
     LANDED_RECORD,
     MESSAGE,
     PERIOD,
@@ -63,6 +64,11 @@ class Lake:
         """The folder in which a consumer saves how far it has read."""
         return f"{self.root}/positions/{consumer}"
 
+    @cached_property
+    def landed_pages(self) -> Log:
+        """Every answer that the source gave to a page request, good or bad."""
+        return self.log("landed_pages", LANDED_PAGE)
+
     @cached_property
     def bronze(self) -> KeyedTable:
         """Every raw record as one JSON document, with fields that no schema knows."""

@@ -17,6 +17,9 @@ from tenderlake.operators.skew import hot_key_test
 
 SLICE = "_slice"
 
+# Slices reach their tasks by hash, which balances well only if they outnumber the tasks.
+_SLICES_PER_TASK = 3
+
 
 class Running(NamedTuple):
     """An aggregate of `value` whose partial results `combine` into the whole."""
@@ -164,4 +167,4 @@ def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
 
 
 def _slice_count(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

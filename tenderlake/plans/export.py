@@ -1,16 +1,12 @@
 """Exporting notices as page envelopes, in the format in which the source serves them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.operators.ordered import number_rows
 from tenderlake.schemas import FLAT_NOTICE, KEY, NOTICE_FIELDS, PAGE_SIZE
 from tenderlake.sinks.encoding import raw_record, to_json_text
-
-
-def pages_needed(records: Column, page_size: int = PAGE_SIZE) -> Column:
-    """The number of pages that hold so many records."""
-    return F.ceil(records / page_size).cast("int")
+from tenderlake.sources.pages import pages_needed
 
 
 def assign_pages(notices: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:

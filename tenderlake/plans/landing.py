@@ -1,0 +1,46 @@
+"""Landing: fetch the pages that run requests ask for, and keep every answer for Bronze."""
+
+import time
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tenderlake.execution import materialize
+from tenderlake.lake import Lake
+from tenderlake.operators.joins import salted_join, span_of
+from tenderlake.operators.periods import accepted_windows
+from tenderlake.reports.pages import missing_pages
+from tenderlake.sources.api import SearchApi
+
+_SEARCH = {"periodo_inicio": "data_inicial", "periodo_fim": "data_final", "uf_filter": "uf"}
+
+
+def land_pages(
+    lake: Lake, requests: DataFrame, api: SearchApi, attempts: int = 3, backoff_seconds: float = 10
+) -> DataFrame:
+    """Fetch what the accepted `requests` still lack, and return the pages that stay missing.
+
+    Each attempt is a sweep over all runs: first pages, which announce the totals, then the other
+    pages. Only missing pages are asked for, so a stopped run resumes where it was. The wait
+    before a further sweep grows with every attempt.
+    """
+    searches = accepted_windows(requests).withColumnsRenamed(_SEARCH)
+    gaps = _gaps(lake, searches)
+    for attempt in range(1, attempts + 1):
+        if gaps.isEmpty():
+            break
+        time.sleep(backoff_seconds * (attempt - 1))
+        for is_due in (F.col("pagina") == 1, F.col("pagina") > 1):
+            answers = api.fetch(salted_join(gaps.where(is_due), searches, ["run_id"]))
+            ids = {"fetch_id": lake.landed_pages.fresh_ids("fetch_id"), "attempt": F.lit(attempt)}
+            if lake.landed_pages.append(answers.withColumns(ids)):
+                gaps = _gaps(lake, searches)
+    return gaps
+
+
+def _gaps(lake: Lake, searches: DataFrame) -> DataFrame:
+    """The missing pages of the runs that have begun, and the first page of the others."""
+    landed = lake.landed_pages.read().where(F.col("run_id").between(*span_of(searches, "run_id")))
+    begun = missing_pages(landed).join(searches, "run_id", "left_semi")
+    new = searches.join(landed.select("run_id").distinct(), "run_id", "left_anti")
+    return materialize(begun.select("run_id", "pagina").union(new.select("run_id", F.lit(1))))

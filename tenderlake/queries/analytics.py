@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderlake.queries.inputs import new_lake, read_notices, read_records
-from tenderlake.reports import agencies, anomalies, changes, markets
+from tenderlake.reports import agencies, anomalies, history, markets
 
 
 def gold_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,12 +33,22 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """From when to when each notice had each status."""
-    return changes.status_spells(read_records(spark, data_dir))
+    return history.status_spells(read_records(spark, data_dir))
 
 
 def status_at_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notices by state and status, as known at the end of each month."""
-    return changes.status_at_month_end(read_records(spark, data_dir))
+    return history.status_at_month_end(read_records(spark, data_dir))
+
+
+def value_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notices whose value was revised after publication, perhaps into another band."""
+    return history.value_revisions(read_records(spark, data_dir))
+
+
+def cancellation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon each sector's notices get cancelled, which tells suppliers when a bid is safe."""
+    return history.cancellation_curve(read_records(spark, data_dir))
 
 
 def agency_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tenderlake.operators.notices import search
 from tenderlake.operators.periods import resolve_windows
 from tenderlake.plans.export import export_pages
 from tenderlake.queries.inputs import read_payloads, read_records
-from tenderlake.reports import collection
+from tenderlake.reports import collection, pages
 from tenderlake.schemas import DIRECT_PURCHASE, FLAT_NOTICE, KEY, NOTICE
 from tenderlake.sources.pages import page_records
 from tenderlake.sources.tables import read_table
@@ -34,17 +34,23 @@ def scan_paged_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run received all the pages and records that were announced."""
-    return collection.page_completeness(read_payloads(spark, data_dir, "api_pages"))
+    return pages.page_completeness(read_payloads(spark, data_dir, "api_pages"))
 
 
 def missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that each run has to fetch again."""
-    return collection.missing_pages(read_payloads(spark, data_dir, "api_pages"))
+    return pages.missing_pages(read_payloads(spark, data_dir, "api_pages"))
 
 
 def fetch_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed page fetches per day and kind, and how many of them a retry made good."""
-    return collection.fetch_failures(read_payloads(spark, data_dir, "api_pages"))
+    return pages.fetch_failures(read_payloads(spark, data_dir, "api_pages"))
+
+
+def collection_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar days, and whether any run has collected them completely."""
+    requests = read_table(spark, data_dir, "run_requests")
+    return collection.coverage(requests, read_payloads(spark, data_dir, "api_pages"))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

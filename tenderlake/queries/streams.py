@@ -55,7 +55,7 @@ def stream_opportunity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dead_letter_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which dead letters' notices came through again within a week."""
     letters = stream_table(spark, data_dir, "dead_letters")
-    return watch_recoveries(new_lake(spark), letters, _raw_topic(spark, data_dir)).read()
+    return watch_recoveries(new_lake(spark), _raw_topic(spark, data_dir), letters).read()
 
 
 def _raw_topic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,12 @@
-"""How notices change: what upserts do to them, and the history that upserts overwrite."""
+"""What upserts do, or would do, to the stored notices."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderlake.functions.dates import utc_day, utc_month
-from tenderlake.functions.money import sum_amounts, sum_values, to_cents
+from tenderlake.functions.dates import utc_day
 from tenderlake.operators.merge import compare_with_stored
 from tenderlake.operators.notices import LANDING_ORDER, sightings
-from tenderlake.operators.ordered import look_back, running_max, running_sum, slice_hot_groups
-from tenderlake.operators.versions import latest
+from tenderlake.operators.ordered import look_back, running_max, slice_hot_groups
 from tenderlake.schemas import FLAT_NOTICE, KEY, VALUE
 from tenderlake.sources.messages import decode_raw, last_valid
 from tenderlake.sources.records import accepted, decode_documents
@@ -67,65 +65,3 @@ def daily_upsert_outcomes(records: DataFrame) -> DataFrame:
     # This window sees one row per calendar day.
     so_far = Window.orderBy("collection_day")
     return days.withColumn("total_documentos", F.sum("inseridos").over(so_far))
-
-
-def status_spells(records: DataFrame) -> DataFrame:
-    """One row per notice and unbroken run of one status, valid until the next run begins."""
-    rows = sightings(records).select(KEY, *LANDING_ORDER, "situacao_nome").distinct()
-    compared = look_back(
-        slice_hot_groups(rows, [KEY], LANDING_ORDER),
-        [KEY],
-        LANDING_ORDER,
-        previous=running_max(F.struct(*LANDING_ORDER, "situacao_nome")),
-    )
-    continues = F.col("previous").isNotNull() & (
-        F.col("situacao_nome").eqNullSafe(F.col("previous.situacao_nome"))
-    )
-    numbered = look_back(
-        compared.withColumn("opens", (~continues).cast("int")),
-        [KEY],
-        LANDING_ORDER,
-        earlier_spells=running_sum(F.col("opens")),
-    )
-
-    # A row that opens a spell is also handed to the spell before, which it closes.
-    own_spell = F.col("earlier_spells") + F.col("opens")
-    handed = numbered.withColumn(
-        "spell_no", F.explode(F.sequence(F.greatest("earlier_spells", F.lit(1)), own_spell))
-    )
-    is_member = F.col("spell_no") == own_spell
-    spells = handed.groupBy(KEY, "spell_no").agg(
-        F.max(F.when(is_member, F.col("situacao_nome"))).alias("situacao_nome"),
-        F.min("collected_at").alias("valid_from"),
-        F.max(F.when(~is_member, F.col("collected_at"))).alias("valid_to"),
-        F.count_if(is_member).alias("sightings"),
-    )
-    return spells.withColumn("spell_no", F.col("spell_no").cast("int"))
-
-
-def status_at_month_end(records: DataFrame) -> DataFrame:
-    """The state and status report as it was known at the end of each month with a collection."""
-    seen = sightings(records).withColumn("known_from", utc_month("collected_at"))
-    # From here on a notice has one row per calendar month at most, however often it was seen.
-    month_ends = latest(seen, [KEY, "known_from"], LANDING_ORDER)
-    replaced_in = F.lead("known_from").over(Window.partitionBy(KEY).orderBy("known_from"))
-    spans = (
-        month_ends.withColumn("replaced_in", replaced_in)
-        .groupBy("uf", "situacao_nome", "known_from", "replaced_in")
-        .agg(F.count("*").alias("notices"), sum_values(VALUE).alias("amount"))
-    )
-
-    def is_known_in(month):
-        still_current = F.col("replaced_in").isNull() | (month < F.col("replaced_in"))
-        return (month >= F.col("known_from")) & still_current
-
-    report_months = records.agg(F.collect_set(utc_month("collected_at"))).scalar()
-    return (
-        spans.withColumn("months", report_months)
-        .withColumn("month_start", F.explode(F.filter("months", is_known_in)))
-        .groupBy("month_start", "uf", "situacao_nome")
-        .agg(
-            F.sum("notices").alias("total_contratacoes"),
-            to_cents(sum_amounts(F.col("amount"))).alias("valor_total"),
-        )
-    )

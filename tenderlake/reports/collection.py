@@ -1,90 +1,16 @@
-"""Did the collection get everything? Pages, requested days and late notices."""
+"""Did the collection get everything? Requested days, skipped days and late notices."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderlake.execution import materialize
 from tenderlake.functions.dates import period_label, publication_day, utc_day
-from tenderlake.functions.json_values import only_integer
-from tenderlake.operators.joins import join_null_safe, salted_join
+from tenderlake.operators.joins import join_null_safe
 from tenderlake.operators.notices import LANDING_ORDER, current_notices, dated, sightings
 from tenderlake.operators.periods import accepted_windows
 from tenderlake.operators.versions import latest
-from tenderlake.plans.export import pages_needed
+from tenderlake.reports.pages import page_completeness
 from tenderlake.schemas import DIRECT_PURCHASE, KEY
-from tenderlake.sources.pages import HTTP_NO_CONTENT, with_envelope
-
-_PAGES_PER_BLOCK = 10_000
-
-
-def page_completeness(pages: DataFrame) -> DataFrame:
-    """Per collection run, what the source announced against what was received."""
-    per_page = materialize(_per_page(pages))
-    received = F.col("records").isNotNull()
-    runs = (
-        salted_join(per_page, _announced(per_page), ["run_id"])
-        .groupBy("run_id", "total_paginas", "total_registros")
-        .agg(
-            F.count_if(received).alias("pages_received"),
-            F.zeroifnull(F.sum("records")).alias("records_received"),
-            F.sum("failures").alias("failed_fetches"),
-            F.count_if(received & F.col("pagina").between(1, F.col("total_paginas"))).alias("due"),
-        )
-    )
-    is_complete = (F.col("due") >= F.col("total_paginas")) & (
-        F.col("records_received") == F.col("total_registros")
-    )
-    return runs.withColumn("is_complete", is_complete).drop("due")
-
-
-def missing_pages(pages: DataFrame) -> DataFrame:
-    """The announced pages that a run never received, with its `attempts` and `last_status`."""
-    per_page = materialize(_per_page(pages))
-    total, start = F.col("total_paginas"), F.col("block_start")
-    # Two steps keep the lists short, whatever number of pages a source announces.
-    block = F.sequence(start, start + F.least(total - start, F.lit(_PAGES_PER_BLOCK - 1)))
-    expected = (
-        _announced(per_page)
-        .where(total >= 1)
-        .withColumn("block_start", F.explode(F.sequence(F.lit(1), total, F.lit(_PAGES_PER_BLOCK))))
-        .select("run_id", F.explode(block).alias("pagina"))
-    )
-    return (
-        expected.join(per_page, ["run_id", "pagina"], "left")
-        .where(F.col("records").isNull())
-        .select("run_id", "pagina", F.zeroifnull("attempts").alias("attempts"), "last_status")
-    )
-
-
-def fetch_failures(pages: DataFrame) -> DataFrame:
-    """Per day and kind of failed fetch: how many there were, and how many a retry made good.
-
-    A failure is recovered when a later fetch of the same run and page brought its data array or
-    the answer that the search is empty. Kinds that are seldom recovered are the ones losing data.
-    """
-    status, order = F.col("http_status"), F.struct("fetched_at", "fetch_id")
-    kind = (
-        F.when(F.col("items").isNotNull() | (status == HTTP_NO_CONTENT), None)
-        .when(status.isNull(), "timeout")
-        .when(status >= 500, "server_error")
-        .when(status >= 400, "client_error")
-        .otherwise("bad_body")
-    )
-    page = ["run_id", "pagina"]
-    fetches = materialize(
-        with_envelope(pages).select(*page, "fetched_at", "fetch_id", kind.alias("failure_kind"))
-    )
-    has_failed = F.col("failure_kind").isNotNull()
-    successes = fetches.groupBy(*page).agg(F.max(F.when(~has_failed, order)).alias("last_success"))
-    return (
-        salted_join(fetches.where(has_failed), successes, page)
-        .groupBy(utc_day("fetched_at").alias("fetch_day"), "failure_kind")
-        .agg(
-            F.count("*").alias("failed_fetches"),
-            F.count_if(F.col("last_success") > order).alias("recovered_fetches"),
-            F.count_distinct("run_id").alias("runs_affected"),
-        )
-    )
+from tenderlake.sources.pages import pages_needed
 
 
 def answer_requests(
@@ -109,6 +35,32 @@ def answer_requests(
     )
 
 
+def coverage(requests: DataFrame, pages: DataFrame) -> DataFrame:
+    """Every day from the first to the last one requested, and whether it still `needs_run`.
+
+    A day is covered by a run for all states that received everything the source announced. Days
+    on which the scheduler was down have no run at all, and would show in no other report.
+    """
+    runs = accepted_windows(requests).join(page_completeness(pages), "run_id", "left")
+    days = runs.groupBy(F.to_date("periodo_inicio", "yyyyMMdd").alias("run_day")).agg(
+        F.count("*").alias("runs"),
+        F.count_if(F.col("is_complete") & F.col("uf_filter").isNull()).alias("covering_runs"),
+    )
+    # This window sees one row per calendar day.
+    until = F.coalesce(F.lead("run_day").over(Window.orderBy("run_day")) - 1, "run_day")
+    was_run = (F.col("collection_day") == F.col("run_day")).cast("int")
+    return (
+        days.withColumn("until", until)
+        .withColumn("collection_day", F.explode(F.sequence("run_day", "until")))
+        .select(
+            "collection_day",
+            (was_run * F.col("runs")).alias("run_count"),
+            (was_run * F.col("covering_runs")).alias("covering_runs"),
+        )
+        .withColumn("needs_run", F.col("covering_runs") == 0)
+    )
+
+
 def late_arrivals(records: DataFrame) -> DataFrame:
     """Per publication day, the notices that came or changed status after that day's run."""
     seen = sightings(records).withColumns(
@@ -136,38 +88,3 @@ def late_arrivals(records: DataFrame) -> DataFrame:
         F.count_if((lag == 0) & has_changed).alias("changed_count"),
     )
     return days.withColumn("needs_backfill", F.col("late_count") + F.col("changed_count") > 0)
-
-
-def _per_page(pages: DataFrame) -> DataFrame:
-    """All fetches of a page in one small row. `records` is null if none brought a data array."""
-    order = F.struct("fetched_at", "fetch_id")
-    is_usable = F.col("envelope").isNotNull()
-    is_empty_search = F.col("http_status").eqNullSafe(HTTP_NO_CONTENT)
-    fetches = with_envelope(pages).withColumns(
-        {
-            "records": F.array_size("items"),
-            "totals": F.struct(
-                only_integer(F.col("envelope.totalPaginas")).try_cast("int").alias("pages"),
-                only_integer(F.col("envelope.totalRegistros")).alias("records"),
-            ),
-            "is_usable": is_usable,
-        }
-    )
-    return fetches.groupBy("run_id", "pagina").agg(
-        F.count("*").alias("attempts"),
-        F.count_if(~F.col("is_usable") & ~is_empty_search).alias("failures"),
-        F.bool_or(is_empty_search).alias("was_empty"),
-        F.max_by("http_status", order).alias("last_status"),
-        F.max_by("totals", F.when(F.col("is_usable"), order)).alias("totals"),
-        F.max_by("records", F.when(F.col("records").isNotNull(), order)).alias("records"),
-    )
-
-
-def _announced(per_page: DataFrame) -> DataFrame:
-    """The totals on each run's first page. The default is one page, or none if it was empty."""
-    totals = F.max(F.when(F.col("pagina") == 1, F.col("totals")))
-    default_pages = F.when(F.bool_or("was_empty"), 0).otherwise(1)
-    return per_page.groupBy("run_id").agg(
-        F.coalesce(totals["pages"], default_pages).alias("total_paginas"),
-        F.zeroifnull(totals["records"]).alias("total_registros"),
-    )

@@ -1,12 +1,14 @@
 """The few file-system calls the sinks need, on any file system that Spark can write to."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder and the entries inside it, which are given by their relative names."""
+    """A folder whose entries become visible all at once, by a rename, or not at all."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
@@ -20,42 +22,28 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(root))
 
-    def new_draft(self) -> "Draft":
-        """A fresh hidden place to write to, which readers of the folder do not see."""
-        return Draft(self)
+    @contextmanager
+    def draft(self) -> Iterator[str]:
+        """A new hidden path to write to. What was not published from it is removed afterwards."""
+        path = f"{self.path}/_drafts/{uuid.uuid4().hex}"
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._hadoop_path(path), True)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Make a draft the entry `name`, which must not exist yet."""
+        target = self._hadoop_path(f"{self.path}/{name}")
+        if self._fs.exists(target) or not self._fs.rename(self._hadoop_path(draft), target):
+            raise OSError(f"could not publish {draft} as {name}")
 
     def remember(self, name: str, text: str) -> str:
         """Store a short text under `name` unless one is there, and return the stored text."""
         note = self._hadoop_path(f"{self.path}/{name}")
         if not self._fs.exists(note):
-            draft = self.new_draft()
-            stream = self._fs.create(self._hadoop_path(draft.path))
-            try:
-                stream.writeUTF(text)
-            finally:
-                stream.close()
-            draft.publish_as(name)
-        stream = self._fs.open(note)
-        try:
+            with self.draft() as draft:
+                with closing(self._fs.create(self._hadoop_path(draft))) as stream:
+                    stream.writeUTF(text)
+                self.publish(draft, name)
+        with closing(self._fs.open(note)) as stream:
             return stream.readUTF()
-        finally:
-            stream.close()
-
-
-class Draft:
-    """Output that becomes visible all at once, by a rename, or not at all."""
-
-    def __init__(self, folder: Folder):
-        self._folder = folder
-        self.path = f"{folder.path}/_drafts/{uuid.uuid4().hex}"
-
-    def publish_as(self, name: str) -> None:
-        """Make the draft the folder's entry `name`, which must not exist yet."""
-        fs, hadoop_path = self._folder._fs, self._folder._hadoop_path
-        target = hadoop_path(f"{self._folder.path}/{name}")
-        if fs.exists(target) or not fs.rename(hadoop_path(self.path), target):
-            raise OSError(f"could not publish {self.path} as {name}")
-
-    def discard(self) -> None:
-        """Remove what was written to this draft."""
-        self._folder._fs.delete(self._folder._hadoop_path(self.path), True)

@@ -56,12 +56,11 @@ class Log:
         segments = self.segments()
         if any(segment.label == label for segment in segments):
             return False
-        draft = self._folder.new_draft()
-        rows.to(self.schema).write.parquet(draft.path)
-        if not keep_empty and self._scan(draft.path).isEmpty():
-            draft.discard()
-            return False
-        draft.publish_as(Segment(next_number(segments), label or new_label()).name)
+        with self._folder.draft() as draft:
+            rows.to(self.schema).write.parquet(draft)
+            if not keep_empty and self._scan(draft).isEmpty():
+                return False
+            self._folder.publish(draft, Segment(next_number(segments), label or new_label()).name)
         return True
 
     def read(self, segments: Sequence[Segment] | None = None) -> DataFrame:

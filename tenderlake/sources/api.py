@@ -1,0 +1,76 @@
+"""Asking the source's paged search API for pages, from the executors."""
+
+import time
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from datetime import datetime, timezone
+from http.client import HTTPException
+from urllib.error import HTTPError
+from urllib.parse import urlencode
+from urllib.request import urlopen
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from tenderlake.schemas import DIRECT_PURCHASE, LANDED_PAGE, PAGE_SIZE
+
+# The API's query parameters, each with the column of a landed page that fills it.
+_PARAMETERS = {
+    "dataInicial": "data_inicial",
+    "dataFinal": "data_final",
+    "codigoModalidadeContratacao": "modalidade",
+    "pagina": "pagina",
+    "tamanhoPagina": "tamanho_pagina",
+    "uf": "uf",
+}
+
+Answer = tuple[int | None, str | None]
+
+
+def http_get(url: str, timeout_seconds: float = 15) -> Answer:
+    """The status and body of a GET request. Both are None if no answer came."""
+    try:
+        with urlopen(url, timeout=timeout_seconds) as response:
+            return response.status, response.read().decode("utf-8", errors="replace")
+    except HTTPError as refusal:
+        return refusal.code, refusal.reason
+    except (OSError, HTTPException):
+        return None, None
+
+
+@dataclass(frozen=True)
+class SearchApi:
+    """Where the search is, what to ask it for, and how much load to put on it.
+
+    At most `connections` requests are open at a time, and each connection pauses between pages.
+    """
+
+    url: str
+    modalidade: int = DIRECT_PURCHASE
+    page_size: int = PAGE_SIZE
+    connections: int = 1
+    pause_seconds: float = 1.5
+    get: Callable[[str], Answer] = http_get
+
+    def fetch(self, wanted: DataFrame) -> DataFrame:
+        """Ask once for each `wanted` page, and give the answer as a landed page, good or bad.
+
+        Every action on the result asks again, so write it once and read it back.
+        """
+        asked = wanted.withColumns(
+            {"modalidade": F.lit(self.modalidade), "tamanho_pagina": F.lit(self.page_size)}
+        )
+        lanes = asked.repartition(self.connections, "run_id", "pagina")
+        return lanes.mapInArrow(self._answers, LANDED_PAGE)
+
+    def _answers(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = to_arrow_schema(LANDED_PAGE)
+        for batch in batches:
+            for page in batch.to_pylist():
+                query = {name: page[column] for name, column in _PARAMETERS.items() if page[column]}
+                page["http_status"], page["body_text"] = self.get(f"{self.url}?{urlencode(query)}")
+                page["fetched_at"] = datetime.now(timezone.utc)
+                yield pa.RecordBatch.from_pylist([page], schema)
+                time.sleep(self.pause_seconds)

@@ -2,19 +2,24 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.functions.json_values import as_elements
 from tenderlake.operators.parsing import with_parsed_json
 from tenderlake.operators.versions import version_of
-from tenderlake.schemas import ENVELOPE, KEY, RAW_KEY
+from tenderlake.schemas import ENVELOPE, KEY, PAGE_SIZE, RAW_KEY
 from tenderlake.sources.records import ALL_FIELDS, flat_fields, record_schema, rejection_reason
 
 HTTP_OK = 200
 HTTP_NO_CONTENT = 204
 
 
+def pages_needed(records: Column, page_size: int = PAGE_SIZE) -> Column:
+    """The number of pages that hold so many records."""
+    return F.ceil(records / page_size).cast("int")
+
+
 def with_envelope(pages: DataFrame) -> DataFrame:
     """Add the `envelope` of each usable page, and the `items` of its data array if it has one.
 

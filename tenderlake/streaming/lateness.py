@@ -2,13 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlake.execution import cached, materialize
 from tenderlake.functions.dates import MICROS_PER_SECOND, utc_day
 from tenderlake.lake import Lake
-from tenderlake.operators.joins import broadcast_if_small
 from tenderlake.operators.ordered import look_back, running_max, slice_hot_groups
 from tenderlake.schemas import BIGINT, DATE, INT, TIMESTAMP, struct_of
 from tenderlake.streaming.drain import Batch, drain
@@ -16,7 +15,7 @@ from tenderlake.streaming.drain import Batch, drain
 ON_TIME_TOPIC = "on_time"
 BACKFILL_TOPIC = "backfill_queue"
 
-_PLACE = ["msg_partition", "msg_offset"]
+_OFFSETS_PER_BLOCK = 10_000
 _ROUTED = struct_of(
     msg_partition=INT,
     message_day=DATE,
@@ -41,19 +40,18 @@ def route_late_messages(
 
     def route(batch: Batch) -> None:
         earlier = routed.read(routed.segments(before=batch.label))
-        clocks = earlier.groupBy("msg_partition").agg(F.max("newest").alias("msg_time"))
-        with cached(batch.rows.select(*_PLACE, "msg_time")) as arrivals:
-            delays = materialize(_with_delay(arrivals, clocks))
-        late = broadcast_if_small(delays.where(is_late).select(*_PLACE))
-        lake.topic(ON_TIME_TOPIC).append(batch.rows.join(late, _PLACE, "left_anti"), batch.label)
-        lake.topic(BACKFILL_TOPIC).append(batch.rows.join(late, _PLACE, "left_semi"), batch.label)
-        figures = delays.groupBy("msg_partition", utc_day("msg_time").alias("message_day")).agg(
-            F.count_if(~is_late).alias("on_time_count"),
-            F.count_if(is_late).alias("late_count"),
-            F.max("delay").alias("max_delay"),
-            F.max("msg_time").alias("newest"),
-        )
-        routed.append(figures, batch.label)
+        clocks = earlier.groupBy("msg_partition").agg(F.max("newest").alias("newest"))
+        with cached(_with_delay(batch.rows, clocks)) as delayed:
+            lake.topic(ON_TIME_TOPIC).append(delayed.where(~is_late), batch.label)
+            lake.topic(BACKFILL_TOPIC).append(delayed.where(is_late), batch.label)
+            days = delayed.groupBy("msg_partition", utc_day("msg_time").alias("message_day"))
+            figures = days.agg(
+                F.count_if(~is_late).alias("on_time_count"),
+                F.count_if(is_late).alias("late_count"),
+                F.max("delay").alias("max_delay"),
+                F.max("msg_time").alias("newest"),
+            )
+            routed.append(figures, batch.label)
 
     drain(messages, lake.position("late_routing"), route)
     return (
@@ -67,16 +65,25 @@ def route_late_messages(
     )
 
 
-def _with_delay(arrivals: DataFrame, clocks: DataFrame) -> DataFrame:
-    """Add the `delay` in microseconds. `clocks` have no offset, so they sort before the batch."""
-    timeline = arrivals.unionByName(clocks, allowMissingColumns=True)
-    walked = look_back(
-        slice_hot_groups(timeline, ["msg_partition"], ["msg_offset"]),
-        ["msg_partition"],
-        ["msg_offset"],
-        clock=running_max(F.col("msg_time")),
+def _with_delay(messages: DataFrame, clocks: DataFrame) -> DataFrame:
+    """Add the `delay` in microseconds, given the `newest` time of each partition before them.
+
+    A partition is too large for one task, so it is cut into blocks of consecutive offsets. Each
+    block is led by a row without an offset that carries the newest time of all earlier blocks.
+    """
+    partition, block = ["msg_partition"], ["msg_partition", "block"]
+    in_blocks = messages.withColumn("block", F.expr(f"msg_offset div {_OFFSETS_PER_BLOCK}"))
+    blocks = in_blocks.groupBy(*block).agg(F.max("msg_time").alias("newest"))
+    timeline = materialize(blocks.unionByName(clocks, allowMissingColumns=True))
+    leaders = look_back(
+        slice_hot_groups(timeline, partition, ["block"]),
+        partition,
+        ["block"],
+        msg_time=running_max(F.col("newest")),
     )
-    delay = F.unix_micros(F.greatest("clock", "msg_time")) - F.unix_micros("msg_time")
-    return walked.where(F.col("msg_offset").isNotNull()).select(
-        *arrivals.columns, delay.alias("delay")
+    clock = F.max("msg_time").over(Window.partitionBy(*block).orderBy("msg_offset"))
+    return (
+        in_blocks.unionByName(leaders.select(*block, "msg_time"), allowMissingColumns=True)
+        .withColumn("delay", F.unix_micros(clock) - F.unix_micros("msg_time"))
+        .where(F.col("msg_offset").isNotNull())
     )

@@ -23,14 +23,19 @@ _EVENT = struct_of(letter_id=BIGINT, numero_controle=TEXT, event_time=TIMESTAMP)
 
 
 def watch_recoveries(
-    lake: Lake, letters: DataFrame, messages: DataFrame, within: timedelta = timedelta(days=7)
+    lake: Lake,
+    messages: DataFrame,
+    letters: DataFrame | None = None,
+    within: timedelta = timedelta(days=7),
 ) -> KeyedTable:
     """Keep, per dead letter of the Silver stage, when its notice next came through the raw topic.
 
     `recovered_at` is null unless that happened `within` so long after the failure. Both streams
     are read by one query, which saves their positions together. Each batch settles anew the
-    letters its events could concern, so it does not matter which stream is ahead.
+    letters its events could concern, so it does not matter which stream is ahead. The `letters`
+    are by default the lake's own.
     """
+    letters = lake.dead_letters.stream() if letters is None else letters
     events = lake.log("recovery_events", _EVENT)
     recoveries = lake.table("recoveries", RECOVERY, "letter_id")
 

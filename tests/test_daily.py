@@ -1,24 +1,10 @@
 import pytest
 
-from tenderlake.cli import main
-from tenderlake.operators.gold import BY_MONTH, BY_STATUS
+from tenderlake.operators.gold import BY_STATUS
 from tenderlake.plans.daily import catch_up
 from tenderlake.plans.gold import stored_cells
 from tenderlake.schemas import RUN_REQUEST
-from tenderlake.sources.tables import table_path
-from tests.building import (
-    Outage,
-    at,
-    fail,
-    files_under,
-    frame,
-    page,
-    pages,
-    raw,
-    record,
-    rows_of,
-    write_tables,
-)
+from tests.building import Outage, at, fail, files_under, frame, page, pages, raw, rows_of
 
 CELL = ("periodo_inicio", "situacao_nome", "total_contratacoes")
 
@@ -49,24 +35,3 @@ def test_a_stopped_catch_up_continues_and_a_repeated_one_changes_nothing(spark,
     written = files_under(lake.root)
     catch_up(lake, requests, landed)
     assert files_under(lake.root) == written
-
-
-def test_the_command_line_runs_one_day_after_another(lake, tmp_path):
-    landed = [page(1, [raw("a")]), page(2, [raw("a", "Anulada"), raw("b")], day="20260511")]
-    data_dir = write_tables(tmp_path / "data", api_pages=landed)
-    for dia in ("10", "11"):
-        where = ["--lake", lake.root, "--pages", table_path(data_dir, "api_pages")]
-        main(["daily", *where, "--ano", "2026", "--mes", "5", "--dia", dia])
-    assert rows_of(lake.gold(BY_STATUS).read(), *CELL) == [
-        ("20260510", "Divulgada", 1),
-        ("20260511", "Anulada", 1),
-        ("20260511", "Divulgada", 1),
-    ]
-    assert rows_of(lake.gold(BY_MONTH).read(), "mes", "total_contratacoes") == [(5, 2)]
-
-
-def test_the_command_line_writes_a_query_result(spark, tmp_path):
-    data_dir = write_tables(tmp_path / "data", raw_notices=[record(1, "a")])
-    output = str(tmp_path / "result")
-    main(["query", "classify_sector", "--data-dir", data_dir, "--output", output])
-    assert rows_of(spark.read.parquet(output)) == [(1, "a", "Compras")]

@@ -1,0 +1,89 @@
+"""Fetching pages. The source and its answers are made up for the tests; nothing is sent."""
+
+import io
+import json
+from pathlib import Path
+from urllib.error import HTTPError, URLError
+from urllib.parse import parse_qsl, urlsplit
+
+import pytest
+
+from tenderlake.plans.landing import land_pages
+from tenderlake.reports.pages import page_completeness
+from tenderlake.schemas import RUN_REQUEST
+from tenderlake.sources.api import SearchApi, http_get
+from tests.building import at, frame, rows_of
+
+
+def flaky_source(memory: Path, failures: dict[str, list]) -> SearchApi:
+    """Three pages that echo their query, after the `failures` given by page. BA has no notices."""
+
+    def get(url: str):
+        query = dict(parse_qsl(urlsplit(url).query))
+        with open(memory / urlsplit(url).query, "a") as calls:
+            turn = calls.tell()
+            calls.write(".")
+        if query.get("uf") == "BA":
+            return 204, ""
+        good = (200, json.dumps({"data": [query], "totalPaginas": 3, "totalRegistros": 3}))
+        return [*failures.get(query["pagina"], []), good][turn]
+
+    return SearchApi("https://source.example/search", connections=2, pause_seconds=0, get=get)
+
+
+def test_every_announced_page_of_every_accepted_request_is_fetched_once(spark, lake, tmp_path):
+    asked = [(1, at(1)), (2, at(1), 2026, 1, 5, "sp"), (3, at(1), 2026, 1, 5, "ba")]
+    requests = frame(spark, RUN_REQUEST, [*asked, (4, at(1), 2026, 2, 31)])
+    for _ in range(2):
+        assert land_pages(lake, requests, flaky_source(tmp_path, {})).isEmpty()
+
+    landed = rows_of(lake.landed_pages.read(), "run_id", "pagina", "body_text", "fetch_id")
+    assert [row[:2] for row in landed] == [(1, 1), (1, 2), (1, 3), (2, 1), (2, 2), (2, 3), (3, 1)]
+    assert len({row[3] for row in landed}) == len(landed)
+    assert "uf" not in json.loads(landed[0][2])["data"][0]
+    assert json.loads(landed[4][2])["data"][0] == {
+        "dataInicial": "20260105",
+        "dataFinal": "20260105",
+        "codigoModalidadeContratacao": "8",
+        "pagina": "2",
+        "tamanhoPagina": "50",
+        "uf": "SP",
+    }
+    assert rows_of(page_completeness(lake.landed_pages.read()), "is_complete") == [(True,)] * 3
+
+
+def test_failed_pages_are_kept_retried_reported_and_resumed(spark, lake, tmp_path):
+    source = flaky_source(tmp_path, {"1": [(None, None)], "3": [(503, "busy"), (200, "<html>")]})
+    requests = frame(spark, RUN_REQUEST, [(1, at(1))])
+
+    assert rows_of(land_pages(lake, requests, source, attempts=2, backoff_seconds=0)) == [(1, 3)]
+    assert land_pages(lake, requests, source, backoff_seconds=0).isEmpty()
+    assert rows_of(lake.landed_pages.read(), "pagina", "attempt", "http_status") == [
+        (1, 1, None),
+        (1, 2, 200),
+        (2, 2, 200),
+        (3, 1, 200),
+        (3, 2, 200),
+        (3, 2, 503),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("trouble", "answer"),
+    [
+        (None, (200, "açaí")),
+        (HTTPError("", 503, "busy", {}, None), (503, "busy")),
+        (URLError("no route"), (None, None)),
+        (TimeoutError(), (None, None)),
+    ],
+)
+def test_a_request_never_raises(monkeypatch, trouble, answer):
+    def urlopen(url, timeout):
+        if trouble:
+            raise trouble
+        response = io.BytesIO("açaí".encode())
+        response.status = 200
+        return response
+
+    monkeypatch.setattr("tenderlake.sources.api.urlopen", urlopen)
+    assert http_get("https://source.example/search") == answer

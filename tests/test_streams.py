@@ -110,7 +110,7 @@ def test_recoveries_do_not_depend_on_which_stream_is_ahead(spark, lake, small_ta
     ]
     for log, rows in arrivals:
         log.append(rows)
-        table = watch_recoveries(lake, lake.dead_letters.stream(), lake.raw_topic.stream())
+        table = watch_recoveries(lake, lake.raw_topic.stream())
         forget_last_commits(lake)
     expected = run_sql(statements()["stream_dead_letter_recovery"], small_tables)
     assert_same_result(table.read(), expected)
@@ -169,3 +169,10 @@ def test_only_a_delay_beyond_the_limit_in_the_own_partition_is_late(spark, lake)
         routing(lake, None)
     assert rows_of(lake.topic(ON_TIME_TOPIC).read(), "msg_offset") == [(1,), (2,), (4,)]
     assert rows_of(lake.topic(BACKFILL_TOPIC).read(), *late) == [tuple(late.values())]
+
+
+def test_the_clock_carries_over_distant_and_negative_offsets(spark, lake, either_path):
+    hours = {-20_001: 0, -5: 50, 5: 20, 10_000: 30, 50_000: 25, 50_001: 90, 2**62: 60}
+    lake.raw_topic.append(messages(spark, *[message(place, "x", hours[place]) for place in hours]))
+    routing(lake, None)
+    assert rows_of(lake.topic(BACKFILL_TOPIC).read(), "msg_offset") == [(5,), (50_000,), (2**62,)]
