@@ -1,5 +1,7 @@
 """Small helpers for free text."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ def words(text: Column, min_letters: int = 1) -> Column:
 
 def sql_text(text: str) -> str:
     """A Spark SQL literal that holds exactly `text`."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "'" + re.sub(r"['\\{]", r"\\\g<0>", text) + "'"
 
 
 def literal_pattern(term: str) -> str:

@@ -20,7 +20,9 @@ def fit_kmeans(points: DataFrame, key: str, starts: int, **settings) -> KMeansMo
     if not count:
         return None
     laid_out = points.select(key, "features").repartition(count // _POINTS_PER_TASK + 1, key)
+    # Spark's block solver fails when there are fewer distinct points than clusters.
+    learners = [KMeans(seed=seed, solver="row", **settings) for seed in range(starts)]
     with cached(laid_out.sortWithinPartitions(key)) as train:
-        fits = [partial(KMeans(seed=seed, **settings).fit, train) for seed in range(starts)]
+        fits = [partial(learner.fit, train) for learner in learners]
         models = side_by_side(points.sparkSession, fits)
     return min(models, key=lambda model: round(model.summary.trainingCost / count, 9))

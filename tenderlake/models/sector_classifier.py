@@ -2,26 +2,29 @@
 
 from datetime import date
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.execution import materialize
+from tenderlake.execution import cached, materialize
 from tenderlake.functions.dates import utc_midnight
 from tenderlake.functions.sectors import DEFAULT_SECTOR
-from tenderlake.models.features import plain_words, with_features
+from tenderlake.models.features import plain_words
 from tenderlake.reports.sectors import reviewed_labels
 from tenderlake.schemas import KEY
 
-_HASH_BITS = 14
+_VOCABULARY_SIZE = 2**16
+# A token of every description, so that there is something to go by even without words.
+_ANY_TEXT = "*"
 
 
 def learn_sectors(notices: DataFrame, reviews: DataFrame, test_from: date) -> DataFrame:
     """Predict `ramo_previsto` for every notice from the words of its description.
 
     Complement naive Bayes (Rennie et al., 2003) learns from the labels given before `test_from`.
-    It only counts words, so it needs one pass and gives the same model in any order of the rows.
+    It only counts words, so it needs no iterations and does not depend on the order of the rows.
     Later labels are held out; `data_role` says `train`, `test` or `unlabelled`.
     """
     role = (
@@ -30,14 +33,21 @@ def learn_sectors(notices: DataFrame, reviews: DataFrame, test_from: date) -> Da
         .otherwise("test")
     )
     shown = (KEY, "data_role", "ramo_revisado", "ramo_mei")
+    words = F.array_append(plain_words(F.col("objeto_compra")), _ANY_TEXT)
     labelled = notices.join(reviewed_labels(reviews), KEY, "left").withColumn("data_role", role)
-    tokens = plain_words(F.col("objeto_compra"))
-    examples = materialize(with_features(labelled, tokens, _HASH_BITS).select(*shown, "features"))
+    examples = materialize(labelled.select(*shown, "objeto_compra")).withColumn("words", words)
     train = examples.where(F.col("data_role") == "train")
     if train.isEmpty():
         return examples.select(*shown, F.lit(DEFAULT_SECTOR).alias("ramo_previsto"))
 
-    indexer = StringIndexer(inputCol="ramo_revisado", outputCol="label").fit(train)
-    model = NaiveBayes(modelType="complement").fit(indexer.transform(train))
-    sector = F.lit(indexer.labels)[F.col("prediction").cast("int")]
+    stages = [
+        StringIndexer(inputCol="ramo_revisado", outputCol="label"),
+        CountVectorizer(
+            inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True
+        ),
+        NaiveBayes(modelType="complement"),
+    ]
+    with cached(train):
+        model = Pipeline(stages=stages).fit(train)
+    sector = F.lit(model.stages[0].labels)[F.col("prediction").cast("int")]
     return model.transform(examples).select(*shown, sector.alias("ramo_previsto"))

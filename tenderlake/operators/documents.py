@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.json_values import as_fields
 from tenderlake.operators.parsing import with_parsed_json
-from tenderlake.operators.skew import hot_key_test, reduce_per_key
+from tenderlake.operators.skew import reduce_per_key
 from tenderlake.operators.versions import latest
 from tenderlake.schemas import ANY_JSON, KEY
 
@@ -32,7 +32,7 @@ def patch_documents(stored: DataFrame, patches: DataFrame) -> DataFrame:
     sources = _with_content(stored).unionByName(
         patches.select(KEY, "version", "content"), allowMissingColumns=True
     )
-    return reduce_per_key(sources, [KEY], hot_key_test(patches, [KEY]), _assemble_last_fields)
+    return reduce_per_key(sources, [KEY], _assemble_last_fields, probe=patches)
 
 
 def _with_content(documents: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.execution import materialize
 from tenderlake.operators.joins import join_null_safe
-from tenderlake.operators.skew import hot_key_test
+from tenderlake.operators.skew import hot_key_test, hot_rows
 
 SLICE = "_slice"
 
@@ -55,7 +55,7 @@ def slice_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     # Row ids let even identical rows be split. They and the range boundaries would come out
     # differently if a lost task were computed again, so each is fixed by writing it.
     hot = materialize(rows.where(is_hot).withColumn("_id", F.monotonically_increasing_id()))
-    ranged = hot.repartitionByRange(_slice_count(rows), *keys, *order, "_id")
+    ranged = hot.repartitionByRange(_slice_count(hot), *keys, *order, "_id")
     sliced = materialize(ranged.select(*rows.columns, F.spark_partition_id().alias(SLICE)))
     return rows.where(~is_hot).unionByName(sliced, allowMissingColumns=True)
 
@@ -166,5 +166,8 @@ def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _slice_count(rows: DataFrame) -> int:
-    return _SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _slice_count(hot: DataFrame) -> int:
+    """Enough slices to make each half as large as a hot group, as far as there are tasks."""
+    spark = hot.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(2 * hot.count() // hot_rows(spark) + 1, _SLICES_PER_TASK * tasks)

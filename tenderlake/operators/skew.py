@@ -36,14 +36,16 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 def reduce_per_key(
     rows: DataFrame,
     keys: Sequence[str],
-    is_hot: Column | None,
-    reduce: Callable[[DataFrame], DataFrame],
+    steps: Callable[[DataFrame], DataFrame],
+    probe: DataFrame | None = None,
 ) -> DataFrame:
-    """Apply `reduce`, whose steps group by `keys` and ever fewer further columns.
+    """Apply `steps` that group by `keys` and by ever fewer further columns.
 
     Ordinary keys are brought together first, so that all the steps share one shuffle. Hot keys
-    take the steps one by one, each of which shrinks them before they are shuffled.
+    take the steps one by one, each of which shrinks them before they are shuffled. They are
+    looked for in `probe`, by default in the rows themselves.
     """
+    is_hot = hot_key_test(rows if probe is None else probe, keys)
     if is_hot is None:
-        return reduce(rows.repartition(*keys))
-    return reduce(rows.where(~is_hot).repartition(*keys)).union(reduce(rows.where(is_hot)))
+        return steps(rows.repartition(*keys))
+    return steps(rows.where(~is_hot).repartition(*keys)).union(steps(rows.where(is_hot)))

@@ -36,7 +36,7 @@ def replay_dead_letters(lake: Lake, letters: DataFrame | None = None) -> DataFra
     lake.quarantined_letters.upsert(rejected(decoded))
 
     shown = F.struct("situacao_nome", VALUE)
-    stored = lake.silver.read().select(
+    stored = lake.silver.lookup(accepted(decoded).select(KEY).distinct()).select(
         KEY, F.col("version.seen_at").alias("stored_at"), shown.alias("stored")
     )
     is_newer = F.coalesce(F.col("version.seen_at") > F.col("stored_at"), F.lit(True))

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.execution import side_by_side, spread
+from tenderlake.execution import cached, side_by_side, spread
 from tenderlake.functions.text import is_filled
 from tenderlake.lake import Lake
 from tenderlake.operators.notices import (
@@ -70,10 +70,11 @@ def rebuild_silver(lake: Lake, documents: DataFrame | None = None) -> None:
     This is the way back when the raw topic is lost or the sector rules have changed.
     """
     documents = lake.bronze.read() if documents is None else documents
-    lake.quarantined_documents.replace(rejected(decode_documents(documents, fields=())))
+    unusable_text = F.when(F.col("reason").isNotNull(), F.col("doc"))
     last_set = version_of(F.array_max(F.map_values("set_at")), F.lit(None), F.lit(None))
-    notices = accepted(decode_documents(documents)).withColumn("version", last_set)
-    lake.silver.replace(silver_rows(notices))
+    with cached(decode_documents(documents).withColumn("doc", unusable_text)) as decoded:
+        lake.quarantined_documents.replace(rejected(decoded))
+        lake.silver.replace(silver_rows(accepted(decoded).withColumn("version", last_set)))
 
 
 def silver_rows(flat_notices: DataFrame) -> DataFrame:

@@ -18,6 +18,9 @@ from tenderlake.operators.notices import dated
 from tenderlake.operators.ordered import join_next_event, middle_values
 from tenderlake.schemas import AGENCY, CANCELLED_STATUSES, DIRECT_PURCHASE, KEY, VALUE
 
+# In doubles, 115 / 1.15 comes out just above 100.
+_DIVISION_ERROR = 1e-15
+
 
 def value_outliers(notices: DataFrame, factor: float = 100) -> DataFrame:
     """Positive values over `factor` times the exact lower median of their sector and procedure."""
@@ -28,8 +31,8 @@ def value_outliers(notices: DataFrame, factor: float = 100) -> DataFrame:
     )
     return (
         join_null_safe(priced, broadcast_if_small(medians), peers, "inner")
-        .where(F.col(VALUE) > factor * F.col("peer_median"))
         .withColumn("times_median", F.col(VALUE) / F.col("peer_median"))
+        .where(F.col("times_median") > factor * (1 + _DIVISION_ERROR))
     )
 
 

@@ -7,6 +7,7 @@ from tenderlake.functions.dates import period_label, publication_day, utc_day
 from tenderlake.operators.joins import join_null_safe
 from tenderlake.operators.notices import LANDING_ORDER, current_notices, dated, sightings
 from tenderlake.operators.periods import accepted_windows
+from tenderlake.operators.skew import reduce_per_key
 from tenderlake.operators.versions import latest
 from tenderlake.reports.pages import page_completeness
 from tenderlake.schemas import DIRECT_PURCHASE, KEY
@@ -66,11 +67,25 @@ def late_arrivals(records: DataFrame) -> DataFrame:
     seen = sightings(records).withColumns(
         {"seen_on": utc_day("collected_at"), "publication_day": publication_day()}
     )
-    # From here on a notice has one row per calendar day at most, however often it was seen.
+    notices = reduce_per_key(seen, [KEY], _first_and_current)
+    lag = F.greatest(F.datediff("first_seen", "current.publication_day"), F.lit(0))
+    has_changed = ~F.col("status_that_day").eqNullSafe(F.col("current.situacao_nome"))
+    days = notices.groupBy("current.publication_day").agg(
+        F.count("*").alias("notice_count"),
+        F.count_if(lag > 0).alias("late_count"),
+        F.max(lag).alias("max_lag_days"),
+        F.count_if((lag == 0) & has_changed).alias("changed_count"),
+    )
+    return days.withColumn("needs_backfill", F.col("late_count") + F.col("changed_count") > 0)
+
+
+def _first_and_current(seen: DataFrame) -> DataFrame:
+    """Each dated notice's `current` state, `first_seen` day and status on its publication day."""
     day_ends = latest(seen, [KEY, "seen_on"], LANDING_ORDER)
+    # This window sees one row per calendar day at most, however often a notice was seen.
     current = F.max(F.struct("seen_on", "publication_day", "situacao_nome"))
     by_then = F.when(F.col("seen_on") <= F.col("current.publication_day"), F.col("seen_on"))
-    notices = (
+    return (
         day_ends.withColumn("current", current.over(Window.partitionBy(KEY)))
         .where(F.col("current.publication_day").isNotNull())
         .groupBy(KEY, "current")
@@ -79,12 +94,3 @@ def late_arrivals(records: DataFrame) -> DataFrame:
             F.max_by("situacao_nome", by_then).alias("status_that_day"),
         )
     )
-    lag = F.greatest(F.datediff("first_seen", "current.publication_day"), F.lit(0))
-    has_changed = ~F.col("status_that_day").eqNullSafe(F.col("current.situacao_nome"))
-    days = notices.groupBy("current.publication_day").agg(
-        F.count("*").alias("notice_count"),
-        F.count_if(lag > 0).alias("late_count"),
-        F.max(lag).alias("max_lag_days"),
-        F.count_if((lag == 0) & has_changed).alias("changed_count"),
-    )
-    return days.withColumn("needs_backfill", F.col("late_count") + F.col("changed_count") > 0)

@@ -1,30 +1,32 @@
 """The history of notices, which upserts overwrite. All reports take landed records."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlake.functions.dates import utc_day, utc_month
 from tenderlake.functions.money import sum_amounts, sum_values, to_cents, value_band
 from tenderlake.operators.notices import LANDING_ORDER, sightings, with_sector
 from tenderlake.operators.ordered import look_back, running_max, running_sum, slice_hot_groups
+from tenderlake.operators.skew import reduce_per_key
 from tenderlake.operators.versions import latest
 from tenderlake.schemas import CANCELLED_STATUSES, KEY, VALUE
 
 
 def status_spells(records: DataFrame) -> DataFrame:
     """One row per notice and unbroken run of one status, valid until the next run begins."""
-    rows = sightings(records).select(KEY, *LANDING_ORDER, "situacao_nome").distinct()
+    rows = sightings(records).select(KEY, *LANDING_ORDER, "situacao_nome")
     compared = look_back(
         slice_hot_groups(rows, [KEY], LANDING_ORDER),
         [KEY],
         LANDING_ORDER,
         previous=running_max(F.struct(*LANDING_ORDER, "situacao_nome")),
     )
+    is_copy = F.col("record_id").eqNullSafe(F.col("previous.record_id"))
     continues = F.col("previous").isNotNull() & (
         F.col("situacao_nome").eqNullSafe(F.col("previous.situacao_nome"))
     )
     numbered = look_back(
-        compared.withColumn("opens", (~continues).cast("int")),
+        compared.where(~is_copy).withColumn("opens", (~continues).cast("int")),
         [KEY],
         LANDING_ORDER,
         earlier_spells=running_sum(F.col("opens")),
@@ -94,16 +96,13 @@ def cancellation_curve(records: DataFrame) -> DataFrame:
 def status_at_month_end(records: DataFrame) -> DataFrame:
     """The state and status report as it was known at the end of each month with a collection."""
     seen = sightings(records).withColumn("known_from", utc_month("collected_at"))
-    # From here on a notice has one row per calendar month at most, however often it was seen.
-    month_ends = latest(seen, [KEY, "known_from"], LANDING_ORDER)
-    replaced_in = F.lead("known_from").over(Window.partitionBy(KEY).orderBy("known_from"))
     spans = (
-        month_ends.withColumn("replaced_in", replaced_in)
+        reduce_per_key(seen, [KEY], _month_end_versions)
         .groupBy("uf", "situacao_nome", "known_from", "replaced_in")
         .agg(F.count("*").alias("notices"), sum_values(VALUE).alias("amount"))
     )
 
-    def is_known_in(month):
+    def is_known_in(month: Column) -> Column:
         still_current = F.col("replaced_in").isNull() | (month < F.col("replaced_in"))
         return (month >= F.col("known_from")) & still_current
 
@@ -117,3 +116,10 @@ def status_at_month_end(records: DataFrame) -> DataFrame:
             to_cents(sum_amounts(F.col("amount"))).alias("valor_total"),
         )
     )
+
+
+def _month_end_versions(seen: DataFrame) -> DataFrame:
+    month_ends = latest(seen, [KEY, "known_from"], LANDING_ORDER)
+    # This window sees one row per calendar month at most, however often a notice was seen.
+    replaced_in = F.lead("known_from").over(Window.partitionBy(KEY).orderBy("known_from"))
+    return month_ends.withColumn("replaced_in", replaced_in)

@@ -22,6 +22,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(root))
 
+    def size(self, name: str) -> int:
+        """The number of bytes in an entry."""
+        return self._fs.getContentSummary(self._hadoop_path(f"{self.path}/{name}")).getLength()
+
     @contextmanager
     def draft(self) -> Iterator[str]:
         """A new hidden path to write to. What was not published from it is removed afterwards."""

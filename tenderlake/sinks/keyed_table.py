@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenderlake.execution import materialize
-from tenderlake.operators.joins import join_null_safe
+from tenderlake.operators.joins import join_null_safe, sieve
 from tenderlake.operators.merge import merge_rows, require_unique
 from tenderlake.operators.versions import latest
 from tenderlake.schemas import BIGINT, TEXT, struct_of
@@ -16,6 +16,9 @@ from tenderlake.sinks.log import Log, Segment, new_label, next_number
 # Columns that say when a row was seen or written. They are no reason to call it updated.
 BOOKKEEPING = ("version", "data_coleta", "data_atualizacao")
 
+LARGE_TABLE_SETTING = "spark.tenderlake.largeTableBytes"
+DEFAULT_LARGE_TABLE_BYTES = 64 * 2**20
+
 _SNAPSHOT = "snapshot-"
 
 
@@ -24,9 +27,12 @@ class KeyedTable:
 
     An upsert appends only its own rows to a log, so its cost follows the batch, not the table.
     Reading takes each key's last row; if the schema has a `version`, the highest version wins
-    in whatever order the rows came. Once `max_segments` writes have piled up, the next upsert
-    first folds them into one snapshot. No file is ever overwritten or removed, so readers are
-    never disturbed; `superseded_paths` lists what a retention job may delete.
+    in whatever order the rows came. In a large table, rows that are neither looked up nor
+    touched by a later write stay out of that shuffle.
+
+    Once `max_segments` writes have piled up, the next upsert first folds them into one snapshot.
+    No file is ever overwritten or removed, so readers are never disturbed; `superseded_paths`
+    lists what a retention job may delete.
     """
 
     def __init__(
@@ -48,13 +54,16 @@ class KeyedTable:
 
     def lookup(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
         """The rows whose key columns match a row of `wanted`, which has some or all of them."""
-        return self._current(before, wanted).select(*self.schema.names)
+        segments = self._live_segments(before)
+        rows = self._log.read(segments)
+        if self._is_large(segments):
+            rows, _ = sieve(rows, wanted)
+        found = join_null_safe(rows, wanted, wanted.columns, "left_semi")
+        return (self._last_rows(found) if len(segments) > 1 else found).select(*self.schema.names)
 
     def count(self) -> int:
-        """The number of rows. Only the key columns are read."""
-        segments = self._live_segments()
-        keys = self._log.read(segments).select(*self.keys)
-        return (keys.distinct() if len(segments) > 1 else keys).count()
+        """The number of rows."""
+        return self._current().count()
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or replace whole rows.
@@ -126,12 +135,20 @@ class KeyedTable:
             live = [segment] if segment.label.startswith(_SNAPSHOT) else [*live, segment]
         return live
 
-    def _current(self, before: str | None = None, wanted: DataFrame | None = None) -> DataFrame:
+    def _current(self, before: str | None = None) -> DataFrame:
         segments = self._live_segments(before)
-        rows = self._log.read(segments)
-        if wanted is not None:
-            rows = join_null_safe(rows, wanted, wanted.columns, "left_semi")
         if len(segments) <= 1:
-            return rows
+            return self._log.read(segments)
+        if not self._is_large(segments[:1]):
+            return self._last_rows(self._log.read(segments))
+        later = self._log.read(segments[1:])
+        touched, untouched = sieve(self._log.read(segments[:1]), later.select(*self.keys))
+        return untouched.unionByName(self._last_rows(touched.unionByName(later)))
+
+    def _last_rows(self, rows: DataFrame) -> DataFrame:
         order = ["version", "_segment"] if "version" in self.schema.names else ["_segment"]
         return latest(rows, self.keys, order)
+
+    def _is_large(self, segments: Sequence[Segment]) -> bool:
+        limit = self._log.spark.conf.get(LARGE_TABLE_SETTING, str(DEFAULT_LARGE_TABLE_BYTES))
+        return self._log.size(segments) > int(limit)

@@ -68,13 +68,18 @@ class Log:
         segments = self.segments() if segments is None else segments
         return self._scan(*[f"{self.path}/{segment.name}" for segment in segments])
 
+    def size(self, segments: Sequence[Segment]) -> int:
+        """The number of bytes in `segments`."""
+        return sum(self._folder.size(segment.name) for segment in segments)
+
     def written_by(self, label: str) -> DataFrame:
         """The rows of the write with this label."""
         return self.read([segment for segment in self.segments() if segment.label == label])
 
-    def stream(self) -> DataFrame:
-        """The log as a stream, from its first segment on."""
-        return self.spark.readStream.schema(self.schema).parquet(f"{self.path}/[0-9]*")
+    def stream(self, **options) -> DataFrame:
+        """The log as a stream, from its first segment on. `options` are those of a file source."""
+        reader = self.spark.readStream.schema(self.schema).options(**options)
+        return reader.parquet(f"{self.path}/[0-9]*")
 
     def fresh_ids(self, column: str) -> Column:
         """Unique numbers, with gaps, above those that the last segment holds in `column`."""

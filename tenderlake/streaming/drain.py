@@ -15,6 +15,14 @@ from tenderlake.operators.parsing import accept_repeated_names
 from tenderlake.sources.messages import message_version, without_valid_payloads
 from tenderlake.sources.records import accepted, rejected
 
+# Batches run in a session of their own, so these settings do not reach the caller's.
+_BATCH_SETTINGS = {
+    # Unlike the default type, this one has statistics, by which later batches skip whole files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A small batch is not cached, and then written, as one tiny part per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 _log = logging.getLogger(__name__)
 
 
@@ -39,6 +47,8 @@ def drain(stream: DataFrame, position: str, process: Callable[[Batch], None]) ->
     errors: list[Exception] = []
 
     def process_batch(rows: DataFrame, number: int) -> None:
+        for name, value in _BATCH_SETTINGS.items():
+            rows.sparkSession.conf.set(name, value)
         # The query id lives and dies with the position, so a reset position gets new labels.
         query_id = context.getLocalProperty("sql.streaming.queryId")
         try:

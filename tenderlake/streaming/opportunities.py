@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.execution import cached, spread
-from tenderlake.functions.sectors import SECTORS
+from tenderlake.functions.sectors import SECTORS, sector_of
 from tenderlake.functions.text import is_filled
 from tenderlake.lake import Lake
 from tenderlake.operators.joins import salted_join
-from tenderlake.operators.notices import with_sector
 from tenderlake.schemas import BIGINT, KEY, OPEN_STATUS, TEXT, TIMESTAMP, VALUE, struct_of
 from tenderlake.sinks.keyed_table import KeyedTable
 from tenderlake.sources.messages import decode_raw
@@ -36,16 +35,12 @@ def alert_subscribers(lake: Lake, messages: DataFrame, subscriptions: DataFrame)
 
 
 def _open_offers(messages: DataFrame) -> DataFrame:
-    """The offset is kept because it tells redeliveries apart, which lets the join spread them."""
+    """What the messages of open notices offer, without copies, which could only match again."""
     notices = accepted(decode_raw(messages, [*_PLACE, "objeto_compra", "situacao_nome", VALUE]))
-    return with_sector(notices.where(F.col("situacao_nome") == OPEN_STATUS)).select(
-        KEY,
-        "msg_time",
-        "msg_offset",
-        "ramo_mei",
-        VALUE,
-        *[F.lower(name).alias(name) for name in (*_PLACE, "objeto_compra")],
+    offers = notices.where(F.col("situacao_nome") == OPEN_STATUS).select(
+        KEY, "msg_time", VALUE, *[F.lower(name).alias(name) for name in (*_PLACE, "objeto_compra")]
     )
+    return offers.distinct().withColumn("ramo_mei", sector_of("objeto_compra"))
 
 
 def _first_matches(offers: DataFrame, subscriptions: DataFrame) -> DataFrame:

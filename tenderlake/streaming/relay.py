@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.lake import Lake
-from tenderlake.operators.joins import span_of
+from tenderlake.operators.joins import sieve, span_of
 from tenderlake.operators.merge import unmatched_rows
 from tenderlake.operators.versions import earliest
 from tenderlake.sinks.topics import FolderTopic
@@ -30,13 +30,14 @@ def drop_redeliveries(lake: Lake, messages: DataFrame) -> FolderTopic:
 
     Copies agree in everything but their offset. The output is the only memory needed, so a copy
     is dropped however late it comes. Since a copy has its original's time, each batch looks only
-    at the output of its own time span.
+    at the output that shares its times.
     """
     output = lake.topic("deduplicated")
 
     def pass_on(batch: Batch) -> None:
         firsts = earliest(batch.rows, _SAME_MESSAGE, ["msg_offset"])
-        seen = output.read().where(F.col("msg_time").between(*span_of(batch.rows, "msg_time")))
+        nearby = output.read().where(F.col("msg_time").between(*span_of(batch.rows, "msg_time")))
+        seen, _ = sieve(nearby, batch.rows.select("msg_partition", "msg_time"))
         output.append(unmatched_rows(firsts, seen, _SAME_MESSAGE), batch.label)
 
     drain(messages, lake.position("deduplicated"), pass_on)

@@ -71,8 +71,9 @@ def test_first_sector_with_a_stem_anywhere_wins(spark):
 
 
 def test_other_stems_may_hold_any_character(spark):
-    stems = {"Caixa d'água": ["d'água"], "Barra": ["a\\n%"]}
+    stems = {"Caixa d'água": ["d'água"], "Barra": ["a\\n%"], "Modelo": ["${x}"]}
     cases = [("caixa d'água", "Caixa d'água"), ("a\\n%", "Barra"), ("a\nb", "Outros")]
+    cases += [("texto ${x}", "Modelo")]
     assert_maps(spark, "string", sector_of("x", stems), cases)
 
 

@@ -63,6 +63,14 @@ def test_the_classifier_answers_with_known_labels_even_for_no_text(spark, labels
     assert set(result.ramo_previsto) == set(labels or ["Outros"])
 
 
+def test_the_classifier_learns_the_commonest_label_from_texts_without_words(spark):
+    notices = notices_of(spark, [{"text": text} for text in (None, "", "1 2", "rede")])
+    labels = ["Obras", "TI", "TI"]
+    reviews = [(place, f"n{place:05d}", at(0), label) for place, label in enumerate(labels)]
+    result = learn_sectors(notices, frame(spark, SECTOR_REVIEW, reviews), NEXT_YEAR)
+    assert rows_of(result, "ramo_previsto") == [("TI",)] * 4
+
+
 def test_value_estimates_beat_the_median_without_seeing_test_values(spark, small_tables):
     notices = read_notices(spark, small_tables)
     result = by(estimate_values(notices, APRIL))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenderlake.operators.components import component_roots
-from tenderlake.operators.joins import broadcast_if_small, salted_join
+from tenderlake.operators.joins import broadcast_if_small, salted_join, sieve
 from tenderlake.operators.ordered import (
     SLICE,
     join_next_event,
@@ -110,6 +110,14 @@ def test_only_a_counted_small_side_is_marked_for_broadcast(spark, capsys, count,
     assert ("broadcast" in capsys.readouterr().out) == is_marked
 
 
+def test_a_sieve_keeps_every_match_and_hardly_anything_else(spark):
+    rows = spark.range(50_000).select(F.nullif("id", F.lit(0)).alias("k"))
+    keys = [None, *range(7, 50_000, 50)]
+    maybe, others = map(rows_of, sieve(rows, frame(spark, "k int", zip(keys * 2))))
+    assert set(zip(keys)) <= set(maybe) and len(maybe) < len(keys) + 10
+    assert in_order(maybe + others) == rows_of(rows)
+
+
 def test_components_follow_long_chains_and_hubs(spark, either_path):
     chance = random.Random(5)
     chain = chance.sample(range(60), 60)

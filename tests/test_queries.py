@@ -6,6 +6,7 @@ by side, and each test waits for its own.
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -13,6 +14,7 @@ from tenderlake.operators.gold import TARGETS
 from tenderlake.operators.skew import HOT_ROWS_SETTING
 from tenderlake.queries.catalog import all_queries
 from tenderlake.queries.statements import statements
+from tenderlake.sinks.keyed_table import LARGE_TABLE_SETTING
 from tests.comparing import assert_same_result, run_sql
 
 QUERIES, STATEMENTS = all_queries(), statements()
@@ -48,6 +50,7 @@ def on_ordinary(request, spark, small_tables):
 def on_odd(request, spark, odd_tables):
     skewed = spark.newSession()
     skewed.conf.set(HOT_ROWS_SETTING, "3")
+    skewed.conf.set(LARGE_TABLE_SETTING, "0")
     yield from comparisons(request, skewed, odd_tables)
 
 
@@ -76,3 +79,8 @@ def test_estimates_keep_their_columns_on_odd_and_no_rows(spark, odd_tables, empt
     odd, empty = (QUERIES[name](spark, folder).toArrow() for folder in (odd_tables, empty_tables))
     assert odd.num_rows > 0 and empty.num_rows == 0
     assert (odd.schema.names, odd.schema.types) == (empty.schema.names, empty.schema.types)
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in listing] == []

@@ -1,4 +1,5 @@
 import json
+from collections.abc import Iterator
 from datetime import date, datetime
 
 import pytest
@@ -8,15 +9,23 @@ from pyspark.sql.types import StructType
 
 from tenderlake.operators.merge import DuplicateKeyError
 from tenderlake.sinks.encoding import encode_landed_records, json_safe
-from tenderlake.sinks.keyed_table import KeyedTable
+from tenderlake.sinks.keyed_table import DEFAULT_LARGE_TABLE_BYTES, LARGE_TABLE_SETTING, KeyedTable
 from tenderlake.sinks.topics import from_kafka_records, to_kafka_records
 from tests.building import at, files_under, frame, message, messages, record, records, rows_of
 
 ROW = "k string, a int, b int"
 
 
+@pytest.fixture(params=[DEFAULT_LARGE_TABLE_BYTES, 0], ids=["small", "large"])
+def either_size(request, spark) -> Iterator[None]:
+    """Run a test once as it is, and once with every table counting as large."""
+    spark.conf.set(LARGE_TABLE_SETTING, request.param)
+    yield
+    spark.conf.unset(LARGE_TABLE_SETTING)
+
+
 @pytest.fixture
-def table(spark, tmp_path) -> KeyedTable:
+def table(spark, tmp_path, either_size) -> KeyedTable:
     table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(ROW), ["k"], max_segments=3)
     table.upsert(frame(spark, ROW, [("x", 1, 1), ("y", 2, 2), (None, 3, 3)]), "first")
     return table
@@ -77,7 +86,7 @@ def test_a_table_can_be_replaced_by_nothing(spark, table):
     assert table.count() == 0
 
 
-def test_the_highest_version_wins_in_any_order(spark, tmp_path):
+def test_the_highest_version_wins_in_any_order(spark, tmp_path, either_size):
     schema = StructType.fromDDL("k string, a int, version int")
     table = KeyedTable(spark, str(tmp_path), schema, ["k"])
     table.upsert(frame(spark, schema, [("x", 1, 5), ("y", 1, 5)]))

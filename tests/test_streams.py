@@ -127,6 +127,14 @@ def test_each_consumer_gets_every_message_once(spark, lake):
     assert (offsets("early"), offsets("late")) == ([(5,)], [(1,), (5,)])
 
 
+def test_a_backlog_can_be_drained_in_bounded_batches(spark, lake):
+    for offset in (1, 2):
+        lake.raw_topic.append(messages(spark, message(offset, "x")).coalesce(1))
+    stream, sizes = lake.raw_topic.stream(maxFilesPerTrigger=1), []
+    drain(stream, lake.position("bounded"), lambda batch: sizes.append(batch.rows.count()))
+    assert sizes == [1, 1]
+
+
 def test_a_new_position_does_not_reuse_the_labels_of_an_old_one(spark, lake):
     lake.raw_topic.append(messages(spark, message(1, "x")))
     labels = set()
