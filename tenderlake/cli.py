@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tenderlake import schemas
 from tenderlake.execution import SESSION_SETTINGS
-from tenderlake.lake import Lake
+from tenderlake.lake import LAYER_NAMES, Lake
 from tenderlake.operators.gold import TARGETS
 from tenderlake.operators.periods import PARAMETER_RANGES, collection_day
 from tenderlake.plans.backfill import backfill
@@ -21,6 +21,7 @@ from tenderlake.plans.gold import run_gold
 from tenderlake.plans.landing import land_pages
 from tenderlake.plans.silver import load_landed_records, rebuild_silver, run_silver
 from tenderlake.queries.catalog import all_queries
+from tenderlake.sinks.document_store import upsert_documents
 from tenderlake.sinks.topics import KafkaTopic
 from tenderlake.sources.api import SearchApi
 from tenderlake.streaming.intake import monitor_intake
@@ -119,12 +120,18 @@ def _alert(lake: Lake, args: argparse.Namespace) -> None:
 
 def _compact(lake: Lake, args: argparse.Namespace) -> None:
     """Fold each layer's writes into one snapshot, and list the folders no longer needed."""
-    for table in (lake.bronze, lake.silver, lake.gold_notices, *map(lake.gold, TARGETS)):
+    for table in (*lake.layers().values(), lake.gold_notices):
         table.compact()
         for path in table.superseded_paths():
             print(path)
 
 
+def _mirror(lake: Lake, args: argparse.Namespace) -> None:
+    """Upsert a table into the MongoDB collection of the same name."""
+    table = lake.layers()[args.table]
+    upsert_documents(table.read(), table.keys, args.database, args.table)
+
+
 def _report(lake: Lake, args: argparse.Namespace) -> None:
     """Show or export a Gold table."""
     target = _GOLD_TABLES[args.table]
@@ -186,6 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     records = _option("--records", required=True, help="Parquet of landed nested records")
     requests = _option("--requests", required=True, help="Parquet of run requests")
     searches = _option("--subscriptions", required=True, help="Parquet of saved searches")
+    database = _option("--database", required=True, help="MongoDB database to write to")
     output = _option("--output", help="new folder for the result; without it, rows are shown")
     query = _option("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
     query.add_argument("--data-dir", required=True, help="folder of the input tables")
@@ -210,6 +218,7 @@ def _parser() -> argparse.ArgumentParser:
     command("watch", _watch, lake, _option("consumer", choices=_CONSUMERS))
     command("alert", _alert, lake, searches)
     command("compact", _compact, lake)
+    command("mirror", _mirror, lake, _option("table", choices=LAYER_NAMES), database)
     command("report", _report, lake, _option("table", choices=_GOLD_TABLES), output)
     command("query", _query, query, output)
     return parser

@@ -1,5 +1,7 @@
 """Typed views of JSON values held as variants. A value that does not fit reads as null."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType
@@ -12,6 +14,11 @@ from tenderlake.schemas import ANY_JSON, DOUBLE, INT, TEXT, TIMESTAMP
 _WIDE_INTEGER = r"\ADECIMAL\((19|[23][0-9]),0\)"
 
 
+def json_literal(value: list | dict, schema: str) -> Column:
+    """Nested Python data as one constant, which unlike an expression per item generates no code."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
 def json_type(value: Column) -> Column:
     """`string`, `number`, `boolean`, `null`, `object` or `array`; null for an absent value."""
     kind = F.schema_of_variant(value)

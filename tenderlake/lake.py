@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tenderlake.functions.money import AMOUNT
-from tenderlake.operators.gold import BY_MONTH, CELL_KEY, Target
+from tenderlake.operators.gold import BY_MONTH, CELL_KEY, TARGETS, Target
 from tenderlake.schemas import (
     BIGINT,
     DEAD_LETTER,
@@ -29,6 +29,10 @@ from tenderlake.sinks.keyed_table import KeyedTable
 from tenderlake.sinks.log import Log
 from tenderlake.sinks.topics import FolderTopic, Topic
 
+BRONZE = "contratacoes_raw"
+SILVER = "contratacoes_processadas"
+LAYER_NAMES = (BRONZE, SILVER, *[target.name for target in TARGETS])
+
 
 class Lake:
     """A root folder and what the jobs keep in it. Nothing is created until it is written.
@@ -72,18 +76,22 @@ class Lake:
     @cached_property
     def bronze(self) -> KeyedTable:
         """Every raw record as one JSON document, with fields that no schema knows."""
-        return self.table("contratacoes_raw", DOCUMENT, KEY)
+        return self.table(BRONZE, DOCUMENT, KEY)
 
     @cached_property
     def silver(self) -> KeyedTable:
         """The current flat, classified row of every notice."""
-        return self.table("contratacoes_processadas", struct_of(STAMPED_NOTICE, HEADERS), KEY)
+        return self.table(SILVER, struct_of(STAMPED_NOTICE, HEADERS), KEY)
 
     def gold(self, target: Target) -> KeyedTable:
         """One of the five Gold tables."""
         schema = struct_of(target.schema, data_atualizacao=TIMESTAMP)
         return self.table(target.name, schema, *target.keys)
 
+    def layers(self) -> dict[str, KeyedTable]:
+        """Bronze, Silver and the five Gold tables, by name."""
+        return dict(zip(LAYER_NAMES, (self.bronze, self.silver, *map(self.gold, TARGETS))))
+
     @cached_property
     def admitted_pages(self) -> Log:
         """The fetches that Bronze has taken on, each with the period it will count in."""

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tenderlake.execution import materialize
+from tenderlake.functions.json_values import json_literal
 from tenderlake.functions.sectors import DEFAULT_SECTOR
 from tenderlake.functions.text import is_filled, literal_pattern
 from tenderlake.operators.joins import salted_join
@@ -19,7 +20,7 @@ MAX_INLINED_RULES = 500
 
 _WORD_CHARACTERS = r"\p{L}\p{Nd}"
 _OPENING_SIZE = 4
-_WINNER = "struct<rule_id: bigint, rule_label: string>"
+_INLINED_RULE = "struct<rule_id: bigint, rule_label: string, term: string, pattern: string>"
 
 
 def classify_by_rules(
@@ -34,7 +35,7 @@ def classify_by_rules(
     matches none gets the default sector and no rule id. Naming a `rule_set` keeps only that set,
     even if it has no rules.
 
-    Up to `max_inlined_rules` rules become one expression, which needs no join. More are matched
+    Up to `max_inlined_rules` rules become one constant, which needs no join. More are matched
     by a distributed join, with the same result.
     """
     if rule_set is not None:
@@ -65,21 +66,26 @@ def classify_by_rules(
 
 
 def _match_inline(notices: DataFrame, rules: Sequence[Row]) -> DataFrame:
-    entries = []
-    for name in sorted({rule.rule_set for rule in rules}):
-        matches = [_winner_if_found(rule) for rule in rules if rule.rule_set == name and rule.term]
-        entries += [F.lit(name), F.coalesce(*matches, F.lit(None))]
-    winners = F.create_map(*entries).cast(f"map<string, {_WINNER}>")
+    sets = {rule.rule_set: [] for rule in rules}
+    for rule in rules:
+        if rule.term:
+            sets[rule.rule_set].append(rule.asDict() | {"pattern": _pattern(rule)})
+
+    def is_found(rule: Column) -> Column:
+        # The plain search is far cheaper, and rules out nearly all texts before the pattern runs.
+        return F.contains("_text", rule["term"]) & F.rlike("_text", rule["pattern"])
+
+    winners = F.transform_values(
+        json_literal(sets, f"map<string, array<{_INLINED_RULE}>>"),
+        lambda _, candidates: F.get(F.filter(candidates, is_found), 0),
+    )
     return notices.select("*", F.explode(winners).alias("rule_set", "_winner"))
 
 
-def _winner_if_found(rule: Row) -> Column:
+def _pattern(rule: Row) -> str:
     before = rf"(?:\A|[^{_WORD_CHARACTERS}])" if rule.starts_word else ""
     after = f"(?![{_WORD_CHARACTERS}])" if rule.ends_word else ""
-    text = F.col("_text")
-    # The plain search is far cheaper, and rules out nearly all texts before the pattern runs.
-    found = text.contains(rule.term) & text.rlike(before + literal_pattern(rule.term) + after)
-    return F.when(found, F.struct(F.lit(rule.rule_id), F.lit(rule.rule_label)))
+    return before + literal_pattern(rule.term) + after
 
 
 def _match_by_join(notices: DataFrame, rules: DataFrame) -> DataFrame:

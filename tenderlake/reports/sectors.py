@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenderlake.functions.json_values import json_literal
 from tenderlake.functions.money import sum_values, to_cents
 from tenderlake.functions.sectors import DEFAULT_SECTOR, SECTOR_STEMS
 from tenderlake.functions.text import literal_pattern, words
@@ -13,32 +14,25 @@ from tenderlake.schemas import KEY, VALUE
 
 def audit_stems(notices: DataFrame) -> DataFrame:
     """Per built-in stem: its hits, and how many were inside words, overruled or decisive."""
-    text = F.col("text")
-    stems = [(stem, sector) for sector, members in SECTOR_STEMS.items() for stem in members]
-    probes = [
-        F.when(
-            text.contains(stem),
-            F.struct(
-                F.lit(stem).alias("stem"),
-                F.lit(sector).alias("sector"),
-                text.rlike(r"(?:\A|\P{L})" + literal_pattern(stem)).alias("starts_word"),
-            ),
-        )
-        for stem, sector in stems
-    ]
+    stems = json_literal(
+        [
+            {"stem": stem, "sector": sector, "word_start": r"(?:\A|\P{L})" + literal_pattern(stem)}
+            for sector, members in SECTOR_STEMS.items()
+            for stem in members
+        ],
+        "array<struct<stem: string, sector: string, word_start: string>>",
+    )
     winning_hits = F.size(F.filter("hits", lambda hit: hit["sector"] == F.col("ramo_mei")))
     hits = (
         notices.select("ramo_mei", F.lower("objeto_compra").alias("text"))
-        .select("ramo_mei", F.array(*probes).alias("hits"))
-        .select("ramo_mei", winning_hits.alias("winning_hits"), "hits")
-        .select("ramo_mei", "winning_hits", F.inline(F.array_compact("hits")))
+        .withColumn("hits", F.filter(stems, lambda one: F.contains("text", one["stem"])))
+        .withColumn("winning_hits", winning_hits)
+        .select("ramo_mei", "text", "winning_hits", F.inline_outer("hits"))
+        .where(F.col("stem").isNotNull())
+        .withColumn("starts_word", F.rlike("text", "word_start"))
     )
     # One row per stem without a notice, so that stems which never fire are listed too.
-    listed = notices.sparkSession.range(1).select(
-        F.explode(F.create_map(*[F.lit(part) for pair in stems for part in pair])).alias(
-            "stem", "sector"
-        )
-    )
+    listed = notices.sparkSession.range(1).select(F.inline(stems))
     has_won = F.col("sector") == F.col("ramo_mei")
     audit = (
         hits.unionByName(listed, allowMissingColumns=True)

@@ -2,12 +2,15 @@ import json
 from functools import partial
 from pathlib import Path
 
+from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
+
 from tenderlake.cli import main
 from tenderlake.operators.gold import BY_MONTH, BY_STATUS
+from tenderlake.plans.gold import add_to_monthly_series
 from tenderlake.schemas import KEY
 from tenderlake.sources.api import SearchApi
 from tenderlake.sources.tables import table_path
-from tests.building import message, messages, page, raw, record, rows_of, write_tables
+from tests.building import message, messages, page, raw, record, records, rows_of, write_tables
 
 CELL = ("periodo_inicio", "situacao_nome", "total_contratacoes")
 
@@ -62,3 +65,33 @@ def test_a_consumer_follows_the_raw_topic_of_the_lake(spark, lake):
     lake.raw_topic.append(messages(spark, message(1, "x", hours=0), message(2, "x", hours=0)))
     main(["watch", "redeliveries", "--lake", lake.root])
     assert rows_of(lake.topic("deduplicated").read(), "msg_offset") == [(1,)]
+
+
+def test_a_mirror_hands_the_connector_the_rows_and_their_key(spark, lake, tmp_path):
+    received = tmp_path / "received.jsonl"
+
+    class Connector(DataSource, DataSourceWriter):
+        """Stands in for the real connector, and notes what it is given."""
+
+        @classmethod
+        def name(cls):
+            return "mongodb"
+
+        def writer(self, schema, overwrite):
+            assert not overwrite
+            return self
+
+        def write(self, rows):
+            with open(received, "a") as file:
+                for row in rows:
+                    print(json.dumps([dict(self.options), row.asDict()]), file=file)
+            return WriterCommitMessage()
+
+    spark.dataSource.register(Connector)
+    add_to_monthly_series(lake, records(spark, record(1, "a", uf=None)))
+    main(["mirror", "gold_por_mes", "--lake", lake.root, "--database", "reports"])
+
+    options, document = json.loads(received.read_text())
+    assert (options["collection"], options["idfieldlist"]) == ("gold_por_mes", "uf,ano,mes")
+    assert (document["uf"], document["valor_total"]) == (None, 100.0)
+    assert isinstance(document["data_atualizacao"], str)
