@@ -6,6 +6,11 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType
 
 from tenderlake.schemas import TEXT, struct_of
 
+# Skips plain text, surrogate pairs and other escapes, up to an escaped surrogate without its pair.
+_UP_TO_LONE_SURROGATE = (
+    r"\G((?:[^\\]++|\\u[dD][89abAB]..\\u[dD][c-fC-F]..|\\(?!u[dD][89a-fA-F]).)*+)\\u\p{XDigit}{4}"
+)
+
 
 def accept_repeated_names(spark: SparkSession) -> None:
     """Let the last of a repeated JSON name count; by default Spark rejects the whole value."""
@@ -22,7 +27,7 @@ def with_parsed_json(
     """
     accept_repeated_names(rows.sparkSession)
     frame = F.from_json(
-        F.concat(F.lit('{"framed":['), text, F.lit(',null],"frame_end":true}')),
+        F.concat(F.lit('{"framed":['), _valid_unicode(text), F.lit(',null],"frame_end":true}')),
         struct_of(framed=ArrayType(schema), frame_end=BooleanType(), frame_error=TEXT),
         {
             "columnNameOfCorruptRecord": "frame_error",
@@ -34,6 +39,13 @@ def with_parsed_json(
     return rows.withColumn(name, F.explode(F.transform(F.array(frame), _framed_value)))
 
 
+def _valid_unicode(text: Column) -> Column:
+    """JSON with `?` for each lone surrogate. One in a name would make Spark fail the whole job."""
+    may_hold_one = text.contains(r"\ud") | text.contains(r"\uD")
+    repaired = F.regexp_replace(text, _UP_TO_LONE_SURROGATE, "$1?")
+    return F.when(may_hold_one, repaired).otherwise(text)
+
+
 def _framed_value(frame: Column) -> Column:
     is_whole = frame["frame_error"].isNull() & frame["frame_end"] & (F.size(frame["framed"]) == 2)
     return F.when(is_whole, F.get(frame["framed"], 0))

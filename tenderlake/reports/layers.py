@@ -73,7 +73,7 @@ def partition_health(decoded_topics: Mapping[str, DataFrame]) -> DataFrame:
             F.count("*").alias("message_count"),
             first.alias("first_offset"),
             last.alias("last_offset"),
-            (last - first + 1 - F.count("*")).alias("skipped_offsets"),
+            (F.try_subtract(last, first) - F.count("*") + 1).alias("skipped_offsets"),
             F.count_if(~is_valid).alias("invalid_count"),
             F.count_if(is_valid & ~F.col("msg_key").eqNullSafe(F.col(KEY))).alias("miskeyed_count"),
         )

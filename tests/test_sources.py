@@ -107,6 +107,15 @@ def test_the_last_of_a_repeated_name_counts_at_any_depth(spark):
     assert rows_of(decode_raw(messages(spark, message(0, text))), "ano_compra", "uf") == [(2, "BA")]
 
 
+def test_half_a_surrogate_pair_spoils_only_its_own_character(spark):
+    text = '📌 \\ud800 \ud83d \udccc"' + "\n" * 50_000 + "\ud83d"
+    record = raw("a", objetoCompra=text, modalidadeNome={"\ud800": 1, "?": 2, "a": 3})
+    decoded = decode_raw(messages(spark, message(0, record)))
+    assert rows_of(decoded, "reason", "modalidade_nome", "objeto_compra") == [
+        (None, None, text.encode(errors="replace").decode())
+    ]
+
+
 def test_old_producers_nan_and_float_years_become_nulls_and_integers(spark):
     old = {KEY: "a", "ano_compra": 2026.0, VALUE: math.nan, "uf": math.nan, "objeto_compra": "NaN"}
     old |= {"ramo_mei": "Antigo", "data_coleta": "2026-05-10 01:00:00.000000"}
