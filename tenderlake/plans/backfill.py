@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from tenderlake.execution import materialize, side_by_side
 from tenderlake.functions.dates import publication_day, utc_day
 from tenderlake.lake import Lake
-from tenderlake.operators.gold import PERIOD_TARGETS, Target, daily_cells
+from tenderlake.operators.gold import PERIOD_TARGETS, Target, daily_cells, with_update_time
 from tenderlake.operators.notices import LANDING_ORDER, dated, sightings, with_sector
 from tenderlake.operators.periods import collection_day
 from tenderlake.operators.versions import latest
-from tenderlake.plans.gold import store_history, with_update_time
+from tenderlake.plans.gold import store_history
 from tenderlake.schemas import KEY
 
 

@@ -7,9 +7,10 @@ from tenderlake.execution import cached, materialize
 from tenderlake.lake import Lake
 from tenderlake.operators.joins import salted_join
 from tenderlake.operators.versions import version_of
-from tenderlake.plans.silver import STAGE, publish_written, silver_rows
+from tenderlake.plans.silver import STAGE, silver_rows
 from tenderlake.schemas import KEY, VALUE
-from tenderlake.sinks.log import Log, new_label
+from tenderlake.sinks.encoding import encode_silver_rows
+from tenderlake.sinks.log import Log
 from tenderlake.sources.messages import decode_raw_values, last_valid, without_valid_payloads
 from tenderlake.sources.records import accepted, rejected
 from tenderlake.streaming.drain import quarantine_messages
@@ -41,11 +42,11 @@ def replay_dead_letters(lake: Lake, letters: DataFrame | None = None) -> DataFra
     )
     is_newer = F.coalesce(F.col("version.seen_at") > F.col("stored_at"), F.lit(True))
     finalists = materialize(
-        last_valid(decoded).join(stored, KEY, "left").withColumn("is_newer", is_newer)
+        silver_rows(last_valid(decoded)).join(stored, KEY, "left").withColumn("is_newer", is_newer)
     )
-    label = new_label()
-    lake.silver.upsert(silver_rows(finalists.where("is_newer")), label)
-    publish_written(lake, label)
+    # Published first: once Silver holds a letter, a repeated replay would no longer pick it.
+    lake.transformed_topic.publish(encode_silver_rows(finalists.where("is_newer")))
+    lake.silver.upsert(finalists.where("is_newer"))
 
     verdicts = finalists.select(
         KEY,

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.execution import materialize, side_by_side, spread
-from tenderlake.functions.money import amount_of, sum_amounts, to_cents
 from tenderlake.lake import Lake
 from tenderlake.operators.gold import (
     BY_MONTH,
@@ -21,22 +20,20 @@ from tenderlake.operators.gold import (
     gold_cells,
     with_dimensions,
     with_period,
+    with_update_time,
 )
-from tenderlake.operators.joins import join_null_safe
 from tenderlake.operators.merge import require_unique, unmatched_rows
-from tenderlake.operators.notices import current_notices, with_landing_version
 from tenderlake.operators.periods import collection_day
 from tenderlake.operators.versions import latest
+from tenderlake.plans.monthly import refresh_months
 from tenderlake.schemas import AGENCY, KEY, PERIOD, VALUE
 from tenderlake.sinks.files import Folder
-from tenderlake.sinks.log import new_label
 from tenderlake.sources.messages import decode_transformed
 from tenderlake.streaming.drain import Batch, dead_letter_on_failure, drain, valid_messages
 
 STAGE = "gold"
 
 _FACTS = (AGENCY, "uf", "data_publicacao", "ano_compra", "situacao_nome", VALUE, "ramo_mei")
-_MONTHLY_FACTS = ("version", *BY_MONTH.keys, AGENCY, VALUE)
 
 
 def run_gold(
@@ -55,7 +52,8 @@ def run_gold(
     Within a period, and within the monthly series, a notice counts once, as its last version.
 
     A correction can move the last notice out of a cell. Such a cell is set to zero, or, without
-    `zero_emptied`, left as it was.
+    `zero_emptied`, left as it was. A table that is left out of `targets` misses these messages
+    for good.
     """
     run_day = f"{collection_day(ano, mes, dia):%Y%m%d}"
     batch_days = Folder(lake.spark, f"{lake.position(STAGE)}/days")
@@ -74,18 +72,6 @@ def run_gold(
     drain(stream, lake.position(STAGE), aggregate)
 
 
-def add_to_monthly_series(lake: Lake, records: DataFrame) -> str:
-    """Bring a batch of landed records into the monthly table, rewriting only the cells it touches.
-
-    Returns the label of the write.
-    """
-    label = new_label()
-    notices = with_dimensions(with_landing_version(current_notices(records)))
-    lake.gold_notices.upsert(notices.select(KEY, *_MONTHLY_FACTS), label)
-    _refresh_months(lake, label, zero_emptied=True)
-    return label
-
-
 def store_period(
     lake: Lake,
     notices: DataFrame,
@@ -115,11 +101,6 @@ def stored_cells(lake: Lake, targets: Sequence[Target] = TARGETS) -> DataFrame:
     return reduce(DataFrame.union, tables).where(F.col("total_contratacoes") > 0)
 
 
-def with_update_time(cells: DataFrame) -> DataFrame:
-    """Add `data_atualizacao`, the instant of the write."""
-    return cells.withColumn("data_atualizacao", F.current_timestamp())
-
-
 def _store_cells(lake: Lake, cells: DataFrame, targets: Sequence[Target]) -> None:
     def store(target: Target) -> None:
         lake.gold(target).upsert(with_update_time(target.pick(cells)))
@@ -132,7 +113,7 @@ def _refresh(lake: Lake, label: str, targets: Sequence[Target], zero_emptied: bo
     if period_targets := [target for target in targets if target != BY_MONTH]:
         refreshes.append(partial(_refresh_periods, lake, label, period_targets, zero_emptied))
     if BY_MONTH in targets:
-        refreshes.append(partial(_refresh_months, lake, label, zero_emptied))
+        refreshes.append(partial(refresh_months, lake, label, zero_emptied))
     side_by_side(lake.spark, refreshes)
 
 
@@ -152,56 +133,3 @@ def _refresh_periods(lake: Lake, label: str, targets: Sequence[Target], zero_emp
         table.upsert(with_update_time(fresh), label)
 
     side_by_side(lake.spark, [partial(store, target) for target in targets])
-
-
-def _refresh_months(lake: Lake, label: str, zero_emptied: bool) -> None:
-    """Rewrite the monthly cells that a batch touched, without regrouping their notices.
-
-    The batch takes each of its notices out of the cell it was in and puts it into the one it is
-    in now. These moves are logged per cell and agency, so adding them up gives exact totals and
-    exact distinct agencies.
-    """
-    arrived = lake.gold_notices.written_by(label)
-    known = lake.gold_notices.lookup(arrived.select(KEY), before=label)
-    lake.monthly_moves.append(_moves(known, arrived), label)
-
-    new_moves = lake.monthly_moves.written_by(label)
-    old_moves = lake.monthly_moves.read(lake.monthly_moves.segments(before=label))
-    touched = new_moves.select(*BY_MONTH.keys).distinct()
-    cells = (
-        join_null_safe(old_moves, touched, BY_MONTH.keys, "left_semi")
-        .union(new_moves)
-        .groupBy(*BY_MONTH.keys, AGENCY)
-        .agg(F.sum("notices").alias("notices"), sum_amounts(F.col("amount")).alias("amount"))
-        .groupBy(*BY_MONTH.keys)
-        .agg(
-            F.sum("notices").alias("total_contratacoes"),
-            to_cents(sum_amounts(F.col("amount"))).alias("valor_total"),
-            F.count(F.when(F.col("notices") > 0, F.col(AGENCY))).alias("orgaos_distintos"),
-        )
-    )
-    if not zero_emptied:
-        cells = cells.where(F.col("total_contratacoes") > 0)
-    lake.gold(BY_MONTH).upsert(with_update_time(cells), label)
-
-
-def _moves(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Per monthly cell and agency, what `arrived` notices add and their `known` versions lose."""
-    facts = F.struct(*_MONTHLY_FACTS)
-    notices = (
-        known.select(KEY, facts.alias("before"), facts.alias("after"))
-        .union(arrived.select(KEY, F.lit(None), facts))
-        .groupBy(KEY)
-        .agg(F.max("before").alias("before"), F.max("after").alias("after"))
-    )
-    signed = F.create_map(F.lit(-1), "before", F.lit(1), "after")
-    return (
-        notices.select(F.explode(signed).alias("sign", "facts"))
-        .where(F.col("facts").isNotNull())
-        .select("sign", "facts.*")
-        .groupBy(*BY_MONTH.keys, AGENCY)
-        .agg(
-            F.sum("sign").alias("notices"),
-            sum_amounts(amount_of(F.col("sign") * F.col(VALUE))).alias("amount"),
-        )
-    )

@@ -39,7 +39,8 @@ def run_silver(lake: Lake, messages: DataFrame | None = None) -> int:
             decoded = decode_raw(spread(batch.rows))
             with valid_messages(lake, STAGE, decoded, batch.label) as valid:
                 lake.silver.upsert(silver_rows(latest(valid, [KEY], ["version"])), batch.label)
-            publish_written(lake, batch.label)
+            stored = lake.silver.written_by(batch.label)
+            lake.transformed_topic.publish(encode_silver_rows(stored), batch.label)
 
     stream = lake.raw_topic.stream() if messages is None else messages
     drain(stream, lake.position(STAGE), transform)
@@ -85,8 +86,3 @@ def silver_rows(flat_notices: DataFrame) -> DataFrame:
 def silver_rows_of_records(records: DataFrame) -> DataFrame:
     """The current notices of landed records, ready for the Silver table."""
     return with_processing_time(with_landing_version(current_notices(records)))
-
-
-def publish_written(lake: Lake, label: str) -> None:
-    """Publish the Silver rows of one write, exactly as stored, to the transformed topic."""
-    lake.transformed_topic.publish(encode_silver_rows(lake.silver.written_by(label)), label)

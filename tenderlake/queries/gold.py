@@ -16,13 +16,8 @@ from tenderlake.operators.gold import (
 )
 from tenderlake.plans.backfill import backfill, store_as_first_collected
 from tenderlake.plans.daily import catch_up
-from tenderlake.plans.gold import (
-    add_to_monthly_series,
-    run_gold,
-    store_history,
-    store_period,
-    stored_cells,
-)
+from tenderlake.plans.gold import run_gold, store_history, store_period, stored_cells
+from tenderlake.plans.monthly import add_to_monthly_series
 from tenderlake.queries.inputs import new_lake, read_notices, read_records, split_at
 from tenderlake.schemas import KEY, VALUE
 from tenderlake.sources.tables import read_table, stream_table

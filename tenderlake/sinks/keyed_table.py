@@ -71,7 +71,7 @@ class KeyedTable:
         This is the fast path for rows that are unique by construction, such as those of an
         aggregate: nothing stored is read. Repeating a `label` writes nothing.
         """
-        if len(self._live_segments(before=label)) >= self._max_segments and not self._has(label):
+        if len(self._live_segments()) >= self._max_segments and label not in self.labels():
             self.compact()
         self._append(rows, label)
 
@@ -99,6 +99,11 @@ class KeyedTable:
         if len(self._live_segments()) > 1:
             self.replace(self.read())
 
+    def labels(self) -> list[str]:
+        """The labels of the upserts so far, oldest first."""
+        labels = (segment.label for segment in self._log.segments())
+        return [label for label in labels if not label.startswith(_SNAPSHOT)]
+
     def written_by(self, label: str) -> DataFrame:
         """The rows that the write with this label brought."""
         return self._log.written_by(label).select(*self.schema.names)
@@ -122,9 +127,6 @@ class KeyedTable:
         live = self._live_segments()
         return [f"{self._log.path}/{old.name}" for old in self._log.segments() if old < live[0]]
 
-    def _has(self, label: str | None) -> bool:
-        return any(segment.label == label for segment in self._log.segments())
-
     def _append(self, rows: DataFrame, label: str | None, keep_empty: bool = False) -> None:
         numbered = rows.withColumn("_segment", F.lit(next_number(self._log.segments())))
         self._log.append(numbered, label, keep_empty)

@@ -6,7 +6,7 @@ from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMes
 
 from tenderlake.cli import main
 from tenderlake.operators.gold import BY_MONTH, BY_STATUS
-from tenderlake.plans.gold import add_to_monthly_series
+from tenderlake.plans.monthly import add_to_monthly_series
 from tenderlake.schemas import KEY
 from tenderlake.sources.api import SearchApi
 from tenderlake.sources.tables import table_path

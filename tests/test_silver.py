@@ -114,6 +114,16 @@ def test_other_dead_letters_replay_by_their_failure_and_only_once(spark, lake):
         assert lake.transformed_topic.read().count() == 3
 
 
+def test_a_replay_that_was_stopped_still_reaches_the_topic(spark, lake, monkeypatch):
+    letters = frame(spark, DEAD_LETTER, [(1, "silver", 1, at(1), None, "a", json.dumps(raw("a")))])
+    with monkeypatch.context() as outage, pytest.raises(Outage):
+        outage.setattr(lake.transformed_topic, "publish", fail)
+        replay_dead_letters(lake, letters)
+    replay_dead_letters(lake, letters)
+    assert statuses(lake) == {"a": "Divulgada"}
+    assert rows_of(lake.transformed_topic.read(), "msg_key") == [("a",)]
+
+
 def test_a_split_puts_every_message_unchanged_into_one_output(spark, lake):
     good, bad = message(1, raw("a"), key="None"), message(2, "42", key="b")
     split_messages(lake, messages(spark, good, bad), lake.topic("accepted"))
