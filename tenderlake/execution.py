@@ -64,6 +64,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def packed(rows: DataFrame) -> DataFrame:
+    """Regroup the few rows that a filter left, so that not every task writes a tiny file."""
+    return rows.hint("rebalance")
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable]) -> list:
     """Run a few independent Spark actions at once. All end before an error is raised."""
     with ThreadPoolExecutor() as threads:

@@ -45,8 +45,11 @@ def with_landing_version(rows: DataFrame) -> DataFrame:
 
 
 def current_notices(records: DataFrame) -> DataFrame:
-    """One classified row per control number: its latest record, taken whole."""
-    return with_sector(latest(sightings(records), [KEY], LANDING_ORDER))
+    """One classified row per control number: its latest record, taken whole, with its `version`.
+
+    Whatever takes current notices also takes the Silver table.
+    """
+    return with_sector(with_landing_version(latest(sightings(records), [KEY], LANDING_ORDER)))
 
 
 def current_notices_where(records: DataFrame, condition: Column) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.execution import cached, spread
+from tenderlake.execution import cached, packed, spread
 from tenderlake.lake import Lake
 from tenderlake.operators.documents import patch_documents
 from tenderlake.operators.joins import span_of
@@ -54,6 +54,6 @@ def _store_and_publish(lake: Lake, pages: DataFrame, label: str) -> None:
     with cached(page_items(pages, fields=()).select(*columns)) as items:
         payload = F.coalesce(F.to_json("content"), "body_text")
         unusable = rejected(items).withColumn("payload", payload)
-        lake.quarantined_pages.append(unusable, label)
+        lake.quarantined_pages.append(packed(unusable), label)
         apply_patches(lake, accepted(items), label)
         lake.raw_topic.publish(as_messages(accepted(items), F.to_json("content")), label)

@@ -7,7 +7,7 @@ from tenderlake.functions.money import amount_of, sum_amounts, to_cents
 from tenderlake.lake import Lake
 from tenderlake.operators.gold import BY_MONTH, with_dimensions, with_update_time
 from tenderlake.operators.joins import join_null_safe
-from tenderlake.operators.notices import current_notices, with_landing_version
+from tenderlake.operators.notices import current_notices
 from tenderlake.schemas import AGENCY, KEY, VALUE
 from tenderlake.sinks.log import new_label
 
@@ -24,7 +24,7 @@ def add_to_monthly_series(lake: Lake, records: DataFrame) -> str:
         if previous not in lake.gold(BY_MONTH).labels():
             refresh_months(lake, previous)
     label = new_label()
-    notices = with_dimensions(with_landing_version(current_notices(records)))
+    notices = with_dimensions(current_notices(records))
     lake.gold_notices.upsert(notices.select(KEY, *_FACTS), label)
     refresh_months(lake, label)
     return label

@@ -5,15 +5,10 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.execution import cached, side_by_side, spread
+from tenderlake.execution import cached, packed, side_by_side, spread
 from tenderlake.functions.text import is_filled
 from tenderlake.lake import Lake
-from tenderlake.operators.notices import (
-    current_notices,
-    with_landing_version,
-    with_processing_time,
-    with_sector,
-)
+from tenderlake.operators.notices import current_notices, with_processing_time, with_sector
 from tenderlake.operators.versions import latest, version_of
 from tenderlake.schemas import KEY, LANDED_RECORD, require_schema
 from tenderlake.sinks.encoding import encode_silver_rows
@@ -74,7 +69,7 @@ def rebuild_silver(lake: Lake, documents: DataFrame | None = None) -> None:
     unusable_text = F.when(F.col("reason").isNotNull(), F.col("doc"))
     last_set = version_of(F.array_max(F.map_values("set_at")), F.lit(None), F.lit(None))
     with cached(decode_documents(documents).withColumn("doc", unusable_text)) as decoded:
-        lake.quarantined_documents.replace(rejected(decoded))
+        lake.quarantined_documents.replace(packed(rejected(decoded)))
         lake.silver.replace(silver_rows(accepted(decoded).withColumn("version", last_set)))
 
 
@@ -85,4 +80,4 @@ def silver_rows(flat_notices: DataFrame) -> DataFrame:
 
 def silver_rows_of_records(records: DataFrame) -> DataFrame:
     """The current notices of landed records, ready for the Silver table."""
-    return with_processing_time(with_landing_version(current_notices(records)))
+    return with_processing_time(current_notices(records))

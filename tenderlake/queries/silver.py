@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.operators.notices import flatten, with_landing_version, with_sector
+from tenderlake.operators.notices import flatten, with_sector
 from tenderlake.plans import dead_letters
 from tenderlake.plans.silver import (
     load_landed_records,
@@ -85,7 +85,7 @@ def publish_silver_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the current notices to the transformed topic, and read some fields back from it."""
     topic = new_lake(spark).transformed_topic
     notices = read_notices(spark, data_dir).withColumn("data_coleta", F.col("collected_at"))
-    topic.publish(encode_silver_rows(with_landing_version(notices)))
+    topic.publish(encode_silver_rows(notices))
 
     shown = f"data_coleta string, objeto_compra string, ramo_mei string, {VALUE} double"
     messages = topic.read().withColumn("record", F.from_json("msg_value", shown))

@@ -12,7 +12,7 @@ from tenderlake.lake import Lake
 from tenderlake.operators.components import component_roots
 from tenderlake.operators.gold import grouping_set_name
 from tenderlake.operators.joins import salted_join
-from tenderlake.operators.notices import LANDING_ORDER, dated, flatten
+from tenderlake.operators.notices import dated, flatten
 from tenderlake.operators.ordered import middle_values
 from tenderlake.schemas import AGENCY, BIGINT, CANCELLED_STATUSES, DATE, TEXT, VALUE, struct_of
 from tenderlake.sinks.keyed_table import KeyedTable
@@ -28,10 +28,10 @@ def agency_profiles(notices: DataFrame) -> DataFrame:
     """Per tax id: current name, volume, cancellations, states, exact median and main sector."""
     facts = materialize(
         notices.where(F.col(AGENCY).isNotNull()).select(
-            AGENCY, "razao_social", "uf", "situacao_nome", "ramo_mei", VALUE, *LANDING_ORDER
+            AGENCY, "razao_social", "uf", "situacao_nome", "ramo_mei", VALUE, "version"
         )
     )
-    when_named = F.when(is_filled("razao_social"), F.struct(*LANDING_ORDER))
+    when_named = F.when(is_filled("razao_social"), F.col("version"))
     by_frequency = [
         F.struct((-F.count_if(F.col("ramo_mei") == name)).alias("rank"), F.lit(name).alias("name"))
         for name in SECTORS

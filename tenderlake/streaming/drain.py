@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.execution import cached
+from tenderlake.execution import cached, packed
 from tenderlake.lake import Lake
 from tenderlake.operators.parsing import accept_repeated_names
 from tenderlake.sources.messages import message_version, without_valid_payloads
@@ -107,4 +107,4 @@ def valid_messages(lake: Lake, stage: str, decoded: DataFrame, label: str) -> It
 def quarantine_messages(lake: Lake, stage: str, decoded: DataFrame, label: str | None) -> None:
     """Set the invalid ones among `decoded` messages aside, with their reason."""
     invalid = rejected(decoded).withColumn("stage_name", F.lit(stage))
-    lake.quarantined_messages.append(invalid, label)
+    lake.quarantined_messages.append(packed(invalid), label)

@@ -6,6 +6,7 @@ import pytest
 
 from tenderlake.plans.dead_letters import replay_dead_letters, split_messages
 from tenderlake.plans.silver import load_landed_records, rebuild_silver, run_silver
+from tenderlake.reports.agencies import agency_profiles
 from tenderlake.schemas import DEAD_LETTER, DOCUMENT, KEY, STAMPED_NOTICE, SchemaMismatch
 from tenderlake.sources.messages import decode_transformed
 from tests.building import (
@@ -41,6 +42,13 @@ def test_the_last_message_wins_whole_in_whichever_batch_it_comes(lake):
     ]
 
 
+def test_reports_take_the_stored_table_as_current_notices(lake):
+    renamed = raw("a", value=300, orgaoEntidade={"cnpj": "11", "razaoSocial": "Novo Nome"})
+    feed(lake, message(1, renamed, hours=9), message(2, raw("b")))
+    profiles = agency_profiles(lake.silver.read())
+    assert rows_of(profiles, "razao_social", "valor_mediano") == [("Novo Nome", 200.0)]
+
+
 def test_published_messages_decode_to_the_stored_rows(lake):
     feed(lake, message(1, raw("a", objetoCompra='Obra "á"\n📌')), message(2, raw("b", value=None)))
     stored = rows_of(lake.silver.read(), *STAMPED_NOTICE.names)
