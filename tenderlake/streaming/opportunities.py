@@ -1,13 +1,14 @@
 """Alerts to suppliers whose saved search matches an open notice."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.execution import cached, spread
+from tenderlake.execution import cached, materialize, spread
 from tenderlake.functions.sectors import SECTORS, sector_of
 from tenderlake.functions.text import is_filled
 from tenderlake.lake import Lake
 from tenderlake.operators.joins import salted_join
+from tenderlake.operators.ordered import join_next_event
 from tenderlake.schemas import BIGINT, KEY, OPEN_STATUS, TEXT, TIMESTAMP, VALUE, struct_of
 from tenderlake.sinks.keyed_table import KeyedTable
 from tenderlake.sources.messages import decode_raw
@@ -18,6 +19,7 @@ ALERT = struct_of(subscription_id=BIGINT, numero_controle=TEXT, matched_at=TIMES
 
 _PLACE = ("uf", "municipio_nome")
 _MARKET = (*_PLACE, "ramo_mei")
+_OFFER = (KEY, *_PLACE, "objeto_compra", VALUE)
 
 
 def alert_subscribers(lake: Lake, messages: DataFrame, subscriptions: DataFrame) -> KeyedTable:
@@ -25,8 +27,9 @@ def alert_subscribers(lake: Lake, messages: DataFrame, subscriptions: DataFrame)
     alerts = lake.table("alerts", struct_of(ALERT, version=BIGINT), "subscription_id", KEY)
 
     def match(batch: Batch) -> None:
-        with cached(_open_offers(spread(batch.rows))) as offers:
-            found = _first_matches(offers, subscriptions)
+        with cached(_open_sightings(spread(batch.rows))) as sightings:
+            matches = materialize(_matching_offers(sightings, subscriptions))
+            found = _first_active_sightings(matches, sightings)
             # The highest version wins in the table, and here that must be the earliest match.
             alerts.upsert(found.withColumn("version", -F.unix_micros("matched_at")), batch.label)
 
@@ -34,35 +37,58 @@ def alert_subscribers(lake: Lake, messages: DataFrame, subscriptions: DataFrame)
     return alerts
 
 
-def _open_offers(messages: DataFrame) -> DataFrame:
-    """What the messages of open notices offer, without copies, which could only match again."""
-    notices = accepted(decode_raw(messages, [*_PLACE, "objeto_compra", "situacao_nome", VALUE]))
-    offers = notices.where(F.col("situacao_nome") == OPEN_STATUS).select(
+def _open_sightings(messages: DataFrame) -> DataFrame:
+    """When each message of an open notice was sent, and what it offers, in lower case."""
+    notices = accepted(decode_raw(messages, [*_OFFER, "situacao_nome"]))
+    return notices.where(F.col("situacao_nome") == OPEN_STATUS).select(
         KEY, "msg_time", VALUE, *[F.lower(name).alias(name) for name in (*_PLACE, "objeto_compra")]
     )
-    return offers.distinct().withColumn("ramo_mei", sector_of("objeto_compra"))
 
 
-def _first_matches(offers: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """An equi-join on state, town and sector; a search for any sector enters once per sector."""
-    wanted = F.col("ramo_desejado")
+def _matching_offers(sightings: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """The searches that each offer fits. An offer is tested once, however often it was sent.
+
+    This is an equi-join on state, town and sector; a search for any sector enters once per sector.
+    """
+    offers = (
+        sightings.groupBy(*_OFFER)
+        .agg(F.min("msg_time").alias("first_seen"), F.max("msg_time").alias("last_seen"))
+        .withColumn("ramo_mei", sector_of("objeto_compra"))
+    )
+    wanted, value = F.col("ramo_desejado"), F.col(VALUE)
     searches = subscriptions.withColumns(
         {name: F.lower(name) for name in (*_PLACE, "search_term")}
     ).withColumn(
         "ramo_mei",
         F.explode(F.when(wanted.isNull(), F.lit(list(SECTORS))).otherwise(F.array(wanted))),
     )
-    time, value = F.col("msg_time"), F.col(VALUE)
     fits = (
-        (time >= F.col("active_from"))
-        & (F.col("active_to").isNull() | (time < F.col("active_to")))
+        (F.col("last_seen") >= F.col("active_from"))
+        & _is_before_end("first_seen")
         & (F.col("valor_min").isNull() | (value >= F.col("valor_min")))
         & (F.col("valor_max").isNull() | (value <= F.col("valor_max")))
         & (~is_filled("search_term") | F.col("objeto_compra").contains(F.col("search_term")))
     )
+    matches = salted_join(offers, searches, _MARKET).where(fits)
+    return matches.select("subscription_id", "active_from", "active_to", *_OFFER, "first_seen")
+
+
+def _first_active_sightings(matches: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Time each match. A search that began after an offer was first sent gets its next sending."""
+    began_later = F.col("active_from") > F.col("first_seen")
+    resent = join_next_event(
+        matches.where(began_later).withColumn("micros", F.unix_micros("active_from") - 1),
+        sightings.select(*_OFFER, F.unix_micros("msg_time").alias("micros")),
+        _OFFER,
+        "micros",
+    ).withColumn("first_seen", F.timestamp_micros("next_event.micros"))
     return (
-        salted_join(offers, searches, _MARKET)
-        .where(fits)
+        matches.where(~began_later)
+        .union(resent.where(_is_before_end("first_seen")).select(*matches.columns))
         .groupBy("subscription_id", KEY)
-        .agg(F.min("msg_time").alias("matched_at"))
+        .agg(F.min("first_seen").alias("matched_at"))
     )
+
+
+def _is_before_end(instant: str) -> Column:
+    return F.col("active_to").isNull() | (F.col(instant) < F.col("active_to"))

@@ -10,7 +10,7 @@ from tenderlake.operators.gold import BY_MONTH
 from tenderlake.plans.gold import run_gold, stored_cells
 from tenderlake.plans.silver import run_silver
 from tenderlake.queries.statements import statements
-from tenderlake.schemas import MESSAGE, NOTICE
+from tenderlake.schemas import MESSAGE, NOTICE, SUBSCRIPTION
 from tenderlake.sources.tables import read_table
 from tenderlake.streaming.drain import drain
 from tenderlake.streaming.intake import monitor_intake
@@ -19,7 +19,7 @@ from tenderlake.streaming.opportunities import ALERT, alert_subscribers
 from tenderlake.streaming.recovery import watch_recoveries
 from tenderlake.streaming.relay import deliver, drop_redeliveries
 from tenderlake.streaming.status_changes import watch_status_changes
-from tests.building import message, messages, raw, rows_of
+from tests.building import at, frame, message, messages, raw, rows_of
 from tests.comparing import assert_same_result, run_sql
 
 
@@ -167,6 +167,20 @@ def test_stale_and_statusless_messages_raise_no_alert(spark, lake):
     ]
 
 
+def test_a_search_is_alerted_by_the_first_sending_while_it_is_active(spark, lake, either_path):
+    sent = [message(hour, raw("a", value=None)) for hour in (1, 5, 9)]
+    lake.raw_topic.append(messages(spark, *sent))
+    spans = [(0, 2), (0, 1), (2, 5), (2, 6), (5, 99), (9, 99), (10, 99)]
+    place = {"uf": "sp", "municipio_nome": "EXEMPLO"}
+    searches = [
+        place | {"subscription_id": number, "active_from": at(start), "active_to": at(end)}
+        for number, (start, end) in enumerate(spans)
+    ]
+    table = alert_subscribers(lake, lake.raw_topic.stream(), frame(spark, SUBSCRIPTION, searches))
+    alerted = rows_of(table.read(), "subscription_id", "matched_at")
+    assert alerted == [(0, at(1)), (3, at(5)), (4, at(5)), (5, at(9))]
+
+
 def test_only_a_delay_beyond_the_limit_in_the_own_partition_is_late(spark, lake):
     late = message(3, "x", hours=5.999)
     for batch in (
