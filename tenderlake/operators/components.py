@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.execution import scratch_folder
+from tenderlake.execution import written
 from tenderlake.operators.joins import salted_join
 from tenderlake.operators.skew import hot_rows
 
@@ -21,7 +21,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     That smallest node is the `root`, and has no row of its own.
     """
     one, other = edges.columns
-    links = _written(
+    links = written(
         edges.where(F.col(one) != F.col(other))
         .select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
         .distinct()
@@ -31,7 +31,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
         if not unsettled:
             return links
         join = salted_join if most_links >= hot_rows(links.sparkSession) else _plain_join
-        links = _written(_small_star(_large_star(links, join), join))
+        links = written(_small_star(_large_star(links, join), join))
 
 
 def _plain_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -61,10 +61,3 @@ def _progress(links: DataFrame) -> tuple[int, int]:
         F.bool_or("has_root").alias("has_root"), F.count("*").alias("links")
     )
     return nodes.agg(F.count_if(F.col("has_root") & (F.col("links") > 1)), F.max("links")).first()
-
-
-def _written(rows: DataFrame) -> DataFrame:
-    """Cut lineage with a table, which unlike a checkpoint also resets Spark's size estimate."""
-    folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

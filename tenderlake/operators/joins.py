@@ -27,18 +27,29 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join that spreads the hot keys of `left` over all cores.
+def lookup_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join with a narrow, stored `right`: broadcast if it counts few rows, and salted otherwise."""
+    if right.count() <= MAX_BROADCAST_ROWS:
+        return left.join(F.broadcast(right), list(keys), how)
+    return salted_join(left, right, keys, how)
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join that spreads the hot keys of `left` over all cores.
 
     Only the partners of hot keys are repeated. `left` is read twice, so cache it if it is costly.
     """
     is_hot = hot_key_test(left, keys)
     if is_hot is None:
-        return left.join(right, list(keys))
+        return left.join(right, list(keys), how)
     ways = F.when(is_hot, left.sparkSession.sparkContext.defaultParallelism).otherwise(1)
     salted = left.withColumn("_salt", F.pmod(F.hash(*left.columns), ways))
     repeated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.join(repeated, [*keys, "_salt"]).drop("_salt")
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
