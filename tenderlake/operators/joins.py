@@ -47,9 +47,16 @@ def salted_join(
     if is_hot is None:
         return left.join(right, list(keys), how)
     ways = F.when(is_hot, left.sparkSession.sparkContext.defaultParallelism).otherwise(1)
-    salted = left.withColumn("_salt", F.pmod(F.hash(*left.columns), ways))
-    repeated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    salt = "_salt" + "_" * max(map(len, left.columns + right.columns))
+    salted = left.withColumn(salt, F.pmod(F.hash(*_hashable_columns(left)), ways))
+    repeated = right.withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return salted.join(repeated, [*keys, salt], how).drop(salt)
+
+
+def _hashable_columns(rows: DataFrame) -> list[str]:
+    """The quoted names of all columns but those with maps or variants, which have no hash."""
+    names = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return ["`" + name.replace("`", "``") + "`" for name in names]
 
 
 def sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
