@@ -10,11 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tenderlake.execution import setting, written
+
 SLICE_BYTES = 2 << 20
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute `rows` into the shared folder, handing Python only a few slices at a time."""
+    batch_bytes = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with setting(rows.sparkSession, batch_bytes, str(4 * SLICE_BYTES)):
+        return written(rows)
+
+
 def whole_text(name: str) -> Column:
     """A text column as valid UTF-8, with the empty text for null."""
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
