@@ -17,8 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.execution import written
-from tenderlake.llm.batches import Columns, flat_map_texts, to_list
+from tenderlake.llm.batches import Columns, flat_map_texts, stored, to_list
 from tenderlake.llm.words import scrambled, split_words, window_hashes
 
 # Routes are kept per block of a document, so no passage is much longer than this many words.
@@ -27,6 +26,9 @@ BLOCK_WORDS = 1024
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 _WINDOWS_PER_MEETING = 2_000_000
 _ROUTES_PER_HOLDER = 256
+# A larger corpus is dealt out in several rounds, so that parcels do not shrink to single windows.
+_PARCELS_PER_DEAL = 8192
+_PARCELS = "task int, windows binary, routes binary"
 _ENDS = ("id", "block", "earlier_id", "earlier_block")
 _RANGES = {"first": "min", "last": "max", "earlier_first": "min", "earlier_last": "max"}
 _COLUMNS = (*_ENDS, *_RANGES)
@@ -38,16 +40,21 @@ def repeat_routes(texts: DataFrame, width: int) -> DataFrame:
     A route says that windows of document `id` that start from word `first` to word `last` may
     repeat windows of `earlier_id` that start from `earlier_first` to `earlier_last`. Every window
     that starts in an earlier document too lies on such a route, unless it shares its 64-bit
-    fingerprint with a different window of its bucket: a chance of about one in 10**13.
+    fingerprint with a different window: a chance of one in 10**9 among 2 * 10**10 windows.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     buckets = math.ceil(size / _TEXT_BYTES_PER_BUCKET)
-    parcels = flat_map_texts(
-        texts, partial(_deal, width, buckets), "bucket int, windows binary, routes binary"
-    )
-    return written(
-        parcels.repartitionById(buckets, "bucket")
-        .mapInArrow(_gather, ", ".join(f"{name} long" for name in _COLUMNS))
+    spreads = [1]
+    while spreads[0] * _PARCELS_PER_DEAL < buckets:
+        spreads.insert(0, spreads[0] * _PARCELS_PER_DEAL)
+
+    parcels = flat_map_texts(texts, partial(_fingerprint, width, buckets, spreads[0]), _PARCELS)
+    for spread in spreads[1:]:
+        forward = partial(_forward, buckets, spread)
+        parcels = parcels.repartitionById(buckets, "task").mapInArrow(forward, _PARCELS)
+    return stored(
+        parcels.repartitionById(buckets, "task")
+        .mapInArrow(_settle, ", ".join(f"{name} long" for name in _COLUMNS))
         .groupBy(*_ENDS)
         .agg(*[F.call_function(bound, name).alias(name) for name, bound in _RANGES.items()])
     )
@@ -60,6 +67,10 @@ class _Windows(NamedTuple):
     ids: np.ndarray
     places: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: list["_Windows"]) -> "_Windows":
+        return cls(*map(np.concatenate, zip(*parts)))
+
     def take(self, rows: np.ndarray) -> "_Windows":
         return _Windows(*[column[rows] for column in self])
 
@@ -76,55 +87,60 @@ class _Windows(NamedTuple):
         return cls(keys, *np.cumsum(steps, axis=1))
 
 
-def _deal(width: int, buckets: int, batch: pa.RecordBatch) -> Columns:
-    """Let a slice's windows meet, and pack those that stay by bucket. Its routes ride along."""
+def _fingerprint(width: int, buckets: int, spread: int, batch: pa.RecordBatch) -> Columns:
     words = split_words(batch["text"])
     rows, starts = words.windows(width)
-    hashes = words.hashes()
-    keys = window_hashes(hashes, width)[starts].view(np.int64)
+    keys = scrambled(window_hashes(words.hashes(), width)[starts]).view(np.int64)
     windows = _Windows(keys, batch["id"].to_numpy()[rows], starts - words.offsets[rows])
-    stays, routes = _meet(windows)
-
-    # A second hash chooses the bucket, so that all 64 bits tell windows apart within it.
-    sums = np.append(np.uint64(0), np.cumsum(hashes))
-    homes = scrambled(sums[starts + width] - sums[starts] ^ keys.view(np.uint64))[stays] % buckets
-    order = np.argsort(homes.astype(np.min_scalar_type(buckets)), kind="stable")
-    used, firsts = np.unique(homes[order], return_index=True)
-    parts = np.split(np.flatnonzero(stays)[order], firsts)[1:]
-    shares = np.array_split(routes, len(used)) if len(used) else []
-    return {
-        "bucket": used.astype(np.int32),
-        "windows": [windows.take(part).packed() for part in parts],
-        "routes": [share.tobytes() for share in shares],
-    }
+    return _deal(*_meet(windows), buckets, spread)
+
 
+def _forward(buckets: int, spread: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
+    """Let the windows that reached a task meet, and deal them on to fewer tasks each."""
+    for windows, routes in _meetings(batches):
+        yield pa.record_batch(_deal(windows, routes, buckets, spread))
 
-def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Let a bucket's windows meet as they arrive, so that only the earliest ones are held."""
-    held: list[_Windows] = []
-    arrived = 0
 
-    def meeting() -> pa.RecordBatch:
-        windows = _Windows(*map(np.concatenate, zip(*held)))
-        held.clear()
-        stays, routes = _meet(windows)
-        held.append(windows.take(stays))
-        return _route_batch(routes)
+def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, routes in _meetings(batches):
+        yield pa.record_batch(list(routes.T), _COLUMNS)
+
+
+def _deal(windows: _Windows, routes: np.ndarray, buckets: int, spread: int) -> Columns:
+    """Send each window to one of the `spread` tasks around its bucket. Routes ride along."""
+    routes = _merged(routes)
+    groups = windows.keys % buckets // spread * spread
+    lot = windows.places.sum() + windows.ids.sum() + routes.sum()
+    tasks = groups + lot % np.minimum(spread, buckets - groups)
+    order = np.argsort(tasks.astype(np.min_scalar_type(buckets)), kind="stable")
+    used, firsts = np.unique(tasks[order], return_index=True)
+    packed = [windows.take(part).packed() for part in np.split(order, firsts)[1:]]
+    return {
+        "task": pa.array([*used, lot % buckets], pa.int32()),
+        "windows": pa.array([*packed, b""], pa.binary()),
+        "routes": pa.array([*[b""] * len(used), routes.tobytes()], pa.binary()),
+    }
+
 
+def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Windows, np.ndarray]]:
+    """Routes as parcels arrive, and at last the windows that stay. Only those are ever held."""
+    none = _Windows(*np.zeros((3, 0), np.int64))
+    held, arrived = [none], 0
     for batch in batches:
-        yield _route_batch(np.frombuffer(b"".join(to_list(batch["routes"])), np.int64))
-        for parcel in to_list(batch["windows"]):
+        riding = np.frombuffer(b"".join(to_list(batch["routes"])), np.int64)
+        yield none, riding.reshape(-1, len(_COLUMNS))
+        for parcel in filter(None, to_list(batch["windows"])):
             held.append(_Windows.unpacked(parcel))
             arrived += len(held[-1].keys)
             if arrived >= _WINDOWS_PER_MEETING:
-                arrived = 0
-                yield meeting()
-    if arrived:
-        yield meeting()
+                staying, routes = _meet(_Windows.joined(held))
+                held, arrived = [staying], 0
+                yield none, routes
+    yield _meet(_Windows.joined(held))
 
 
-def _meet(windows: _Windows) -> tuple[np.ndarray, np.ndarray]:
-    """Mark the windows whose document is the earliest for their key, and route all others.
+def _meet(windows: _Windows) -> tuple[_Windows, np.ndarray]:
+    """The windows whose document is the earliest for their key, and a route for each other one.
 
     The holders of a key form a tree rather than a star, so that no passage attracts them all.
     """
@@ -145,10 +161,11 @@ def _meet(windows: _Windows) -> tuple[np.ndarray, np.ndarray]:
 
     own, other = places[later], places[parent]
     ends = ids[later], own // BLOCK_WORDS, ids[parent], other // BLOCK_WORDS
-    single = pa.table([*ends, own, own, other, other], _COLUMNS)
-    merged = single.group_by(_ENDS, use_threads=False).aggregate(list(_RANGES.items()))
-    return stays, np.stack([column.to_numpy() for column in merged.columns], axis=1)
+    return windows.take(stays), np.stack([*ends, own, own, other, other]).T
 
 
-def _route_batch(routes: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch(list(routes.reshape(-1, len(_COLUMNS)).T), _COLUMNS)
+def _merged(routes: np.ndarray) -> np.ndarray:
+    """One route for each pair of blocks."""
+    pairs = pa.table(list(routes.T), _COLUMNS).group_by(_ENDS, use_threads=False)
+    merged = pairs.aggregate(list(_RANGES.items()))
+    return np.stack([column.to_numpy() for column in merged.columns], axis=1)

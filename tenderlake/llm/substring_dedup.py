@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.execution import written
 from tenderlake.llm.batches import (
     Columns,
     flat_map_texts,
     private_name,
+    stored,
     to_list,
     utf8,
     whole_text,
@@ -30,11 +30,11 @@ from tenderlake.llm.batches import (
 from tenderlake.llm.repeat_routes import repeat_routes
 from tenderlake.llm.suffix_automaton import SuffixAutomaton
 from tenderlake.llm.words import split_words
-from tenderlake.operators.joins import lookup_join
 
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 _WORD_BYTES = 8
 _ROW, _FOUND, _KEPT = map(private_name, ("row", "found", "kept"))
+_PASSAGES = "is_suspect boolean, id long, digest long, lot long, first long, words binary"
 _RESULT = f"""
     {_KEPT} string, n_words bigint, n_removed bigint,
     removed array<struct<start: bigint, end: bigint>>
@@ -68,33 +68,38 @@ def remove_repeated_passages(
     repeated = routes.groupBy(F.col("earlier_id").alias("id"), "lot").agg(
         F.min("earlier_first").alias("first"), F.max("earlier_last").alias("last")
     )
-    reference = written(_passages(texts, repeated, min_words))
+    ranges = repeated.withColumn("is_suspect", F.lit(False)).unionByName(
+        routes.select(*repeated.columns, F.lit(True).alias("is_suspect"))
+    )
+    passages = stored(_passages(texts, ranges, min_words))
+    reference = passages.where(~F.col("is_suspect"))
     size = reference.agg(F.sum(F.octet_length("words"))).first()[0] or 0
     shards = math.ceil(size / _WORD_BYTES / shard_words)
 
     if shards <= broadcast_shards:
         cut = _cut_by_broadcast(docs, text_col, row_id, reference, shards, min_words)
     else:
-        suspects = _passages(texts, routes, min_words)
-        found = _match_in_shards(reference, suspects, shards, min_words)
-        keyed = docs.withColumn(_ROW, F.struct(row_id.alias("id"), F.xxhash64(text).alias("digest")))
-        marked = lookup_join(keyed, found, [_ROW], "left")
+        found = _match_in_shards(reference, passages.where("is_suspect"), shards, min_words)
+        row = F.struct(row_id.alias("id"), F.xxhash64(text).alias("digest"))
+        marked = docs.withColumn(_ROW, row).join(found, _ROW, "left")
         cut = with_text_columns(marked, text_col, _cut_found, _RESULT, F.col(_FOUND))
     return cut.withColumn(text_col, F.coalesce(_KEPT, text_col)).drop(_ROW, _FOUND, _KEPT)
 
 
 def _passages(texts: DataFrame, ranges: DataFrame, width: int) -> DataFrame:
     """For each range of windows, the hashes of the `words` that it covers."""
-    wanted = ranges.groupBy("id").agg(F.collect_list(F.array("lot", "first", "last")).alias("at"))
+    at = F.struct("is_suspect", "lot", "first", "last")
+    wanted = ranges.groupBy("id").agg(F.collect_list(at).alias("at"))
 
     def extract(batch: pa.RecordBatch) -> Columns:
         words = split_words(batch["text"])
         rows = np.repeat(np.arange(len(batch)), batch["at"].value_lengths())
-        lots, firsts, lasts = batch["at"].flatten().flatten().to_numpy().reshape(-1, 3).T
-        starts = words.offsets[rows] + firsts
-        stops = np.minimum(words.offsets[rows] + lasts + width, words.offsets[rows + 1])
+        are_suspects, lots, firsts, lasts = batch["at"].flatten().flatten()
+        starts = words.offsets[rows] + firsts.to_numpy()
+        stops = np.minimum(words.offsets[rows] + lasts.to_numpy() + width, words.offsets[rows + 1])
         hashes = words.hashes()
         return {
+            "is_suspect": are_suspects,
             "id": batch["id"].take(rows),
             "digest": batch["digest"].take(rows),
             "lot": lots,
@@ -102,8 +107,8 @@ def _passages(texts: DataFrame, ranges: DataFrame, width: int) -> DataFrame:
             "words": [hashes[start:stop].tobytes() for start, stop in zip(starts, stops)],
         }
 
-    joined = lookup_join(texts, written(wanted), ["id"]).withColumn("digest", F.xxhash64("text"))
-    return flat_map_texts(joined, extract, "id long, digest long, lot long, first long, words binary")
+    joined = texts.join(wanted, "id").withColumn("digest", F.xxhash64("text"))
+    return flat_map_texts(joined, extract, _PASSAGES)
 
 
 def _cut_by_broadcast(
@@ -148,10 +153,9 @@ def _match_in_shards(
             columns = np.array(found, np.int64).reshape(-1, 4).T
             yield pa.record_batch(list(columns), ["id", "digest", "start", "end"])
 
-    return written(
+    return stored(
         reference.distinct()
-        .withColumn("is_suspect", F.lit(False))
-        .unionByName(suspects.withColumn("is_suspect", F.lit(True)))
+        .union(suspects)
         .repartitionById(shards, F.pmod("lot", F.lit(shards)).cast("int"))
         .sortWithinPartitions("is_suspect")
         .select("is_suspect", "id", "digest", "first", "words")
