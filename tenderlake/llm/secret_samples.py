@@ -1,7 +1,8 @@
 """Labelled tokens for the randomness model, for a corpus that comes without any.
 
-Ordinary tokens are the corpus's own words, and identifiers put together from them and from common
-programming words. Random tokens are drawn from the alphabets in which keys are written.
+Ordinary tokens are the corpus's own words, identifiers put together from them and from common
+programming words, and harmless runs such as numbers and rules. Random tokens are drawn from the
+alphabets in which keys are written.
 """
 
 import string
@@ -10,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderlake.execution import written
 from tenderlake.llm.batches import whole_text
 from tenderlake.llm.sampling import bounded_sample
 
@@ -42,6 +44,11 @@ KEY_ALPHABETS = (
     string.digits + "ABCDEF",
 )
 
+# Letters about as often as European languages use them, which stand in for foreign words; then
+# what numbers, dates, rules and blanks are made of.
+_LETTERS = "eeeeeeeaaaaiiiinnnnoooorrrssstttllddcchhuummppffggbvwkzy"
+HARMLESS_ALPHABETS = (*[_LETTERS] * 6, string.digits, f"00112-/{string.digits}", "-", "_", "x", "X")
+
 # A run of letters that is no part of a longer token, and so no part of a key.
 _WORD = "(?<![A-Za-z0-9+/_-])[A-Z]?[a-z]{1,30}(?![A-Za-z0-9+/_-])"
 _KEY_LENGTH = 32
@@ -53,30 +60,31 @@ def labelled_tokens(
     *,
     max_documents: int = 1000,
     words_per_document: int = 100,
-    made_up_tokens: int = 40_000,
+    made_up_tokens: int = 20_000,
     seed: int = 0,
     text_col: str = "text",
 ) -> DataFrame:
     """Rows of (token, is_random) to give to `fit_randomness_model`.
 
     The sample is bounded: about `words_per_document` words from all over each of `max_documents`
-    documents, and `made_up_tokens` of either label, which is all that an empty corpus gives.
+    documents, and `made_up_tokens` of each other kind, which is all that an empty corpus gives.
     """
     texts = bounded_sample(docs.select(whole_text(text_col).alias("text")), max_documents, seed)
-    words = (
+    words = written(
         texts.select(F.regexp_extract_all("text", F.lit(_WORD), 0).alias("words"))
         .select(F.size("words").alias("count"), "words")
         .select("count", F.posexplode("words").alias("place", "word"))
         .withColumn("lot", F.xxhash64(F.lit(seed), "count", "place", "word"))
         .where(F.pmod("lot", "count") < words_per_document)
     )
-    lots = docs.sparkSession.range(made_up_tokens).select(F.xxhash64(F.lit(seed), "id").alias("lot"))
+    lots = docs.sparkSession.range(made_up_tokens).withColumn("lot", F.xxhash64(F.lit(seed), "id"))
     kinds = (
         (words, F.col("word"), False),
         (words, F.upper("word"), False),
         (words, _identifier(F.lower("word")), False),
-        (lots, _identifier(_choice(CODE_WORDS, "first")), False),
-        (lots, _random_key(), True),
+        (lots, _identifier(_code_word(0)), False),
+        (lots, _drawn_from(HARMLESS_ALPHABETS), False),
+        (lots, _drawn_from(KEY_ALPHABETS), True),
     )
     parts = [rows.select(token, F.lit(is_random)) for rows, token, is_random in kinds]
     return reduce(DataFrame.union, parts).toDF("token", "is_random")
@@ -91,10 +99,13 @@ def _choice(options: list | tuple, *purpose: str | int) -> Column:
     return F.get(F.array(*map(F.lit, options)), _draw(len(options), *purpose))
 
 
+def _code_word(part: int) -> Column:
+    return F.get(F.split(F.lit(" ".join(CODE_WORDS)), " "), _draw(len(CODE_WORDS), "word", part))
+
+
 def _identifier(first: Column) -> Column:
     """`first` and some code words in one of the usual naming styles, at times with a number."""
-    code_words = F.split(F.lit(" ".join(CODE_WORDS)), " ")
-    others = [F.get(code_words, _draw(len(CODE_WORDS), "part", part)) for part in range(1, _PARTS)]
+    others = [_code_word(part) for part in range(1, _PARTS)]
     numbers = [_draw(10, "digit"), _draw(100, "small"), 1990 + _draw(50, "year")]
     number = _choice([*[value.cast("string") for value in numbers], *[None] * 6], "number")
     parts = [first, others[0], number, *others[1:]]
@@ -109,8 +120,8 @@ def _identifier(first: Column) -> Column:
     return _choice(styles, "style")
 
 
-def _random_key() -> Column:
-    alphabet = _choice(KEY_ALPHABETS, "alphabet")
+def _drawn_from(alphabets: tuple[str, ...]) -> Column:
+    alphabet = _choice(alphabets, "alphabet")
 
     def character(place: Column) -> Column:
         return alphabet.substr(_draw(F.length(alphabet), "key", place) + 1, F.lit(1))
