@@ -46,7 +46,7 @@ def assign_shards(
     lot = F.xxhash64(F.lit(seed), *identity_cols)
     stratum = F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("null"))
     shuffled = docs.withColumns({_STRATUM: stratum, _LOT: lot}).withColumn(
-        _SLICE, F.shiftrightunsigned(_LOT, 64 - bits)
+        _SLICE, F.shiftright(_LOT, 64 - bits)
     )
     cells = written(_source_slices(shuffled))
 
@@ -99,8 +99,9 @@ def _source_slices(shuffled: DataFrame) -> DataFrame:
 def _line_slices(cells: DataFrame, bits: int, seed: int) -> DataFrame:
     """The rows before each of the line's 2**bits slices, worked out from the counts alone."""
     ranks = F.explode(F.sequence(_BEFORE, F.col(_BEFORE) + F.col(_ROWS) - 1))
+    cores = cells.sparkSession.sparkContext.defaultParallelism
     sizes = (
-        cells.repartition(cells.sparkSession.sparkContext.defaultParallelism, _STRATUM, _SLICE)
+        cells.repartition(cores, _STRATUM, _SLICE)
         .select(_STRATUM, _TOTAL, ranks.alias("rank"))
         .groupBy(F.floor(_place(F.col("rank"), seed) * 2**bits).alias(_SLICE))
         .count()
