@@ -1,9 +1,11 @@
 """A small convolutional network over bytes, with its gradient.
 
-A text is cut into overlapping chunks. Filters slide over each chunk and are max-pooled, a hidden
-layer reads the pooled values, and the mean over all chunks gives one probability.
+A text is cut into overlapping chunks. Filters slide over each chunk and are max-pooled over its two
+halves. A hidden layer reads each filter's larger peak, and how many filters peak alike in both, as
+they do in text that repeats itself. The mean over all chunks gives one probability.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +19,8 @@ FILTER_BYTES, FILTERS, HIDDEN_UNITS = 4, 32, 16
 # Pads texts shorter than a chunk. This byte never occurs in UTF-8.
 _PADDING = 0xFF
 _CHUNKS_IN_CACHE = 512
+_CHUNKS_PER_STEP = 3
+_HALVES = np.array_split(np.arange(CHUNK_BYTES - FILTER_BYTES + 1), 2)
 
 
 class Chunks(NamedTuple):
@@ -25,10 +29,11 @@ class Chunks(NamedTuple):
     data: np.ndarray
     counts: np.ndarray
 
-    def of_texts(self, texts: np.ndarray) -> "Chunks":
-        """The chunks of the given texts."""
-        text, places = run_members(self.counts[texts])
-        return Chunks(self.data[offsets_of(self.counts)[texts][text] + places], self.counts[texts])
+    def drawn(self, texts: np.ndarray, each: int, random: np.random.Generator) -> "Chunks":
+        """So many random chunks of each of the given texts."""
+        places = random.integers(self.counts[texts, None], size=(len(texts), each))
+        rows = offsets_of(self.counts)[texts, None] + places
+        return Chunks(self.data[rows.ravel()], np.full(len(texts), each))
 
     def means(self, per_chunk: np.ndarray) -> np.ndarray:
         """Average one value per chunk to one per text."""
@@ -69,7 +74,7 @@ class ByteNetwork(NamedTuple):
         """A starting point that gives every text one half."""
         weights = (
             random.normal(0, 0.1, (FILTER_BYTES, 256, FILTERS)),
-            random.normal(0, FILTERS**-0.5, (FILTERS, HIDDEN_UNITS)),
+            random.normal(0, FILTERS**-0.5, (FILTERS + 1, HIDDEN_UNITS)),
             np.zeros(HIDDEN_UNITS),
             np.zeros(HIDDEN_UNITS),
             np.zeros(1),
@@ -79,24 +84,26 @@ class ByteNetwork(NamedTuple):
     def probabilities(self, chunks: Chunks) -> np.ndarray:
         """Per text, the probability of label 1."""
         blocks = np.array_split(chunks.data, 1 + len(chunks.data) // _CHUNKS_IN_CACHE)
-        votes = [self._hidden(self._pooled(block)) @ self.output for block in blocks]
+        pooled = (_pooled(data, *[self._peaks(data, half) for half in _HALVES]) for data in blocks)
+        votes = [self._hidden(values) @ self.output for values in pooled]
         return self._combined(chunks, np.concatenate(votes))
 
     def gradient(self, chunks: Chunks, labels: np.ndarray) -> "ByteNetwork":
         """The gradient of the texts' mean cross-entropy."""
-        responses = np.stack(list(self._responses(chunks.data)))
-        best_places, pooled = responses.argmax(axis=0), responses.max(axis=0)
+        responses = [np.stack(list(self._responses(chunks.data, half))) for half in _HALVES]
+        pooled = _pooled(chunks.data, *[values.max(axis=0) for values in responses])
         hidden = self._hidden(pooled)
         errors = (self._combined(chunks, hidden @ self.output) - labels) / len(labels)
 
         at_chunk = np.repeat(errors / chunks.counts, chunks.counts)
         at_hidden = np.outer(at_chunk, self.output) * (1 - hidden**2)
-        at_pooled = (at_hidden @ self.hidden.T).ravel()
+        at_peaks = (at_hidden @ self.hidden[:FILTERS].T).ravel()
+        best_places = np.concatenate(responses).argmax(axis=0)
         filters = []
         for place in range(FILTER_BYTES):
             winners = np.take_along_axis(chunks.data, best_places + place, axis=1).astype(np.intp)
             cells = (winners * FILTERS + np.arange(FILTERS)).ravel()
-            filters.append(np.bincount(cells, at_pooled, 256 * FILTERS).reshape(256, FILTERS))
+            filters.append(np.bincount(cells, at_peaks, 256 * FILTERS).reshape(256, FILTERS))
         return ByteNetwork(
             np.stack(filters),
             pooled.T @ at_hidden,
@@ -105,21 +112,21 @@ class ByteNetwork(NamedTuple):
             errors.sum(keepdims=True),
         )
 
-    def _responses(self, data: np.ndarray):
-        """For each place in turn, the response of every filter in every chunk."""
-        by_place = data.T.astype(np.intp, order="C")
-        for start in range(CHUNK_BYTES - FILTER_BYTES + 1):
+    def _responses(self, data: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+        """For each of some consecutive places, the response of every filter in every chunk."""
+        by_place = data[:, starts[0] : starts[-1] + FILTER_BYTES].T.astype(np.intp, order="C")
+        for start in range(len(starts)):
             response = self.filters[0].take(by_place[start], axis=0)
             for place in range(1, FILTER_BYTES):
                 response += self.filters[place].take(by_place[start + place], axis=0)
             yield response
 
-    def _pooled(self, data: np.ndarray) -> np.ndarray:
-        responses = self._responses(data)
-        pooled = next(responses)
+    def _peaks(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        responses = self._responses(data, starts)
+        peaks = next(responses)
         for response in responses:
-            np.maximum(pooled, response, out=pooled)
-        return pooled
+            np.maximum(peaks, response, out=peaks)
+        return peaks
 
     def _hidden(self, pooled: np.ndarray) -> np.ndarray:
         return np.tanh(pooled.astype(np.float64) @ self.hidden + self.hidden_bias)
@@ -129,18 +136,24 @@ class ByteNetwork(NamedTuple):
 
 
 def train_network(
-    chunks: Chunks, labels: np.ndarray, steps: int, seed: int, batch: int = 32, rate: float = 0.02
+    chunks: Chunks, labels: np.ndarray, steps: int, seed: int, batch: int = 64, rate: float = 0.02
 ) -> ByteNetwork:
-    """Fit with Adam on random batches of texts, at a rate that falls to zero."""
+    """Fit with Adam on a few random chunks of random texts, at a rate that falls to zero."""
     random = np.random.default_rng(seed)
     network = ByteNetwork.untrained(random)
     means, squares = ([np.zeros(weights.shape) for weights in network] for _ in range(2))
     for step in range(1, steps + 1) if len(labels) else ():
         texts = random.integers(len(labels), size=batch)
-        gradient = network.gradient(chunks.of_texts(texts), labels[texts])
+        gradient = network.gradient(chunks.drawn(texts, _CHUNKS_PER_STEP, random), labels[texts])
         size = rate * (1 - step / (steps + 1)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
         for weights, slope, mean, square in zip(network, gradient, means, squares):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             weights -= size * mean / (np.sqrt(square) + 1e-6)
     return network
+
+
+def _pooled(data: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """What the hidden layer reads. Padding repeats itself too, but says nothing about the text."""
+    alike = (first == second).sum(axis=1) * (data[:, -1] != _PADDING)
+    return np.c_[np.maximum(first, second), alike / 2]

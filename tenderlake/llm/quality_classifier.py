@@ -26,7 +26,7 @@ def fit_quality_classifier(
     labels: DataFrame,
     *,
     max_documents: int = 8000,
-    max_chunks: int = 8,
+    max_chunks: int = 16,
     steps: int = 400,
     seed: int = 0,
     id_col: str = "doc_id",
