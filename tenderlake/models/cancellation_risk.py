@@ -10,19 +10,27 @@ from pyspark.sql import functions as F
 from tenderlake.execution import materialize, scratch_folder
 from tenderlake.functions.dates import utc_midnight
 from tenderlake.models.features import categories, plain_words, with_features
+from tenderlake.models.fitting import HASH_BITS, MAX_ITERATIONS, TOLERANCE, warn_unless_converged
 from tenderlake.operators.notices import LANDING_ORDER, sightings
 from tenderlake.schemas import AGENCY, CANCELLED_STATUSES, KEY, VALUE
 
-_HASH_BITS = 16
 _CATEGORIES = ("modalidade_id", AGENCY, "uf")
 
 
-def score_cancellation_risk(records: DataFrame, test_from: date) -> DataFrame:
+def score_cancellation_risk(
+    records: DataFrame,
+    test_from: date,
+    hash_bits: int = HASH_BITS,
+    max_iterations: int = MAX_ITERATIONS,
+) -> DataFrame:
     """The `risk` of every notice, judged from its first sighting without the status fields.
 
     A logistic regression learns from what had been collected before `test_from`, with outcomes
     as they were known then. Notices first seen later have the `data_role` `test`; `cancelled` is
     the outcome as known now.
+
+    Raise `hash_bits` as words and agencies grow in number, so that few share a weight. A fit that
+    needs more than `max_iterations` gives a `NotConverged` warning.
     """
     order = F.struct(*LANDING_ORDER)
     is_early = F.col("collected_at") < utc_midnight(test_from)
@@ -40,15 +48,17 @@ def score_cancellation_risk(records: DataFrame, test_from: date) -> DataFrame:
     )
     shown = (KEY, "data_role", "cancelled")
     examples = materialize(
-        with_features(notices, _risk_tokens(), _HASH_BITS).select(*shown, "label", "features")
+        with_features(notices, _risk_tokens(), hash_bits).select(*shown, "label", "features")
     )
     train = examples.where(F.col("data_role") == "train")
     train_size, base_rate = train.agg(F.count("*"), F.zeroifnull(F.avg("label"))).first()
     if base_rate in (0, 1):
         return examples.select(*shown, F.lit(base_rate).alias("risk"))
 
-    learner = LogisticRegression(regParam=10 / train_size, standardization=False, maxIter=30)
-    model = _saved(learner.fit(train), scratch_folder(records.sparkSession))
+    learner = LogisticRegression(regParam=10 / train_size, standardization=False, tol=TOLERANCE)
+    fitted = learner.setMaxIter(max_iterations).fit(train)
+    warn_unless_converged(fitted)
+    model = _saved(fitted, scratch_folder(records.sparkSession))
     return model.transform(examples).select(*shown, vector_to_array("probability")[1].alias("risk"))
 
 

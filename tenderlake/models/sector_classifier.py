@@ -2,22 +2,21 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.execution import cached, materialize
+from tenderlake.execution import materialize, written
 from tenderlake.functions.dates import utc_midnight
 from tenderlake.functions.sectors import DEFAULT_SECTOR
 from tenderlake.models.features import plain_words
+from tenderlake.operators.joins import lookup_join
 from tenderlake.reports.sectors import reviewed_labels
 from tenderlake.schemas import KEY
 
-_VOCABULARY_SIZE = 2**16
 # A token of every description, so that there is something to go by even without words.
 _ANY_TEXT = "*"
+# Weights are whole billionths, so that their sum does not depend on the order of the words.
+_WEIGHT_UNITS = 10**9
 
 
 def learn_sectors(notices: DataFrame, reviews: DataFrame, test_from: date) -> DataFrame:
@@ -25,6 +24,7 @@ def learn_sectors(notices: DataFrame, reviews: DataFrame, test_from: date) -> Da
 
     Complement naive Bayes (Rennie et al., 2003) learns from the labels given before `test_from`.
     It only counts words, so it needs no iterations and does not depend on the order of the rows.
+    The counts stay in a table, so every word seen in training has its say, however many there are.
     Later labels are held out; `data_role` says `train`, `test` or `unlabelled`.
     """
     role = (
@@ -33,21 +33,40 @@ def learn_sectors(notices: DataFrame, reviews: DataFrame, test_from: date) -> Da
         .otherwise("test")
     )
     shown = (KEY, "data_role", "ramo_revisado", "ramo_mei")
-    words = F.array_append(plain_words(F.col("objeto_compra")), _ANY_TEXT)
+    words = F.array_append(F.array_distinct(plain_words(F.col("objeto_compra"))), _ANY_TEXT)
     labelled = notices.join(reviewed_labels(reviews), KEY, "left").withColumn("data_role", role)
-    examples = materialize(labelled.select(*shown, "objeto_compra")).withColumn("words", words)
-    train = examples.where(F.col("data_role") == "train")
-    if train.isEmpty():
+    examples = materialize(labelled.select(*shown, words.alias("words")))
+    uses = examples.select(*shown, F.explode("words").alias("word"))
+    train = uses.where(F.col("data_role") == "train")
+    # One row per label, the commonest first.
+    labels = (
+        train.groupBy("ramo_revisado")
+        .agg(F.count("*").alias("uses"), F.count_if(F.col("word") == _ANY_TEXT).alias("notices"))
+        .orderBy(F.desc("notices"), "ramo_revisado")
+        .collect()
+    )
+    if not labels:
         return examples.select(*shown, F.lit(DEFAULT_SECTOR).alias("ramo_previsto"))
 
-    stages = [
-        StringIndexer(inputCol="ramo_revisado", outputCol="label"),
-        CountVectorizer(
-            inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True
-        ),
-        NaiveBayes(modelType="complement"),
-    ]
-    with cached(train):
-        model = Pipeline(stages=stages).fit(train)
-    sector = F.lit(model.stages[0].labels)[F.col("prediction").cast("int")]
-    return model.transform(examples).select(*shown, sector.alias("ramo_previsto"))
+    uses_by_label = {label.ramo_revisado: label.uses for label in labels}
+    scores = F.array(*[F.sum(F.col("weights")[place]) for place in range(len(labels))])
+    best = F.array_position(scores, F.array_max(scores)).cast("int")
+    return (
+        lookup_join(uses, _word_weights(train, uses_by_label), ["word"])
+        .groupBy(*shown)
+        .agg(F.element_at(F.lit(list(uses_by_label)), best).alias("ramo_previsto"))
+    )
+
+
+def _word_weights(train: DataFrame, uses_by_label: dict[str, int]) -> DataFrame:
+    """Per word and label: how unlikely the word is under all the other labels."""
+    by_label = [F.count_if(F.col("ramo_revisado") != label) for label in uses_by_label]
+    counts = written(train.groupBy("word").agg(F.array(*by_label).alias("elsewhere")))
+    smoothed_total = sum(uses_by_label.values()) + counts.count()
+
+    def weight(place: int, own_uses: int) -> Column:
+        share = (F.col("elsewhere")[place] + 1) / (smoothed_total - own_uses)
+        return (-F.log(share) * _WEIGHT_UNITS).cast("bigint")
+
+    weights = [weight(*label) for label in enumerate(uses_by_label.values())]
+    return counts.select("word", F.array(*weights).alias("weights"))

@@ -1,31 +1,30 @@
 """Themes among the notices that no sector rule classifies."""
 
-from collections.abc import Sequence
-
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderlake.execution import materialize
+from tenderlake.execution import materialize, written
 from tenderlake.functions.sectors import DEFAULT_SECTOR
 from tenderlake.models.clustering import fit_kmeans
-from tenderlake.models.features import plain_words
+from tenderlake.models.features import plain_words, with_features
+from tenderlake.operators.joins import lookup_join
+from tenderlake.operators.versions import top_per_group
 from tenderlake.schemas import KEY
 
 NO_THEME = 0
 
-_VOCABULARY_SIZE = 2000
 _MIN_NOTICES_PER_WORD = 3
 _MIN_ODDS_RATIO = 2
 _WORDS_PER_THEME = 6
+_FEATURES_PER_WORD = 16
 
 
-def discover_themes(notices: DataFrame, max_themes: int = 40) -> DataFrame:
+def discover_themes(notices: DataFrame, max_themes: int = 40, max_hash_bits: int = 16) -> DataFrame:
     """Every unclassified notice with its `theme_no`, that theme's size and its `telling_words`.
 
-    Notices are clustered by k-means on the cosine of their words. Only words that lean towards
-    unclassified notices are used, which keeps common official phrasing from forming themes.
+    Notices are clustered by k-means on the cosine of their words. All words that lean towards
+    unclassified notices are used, and no others, which keeps common official phrasing from forming
+    themes. They are hashed into 2^`max_hash_bits` features at most, so none is ever left out.
     Theme 1 is the largest. Notices without any such word get theme 0 and no words.
     """
     described = materialize(
@@ -35,44 +34,56 @@ def discover_themes(notices: DataFrame, max_themes: int = 40) -> DataFrame:
             F.array_distinct(plain_words(F.col("objeto_compra"), min_letters=4)).alias("words"),
         )
     )
-    unclassified = described.where("is_unclassified")
-    vocabulary = _telling_vocabulary(described)
-    members, centres = unclassified.select(KEY, F.lit(None).cast("int").alias("prediction")), []
-    if vocabulary:
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-        points = counter.transform(unclassified)
-        has_words = F.size(F.unwrap_udt("features")["indices"]) > 0
-        model = fit_kmeans(
-            points.where(has_words), KEY, starts=3, k=max_themes, distanceMeasure="cosine"
-        )
-        clustered = model.transform(points.where(has_words)).select(KEY, "prediction")
-        members = materialize(clustered.union(points.where(~has_words).select(KEY, F.lit(None))))
-        centres = model.clusterCenters()
-    return _with_themes(members, [_leading_words(centre, vocabulary) for centre in centres])
+    telling = written(_telling_words(described))
+    uses = described.where("is_unclassified").select(KEY, F.explode_outer("words").alias("word"))
+    members = materialize(
+        lookup_join(uses, telling.withColumn("telling", F.col("word")), ["word"], "left")
+        .groupBy(KEY)
+        .agg(F.collect_list("telling").alias("words"))
+        .withColumn("prediction", F.lit(None).cast("int"))
+    )
+    has_words = F.size("words") > 0
+    bits = min((_FEATURES_PER_WORD * telling.count()).bit_length(), max_hash_bits)
+    points = with_features(members.where(has_words).drop("prediction"), F.col("words"), bits)
+    if model := fit_kmeans(points, KEY, starts=3, k=max_themes, distanceMeasure="cosine"):
+        clustered = model.transform(points).select(*members.columns)
+        members = materialize(clustered.union(members.where(~has_words)))
+    return _with_themes(members)
 
 
-def _telling_vocabulary(described: DataFrame) -> list[str]:
-    """The most frequent of the words that at least double a notice's odds of being unclassified."""
+def _telling_words(described: DataFrame) -> DataFrame:
+    """The words that at least double a notice's odds of being unclassified."""
     inside, outside = F.count_if("is_unclassified"), F.count_if(~F.col("is_unclassified"))
     all_inside, all_outside = described.agg(inside, outside).first()
     leans = F.col("inside") * float(all_outside) >= F.col("outside") * float(
         all_inside * _MIN_ODDS_RATIO
     )
-    telling = (
+    return (
         described.select("is_unclassified", F.explode("words").alias("word"))
         .groupBy("word")
         .agg(inside.alias("inside"), outside.alias("outside"))
         .where(leans & (F.col("inside") >= _MIN_NOTICES_PER_WORD))
+        .select("word")
     )
-    return [row.word for row in telling.orderBy(F.desc("inside"), "word").take(_VOCABULARY_SIZE)]
 
 
-def _leading_words(centre: np.ndarray, vocabulary: Sequence[str]) -> str:
-    heaviest = np.argsort(-centre.round(9), kind="stable")[:_WORDS_PER_THEME]
-    return ",".join(vocabulary[place] for place in heaviest if centre[place] >= centre.max() / 4)
+def _leading_words(members: DataFrame) -> dict[int, str]:
+    """Per cluster, its few commonest words that are at least a quarter as common as the first."""
+    uses = members.select("prediction", F.explode("words").alias("word"))
+    counted = uses.groupBy("prediction", "word").count()
+    order = [F.desc("count"), F.asc("word")]
+    leading = (
+        top_per_group(counted, ["prediction"], order, _WORDS_PER_THEME, "place")
+        .withColumn("most", F.max("count").over(Window.partitionBy("prediction")))
+        .where(4 * F.col("count") >= F.col("most"))
+        .groupBy("prediction")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "word"))).word, ","))
+    )
+    return dict(leading.collect())
 
 
-def _with_themes(members: DataFrame, words: Sequence[str]) -> DataFrame:
+def _with_themes(members: DataFrame) -> DataFrame:
+    words = _leading_words(members)
     # One size per cluster, and one for the notices outside all clusters.
     sizes = dict(members.groupBy("prediction").count().collect())
     theme = F.struct(F.lit(NO_THEME), F.lit(sizes.pop(None, 0)), F.lit(None))

@@ -9,18 +9,26 @@ from pyspark.sql import functions as F
 from tenderlake.execution import materialize
 from tenderlake.functions.dates import publication_day
 from tenderlake.models.features import categories, plain_words, with_features
+from tenderlake.models.fitting import HASH_BITS, MAX_ITERATIONS, TOLERANCE, warn_unless_converged
 from tenderlake.schemas import AGENCY, KEY, VALUE
 
-_HASH_BITS = 16
 _CATEGORIES = ("modalidade_id", AGENCY, "uf", "municipio_nome")
 
 
-def estimate_values(notices: DataFrame, test_from: date) -> DataFrame:
+def estimate_values(
+    notices: DataFrame,
+    test_from: date,
+    hash_bits: int = HASH_BITS,
+    max_iterations: int = MAX_ITERATIONS,
+) -> DataFrame:
     """Predict `valor_previsto` for every notice from its description, procedure, agency and place.
 
     A ridge regression learns the logarithm of the positive values published before `test_from`.
     Later ones are held out; `data_role` says `train`, `test` or `missing`. Predictions stay
     within the range of the values learned from.
+
+    Raise `hash_bits` as words and agencies grow in number, so that few share a weight. A fit that
+    needs more than `max_iterations` gives a `NotConverged` warning.
     """
     role = (
         F.when(F.col(VALUE).isNull() | (F.col(VALUE) <= 0), "missing")
@@ -30,7 +38,7 @@ def estimate_values(notices: DataFrame, test_from: date) -> DataFrame:
     shown = (KEY, "data_role", VALUE)
     tokens = F.concat(plain_words(F.col("objeto_compra")), categories(*_CATEGORIES))
     examples = materialize(
-        with_features(notices.withColumn("data_role", role), tokens, _HASH_BITS).select(
+        with_features(notices.withColumn("data_role", role), tokens, hash_bits).select(
             *shown, "features"
         )
     )
@@ -39,6 +47,8 @@ def estimate_values(notices: DataFrame, test_from: date) -> DataFrame:
     if lowest == highest:
         return examples.select(*shown, F.lit(lowest).cast("double").alias("valor_previsto"))
 
-    model = LinearRegression(regParam=10 / train_size, standardization=False, maxIter=30).fit(train)
+    learner = LinearRegression(regParam=10 / train_size, standardization=False, tol=TOLERANCE)
+    model = learner.setSolver("l-bfgs").setMaxIter(max_iterations).fit(train)
+    warn_unless_converged(model)
     estimate = F.least(F.greatest(F.exp("prediction"), F.lit(lowest)), F.lit(highest))
     return model.transform(examples).select(*shown, estimate.alias("valor_previsto"))

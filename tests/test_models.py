@@ -1,6 +1,8 @@
 """The estimates and models: accuracy on held-out rows, no leaks, and degenerate inputs."""
 
+import itertools
 import random
+import string
 from datetime import date, timedelta
 
 import numpy as np
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from tenderlake.functions.dates import publication_day, utc_midnight
 from tenderlake.models.agency_segments import SHARES, segment_agencies
 from tenderlake.models.cancellation_risk import score_cancellation_risk
+from tenderlake.models.fitting import NotConverged
 from tenderlake.models.sector_classifier import learn_sectors
 from tenderlake.models.themes import NO_THEME, discover_themes
 from tenderlake.models.value_estimator import estimate_values
@@ -26,6 +29,13 @@ from tests.building import at, frame, record, records, rows_of
 
 APRIL, MID_MARCH, NEXT_YEAR = date(2026, 4, 1), date(2026, 3, 15), date(2027, 1, 1)
 
+pytestmark = pytest.mark.filterwarnings("error::tenderlake.models.fitting.NotConverged")
+
+
+def invented_words(count: int) -> list[str]:
+    spellings = itertools.product(string.ascii_lowercase, repeat=4)
+    return ["z".join(letters) + "z" for letters in itertools.islice(spellings, count)]
+
 
 def by(rows, key: str = KEY) -> pd.DataFrame:
     return rows.toArrow().to_pandas().set_index(key, verify_integrity=True).sort_index()
@@ -71,6 +81,21 @@ def test_the_classifier_learns_the_commonest_label_from_texts_without_words(spar
     assert rows_of(result, "ramo_previsto") == [("TI",)] * 4
 
 
+def test_the_rarest_of_very_many_words_still_decides(spark):
+    many = " ".join(invented_words(70_000))
+    texts = [many, many, f"{many} raríssima", "raríssima", "desconhecida"]
+    labels = ["Obras", "Obras", "TI"]
+    reviews = [(place, f"n{place:05d}", at(0), label) for place, label in enumerate(labels)]
+    notices = notices_of(spark, [{"text": text} for text in texts])
+    result = by(learn_sectors(notices, frame(spark, SECTOR_REVIEW, reviews), NEXT_YEAR))
+    assert list(result.ramo_previsto[3:]) == ["TI", "Obras"]
+
+
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, small_tables):
+    with pytest.warns(NotConverged):
+        estimate_values(read_notices(spark, small_tables), APRIL, hash_bits=8, max_iterations=2)
+
+
 def test_value_estimates_beat_the_median_without_seeing_test_values(spark, small_tables):
     notices = read_notices(spark, small_tables)
     result = by(estimate_values(notices, APRIL))
@@ -174,6 +199,12 @@ def test_themes_recover_planted_subjects_and_ignore_common_phrasing(spark):
     ]
 
 
+def test_every_notice_gets_a_theme_however_many_words_are_telling(spark):
+    notices = notices_of(spark, [{"text": word} for word in invented_words(2500) * 3])
+    themes = by(discover_themes(notices, max_themes=3, max_hash_bits=10)).theme_no
+    assert len(themes) == 7500 and (themes != NO_THEME).all()
+
+
 def test_sketches_count_distinct_agencies_at_every_level(spark, lake):
     chance = random.Random(4)
     rows = [
