@@ -1,10 +1,16 @@
 """Estimated values: reading them, banding them and adding them up exactly.
 
-A sum of doubles depends on the order of the rows, so values are added as *amounts*: a decimal,
-plus a double for absurd values that no decimal can hold. Such a value shows in its total instead
-of vanishing or failing the job.
+A sum of doubles depends on the order of the rows, so values are added as *amounts*. An amount has
+one decimal for every twelve orders of magnitude, which holds all 17 digits of any value in its
+range and leaves ten more for the sum. That is exact for every value below 1e38 with at most 24
+decimal places. Larger ones are added as doubles, so that they show instead of failing the job.
 """
 
+from collections.abc import Callable
+from decimal import Decimal
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -21,10 +27,18 @@ VALUE_BANDS = (
 TOP_BAND = "Acima de R$500.000"
 LOWEST_BAND_LIMIT = VALUE_BANDS[0][0]
 
-AMOUNT = struct_of(exact=DecimalType(38, 12), excess=DOUBLE)
+AMOUNT = struct_of(
+    small=DecimalType(38, 24),
+    medium=DecimalType(38, 12),
+    large=DecimalType(38, 0),
+    trillions=DecimalType(38, 0),
+    excess=DOUBLE,
+)
 
-_ONE_VALUE = DecimalType(28, 12)
-_DECIMAL_LIMIT = 1e16
+_TRILLION = 10**12
+# Four of these can be added without Spark giving up a decimal place.
+_TERM = DecimalType(35, 13)
+_LAST_PLACE = Decimal("1e-13")
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
@@ -49,10 +63,7 @@ def value_band(value: Column) -> Column:
 
 def amount_of(value: Column) -> Column:
     """A double as an amount. A null value adds nothing."""
-    fits = F.abs(value) < _DECIMAL_LIMIT
-    return F.struct(
-        F.when(fits, value.cast(_ONE_VALUE)).alias("exact"), F.when(~fits, value).alias("excess")
-    )
+    return F.struct(*[part.alias(name) for name, part in _parts_of(value).items()])
 
 
 def sum_amounts(amount: Column, over: WindowSpec | None = None) -> Column:
@@ -65,18 +76,45 @@ def sum_amounts(amount: Column, over: WindowSpec | None = None) -> Column:
 
 def sum_values(column: str) -> Column:
     """Aggregate: the sum of a double column, as an amount."""
-    return sum_amounts(amount_of(F.col(column)))
+    return F.struct(*[F.sum(part).alias(name) for name, part in _parts_of(F.col(column)).items()])
 
 
 def as_double(amount: Column) -> Column:
     """An amount, unrounded; 0 if nothing was added."""
-    return _joined(amount["exact"], amount["excess"])
+    return _joined(amount, lambda exact: exact)
 
 
 def to_cents(amount: Column) -> Column:
     """An amount rounded to cents, halves away from zero; 0 if nothing was added."""
-    return _joined(F.round(amount["exact"], 2), amount["excess"])
-
-
-def _joined(exact: Column, excess: Column) -> Column:
-    return F.zeroifnull(exact.cast("double")) + F.zeroifnull(excess)
+    return _joined(amount, lambda exact: F.round(exact, 2))
+
+
+def _parts_of(value: Column) -> dict[str, Column]:
+    """The value in the part for its magnitude, and null in all others."""
+    size = F.abs(value)
+    in_trillions = value.cast(DecimalType(38, 0)) / F.lit(_TRILLION).cast(DecimalType(13, 0))
+    return {
+        "small": F.when(size < 1e4, value.cast(DecimalType(28, 24))),
+        "medium": F.when((size >= 1e4) & (size < 1e16), value.cast(DecimalType(28, 12))),
+        "large": F.when((size >= 1e16) & (size < 1e28), value.cast(DecimalType(28, 0))),
+        "trillions": F.when((size >= 1e28) & (size < 1e38), in_trillions.cast(DecimalType(28, 0))),
+        "excess": F.when(size >= 1e38, value),
+    }
+
+
+def _joined(amount: Column, finish: Callable[[Column], Column]) -> Column:
+    """Add the parts as decimals; as doubles only if the total is far too large to have cents."""
+
+    def total(parts: Column) -> Column:
+        small, medium, large, trillions, excess = (F.zeroifnull(parts[n]) for n in AMOUNT.names)
+        whole = F.try_add(F.try_multiply(trillions, F.lit(_TRILLION)), large)
+        # Beyond twelve places, only the sign of the remainder can still decide a rounding.
+        rounded = small.cast(DecimalType(26, 12))
+        remainder = F.when(small > rounded, _LAST_PLACE).when(small < rounded, -_LAST_PLACE)
+        terms = [term.try_cast(_TERM) for term in (whole, medium, rounded, F.zeroifnull(remainder))]
+        exact = finish(reduce(add, terms)).cast("double")
+        rough_whole = F.coalesce(whole.cast("double"), trillions.cast("double") * _TRILLION + large)
+        return F.coalesce(exact, rough_whole + medium + small) + excess
+
+    # The detour through a function names the amount once, however large its expression is.
+    return F.transform(F.array(amount), total)[0]

@@ -1,4 +1,5 @@
 from datetime import date, datetime, timedelta, timezone
+from itertools import permutations
 
 from pyspark.sql import functions as F
 
@@ -48,6 +49,12 @@ def test_sums_are_exact_and_round_halves_away_from_zero(spark):
         "rounded once": ([0.004, 0.004], 0.01),
         "no drift": ([1e15, 0.01, -1e15], 0.01),
         "no values": ([None, None], 0.0),
+        "just below half": ([0.0049999999999996], 0.0),
+        "half less a trace": ([20000.005, -1e-20], 20000.0),
+        "across magnitudes": ([1e16, -9999999999999998.0, 0.125], 2.13),
+        "across the largest": ([1e28, -9e27, -1e27, 0.01], 0.01),
+        **{f"order {order}": (order, 2e16) for order in permutations([1e33, 2e16, -1e33])},
+        "too large for cents": ([3e37, 1.0], 3e37),
         "beyond decimals": ([1e300, 5.0], 1e300),
     }
     rows = [(name, value) for name, (values, _) in groups.items() for value in values]
