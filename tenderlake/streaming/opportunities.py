@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from tenderlake.execution import cached, materialize, spread
 from tenderlake.functions.sectors import SECTORS, sector_of
-from tenderlake.functions.text import is_filled
 from tenderlake.lake import Lake
-from tenderlake.operators.joins import salted_join
 from tenderlake.operators.ordered import join_next_event
+from tenderlake.operators.saved_searches import match_searches
 from tenderlake.schemas import BIGINT, KEY, OPEN_STATUS, TEXT, TIMESTAMP, VALUE, struct_of
 from tenderlake.sinks.keyed_table import KeyedTable
 from tenderlake.sources.messages import decode_raw
@@ -28,7 +27,7 @@ def alert_subscribers(lake: Lake, messages: DataFrame, subscriptions: DataFrame)
 
     def match(batch: Batch) -> None:
         with cached(_open_sightings(spread(batch.rows))) as sightings:
-            matches = materialize(_matching_offers(sightings, subscriptions))
+            matches = _matching_offers(sightings, subscriptions)
             found = _first_active_sightings(matches, sightings)
             # The highest version wins in the table, and here that must be the earliest match.
             alerts.upsert(found.withColumn("version", -F.unix_micros("matched_at")), batch.label)
@@ -48,29 +47,23 @@ def _open_sightings(messages: DataFrame) -> DataFrame:
 def _matching_offers(sightings: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """The searches that each offer fits. An offer is tested once, however often it was sent.
 
-    This is an equi-join on state, town and sector; a search for any sector enters once per sector.
+    A market is a state, town and sector; a search for any sector enters once per sector.
     """
     offers = (
         sightings.groupBy(*_OFFER)
         .agg(F.min("msg_time").alias("first_seen"), F.max("msg_time").alias("last_seen"))
         .withColumn("ramo_mei", sector_of("objeto_compra"))
     )
-    wanted, value = F.col("ramo_desejado"), F.col(VALUE)
+    wanted = F.col("ramo_desejado")
     searches = subscriptions.withColumns(
         {name: F.lower(name) for name in (*_PLACE, "search_term")}
     ).withColumn(
         "ramo_mei",
         F.explode(F.when(wanted.isNull(), F.lit(list(SECTORS))).otherwise(F.array(wanted))),
     )
-    fits = (
-        (F.col("last_seen") >= F.col("active_from"))
-        & _is_before_end("first_seen")
-        & (F.col("valor_min").isNull() | (value >= F.col("valor_min")))
-        & (F.col("valor_max").isNull() | (value <= F.col("valor_max")))
-        & (~is_filled("search_term") | F.col("objeto_compra").contains(F.col("search_term")))
-    )
-    matches = salted_join(offers, searches, _MARKET).where(fits)
-    return matches.select("subscription_id", "active_from", "active_to", *_OFFER, "first_seen")
+    shown = ("subscription_id", "active_from", "active_to", *_OFFER, "first_seen")
+    with cached(offers):
+        return materialize(match_searches(offers, searches, _MARKET).select(*shown))
 
 
 def _first_active_sightings(matches: DataFrame, sightings: DataFrame) -> DataFrame:
@@ -82,13 +75,10 @@ def _first_active_sightings(matches: DataFrame, sightings: DataFrame) -> DataFra
         _OFFER,
         "micros",
     ).withColumn("first_seen", F.timestamp_micros("next_event.micros"))
+    is_still_active = F.col("active_to").isNull() | (F.col("first_seen") < F.col("active_to"))
     return (
         matches.where(~began_later)
-        .union(resent.where(_is_before_end("first_seen")).select(*matches.columns))
+        .union(resent.where(is_still_active).select(*matches.columns))
         .groupBy("subscription_id", KEY)
         .agg(F.min("first_seen").alias("matched_at"))
     )
-
-
-def _is_before_end(instant: str) -> Column:
-    return F.col("active_to").isNull() | (F.col(instant) < F.col("active_to"))
