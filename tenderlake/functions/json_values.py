@@ -47,9 +47,13 @@ def only_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
-def only_integer(value: Column) -> Column:
-    """A JSON integer, and nothing else."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+def saturated_integer(value: Column) -> Column:
+    """A JSON integer, and nothing else. One beyond 64 bits reads as the nearest that fits."""
+    kind, number = F.schema_of_variant(value), value.try_cast("double")
+    # An integer of more than 38 digits is parsed as a double.
+    is_wide = kind.rlike(_WIDE_INTEGER) | ((kind == "DOUBLE") & (F.abs(number) >= 1e38))
+    nearest = F.when(number > 0, 2**63 - 1).otherwise(-(2**63))
+    return F.when(kind == "BIGINT", value.try_cast("bigint")).when(is_wide, nearest)
 
 
 def as_text(value: Column) -> Column:

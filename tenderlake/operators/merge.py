@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.operators.joins import join_null_safe
@@ -12,15 +12,9 @@ class DuplicateKeyError(ValueError):
     """Rows that should be unique by their key are not."""
 
 
-def repeated_keys(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
-    """The key values held by several rows, with their `row_count` and further `measures`."""
-    counted = rows.groupBy(*keys).agg(F.count("*").alias("row_count"), *measures)
-    return counted.where(F.col("row_count") > 1)
-
-
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
     """Raise `DuplicateKeyError`, naming a few offenders, if any key value is repeated."""
-    offenders = repeated_keys(rows, keys).take(3)
+    offenders = rows.groupBy(*keys).count().where(F.col("count") > 1).take(3)
     if offenders:
         raise DuplicateKeyError(f"({', '.join(keys)}) is not unique, for example: {offenders}")
 

@@ -52,16 +52,22 @@ def current_notices(records: DataFrame) -> DataFrame:
     return with_sector(with_landing_version(latest(sightings(records), [KEY], LANDING_ORDER)))
 
 
+def current_facts(records: DataFrame) -> DataFrame:
+    """Like `current_notices` without the description, which thus stays out of the shuffle."""
+    classified = with_sector(sightings(records)).drop("objeto_compra")
+    return with_landing_version(latest(classified, [KEY], LANDING_ORDER))
+
+
 def current_notices_where(records: DataFrame, condition: Column) -> DataFrame:
     """The current notices whose flat fields meet `condition`.
 
-    The filter cannot come first, because a newer version that fails it must still hide an older
-    one that passes. But such a version crosses the shuffle as its bare key.
+    One scan fetches the versions that pass, with the condition pushed down. A newer version that
+    fails must still hide them, so a second scan reads only the key and order of all versions.
     """
-    flat = sightings(records)
-    matched = flat.select(KEY, *LANDING_ORDER, F.when(condition, F.struct("*")).alias("match"))
-    winners = latest(matched, [KEY], LANDING_ORDER).where(F.col("match").isNotNull())
-    return with_sector(winners.select("match.*"))
+    flat, order = sightings(records), (*LANDING_ORDER, "is_match")
+    matches = flat.where(condition).withColumn("is_match", F.lit(True))
+    versions = matches.unionByName(flat.select(KEY, *LANDING_ORDER), allowMissingColumns=True)
+    return with_sector(latest(versions, [KEY], order).where("is_match").drop("is_match"))
 
 
 def dated(notices: DataFrame) -> DataFrame:
@@ -82,10 +88,14 @@ def search(
     `uf` is upper-cased and compared exactly. Without it, or without a day, that test is left out.
     """
     condition = F.col("modalidade_id") == modalidade
+    # Plain comparisons reach the scan. Texts that start with a real date sort as their dates do.
+    published = F.col("data_publicacao")
     if data_inicial:
-        condition &= publication_day() >= data_inicial
+        condition &= published >= str(data_inicial)
     if data_final:
-        condition &= publication_day() <= data_final
+        condition &= (published < str(data_final)) | published.startswith(str(data_final))
+    if data_inicial or data_final:
+        condition &= publication_day().isNotNull()
     if uf:
         condition &= F.col("uf") == uf.upper()
     return current_notices_where(records, condition)

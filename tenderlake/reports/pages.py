@@ -5,15 +5,20 @@ from pyspark.sql import functions as F
 
 from tenderlake.execution import materialize
 from tenderlake.functions.dates import utc_day
-from tenderlake.functions.json_values import only_integer
+from tenderlake.functions.json_values import saturated_integer
 from tenderlake.operators.joins import salted_join
 from tenderlake.sources.pages import HTTP_NO_CONTENT, with_envelope
 
 _PAGES_PER_BLOCK = 10_000
+_MOST_PAGES = 2**31 - 1
 
 
 def page_completeness(pages: DataFrame) -> DataFrame:
-    """Per collection run, what the source announced against what was received."""
+    """Per collection run, what the source announced against what was received.
+
+    A number of pages that no page number can reach is shown as the largest one, so such a run is
+    never complete.
+    """
     per_page = materialize(_per_page(pages))
     received = F.col("records").isNotNull()
     runs = (
@@ -36,12 +41,14 @@ def missing_pages(pages: DataFrame) -> DataFrame:
     """The announced pages that a run never received, with its `attempts` and `last_status`."""
     per_page = materialize(_per_page(pages))
     total, start = F.col("total_paginas"), F.col("block_start")
-    # Two steps keep the lists short, whatever number of pages a source announces.
+    # Blocks keep the lists short and spread a run over tasks, whatever number of pages it has.
+    tasks = pages.sparkSession.sparkContext.defaultParallelism
     block = F.sequence(start, start + F.least(total - start, F.lit(_PAGES_PER_BLOCK - 1)))
     expected = (
         _announced(per_page)
         .where(total >= 1)
         .withColumn("block_start", F.explode(F.sequence(F.lit(1), total, F.lit(_PAGES_PER_BLOCK))))
+        .repartition(tasks, "run_id", "block_start")
         .select("run_id", F.explode(block).alias("pagina"))
     )
     return (
@@ -87,12 +94,15 @@ def _per_page(pages: DataFrame) -> DataFrame:
     order = F.struct("fetched_at", "fetch_id")
     is_usable = F.col("envelope").isNotNull()
     is_empty_search = F.col("http_status").eqNullSafe(HTTP_NO_CONTENT)
+    announced = saturated_integer(F.col("envelope.totalPaginas"))
+    nearest = F.when(announced > 0, _MOST_PAGES).when(announced < 0, -_MOST_PAGES - 1)
+    page_total = F.coalesce(announced.try_cast("int"), nearest)
     fetches = with_envelope(pages).withColumns(
         {
             "records": F.array_size("items"),
             "totals": F.struct(
-                only_integer(F.col("envelope.totalPaginas")).try_cast("int").alias("pages"),
-                only_integer(F.col("envelope.totalRegistros")).alias("records"),
+                page_total.alias("pages"),
+                saturated_integer(F.col("envelope.totalRegistros")).alias("records"),
             ),
             "is_usable": is_usable,
         }

@@ -10,7 +10,6 @@ from tenderlake.functions.dates import publication_day, utc_day, utc_month
 from tenderlake.functions.json_values import as_fields, json_type
 from tenderlake.functions.money import finite_number
 from tenderlake.functions.text import is_filled
-from tenderlake.operators.merge import repeated_keys
 from tenderlake.operators.notices import LANDING_ORDER
 from tenderlake.operators.parsing import with_parsed_json
 from tenderlake.schemas import ANY_JSON, KEY, VALUE
@@ -47,16 +46,27 @@ def defects_per_day(records: DataFrame) -> DataFrame:
 
 
 def key_violations(records: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
-    """The keys that several landed rows hold. One `version_count` means harmless copies."""
+    """The keys that several landed rows hold. One `version_count` means harmless copies.
+
+    Rows that share a `record_id` are copies, so each record lies in one version. Contents cross
+    the shuffle only as their SHA-256 digests.
+    """
     content = [name for name in records.columns if name not in (*keys, *LANDING_ORDER)]
-    return repeated_keys(
-        records,
-        keys,
-        F.count_distinct("record_id").alias("record_count"),
-        F.count_distinct(F.struct(*content)).alias("version_count"),
-        F.min("collected_at").alias("first_collected"),
-        F.max("collected_at").alias("last_collected"),
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*content)), 256))
+    versions = records.groupBy(*keys, digest).agg(
+        F.count("*").alias("rows"),
+        F.count_distinct("record_id").alias("records"),
+        F.min("collected_at").alias("first"),
+        F.max("collected_at").alias("last"),
+    )
+    per_key = versions.groupBy(*keys).agg(
+        F.sum("rows").alias("row_count"),
+        F.sum("records").alias("record_count"),
+        F.count("*").alias("version_count"),
+        F.min("first").alias("first_collected"),
+        F.max("last").alias("last_collected"),
     )
+    return per_key.where(F.col("row_count") > 1)
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:

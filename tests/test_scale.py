@@ -51,6 +51,17 @@ def test_versions_are_thinned_out_before_the_shuffle_and_only_needed_columns_are
     assert "objeto_compra" not in plan and "orgao_entidade" not in plan
 
 
+def test_a_search_pushes_all_its_filters_to_the_scan(plan_of):
+    pushed = " ".join(re.findall("PushedFilters: .*", plan_of("search_notices")))
+    assert "EqualTo(modalidade_id,8)" in pushed and "EqualTo(unidade_orgao.uf_sigla,SP)" in pushed
+    assert "GreaterThanOrEqual(data_publicacao,2026-01-01)" in pushed
+    assert "LessThan(data_publicacao,2026-03-31)" in pushed
+
+
+def test_the_pages_of_one_run_are_listed_by_many_tasks(plan_of):
+    assert re.search(r"hashpartitioning\(run_id#\w+, block_start#", plan_of("missing_pages"))
+
+
 @pytest.mark.parametrize("name", ["decode_raw_messages", "scan_paged_envelopes", "upsert_new_rows"])
 def test_json_is_parsed_once_per_row(plan_of, name):
     assert plan_of(name).count("from_json(") == 1
