@@ -1,11 +1,12 @@
 """The command line: one subcommand per job, for any scheduler to call."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenderlake import schemas
@@ -15,20 +16,23 @@ from tenderlake.operators.gold import TARGETS
 from tenderlake.operators.periods import PARAMETER_RANGES, collection_day
 from tenderlake.plans.backfill import backfill
 from tenderlake.plans.bronze import run_bronze
-from tenderlake.plans.daily import catch_up, run_day
+from tenderlake.plans.daily import PAGE_LAYOUT, catch_up, run_day
 from tenderlake.plans.dead_letters import replay_dead_letters
 from tenderlake.plans.gold import run_gold
-from tenderlake.plans.landing import land_pages
-from tenderlake.plans.silver import load_landed_records, rebuild_silver, run_silver
+from tenderlake.plans.mirror import mirror
+from tenderlake.plans.parked import recover_gold, recover_silver
+from tenderlake.plans.receipts import Receipt
+from tenderlake.plans.rollout import roll_out_rules
+from tenderlake.plans.silver import Feed, load_landed_records, rebuild_silver, run_silver
 from tenderlake.queries.catalog import all_queries
-from tenderlake.sinks.document_store import upsert_documents
-from tenderlake.sinks.topics import KafkaTopic
-from tenderlake.sources.api import SearchApi
+from tenderlake.sinks.topics import BatchLimit, KafkaTopic, Topic
+from tenderlake.sources.layouts import Layout
 from tenderlake.streaming.intake import monitor_intake
 from tenderlake.streaming.lateness import route_late_messages
 from tenderlake.streaming.opportunities import alert_subscribers
 from tenderlake.streaming.recovery import watch_recoveries
 from tenderlake.streaming.relay import drop_redeliveries
+from tenderlake.streaming.stages import Parking
 from tenderlake.streaming.status_changes import watch_status_changes
 
 _GOLD_TABLES = {target.name: target for target in TARGETS}
@@ -48,48 +52,42 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tenderlake").setLevel(logging.INFO)
     builder = SparkSession.builder.appName("tenderlake").config(map=SESSION_SETTINGS)
     spark = SparkSession.getActiveSession() or builder.getOrCreate()
-    args.run(_lake(spark, args) if "lake" in args else spark, args)
+    receipt = args.run(_lake(spark, args) if "lake" in args else spark, args)
+    for table, (inserted, updated) in receipt.items() if getattr(args, "counts", False) else ():
+        print(f"{table}: {inserted} inserted, {updated} updated")
 
 
-def _land(lake: Lake, args: argparse.Namespace) -> None:
-    """Fetch one day's pages from the source. Fails if some stay missing; run it again to resume."""
-    day = collection_day(args.ano, args.mes, args.dia)
-    asked = dict(run_id=args.run_id, ano=day.year, mes=day.month, dia=day.day, uf=args.uf)
-    request = lake.spark.range(1).withColumns({name: F.lit(value) for name, value in asked.items()})
-    api = SearchApi(args.url, args.modalidade, connections=args.connections)
-    if missing := land_pages(lake, request.to(schemas.RUN_REQUEST), api).count():
-        raise SystemExit(f"{missing} pages of run {args.run_id} are still missing")
-
-
-def _daily(lake: Lake, args: argparse.Namespace) -> None:
+def _daily(lake: Lake, args: argparse.Namespace) -> Receipt:
     """Take one day's landed pages through Bronze, Silver and Gold."""
-    run_day(lake, _pages(lake, args), args.ano, args.mes, args.dia)
+    return run_day(lake, _pages(lake, args), args.ano, args.mes, args.dia, args.layout)
 
 
-def _catch_up(lake: Lake, args: argparse.Namespace) -> None:
+def _catch_up(lake: Lake, args: argparse.Namespace) -> Receipt:
     """Take the landed pages of all run requests through Bronze, Silver and Gold."""
-    catch_up(lake, _read(lake, args.requests, schemas.RUN_REQUEST), _pages(lake, args))
+    requests = _read(lake, args.requests, schemas.RUN_REQUEST)
+    return catch_up(lake, requests, _pages(lake, args), args.layout)
 
 
-def _bronze(lake: Lake, args: argparse.Namespace) -> None:
+def _bronze(lake: Lake, args: argparse.Namespace) -> Receipt:
     """Store and publish the records on one day's landed pages."""
     day = None if args.all_days else collection_day(args.ano, args.mes, args.dia)
-    run_bronze(lake, _pages(lake, args), day)
+    return run_bronze(lake, _pages(lake, args), day, args.layout)
 
 
-def _silver(lake: Lake, args: argparse.Namespace) -> None:
-    """Drain the raw topic into Silver."""
-    run_silver(lake)
+def _silver(lake: Lake, args: argparse.Namespace) -> Receipt:
+    """Drain the raw topic, or the topic of another source, into Silver."""
+    messages = _topic(lake, args, args.source).stream(lake.batch_limit) if args.source else None
+    return run_silver(lake, messages, _feed(args), parking=_parking(lake, args))
 
 
-def _gold(lake: Lake, args: argparse.Namespace) -> None:
+def _gold(lake: Lake, args: argparse.Namespace) -> Receipt:
     """Drain the transformed topic into the five Gold tables."""
-    run_gold(lake, ano=args.ano, mes=args.mes, dia=args.dia)
+    return run_gold(lake, ano=args.ano, mes=args.mes, dia=args.dia, parking=_parking(lake, args))
 
 
-def _load(lake: Lake, args: argparse.Namespace) -> None:
+def _load(lake: Lake, args: argparse.Namespace) -> Receipt:
     """Upsert landed nested records straight into Silver."""
-    load_landed_records(lake, _read(lake, args.records, schemas.LANDED_RECORD))
+    return load_landed_records(lake, _read(lake, args.records, schemas.LANDED_RECORD), args.publish)
 
 
 def _backfill(lake: Lake, args: argparse.Namespace) -> None:
@@ -99,12 +97,28 @@ def _backfill(lake: Lake, args: argparse.Namespace) -> None:
 
 def _rebuild_silver(lake: Lake, args: argparse.Namespace) -> None:
     """Replace Silver by what the Bronze documents hold."""
-    rebuild_silver(lake)
+    rebuild_silver(lake, layout=args.layout)
 
 
 def _replay(lake: Lake, args: argparse.Namespace) -> None:
     """Feed the Silver stage's dead letters back into Silver."""
-    replay_dead_letters(lake).groupBy("outcome").count().show()
+    replay_dead_letters(lake, feed=_feed(args)).groupBy("outcome").count().show()
+
+
+def _recover(lake: Lake, args: argparse.Namespace) -> None:
+    """Recover the batches that a stage parked in its dead-letter topic."""
+    topic = _topic(lake, args, args.topic)
+    if args.stage == "silver":
+        letters = recover_silver(lake, topic, _feed(args))
+    else:
+        letters = recover_gold(lake, topic)
+    letters.groupBy("outcome").count().show()
+
+
+def _roll_out(lake: Lake, args: argparse.Namespace) -> None:
+    """Put a set of sector rules into force, for stored notices and new ones."""
+    cells = roll_out_rules(lake, _read(lake, args.rules, schemas.SECTOR_RULE), args.rule_set)
+    cells.groupBy("ramo_mei").sum("moved_in", "moved_out").show()
 
 
 def _watch(lake: Lake, args: argparse.Namespace) -> None:
@@ -119,17 +133,17 @@ def _alert(lake: Lake, args: argparse.Namespace) -> None:
 
 
 def _compact(lake: Lake, args: argparse.Namespace) -> None:
-    """Fold each layer's writes into one snapshot, and list the folders no longer needed."""
-    for table in (*lake.layers().values(), lake.gold_notices):
+    """Fold each layer's writes by partition, and list the folders no longer needed."""
+    facts = (lake.period_facts, lake.monthly_facts, lake.monthly_shares)
+    for table in (*lake.layers().values(), *facts):
         table.compact()
         for path in table.superseded_paths():
             print(path)
 
 
 def _mirror(lake: Lake, args: argparse.Namespace) -> None:
-    """Upsert a table into the MongoDB collection of the same name."""
-    table = lake.layers()[args.table]
-    upsert_documents(table.read(), table.keys, args.database, args.table)
+    """Upsert what changed in a table into the MongoDB collection of the same name."""
+    mirror(lake, args.table, args.database)
 
 
 def _report(lake: Lake, args: argparse.Namespace) -> None:
@@ -161,10 +175,26 @@ def _read(lake: Lake, path: str, declared: StructType) -> DataFrame:
 
 
 def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
-    if not args.kafka:
-        return Lake(spark, args.lake)
-    names = (args.raw_topic, args.transformed_topic)
-    return Lake(spark, args.lake, *[KafkaTopic(spark, args.kafka, name) for name in names])
+    names = (args.raw_topic, args.transformed_topic) if args.kafka else ()
+    topics = [KafkaTopic(spark, args.kafka, name) for name in names]
+    limit = BatchLimit(args.batch_bytes, args.batch_messages, args.batch_pages)
+    return Lake(spark, args.lake, *topics, batch_limit=limit)
+
+
+def _topic(lake: Lake, args: argparse.Namespace, name: str) -> Topic:
+    return KafkaTopic(lake.spark, args.kafka, name) if args.kafka else lake.topic(name)
+
+
+def _parking(lake: Lake, args: argparse.Namespace) -> Parking | None:
+    return Parking(_topic(lake, args, args.park_in), args.move_on) if args.park_in else None
+
+
+def _feed(args: argparse.Namespace) -> Feed:
+    return Feed(args.source, args.layout, args.precedence)
+
+
+def _layout(path: str) -> Layout:
+    return Layout(**json.loads(Path(path).read_text(encoding="utf-8")))
 
 
 def _option(*names: str, **settings) -> argparse.ArgumentParser:
@@ -180,12 +210,20 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--kafka", metavar="SERVERS", help="keep both topics on Kafka")
     lake.add_argument("--raw-topic", default="notices.raw")
     lake.add_argument("--transformed-topic", default="notices.transformed")
-
-    source = _option("--url", required=True, help="address of the paged search")
-    source.add_argument("--run-id", type=int, required=True, help="the same id resumes a run")
-    source.add_argument("--uf", help="one state instead of all")
-    source.add_argument("--modalidade", type=int, default=schemas.DIRECT_PURCHASE)
-    source.add_argument("--connections", type=int, default=1, help="requests open at a time")
+    for unit, most in BatchLimit()._asdict().items():
+        lake.add_argument(f"--batch-{unit}", type=int, default=most, help=f"most {unit} in a batch")
+
+    stage = _option("--counts", action="store_true", help="print inserted and updated rows")
+    layout = _option("--layout", type=_layout, default=PAGE_LAYOUT, help="JSON file of field paths")
+    feed = _option("--source", metavar="TOPIC", help="a further topic of raw messages")
+    feed.add_argument("--precedence", type=int, default=0, help="the higher wins at equal times")
+    parking = _option("--park-in", metavar="TOPIC", help="this stage's own dead-letter topic")
+    parking.add_argument("--move-on", action="store_true", help="skip a batch that is parked")
+    parked = _option("stage", choices=("silver", "gold"))
+    parked.add_argument("topic", help="the stage's dead-letter topic")
+    rules = _option("rule_set")
+    rules.add_argument("--rules", required=True, help="Parquet of sector rules")
+    publish = _option("--publish", action="store_true", help="also pass the rows on to Gold")
 
     day_parts = [f"--{name}" for name in PARAMETER_RANGES]
     day = _option(*day_parts, type=int, help="today in UTC unless all three are given")
@@ -205,16 +243,18 @@ def _parser() -> argparse.ArgumentParser:
         about = {"help": run.__doc__, "description": run.__doc__}
         commands.add_parser(name, parents=options, **about).set_defaults(run=run)
 
-    command("land", _land, lake, day, source)
-    command("daily", _daily, lake, day, pages)
-    command("catch-up", _catch_up, lake, requests, pages)
-    command("bronze", _bronze, lake, day, pages, _option("--all-days", action="store_true"))
-    command("silver", _silver, lake)
-    command("gold", _gold, lake, day)
-    command("load", _load, lake, records)
+    all_days = _option("--all-days", action="store_true")
+    command("daily", _daily, lake, stage, day, pages, layout)
+    command("catch-up", _catch_up, lake, stage, requests, pages, layout)
+    command("bronze", _bronze, lake, stage, day, pages, layout, all_days)
+    command("silver", _silver, lake, stage, feed, layout, parking)
+    command("gold", _gold, lake, stage, day, parking)
+    command("load", _load, lake, stage, records, publish)
     command("backfill", _backfill, lake, records, _option(*day_parts, type=int, required=True))
-    command("rebuild-silver", _rebuild_silver, lake)
-    command("replay", _replay, lake)
+    command("rebuild-silver", _rebuild_silver, lake, layout)
+    command("replay", _replay, lake, feed, layout)
+    command("recover", _recover, lake, parked, feed, layout)
+    command("roll-out", _roll_out, lake, rules)
     command("watch", _watch, lake, _option("consumer", choices=_CONSUMERS))
     command("alert", _alert, lake, searches)
     command("compact", _compact, lake)

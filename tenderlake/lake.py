@@ -2,11 +2,12 @@
 
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenderlake.functions.money import AMOUNT
-from tenderlake.operators.gold import BY_MONTH, CELL_KEY, TARGETS, Target
+from tenderlake.operators.gold import BY_MONTH, TARGETS, Target
 from tenderlake.schemas import (
     BIGINT,
     DEAD_LETTER,
@@ -18,7 +19,9 @@ from tenderlake.schemas import (
     LANDED_PAGE,
     LANDED_RECORD,
     MESSAGE,
+    ORIGIN,
     PERIOD,
+    SECTOR_RULE,
     STAMPED_NOTICE,
     TEXT,
     TIMESTAMP,
@@ -27,17 +30,38 @@ from tenderlake.schemas import (
 )
 from tenderlake.sinks.keyed_table import KeyedTable
 from tenderlake.sinks.log import Log
-from tenderlake.sinks.topics import FolderTopic, Topic
+from tenderlake.sinks.topics import BatchLimit, FolderTopic, Topic
 
 BRONZE = "contratacoes_raw"
 SILVER = "contratacoes_processadas"
 LAYER_NAMES = (BRONZE, SILVER, *[target.name for target in TARGETS])
 
+_ODD_KEYS = "other"
+_COMMON_FACTS = struct_of(version=VERSION, uf=TEXT, cnpj_orgao=TEXT, valor_total_estimado=DOUBLE)
+
+
+def year_partition() -> Column:
+    """The year in which a control number ends. A day's notices fall into one or two of them."""
+    year = F.right(F.col(KEY), F.lit(5))
+    return F.when(year.rlike("/20[0-9][0-9]"), F.substring(year, 2, 4)).otherwise(_ODD_KEYS)
+
+
+def period_partition() -> Column:
+    """The day on which a period starts."""
+    day = F.col(PERIOD[0])
+    return F.when(day.rlike(r"\A20[0-9]{2}[01][0-9][0-3][0-9]\z"), day).otherwise(_ODD_KEYS)
+
+
+def _purchase_year_partition() -> Column:
+    year = F.col("ano")
+    return F.when(year.between(2000, 2099), year.cast("string")).otherwise(_ODD_KEYS)
+
 
 class Lake:
     """A root folder and what the jobs keep in it. Nothing is created until it is written.
 
     The two topics are folders of the lake unless others, such as Kafka topics, are passed in.
+    The three stages work in batches that stay within `batch_limit`.
     """
 
     def __init__(
@@ -46,15 +70,19 @@ class Lake:
         root: str,
         raw_topic: Topic | None = None,
         transformed_topic: Topic | None = None,
+        batch_limit: BatchLimit = BatchLimit(),
     ):
+        self.batch_limit = batch_limit
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.raw_topic = raw_topic or self.topic("raw")
         self.transformed_topic = transformed_topic or self.topic("transformed")
 
-    def table(self, name: str, schema: StructType, *keys: str) -> KeyedTable:
+    def table(
+        self, name: str, schema: StructType, *keys: str, partition: Column | None = None
+    ) -> KeyedTable:
         """The keyed table of that name."""
-        return KeyedTable(self.spark, f"{self.root}/tables/{name}", schema, keys)
+        return KeyedTable(self.spark, f"{self.root}/tables/{name}", schema, keys, partition)
 
     def log(self, name: str, schema: StructType) -> Log:
         """The append-only log of that name."""
@@ -76,15 +104,16 @@ class Lake:
     @cached_property
     def bronze(self) -> KeyedTable:
         """Every raw record as one JSON document, with fields that no schema knows."""
-        return self.table(BRONZE, DOCUMENT, KEY)
+        return self.table(BRONZE, DOCUMENT, KEY, partition=year_partition())
 
     @cached_property
     def silver(self) -> KeyedTable:
         """The current flat, classified row of every notice."""
-        return self.table(SILVER, struct_of(STAMPED_NOTICE, HEADERS), KEY)
+        schema = struct_of(STAMPED_NOTICE, HEADERS)
+        return self.table(SILVER, schema, KEY, partition=year_partition())
 
     def gold(self, target: Target) -> KeyedTable:
-        """One of the five Gold tables."""
+        """One of the five Gold tables. These hold a few hundred rows a day, in one partition."""
         schema = struct_of(target.schema, data_atualizacao=TIMESTAMP)
         return self.table(target.name, schema, *target.keys)
 
@@ -99,34 +128,53 @@ class Lake:
         return self.log("admitted_pages", schema)
 
     @cached_property
-    def gold_notices(self) -> KeyedTable:
-        """What Gold remembers of a notice in each period that brought it: no text, only facts."""
-        dimensions = StructType([field for field in CELL_KEY if field.name != "target"])
+    def period_facts(self) -> KeyedTable:
+        """What Gold counts of a notice in each period that it was given: no text, only facts."""
+        facts = struct_of(_COMMON_FACTS, ramo_mei=TEXT, faixa_valor=TEXT, situacao_nome=TEXT)
         schema = struct_of(
-            dimensions,
-            numero_controle=TEXT,
-            cnpj_orgao=TEXT,
-            valor_total_estimado=DOUBLE,
-            version=VERSION,
+            **dict.fromkeys((*PERIOD, KEY), TEXT),
+            facts=facts,
+            before=facts,
+            sweep=TEXT,
+            swept_version=VERSION,
         )
-        return self.table("gold_notices", schema, *PERIOD, KEY)
+        return self.table("period_facts", schema, *PERIOD, KEY, partition=period_partition())
 
     @cached_property
-    def monthly_moves(self) -> Log:
-        """By how much each batch changed each agency's part of each monthly cell."""
-        cell = StructType([CELL_KEY[name] for name in BY_MONTH.keys])
-        schema = struct_of(cell, cnpj_orgao=TEXT, notices=BIGINT, amount=AMOUNT)
-        return self.log("monthly_moves", schema)
+    def monthly_facts(self) -> KeyedTable:
+        """What the monthly series counts of each notice, and what it counted `before` that."""
+        facts = struct_of(_COMMON_FACTS, ano=INT, mes=INT)
+        schema = struct_of(numero_controle=TEXT, facts=facts, before=facts)
+        return self.table("monthly_facts", schema, KEY, partition=year_partition())
+
+    @cached_property
+    def monthly_shares(self) -> KeyedTable:
+        """Each agency's part of each monthly cell."""
+        schema = struct_of(uf=TEXT, ano=INT, mes=INT, cnpj_orgao=TEXT, notices=BIGINT, amount=AMOUNT)
+        keys = (*BY_MONTH.keys, "cnpj_orgao")
+        return self.table("monthly_shares", schema, *keys, partition=_purchase_year_partition())
+
+    @cached_property
+    def sector_rules(self) -> KeyedTable:
+        """The rules in force. Until some are rolled out, the built-in stems apply."""
+        return self.table("sector_rules", SECTOR_RULE, "rule_id")
+
+    @cached_property
+    def sector_corrections(self) -> KeyedTable:
+        """The sector that a rollout gave a notice, valid up to the version that it then had."""
+        schema = struct_of(numero_controle=TEXT, ramo_mei=TEXT, version=VERSION)
+        return self.table("sector_corrections", schema, KEY, partition=year_partition())
 
     @cached_property
     def dead_letters(self) -> Log:
-        """The original messages of batches that failed."""
+        """The original messages of batches that failed, unless their stage has a topic for them."""
         return self.log("dead_letters", DEAD_LETTER)
 
     @cached_property
     def quarantined_messages(self) -> Log:
         """Messages that a stage could not use, unchanged."""
-        return self.log("quarantined_messages", struct_of(MESSAGE, stage_name=TEXT, reason=TEXT))
+        schema = struct_of(MESSAGE, stage_name=TEXT, reason=TEXT, source=TEXT)
+        return self.log("quarantined_messages", schema)
 
     @cached_property
     def quarantined_pages(self) -> Log:
@@ -148,3 +196,9 @@ class Lake:
     def quarantined_letters(self) -> KeyedTable:
         """Dead letters that no replay can recover."""
         return self.table("quarantined_letters", struct_of(DEAD_LETTER, reason=TEXT), "letter_id")
+
+    @cached_property
+    def quarantined_parked(self) -> KeyedTable:
+        """Messages in dead-letter topics that nothing can recover."""
+        schema = struct_of(ORIGIN, stage_name=TEXT, version=VERSION, msg_value=TEXT, reason=TEXT)
+        return self.table("quarantined_parked", schema, "stage_name", "version", *ORIGIN.names)

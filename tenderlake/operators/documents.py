@@ -1,21 +1,35 @@
 """Field-by-field patching of schemaless JSON documents."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderlake.execution import materialize
 from tenderlake.functions.json_values import as_fields
-from tenderlake.operators.parsing import with_parsed_json
+from tenderlake.operators.ordered import look_back, running_max, slice_hot_groups
+from tenderlake.operators.parsing import (
+    guard_numbers,
+    is_guarded_number,
+    original_json,
+    with_parsed_json,
+)
 from tenderlake.operators.skew import reduce_per_key
 from tenderlake.operators.versions import latest
 from tenderlake.schemas import ANY_JSON, KEY
 
 
 def document_fields(documents: DataFrame) -> DataFrame:
-    """One row per stored document and top-level field: `field_name`, `field_value`, `set_at`.
+    """One row per stored document and top-level field.
 
-    A document that is no JSON object has no fields.
+    It has the `field_name`, the value as `field_json` and as the variant `field_value`, and
+    `set_at`. A document that is no JSON object has no fields.
     """
-    return _split_into_fields(_with_content(documents))
+    value = F.col("field_value")
+    number = F.when(is_guarded_number(value), F.try_parse_json("field_json"))
+    return (
+        _split_into_fields(_with_content(documents))
+        .withColumn("field_json", original_json(value))
+        .withColumn("field_value", number.otherwise(value))
+    )
 
 
 def patch_documents(stored: DataFrame, patches: DataFrame) -> DataFrame:
@@ -29,14 +43,46 @@ def patch_documents(stored: DataFrame, patches: DataFrame) -> DataFrame:
     `set_at` remembers when each field was last set, so that an old patch that comes again does
     not undo a newer one. `patches` are read more than once, so cache them if they are costly.
     """
-    sources = _with_content(stored).unionByName(
+    return reduce_per_key(_sources(stored, patches), [KEY], _assemble_last_fields, probe=patches)
+
+
+def count_patches(stored: DataFrame, patches: DataFrame) -> tuple[int, int]:
+    """How many `patches`, applied one by one, bring a new key, and how many change a document.
+
+    A patch changes its document if one of its fields was absent or held another value just before.
+    Numbers are compared by value, and the order of names does not count.
+    """
+    field, order = [KEY, "field_name"], ["version"]
+    settings = materialize(
+        _timed_fields(_sources(stored, patches)).select(
+            *field, "set_at", "version", _comparable(F.col("field_value")).alias("value")
+        )
+    )
+    last_so_far = running_max(F.struct("set_at", "version", "value"))
+    compared = look_back(slice_hot_groups(settings, field, order), field, order, last=last_so_far)
+    is_outdated = (F.col("set_at") < F.col("last.set_at")).eqNullSafe(True)
+    differs = ~F.col("value").eqNullSafe(F.col("last.value"))
+    changing = compared.where(F.col("version").isNotNull() & ~is_outdated & differs)
+    new_keys = patches.select(KEY).distinct().join(stored, KEY, "left_anti").count()
+    return new_keys, changing.select(KEY, "version").distinct().count() - new_keys
+
+
+def _comparable(value: Column) -> Column:
+    """A digest that equal JSON values share. Variants sort names and settle how numbers are spelt."""
+    text = F.to_json(F.try_parse_json(F.to_json(F.try_parse_json(original_json(value)))))
+    plain_number = F.when(text.rlike(r"\A-?[0-9.]+E[0-9]+\z"), text.try_cast("decimal(38, 10)"))
+    return F.md5(F.coalesce(F.to_json(plain_number.cast(ANY_JSON)), text))
+
+
+def _sources(stored: DataFrame, patches: DataFrame) -> DataFrame:
+    return _with_content(stored).unionByName(
         patches.select(KEY, "version", "content"), allowMissingColumns=True
     )
-    return reduce_per_key(sources, [KEY], _assemble_last_fields, probe=patches)
 
 
 def _with_content(documents: DataFrame) -> DataFrame:
-    return with_parsed_json(documents, F.col("doc"), ANY_JSON, "content").drop("doc")
+    guarded = documents.withColumn("doc", guard_numbers(F.col("doc")))
+    return with_parsed_json(guarded, F.col("doc"), ANY_JSON, "content").drop("doc")
 
 
 def _split_into_fields(sources: DataFrame) -> DataFrame:
@@ -45,16 +91,19 @@ def _split_into_fields(sources: DataFrame) -> DataFrame:
     return split.withColumn("set_at", F.try_element_at("set_at", "field_name"))
 
 
+def _timed_fields(sources: DataFrame) -> DataFrame:
+    return _split_into_fields(sources).withColumn("set_at", F.coalesce("version.seen_at", "set_at"))
+
+
 def _assemble_last_fields(sources: DataFrame) -> DataFrame:
-    set_at = F.coalesce("version.seen_at", "set_at")
-    timed = _split_into_fields(sources).withColumn("set_at", set_at)
+    document = F.map_from_arrays("fields.field_name", "fields.field_value")
     return (
-        latest(timed, [KEY, "field_name"], ["set_at", "version"])
+        latest(_timed_fields(sources), [KEY, "field_name"], ["set_at", "version"])
         .groupBy(KEY)
         .agg(F.collect_list(F.struct("field_name", "field_value", "set_at")).alias("fields"))
         .select(
             KEY,
-            F.to_json(F.map_from_arrays("fields.field_name", "fields.field_value")).alias("doc"),
+            original_json(document).alias("doc"),
             F.map_from_arrays("fields.field_name", "fields.set_at").alias("set_at"),
         )
     )

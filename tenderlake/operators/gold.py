@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenderlake.functions.dates import period_label, publication_day
-from tenderlake.functions.money import amount_of, sum_amounts, to_cents, value_band
+from tenderlake.functions.money import sum_amounts, sum_values, to_cents, value_band
 from tenderlake.schemas import AGENCY, BIGINT, DOUBLE, INT, PERIOD, TEXT, VALUE, struct_of
 
 # A cell is one row of one target. Cells of different targets stack under this schema.
@@ -125,24 +125,21 @@ def gold_cells(notices: DataFrame, targets: Sequence[Target] = TARGETS) -> DataF
         for target in targets
     }
     columns = list(dict.fromkeys(column for members in sets.values() for column in members))
-    priced = notices.withColumn("amount", amount_of(F.col(VALUE)))
-    partial = priced.groupingSets(list(sets.values()), *columns).agg(
+    cells = notices.groupingSets(list(sets.values()), *columns).agg(
         grouping_set_name(sets, columns).alias("target"),
-        F.count("*").alias("notices"),
-        sum_amounts(F.col("amount")).alias("amount"),
+        F.count("*").alias("total_contratacoes"),
+        sum_values(VALUE).alias("amount"),
         F.max(VALUE).alias("largest"),
     )
-    agencies = F.count(AGENCY) if counting else F.lit(0)
-    largest = to_cents(amount_of(F.max("largest")))
-    cells = partial.groupBy("target", *[column for column in columns if column != AGENCY]).agg(
-        F.sum("notices").alias("total_contratacoes"),
-        to_cents(sum_amounts(F.col("amount"))).alias("valor_total"),
-        F.when(F.col("target").isin(peaking), largest).alias("valor_maximo"),
-        F.when(F.col("target").isin(counting), agencies).alias("orgaos_distintos"),
-    )
-    return cells.to(CELL)
-
-
-def daily_cells(notices: DataFrame, targets: Sequence[Target] = TARGETS) -> DataFrame:
-    """The cells of classified notices, each publication day being a period of its own."""
-    return gold_cells(with_period(with_dimensions(notices), publication_day()), targets)
+    target = F.col("target")
+    if counting:
+        cells = cells.groupBy("target", *[column for column in columns if column != AGENCY]).agg(
+            F.sum("total_contratacoes").alias("total_contratacoes"),
+            sum_amounts(F.col("amount")).alias("amount"),
+            F.max("largest").alias("largest"),
+            F.when(target.isin(counting), F.count(AGENCY)).alias("orgaos_distintos"),
+        )
+    values = {"valor_total": to_cents(F.col("amount"))}
+    if peaking:
+        values["valor_maximo"] = F.when(target.isin(peaking), F.zeroifnull(F.round("largest", 2)))
+    return cells.withColumns(values).to(CELL)

@@ -11,8 +11,6 @@ from tenderlake.operators.skew import hot_key_test
 
 MAX_BROADCAST_ROWS = 100_000
 
-_SIEVE_WORDS = 2**22
-
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which null keys match. Keys come from `left`."""
@@ -59,21 +57,6 @@ def _hashable_columns(rows: DataFrame) -> list[str]:
     return ["`" + name.replace("`", "``") + "`" for name in names]
 
 
-def sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split `rows`, unshuffled, into those that may match a row of `keys` and those that cannot.
-
-    The keys are hashed into a bitmap, which is broadcast as four million words at most, however
-    many keys there are. Ten million keys let about 4 percent of the other rows through.
-    """
-    schema = rows.schema
-    key_hash = F.xxhash64(*[F.col(name).cast(schema[name].dataType) for name in keys.columns])
-    word = F.pmod(key_hash, F.lit(_SIEVE_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(key_hash, 58))
-    bitmap = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
-
-
 def span_of(rows: DataFrame, column: str) -> tuple[Column, Column]:
     """The least and greatest value of an integer or time column, as literals; nulls if empty.
 

@@ -1,19 +1,38 @@
 """Strict JSON parsing that never fails a job."""
 
+import json
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tenderlake.schemas import TEXT, struct_of
 
+# A string that no input can hold, since none can know it.
+_MARK = uuid.uuid4().hex
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_NAN = rf'\G((?:[^"N]++|{_STRING})*+)NaN'
 # Skips plain text, surrogate pairs and other escapes, up to an escaped surrogate without its pair.
 _UP_TO_LONE_SURROGATE = (
     r"\G((?:[^\\]++|\\u[dD][89abAB]..\\u[dD][c-fC-F]..|\\(?!u[dD][89a-fA-F]).)*+)\\u\p{XDigit}{4}"
 )
+# A number that a variant would not give back: one like 1.0, one with an exponent, or a very long one.
+_FRAGILE_NUMBER = (
+    r"(?=-?[0-9]++\.0++(?![0-9])|[-.0-9]++[eE]|[-.0-9]{39})"
+    r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?=\s*+[,}\]])"
+)
+_UP_TO_FRAGILE_NUMBER = (
+    rf'\G((?:[^"0-9-]++|{_STRING}|(?!{_FRAGILE_NUMBER})[-+.eE0-9]++)*+)({_FRAGILE_NUMBER})'
+)
 
 
 def accept_repeated_names(spark: SparkSession) -> None:
-    """Let the last of a repeated JSON name count; by default Spark rejects the whole value."""
+    """Let the last of a repeated JSON name count; by default Spark rejects the whole value.
+
+    Tasks read this setting when they run, so it has to outlast the building of a plan.
+    """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
@@ -22,30 +41,64 @@ def with_parsed_json(
 ) -> DataFrame:
     """Add `name`: `text` read under `schema`, or null unless it is exactly one such JSON value.
 
-    Spark's parser ignores whatever follows the first value. The text is therefore parsed inside
-    a frame, whose end is reached in the right state only if nothing is missing or left over.
+    `schema` is a variant or a struct of variants. With `allow_nan`, a bare NaN reads as null.
+
+    Spark's parser ignores whatever follows the first value. The text is therefore parsed between
+    two marks in an array, which has just these three elements only if the text is one value.
     """
     accept_repeated_names(rows.sparkSession)
+    if allow_nan:
+        text = _replaced_if(text.contains("NaN"), text, _UP_TO_NAN, "$1null")
+    field = schema.names[0] if isinstance(schema, StructType) else None
+    mark = json.dumps({field: _MARK} if field else _MARK)
     frame = F.from_json(
-        F.concat(F.lit('{"framed":['), _valid_unicode(text), F.lit(',null],"frame_end":true}')),
-        struct_of(framed=ArrayType(schema), frame_end=BooleanType(), frame_error=TEXT),
+        F.concat(F.lit(f'{{"framed":[{mark},'), _valid_unicode(text), F.lit(f",{mark}]}}")),
+        struct_of(framed=ArrayType(schema), frame_error=TEXT),
         {
             "columnNameOfCorruptRecord": "frame_error",
             "allowSingleQuotes": "false",
-            "allowNonNumericNumbers": str(allow_nan).lower(),
+            "allowNonNumericNumbers": "false",
         },
     )
+
+    def framed_value(parsed: Column) -> Column:
+        first, value, last = (F.get(parsed["framed"], place) for place in range(3))
+        is_whole = parsed["frame_error"].isNull() & (F.size(parsed["framed"]) == 3)
+        for end in (first, last):
+            is_whole &= (end[field] if field else end).try_cast("string") == _MARK
+        return F.when(is_whole, value)
+
     # Exploding a single element keeps later filters above the parser, so it runs once per row.
-    return rows.withColumn(name, F.explode(F.transform(F.array(frame), _framed_value)))
+    return rows.withColumn(name, F.explode(F.transform(F.array(frame), framed_value)))
+
+
+def guard_numbers(text: Column) -> Column:
+    """JSON that can be parsed and written again by `original_json` with every value's type intact.
+
+    A variant gives 1.0 back as 1, and 1e999 as a string. Such numbers pass as marked strings.
+    """
+    return F.regexp_replace(text, _UP_TO_FRAGILE_NUMBER, f'$1"{_MARK}$2"')
+
+
+def is_guarded_number(value: Column) -> Column:
+    """Whether a value, or the text read from it, is a number that `guard_numbers` made a string."""
+    return value.try_cast("string").startswith(_MARK)
+
+
+def original_json(value: Column) -> Column:
+    """The JSON text of something that was parsed after `guard_numbers`."""
+
+    def unguarded(text: Column) -> Column:
+        return _replaced_if(text.contains(_MARK), text, f'"{_MARK}([^"]++)"', "$1")
+
+    return F.transform(F.array(F.to_json(value)), unguarded)[0]
 
 
 def _valid_unicode(text: Column) -> Column:
-    """JSON with `?` for each lone surrogate. One in a name would make Spark fail the whole job."""
+    """JSON with `?` for each lone surrogate, which no Spark string can hold."""
     may_hold_one = text.contains(r"\ud") | text.contains(r"\uD")
-    repaired = F.regexp_replace(text, _UP_TO_LONE_SURROGATE, "$1?")
-    return F.when(may_hold_one, repaired).otherwise(text)
+    return _replaced_if(may_hold_one, text, _UP_TO_LONE_SURROGATE, "$1?")
 
 
-def _framed_value(frame: Column) -> Column:
-    is_whole = frame["frame_error"].isNull() & frame["frame_end"] & (F.size(frame["framed"]) == 2)
-    return F.when(is_whole, F.get(frame["framed"], 0))
+def _replaced_if(is_worth_it: Column, text: Column, pattern: str, replacement: str) -> Column:
+    return F.when(is_worth_it, F.regexp_replace(text, pattern, replacement)).otherwise(text)

@@ -14,7 +14,6 @@ from tenderlake.functions.json_values import json_literal
 from tenderlake.functions.sectors import DEFAULT_SECTOR
 from tenderlake.functions.text import is_filled, literal_pattern
 from tenderlake.operators.joins import salted_join
-from tenderlake.schemas import KEY
 
 MAX_INLINED_RULES = 500
 
@@ -89,8 +88,11 @@ def _pattern(rule: Row) -> str:
 
 
 def _match_by_join(notices: DataFrame, rules: DataFrame) -> DataFrame:
-    """Look up the rules whose term could open at each place of a text, and test them there."""
-    notices = materialize(notices)
+    """Look up the rules whose term could open at each place of a text, and test them there.
+
+    A text that many notices share is searched once.
+    """
+    notices = materialize(notices.withColumn("_digest", F.md5("_text")))
     opening = F.substring("term", 1, _OPENING_SIZE)
     terms = rules.where(is_filled("term")).withColumn("opening", opening)
     longest, opening_sizes = terms.agg(
@@ -101,7 +103,8 @@ def _match_by_join(notices: DataFrame, rules: DataFrame) -> DataFrame:
     every_place = F.lit(f"(?s)(?=(.{{2,{longest + 2}}})).")
     excerpts = F.regexp_extract_all(F.concat(F.lit(" "), "_text"), every_place, 1)
     openings = F.array(*[F.substring("excerpt", 2, size) for size in opening_sizes])
-    places = notices.select(KEY, F.explode(excerpts).alias("excerpt")).withColumn(
+    texts = notices.select("_digest", "_text").distinct()
+    places = texts.select("_digest", F.explode(excerpts).alias("excerpt")).withColumn(
         "opening", F.explode(openings.cast("array<string>"))
     )
 
@@ -114,9 +117,9 @@ def _match_by_join(notices: DataFrame, rules: DataFrame) -> DataFrame:
     winners = (
         salted_join(places, terms, ["opening"])
         .where(found)
-        .groupBy(KEY, "rule_set")
+        .groupBy("_digest", "rule_set")
         .agg(F.min(F.struct("priority", "rule_id", "rule_label")).alias("_winner"))
     )
     set_names = rules.agg(F.collect_set("rule_set")).scalar()
     per_set = notices.withColumn("_sets", set_names).withColumn("rule_set", F.explode("_sets"))
-    return per_set.join(winners, [KEY, "rule_set"], "left")
+    return salted_join(per_set, winners, ["_digest", "rule_set"], "left")

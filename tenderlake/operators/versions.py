@@ -13,6 +13,11 @@ def version_of(seen_at: Column | str, source_id: Column | str, position: Column
     return F.struct(seen_at, source_id, position).cast(VERSION)
 
 
+def unless_older(incoming: Column, stored: Column) -> Column:
+    """Of two structs, `incoming`, unless both have a `version` and that of `stored` is newer."""
+    return F.when(incoming["version"] < stored["version"], stored).otherwise(incoming)
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row in `order`, taken whole. A null in `order` counts as oldest."""
     return top_per_group(rows, keys, [F.desc(column) for column in order], 1, "_rank").drop("_rank")

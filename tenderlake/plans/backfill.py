@@ -1,61 +1,66 @@
 """Running one past day again with everything that is known now."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.execution import materialize, side_by_side
+from tenderlake.execution import cached
 from tenderlake.functions.dates import publication_day, utc_day
 from tenderlake.lake import Lake
-from tenderlake.operators.gold import PERIOD_TARGETS, Target, daily_cells, with_update_time
-from tenderlake.operators.notices import LANDING_ORDER, dated, sightings, with_sector
+from tenderlake.operators.gold import PERIOD_TARGETS, TARGETS, Target, with_period
+from tenderlake.operators.joins import join_null_safe
+from tenderlake.operators.notices import LANDING_ORDER, dated, sightings
 from tenderlake.operators.periods import collection_day
 from tenderlake.operators.versions import latest
-from tenderlake.plans.gold import store_history
+from tenderlake.plans.gold import MESSAGE_FIELDS, hand_over, store_history
+from tenderlake.plans.silver import classified
 from tenderlake.schemas import KEY
+from tenderlake.sinks.keyed_table import KeyedTable
 
 
 def store_as_first_collected(lake: Lake, records: DataFrame) -> None:
     """Fill the four period tables as the daily runs saw them: without anything that came late."""
     on_time = records.where(publication_day() == utc_day("collected_at"))
-    store_history(lake, _notices_per_day(on_time), PERIOD_TARGETS)
+    store_history(lake, _notices_per_day(lake, on_time), PERIOD_TARGETS)
 
 
 def backfill(
-    lake: Lake, records: DataFrame, ano: int, mes: int, dia: int
+    lake: Lake,
+    records: DataFrame,
+    ano: int,
+    mes: int,
+    dia: int,
+    targets: tuple[Target, ...] = TARGETS,
 ) -> dict[Target, DataFrame]:
-    """Upsert one publication day's cells into the four period tables. No other row is rewritten.
+    """Count the notices published on one day in that day's period. No other period is rewritten.
 
-    Returns each table with an `outcome` per cell: `inserted`, `overwritten`, `stale` for a cell
-    of that day that is no longer produced and stays as it was, or `other_day`. Raises
+    Returns each period table with an `outcome` per cell: `inserted`, `overwritten`, `stale` for a
+    cell of that day that is no longer produced and stays as it was, or `other_day`. Raises
     `ValueError` for a date that is out of range or impossible.
     """
     day = collection_day(ano, mes, dia)
     published = records.where(F.col("data_publicacao").startswith(day.isoformat()))
-    cells = materialize(daily_cells(_notices_per_day(published), PERIOD_TARGETS))
+    with cached(_notices_per_day(lake, published).select(KEY, *MESSAGE_FIELDS)) as notices:
+        label = hand_over(lake, with_period(notices, F.lit(day)), targets)
+    shown = [target for target in targets if target in PERIOD_TARGETS]
+    return {target: _with_outcomes(lake.gold(target), label, day) for target in shown}
 
-    def merge(target: Target) -> DataFrame:
-        table = lake.gold(target)
-        label = table.merge(with_update_time(target.pick(cells)))
-        return _as_backfill_outcomes(table.with_outcomes(label), day)
 
-    tables = side_by_side(lake.spark, [partial(merge, target) for target in PERIOD_TARGETS])
-    return dict(zip(PERIOD_TARGETS, tables))
-
-
-def _notices_per_day(records: DataFrame) -> DataFrame:
+def _notices_per_day(lake: Lake, records: DataFrame) -> DataFrame:
     """A notice whose date was corrected counts on both days, as it does in two daily runs."""
-    return with_sector(latest(dated(sightings(records)), [KEY, "publication_day"], LANDING_ORDER))
+    per_day = latest(dated(sightings(records)), [KEY, "publication_day"], LANDING_ORDER)
+    return classified(lake, per_day)
 
 
-def _as_backfill_outcomes(merged: DataFrame, day: date) -> DataFrame:
-    outcome = F.col("outcome")
-    return merged.withColumn(
-        "outcome",
-        F.when(outcome == "inserted", "inserted")
-        .when(outcome != "kept", "overwritten")
+def _with_outcomes(table: KeyedTable, label: str, day: date) -> DataFrame:
+    known = table.read(before=label).select(*table.keys, F.lit(True).alias("was_stored"))
+    was_written = F.col("outcome") != "kept"
+    outcome = (
+        F.when(was_written & F.col("was_stored"), "overwritten")
+        .when(was_written, "inserted")
         .when(F.col("periodo_inicio") == f"{day:%Y%m%d}", "stale")
-        .otherwise("other_day"),
+        .otherwise("other_day")
     )
+    compared = join_null_safe(table.with_outcomes(label), known, table.keys, "left")
+    return compared.withColumn("outcome", outcome).drop("was_stored")

@@ -5,18 +5,27 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.execution import cached, packed, spread
-from tenderlake.lake import Lake
-from tenderlake.operators.documents import patch_documents
+from tenderlake.execution import cached, materialize, packed, spread
+from tenderlake.lake import BRONZE, Lake
+from tenderlake.operators.documents import count_patches, patch_documents
 from tenderlake.operators.joins import span_of
+from tenderlake.operators.parsing import original_json
+from tenderlake.plans.receipts import Receipt
 from tenderlake.schemas import HEADERS, KEY, PERIOD
 from tenderlake.sinks.encoding import as_messages
+from tenderlake.sinks.keyed_table import Upserted
+from tenderlake.sources.layouts import RAW_LAYOUT, Layout
 from tenderlake.sources.pages import page_items
 from tenderlake.sources.records import accepted, rejected
 from tenderlake.streaming.drain import Batch, drain
 
+# The least that a fetch takes up in the log of admitted pages.
+_BYTES_PER_FETCH = 4
 
-def run_bronze(lake: Lake, pages: DataFrame, day: date | None = None) -> None:
+
+def run_bronze(
+    lake: Lake, pages: DataFrame, day: date | None = None, layout: Layout = RAW_LAYOUT
+) -> Receipt:
     """Ingest the landed pages of one collection day, or of all days."""
     if day is not None:
         label = f"{day:%Y%m%d}"
@@ -24,23 +33,34 @@ def run_bronze(lake: Lake, pages: DataFrame, day: date | None = None) -> None:
     else:
         wanted = pages
     fetches = wanted.select("fetch_id", "data_inicial", "data_final").toDF("fetch_id", *PERIOD)
-    ingest_fetches(lake, pages, fetches)
+    return ingest_fetches(lake, pages, fetches, layout)
 
 
-def ingest_fetches(lake: Lake, pages: DataFrame, fetches: DataFrame) -> None:
+def ingest_fetches(
+    lake: Lake, pages: DataFrame, fetches: DataFrame, layout: Layout = RAW_LAYOUT
+) -> Receipt:
     """Ingest those landed `pages` that `fetches` lists by `fetch_id`, each with its period.
 
     Fetches are first noted in a log, which is then drained like a topic. So each page is
-    ingested once, however often it is offered, and a stopped run is finished by the next.
+    ingested once, however often it is offered, and a stopped run is finished by the next. The
+    receipt counts every record as an upsert of its own.
     """
-    admitted = lake.admitted_pages
-    admitted.append(fetches.join(admitted.read(), "fetch_id", "left_anti"))
+    admitted, most = lake.admitted_pages, lake.batch_limit.pages
+    if admitted.segments():
+        known = admitted.read().where(F.col("fetch_id").between(*span_of(fetches, "fetch_id")))
+        fetches = fetches.join(known, "fetch_id", "left_anti")
+    admitted.append(fetches.sortWithinPartitions("fetch_id"), maxRecordsPerFile=most)
+    ingested: dict[str, DataFrame] = {}
 
     def ingest(batch: Batch) -> None:
-        nearby = pages.where(F.col("fetch_id").between(*span_of(batch.rows, "fetch_id")))
-        _store_and_publish(lake, spread(nearby).join(batch.rows, "fetch_id"), batch.label)
+        wanted = materialize(batch.rows)
+        nearby = pages.where(F.col("fetch_id").between(*span_of(wanted, "fetch_id")))
+        ingested[batch.label] = _items(spread(nearby).join(wanted, "fetch_id"), layout)
+        _store_and_publish(lake, ingested[batch.label], batch.label)
 
-    drain(admitted.stream(), lake.position("bronze"), ingest)
+    stream = admitted.stream_files(maxBytesPerTrigger=most * _BYTES_PER_FETCH)
+    drain(stream, lake.position("bronze"), ingest)
+    return Receipt({BRONZE: lambda: _upserted(lake, ingested)})
 
 
 def apply_patches(lake: Lake, patches: DataFrame, label: str | None = None) -> None:
@@ -49,11 +69,24 @@ def apply_patches(lake: Lake, patches: DataFrame, label: str | None = None) -> N
     lake.bronze.upsert(patch_documents(stored, patches), label)
 
 
-def _store_and_publish(lake: Lake, pages: DataFrame, label: str) -> None:
+def _items(pages: DataFrame, layout: Layout) -> DataFrame:
     columns = ("fetch_id", "item_position", "body_text", "content", "reason", KEY, *HEADERS.names)
-    with cached(page_items(pages, fields=()).select(*columns)) as items:
-        payload = F.coalesce(F.to_json("content"), "body_text")
-        unusable = rejected(items).withColumn("payload", payload)
+    return page_items(pages, (), layout, keep_numbers=True).select(*columns)
+
+
+def _store_and_publish(lake: Lake, items: DataFrame, label: str) -> None:
+    text = original_json(F.col("content"))
+    with cached(items):
+        unusable = rejected(items).withColumn("payload", F.coalesce(text, "body_text"))
         lake.quarantined_pages.append(packed(unusable), label)
         apply_patches(lake, accepted(items), label)
-        lake.raw_topic.publish(as_messages(accepted(items), F.to_json("content")), label)
+        lake.raw_topic.publish(as_messages(accepted(items), text), label)
+
+
+def _upserted(lake: Lake, ingested: dict[str, DataFrame]) -> Upserted:
+    counts = [Upserted()]
+    for label, items in ingested.items():
+        with cached(accepted(items)) as patches:
+            stored = lake.bronze.lookup(patches.select(KEY).distinct(), before=label)
+            counts.append(count_patches(stored, patches))
+    return Upserted(*map(sum, zip(*counts)))

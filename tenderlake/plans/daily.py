@@ -1,4 +1,11 @@
-"""The daily chain: Bronze, then Silver, then Gold."""
+"""The daily chain: Bronze, then Silver, then Gold.
+
+A failure stops the chain. Every stage remembers what it has finished, so running again continues
+with the unfinished stage and doubles nothing. Until the chain has reached its end, restarts
+included, each notice counts in one period only: that of its last record.
+"""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -7,7 +14,12 @@ from tenderlake.operators.joins import salted_join
 from tenderlake.operators.periods import accepted_windows, collection_day
 from tenderlake.plans.bronze import ingest_fetches, run_bronze
 from tenderlake.plans.gold import run_gold
-from tenderlake.plans.silver import run_silver
+from tenderlake.plans.receipts import Receipt
+from tenderlake.plans.silver import Feed, run_silver
+from tenderlake.sinks.files import Folder
+from tenderlake.sources.layouts import RAW_LAYOUT, Layout
+
+PAGE_LAYOUT = replace(RAW_LAYOUT, integer_keys=True)
 
 
 def run_day(
@@ -16,18 +28,21 @@ def run_day(
     ano: int | None = None,
     mes: int | None = None,
     dia: int | None = None,
-) -> None:
-    """Take the landed pages of one day, today by default, through all three stages.
-
-    A failure stops the chain. Every stage remembers what it has finished, so running again
-    continues with the unfinished stage and doubles nothing.
-    """
-    run_bronze(lake, pages, collection_day(ano, mes, dia))
-    run_silver(lake)
-    run_gold(lake)
+    layout: Layout = PAGE_LAYOUT,
+    zero_emptied: bool = True,
+) -> Receipt:
+    """Take the landed pages of one day, today by default, through all three stages."""
+    ingested = run_bronze(lake, pages, collection_day(ano, mes, dia), layout)
+    return ingested | _silver_and_gold(lake, layout, zero_emptied)
 
 
-def catch_up(lake: Lake, requests: DataFrame, pages: DataFrame) -> None:
+def catch_up(
+    lake: Lake,
+    requests: DataFrame,
+    pages: DataFrame,
+    layout: Layout = PAGE_LAYOUT,
+    zero_emptied: bool = True,
+) -> Receipt:
     """Like `run_day`, but for all logged run `requests` at once.
 
     Each request's window is fixed here and travels with its records through both topics. Pages
@@ -35,6 +50,14 @@ def catch_up(lake: Lake, requests: DataFrame, pages: DataFrame) -> None:
     """
     windows = accepted_windows(requests)
     fetches = salted_join(pages.select("fetch_id", "run_id"), windows, ["run_id"])
-    ingest_fetches(lake, pages, fetches)
-    run_silver(lake)
-    run_gold(lake)
+    ingested = ingest_fetches(lake, pages, fetches, layout)
+    return ingested | _silver_and_gold(lake, layout, zero_emptied)
+
+
+def _silver_and_gold(lake: Lake, layout: Layout, zero_emptied: bool) -> Receipt:
+    finished = Folder(lake.spark, lake.position("chain"))
+    sweep = f"chain-{sum(name.startswith('chain-') for name in finished.names())}"
+    receipt = run_silver(lake, feed=Feed(layout=layout))
+    receipt |= run_gold(lake, zero_emptied=zero_emptied, sweep=sweep)
+    finished.remember(sweep, "")
+    return receipt

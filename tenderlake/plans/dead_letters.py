@@ -7,23 +7,26 @@ from tenderlake.execution import cached, materialize
 from tenderlake.lake import Lake
 from tenderlake.operators.joins import salted_join
 from tenderlake.operators.versions import version_of
-from tenderlake.plans.silver import STAGE, silver_rows
+from tenderlake.plans.silver import STAGE, Feed, silver_rows
 from tenderlake.schemas import KEY, VALUE
 from tenderlake.sinks.encoding import encode_silver_rows
 from tenderlake.sinks.log import Log
+from tenderlake.sources.layouts import RAW_LAYOUT
 from tenderlake.sources.messages import decode_raw_values, last_valid, without_valid_payloads
 from tenderlake.sources.records import accepted, rejected
-from tenderlake.streaming.drain import quarantine_messages
+from tenderlake.streaming.stages import Stage
 
 
 def split_messages(lake: Lake, messages: DataFrame, output: Log, label: str | None = None) -> None:
     """Pass valid raw `messages` on to `output` and quarantine the others, all unchanged."""
     with cached(decode_raw_values(messages, fields=()).drop("record", KEY)) as judged:
         output.append(accepted(judged), label)
-        quarantine_messages(lake, STAGE, judged, label)
+        Stage(lake, STAGE, RAW_LAYOUT).quarantine(judged, label)
 
 
-def replay_dead_letters(lake: Lake, letters: DataFrame | None = None) -> DataFrame:
+def replay_dead_letters(
+    lake: Lake, letters: DataFrame | None = None, feed: Feed = Feed()
+) -> DataFrame:
     """Upsert and publish the notices in the Silver stage's dead letters, unless Silver is newer.
 
     A letter is as old as the message it was made from or, where that is unknown, as its failure.
@@ -32,8 +35,9 @@ def replay_dead_letters(lake: Lake, letters: DataFrame | None = None) -> DataFra
     """
     letters = lake.dead_letters.read() if letters is None else letters
     version = F.coalesce("version", version_of("failed_at", "letter_id", F.lit(0)))
-    own_letters = letters.where(F.col("stage_name") == STAGE).withColumn("version", version)
-    decoded = materialize(without_valid_payloads(decode_raw_values(own_letters)))
+    is_own = (F.col("stage_name") == STAGE) & F.col("source").eqNullSafe(feed.name)
+    own = letters.where(is_own).withColumn("version", version)
+    decoded = materialize(without_valid_payloads(decode_raw_values(own, layout=feed.layout)))
     lake.quarantined_letters.upsert(rejected(decoded))
 
     shown = F.struct("situacao_nome", VALUE)
@@ -41,9 +45,8 @@ def replay_dead_letters(lake: Lake, letters: DataFrame | None = None) -> DataFra
         KEY, F.col("version.seen_at").alias("stored_at"), shown.alias("stored")
     )
     is_newer = F.coalesce(F.col("version.seen_at") > F.col("stored_at"), F.lit(True))
-    finalists = materialize(
-        silver_rows(last_valid(decoded)).join(stored, KEY, "left").withColumn("is_newer", is_newer)
-    )
+    compared = silver_rows(lake, last_valid(decoded)).join(stored, KEY, "left")
+    finalists = materialize(compared.withColumn("is_newer", is_newer))
     # Published first: once Silver holds a letter, a repeated replay would no longer pick it.
     lake.transformed_topic.publish(encode_silver_rows(finalists.where("is_newer")))
     lake.silver.upsert(finalists.where("is_newer"))

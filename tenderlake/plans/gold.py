@@ -1,4 +1,10 @@
-"""Gold: keep the five aggregate tables current."""
+"""Gold: keep the five aggregate tables current.
+
+Every job here first records its notices as facts, and then computes cells from all the facts of
+the periods and months that it touched. So no job loses what another one stored. Between two
+messages the newer version counts. Notices that a load or backfill hands over replace what Gold
+knew of them, and any later message replaces those in turn.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -7,33 +13,30 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.execution import materialize, side_by_side, spread
+from tenderlake.execution import cached, side_by_side, spread
+from tenderlake.functions.dates import publication_day
 from tenderlake.lake import Lake
-from tenderlake.operators.gold import (
-    BY_MONTH,
-    CELL,
-    CELL_KEY,
-    CELL_MEASURES,
-    TARGETS,
-    Target,
-    daily_cells,
-    gold_cells,
-    with_dimensions,
-    with_period,
-    with_update_time,
-)
-from tenderlake.operators.merge import require_unique, unmatched_rows
+from tenderlake.operators.gold import BY_MONTH, CELL, TARGETS, Target, with_dimensions, with_period
+from tenderlake.operators.joins import salted_join
+from tenderlake.operators.merge import require_unique
+from tenderlake.operators.notices import current_facts
 from tenderlake.operators.periods import collection_day
 from tenderlake.operators.versions import latest
-from tenderlake.plans.monthly import refresh_months
-from tenderlake.schemas import AGENCY, KEY, PERIOD, VALUE
+from tenderlake.plans.monthly import record_in_months
+from tenderlake.plans.period_facts import Sweep, record_in_periods, refresh_periods
+from tenderlake.plans.receipts import Receipt
+from tenderlake.schemas import AGENCY, KEY, PERIOD, VALUE, VERSION
 from tenderlake.sinks.files import Folder
+from tenderlake.sinks.keyed_table import Upserted
+from tenderlake.sinks.log import new_label
+from tenderlake.sources.layouts import FLAT_LAYOUT
 from tenderlake.sources.messages import decode_transformed
-from tenderlake.streaming.drain import Batch, dead_letter_on_failure, drain, valid_messages
+from tenderlake.streaming.drain import Batch
+from tenderlake.streaming.stages import Parking, Stage
 
 STAGE = "gold"
 
-_FACTS = (AGENCY, "uf", "data_publicacao", "ano_compra", "situacao_nome", VALUE, "ramo_mei")
+MESSAGE_FIELDS = (AGENCY, "uf", "data_publicacao", "ano_compra", "situacao_nome", VALUE, "ramo_mei")
 
 
 def run_gold(
@@ -44,32 +47,63 @@ def run_gold(
     dia: int | None = None,
     targets: Sequence[Target] = TARGETS,
     zero_emptied: bool = True,
-) -> None:
+    *,
+    sweep: str | None = None,
+    parking: Parking | None = None,
+) -> Receipt:
     """Drain the transformed topic, or the stream `messages`, into the Gold tables.
 
     A message counts in the period that Bronze gave it. One without a period counts on the day of
     `ano`, `mes` and `dia`, today by default; a replayed batch keeps the day of its first try.
-    Within a period, and within the monthly series, a notice counts once, as its last version.
+    Within a period, and within the monthly series, a notice counts once, as its last version. Over
+    all runs that name the same `sweep`, it counts only in the period of that version.
 
     A correction can move the last notice out of a cell. Such a cell is set to zero, or, without
-    `zero_emptied`, left as it was. A table that is left out of `targets` misses these messages
-    for good.
+    `zero_emptied`, left as the previous batch had it. A table that is left out of `targets` is not
+    refreshed.
     """
     run_day = f"{collection_day(ano, mes, dia):%Y%m%d}"
-    batch_days = Folder(lake.spark, f"{lake.position(STAGE)}/days")
+    stage = Stage(lake, STAGE, FLAT_LAYOUT, parking=parking)
+    batch_days = Folder(lake.spark, f"{stage.position}/days")
+    swept = Folder(lake.spark, f"{stage.position}/sweeps/{sweep}")
+
+    def with_periods(batch: Batch) -> DataFrame:
+        day = F.lit(batch_days.remember(batch.label, run_day))
+        return batch.rows.withColumns({name: F.coalesce(name, day) for name in PERIOD})
 
     def aggregate(batch: Batch) -> None:
-        with dead_letter_on_failure(lake, STAGE, batch):
-            day = F.lit(batch_days.remember(batch.label, run_day))
-            decoded = decode_transformed(spread(batch.rows), _FACTS)
-            with valid_messages(lake, STAGE, decoded, batch.label) as valid:
-                labelled = valid.withColumns({name: F.coalesce(name, day) for name in PERIOD})
-                notices = with_dimensions(latest(labelled, [KEY, *PERIOD], ["version"]))
-                lake.gold_notices.upsert(notices, batch.label)
-            _refresh(lake, batch.label, targets, zero_emptied)
+        so_far = None
+        if sweep is not None:
+            swept.remember(batch.label, "")
+            so_far = Sweep(sweep, [label for label in swept.names() if label != batch.label])
+        # A rollout of new rules corrects Gold itself, and announces its changes only to others.
+        news = spread(batch.rows).where(~F.col("is_reclassified").eqNullSafe(True))
+        decoded = decode_transformed(news, MESSAGE_FIELDS)
+        with stage.valid_messages(decoded, batch.label) as valid:
+            count_messages(lake, valid, batch.label, targets, zero_emptied, so_far)
+
+    stream = lake.transformed_topic.stream(lake.batch_limit) if messages is None else messages
+    labels = stage.run(stream, aggregate, with_periods)
+
+    def upserted(target: Target) -> Upserted:
+        return lake.gold(target).upserted(*labels)
+
+    return Receipt({target.name: partial(upserted, target) for target in targets})
 
-    stream = lake.transformed_topic.stream() if messages is None else messages
-    drain(stream, lake.position(STAGE), aggregate)
+
+def count_messages(
+    lake: Lake,
+    valid: DataFrame,
+    label: str,
+    targets: Sequence[Target] = TARGETS,
+    zero_emptied: bool = True,
+    sweep: Sweep | None = None,
+) -> None:
+    """Count decoded messages, each of which has its version and period."""
+    notices = with_dimensions(_with_corrected_sectors(lake, valid))
+    per_notice = latest(notices, [KEY], ["version", *PERIOD])
+    per_period = per_notice if sweep else latest(notices, [KEY, *PERIOD], ["version"])
+    _count(lake, per_period, per_notice, label, targets, zero_emptied, sweep)
 
 
 def store_period(
@@ -79,17 +113,38 @@ def store_period(
     last_day: date,
     targets: Sequence[Target] = TARGETS,
 ) -> None:
-    """Aggregate classified `notices` under one period, and upsert the cells."""
-    labelled = with_period(with_dimensions(notices), F.lit(first_day), F.lit(last_day))
-    cells = gold_cells(labelled, targets)
-    _store_cells(lake, materialize(cells) if len(targets) > 1 else cells, targets)
+    """Count current, classified `notices` under one period. An emptied cell stays as it was."""
+    hand_over(lake, with_period(notices, F.lit(first_day), F.lit(last_day)), targets)
 
 
 def store_history(lake: Lake, notices: DataFrame, targets: Sequence[Target] = TARGETS) -> None:
-    """Aggregate classified `notices` with each publication day as its period, and upsert them."""
-    cells = materialize(daily_cells(notices, targets))
-    require_unique(cells, CELL_KEY.names)
-    _store_cells(lake, cells, targets)
+    """Count classified `notices`, each publication day being a period.
+
+    Raises `DuplicateKeyError`, before anything is written, if a notice would count twice in a table.
+    """
+    with cached(with_period(notices.select(KEY, *MESSAGE_FIELDS), publication_day())) as dated:
+        require_unique(dated, [KEY] if BY_MONTH in targets else [KEY, *PERIOD])
+        hand_over(lake, dated, targets)
+
+
+def hand_over(
+    lake: Lake, notices: DataFrame, targets: Sequence[Target], zero_emptied: bool = False
+) -> str:
+    """Let `notices` with a period replace what Gold knows of them. Returns the writes' label."""
+    label = new_label()
+    given = with_dimensions(notices).withColumn("version", F.lit(None).cast(VERSION))
+    _count(lake, given, given, label, targets, zero_emptied)
+    return label
+
+
+def add_to_monthly_series(lake: Lake, records: DataFrame) -> str:
+    """Bring a batch of landed records into the monthly table, rewriting only the cells it touches.
+
+    Returns the label of the write.
+    """
+    label = new_label()
+    record_in_months(lake, with_dimensions(current_facts(records)), label, zero_emptied=True)
+    return label
 
 
 def stored_cells(lake: Lake, targets: Sequence[Target] = TARGETS) -> DataFrame:
@@ -101,35 +156,33 @@ def stored_cells(lake: Lake, targets: Sequence[Target] = TARGETS) -> DataFrame:
     return reduce(DataFrame.union, tables).where(F.col("total_contratacoes") > 0)
 
 
-def _store_cells(lake: Lake, cells: DataFrame, targets: Sequence[Target]) -> None:
-    def store(target: Target) -> None:
-        lake.gold(target).upsert(with_update_time(target.pick(cells)))
-
-    side_by_side(lake.spark, [partial(store, target) for target in targets])
+def _count(
+    lake: Lake,
+    per_period: DataFrame,
+    per_notice: DataFrame,
+    label: str,
+    targets: Sequence[Target],
+    zero_emptied: bool,
+    sweep: Sweep | None = None,
+) -> None:
+    period_targets = [target for target in targets if target != BY_MONTH]
 
+    def count_periods() -> None:
+        record_in_periods(lake, per_period, label, sweep)
+        days = lake.period_facts.partitions_written_by(label)
+        refresh_periods(lake, days, label, period_targets, zero_emptied)
 
-def _refresh(lake: Lake, label: str, targets: Sequence[Target], zero_emptied: bool) -> None:
-    refreshes = []
-    if period_targets := [target for target in targets if target != BY_MONTH]:
-        refreshes.append(partial(_refresh_periods, lake, label, period_targets, zero_emptied))
+    jobs = [count_periods] if period_targets else []
     if BY_MONTH in targets:
-        refreshes.append(partial(refresh_months, lake, label, zero_emptied))
-    side_by_side(lake.spark, refreshes)
-
-
-def _refresh_periods(lake: Lake, label: str, targets: Sequence[Target], zero_emptied: bool) -> None:
-    """Recompute the periods that a batch touched. Scans skip the files of all other periods."""
-    # One value per calendar day at most.
-    days = lake.gold_notices.written_by(label).agg(F.collect_set("periodo_inicio")).first()[0]
-    is_touched = F.col("periodo_inicio").isin(days)
-    cells = materialize(gold_cells(lake.gold_notices.read().where(is_touched), targets))
-
-    def store(target: Target) -> None:
-        table, fresh = lake.gold(target), target.pick(cells)
-        if zero_emptied:
-            emptied = unmatched_rows(table.read().where(is_touched), fresh, target.keys)
-            zeros = emptied.withColumns(dict.fromkeys(CELL_MEASURES.names, F.lit(0)))
-            fresh = fresh.union(zeros.to(target.schema))
-        table.upsert(with_update_time(fresh), label)
-
-    side_by_side(lake.spark, [partial(store, target) for target in targets])
+        jobs.append(partial(record_in_months, lake, per_notice, label, zero_emptied))
+    side_by_side(lake.spark, jobs)
+
+
+def _with_corrected_sectors(lake: Lake, notices: DataFrame) -> DataFrame:
+    """Keep a message that was sent before a change of rules from bringing the old sector back."""
+    if not lake.sector_corrections.exists():
+        return notices
+    corrections = lake.sector_corrections.near(notices).select(KEY, F.struct("*").alias("fix"))
+    is_covered = F.col("version") <= F.col("fix.version")
+    sector = F.when(is_covered, F.col("fix.ramo_mei")).otherwise(F.col("ramo_mei"))
+    return salted_join(notices, corrections, [KEY], "left").withColumn("ramo_mei", sector)

@@ -1,83 +1,72 @@
-"""The monthly Gold series, kept cumulative batch by batch."""
+"""The monthly Gold series, kept cumulative batch by batch.
+
+A batch takes each of its notices out of the cell it was in and puts it into the one it is in now.
+Totals are kept per cell and agency, so adding those up gives exact totals and exact distinct
+agencies without regrouping a month's notices.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.functions.money import amount_of, sum_amounts, to_cents
 from tenderlake.lake import Lake
-from tenderlake.operators.gold import BY_MONTH, with_dimensions, with_update_time
+from tenderlake.operators.gold import BY_MONTH, with_update_time
 from tenderlake.operators.joins import join_null_safe
-from tenderlake.operators.notices import current_notices
+from tenderlake.operators.versions import unless_older
 from tenderlake.schemas import AGENCY, KEY, VALUE
-from tenderlake.sinks.log import new_label
-
-_FACTS = ("version", *BY_MONTH.keys, AGENCY, VALUE)
 
 
-def add_to_monthly_series(lake: Lake, records: DataFrame) -> str:
-    """Bring a batch of landed records into the monthly table, rewriting only the cells it touches.
+def record_in_months(lake: Lake, notices: DataFrame, label: str, zero_emptied: bool) -> None:
+    """Count `notices`, which are unique by control number, and rewrite the cells they touch.
 
-    If the batch before it was stopped halfway, that one is finished first. Returns the label of
-    the write.
+    If the write before this one was stopped halfway, that one is finished first.
     """
-    for previous in lake.gold_notices.labels()[-1:]:
-        if previous not in lake.gold(BY_MONTH).labels():
-            refresh_months(lake, previous)
-    label = new_label()
-    notices = with_dimensions(current_notices(records))
-    lake.gold_notices.upsert(notices.select(KEY, *_FACTS), label)
-    refresh_months(lake, label)
-    return label
+    table = lake.monthly_facts
+    for previous in table.labels()[-1:]:
+        _refresh(lake, previous, zero_emptied)
+    rows = notices.select(KEY, F.struct(*table.schema["facts"].dataType.names).alias("facts"))
+    if table.exists():
+        stored = table.near(notices).select(KEY, F.col("facts").alias("before"))
+        newer = unless_older(F.col("facts"), F.col("before"))
+        rows = rows.join(stored, KEY, "left").withColumn("facts", newer)
+    table.upsert(rows, label)
+    _refresh(lake, label, zero_emptied)
 
 
-def refresh_months(lake: Lake, label: str, zero_emptied: bool = True) -> None:
-    """Rewrite the monthly cells that a batch touched, without regrouping their notices.
-
-    The batch takes each of its notices out of the cell it was in and puts it into the one it is
-    in now. These moves are logged per cell and agency, so adding them up gives exact totals and
-    exact distinct agencies.
-    """
-    arrived = lake.gold_notices.written_by(label)
-    known = lake.gold_notices.lookup(arrived.select(KEY), before=label)
-    lake.monthly_moves.append(_moves(known, arrived), label)
-
-    new_moves = lake.monthly_moves.written_by(label)
-    old_moves = lake.monthly_moves.read(lake.monthly_moves.segments(before=label))
-    touched = new_moves.select(*BY_MONTH.keys).distinct()
-    cells = (
-        join_null_safe(old_moves, touched, BY_MONTH.keys, "left_semi")
-        .union(new_moves)
-        .groupBy(*BY_MONTH.keys, AGENCY)
-        .agg(F.sum("notices").alias("notices"), sum_amounts(F.col("amount")).alias("amount"))
-        .groupBy(*BY_MONTH.keys)
-        .agg(
-            F.sum("notices").alias("total_contratacoes"),
-            to_cents(sum_amounts(F.col("amount"))).alias("valor_total"),
-            F.count(F.when(F.col("notices") > 0, F.col(AGENCY))).alias("orgaos_distintos"),
-        )
+def _refresh(lake: Lake, label: str, zero_emptied: bool) -> None:
+    shares, series = lake.monthly_shares, lake.gold(BY_MONTH)
+    if label in series.labels():
+        return
+    shares.upsert(_moved_shares(lake, label), label)
+    current = shares.written_by(label)
+    if shares.labels() != [label]:
+        months = shares.read(partitions=shares.partitions_written_by(label))
+        touched = current.select(*BY_MONTH.keys).distinct()
+        current = join_null_safe(months, touched, BY_MONTH.keys, "left_semi")
+    cells = current.groupBy(*BY_MONTH.keys).agg(
+        F.sum("notices").alias("total_contratacoes"),
+        to_cents(sum_amounts(F.col("amount"))).alias("valor_total"),
+        F.count(F.when(F.col("notices") > 0, F.col(AGENCY))).alias("orgaos_distintos"),
     )
     if not zero_emptied:
         cells = cells.where(F.col("total_contratacoes") > 0)
-    lake.gold(BY_MONTH).upsert(with_update_time(cells), label)
+    series.upsert(with_update_time(cells), label)
 
 
-def _moves(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Per monthly cell and agency, what `arrived` notices add and their `known` versions lose."""
-    facts = F.struct(*_FACTS)
-    notices = (
-        known.select(KEY, facts.alias("before"), facts.alias("after"))
-        .union(arrived.select(KEY, F.lit(None), facts))
-        .groupBy(KEY)
-        .agg(F.max("before").alias("before"), F.max("after").alias("after"))
-    )
-    signed = F.create_map(F.lit(-1), "before", F.lit(1), "after")
-    return (
-        notices.select(F.explode(signed).alias("sign", "facts"))
+def _moved_shares(lake: Lake, label: str) -> DataFrame:
+    """The new share of every agency in every cell that a notice of this write left or entered."""
+    shares = lake.monthly_shares
+    signed = F.explode(F.create_map(F.lit(-1), "before", F.lit(1), "facts"))
+    amount = amount_of(F.col("notices") * F.col(VALUE))
+    moves = (
+        lake.monthly_facts.written_by(label)
+        .select(signed.alias("notices", "facts"))
         .where(F.col("facts").isNotNull())
-        .select("sign", "facts.*")
-        .groupBy(*BY_MONTH.keys, AGENCY)
-        .agg(
-            F.sum("sign").alias("notices"),
-            sum_amounts(amount_of(F.col("sign") * F.col(VALUE))).alias("amount"),
-        )
+        .select("notices", "facts.*")
+        .select(*shares.keys, "notices", amount.alias("amount"))
+    )
+    if shares.exists():
+        moves = moves.unionByName(shares.lookup(moves.select(*shares.keys).distinct()))
+    return moves.groupBy(*shares.keys).agg(
+        F.sum("notices").alias("notices"), sum_amounts(F.col("amount")).alias("amount")
     )

@@ -1,83 +1,119 @@
-"""Silver: one flat, classified row per notice, from the raw topic, landed records or Bronze."""
+"""Silver: one flat, classified row per notice, from raw messages, landed records or Bronze."""
 
-import logging
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.execution import cached, packed, side_by_side, spread
 from tenderlake.functions.text import is_filled
-from tenderlake.lake import Lake
+from tenderlake.lake import SILVER, Lake
 from tenderlake.operators.notices import current_notices, with_processing_time, with_sector
+from tenderlake.operators.rules import classify_by_rules
 from tenderlake.operators.versions import latest, version_of
+from tenderlake.plans.receipts import Receipt
 from tenderlake.schemas import KEY, LANDED_RECORD, require_schema
 from tenderlake.sinks.encoding import encode_silver_rows
-from tenderlake.sources.messages import decode_raw
+from tenderlake.sinks.log import new_label
+from tenderlake.sources.layouts import RAW_LAYOUT, Layout
+from tenderlake.sources.messages import decode_raw_values, message_version
 from tenderlake.sources.records import accepted, decode_documents, rejected
-from tenderlake.streaming.drain import Batch, dead_letter_on_failure, drain, valid_messages
+from tenderlake.streaming.drain import Batch
+from tenderlake.streaming.stages import Parking, Stage
 
 STAGE = "silver"
+RULES_IN_FORCE = "in force"
 
-_log = logging.getLogger(__name__)
 
+@dataclass(frozen=True)
+class Feed:
+    """A source of raw messages. Each `name` has its own saved position.
+
+    Of two messages about one notice with the same time, that of the higher `precedence` wins.
+    """
+
+    name: str | None = None
+    layout: Layout = RAW_LAYOUT
+    precedence: int = 0
 
-def run_silver(lake: Lake, messages: DataFrame | None = None) -> int:
-    """Drain the raw topic, or the stream `messages`, into Silver. Returns the table's size.
+
+def run_silver(
+    lake: Lake,
+    messages: DataFrame | None = None,
+    feed: Feed = Feed(),
+    *,
+    parking: Parking | None = None,
+) -> Receipt:
+    """Drain the raw topic, or the stream `messages`, into Silver.
 
     Each batch upserts and then publishes the last valid message of every control number in it.
     Rows carry their version into the table and on to Gold, so neither the split into batches nor
     their order nor redeliveries change the outcome.
     """
+    stage = Stage(lake, STAGE, feed.layout, feed.name, parking)
+
+    def with_versions(batch: Batch) -> DataFrame:
+        return batch.rows.withColumn("version", message_version(feed.precedence))
 
     def transform(batch: Batch) -> None:
-        with dead_letter_on_failure(lake, STAGE, batch):
-            decoded = decode_raw(spread(batch.rows))
-            with valid_messages(lake, STAGE, decoded, batch.label) as valid:
-                lake.silver.upsert(silver_rows(latest(valid, [KEY], ["version"])), batch.label)
-            stored = lake.silver.written_by(batch.label)
-            lake.transformed_topic.publish(encode_silver_rows(stored), batch.label)
+        decoded = decode_raw_values(spread(batch.rows), layout=feed.layout)
+        with stage.valid_messages(decoded, batch.label) as valid:
+            lake.silver.upsert(silver_rows(lake, latest(valid, [KEY], ["version"])), batch.label)
+        stored = lake.silver.written_by(batch.label)
+        lake.transformed_topic.publish(encode_silver_rows(stored), batch.label)
 
-    stream = lake.raw_topic.stream() if messages is None else messages
-    drain(stream, lake.position(STAGE), transform)
-    size = lake.silver.count()
-    _log.info("Silver holds %d notices", size)
-    return size
+    stream = lake.raw_topic.stream(lake.batch_limit) if messages is None else messages
+    labels = stage.run(stream, transform, with_versions)
+    return Receipt({SILVER: partial(lake.silver.upserted, *labels)})
 
 
-def load_landed_records(lake: Lake, records: DataFrame) -> None:
+def load_landed_records(lake: Lake, records: DataFrame, publish: bool = False) -> Receipt:
     """Upsert the current notices of landed `records` into Silver, and quarantine keyless records.
 
+    With `publish`, they also go to the transformed topic, and so reach Gold with its next run.
     Raises `SchemaMismatch` if the records do not have the declared fields.
     """
     require_schema(records.schema, LANDED_RECORD)
+    label = new_label()
     keyless = records.where(~is_filled(KEY)).distinct().withColumn("reason", F.lit("missing_key"))
     side_by_side(
         lake.spark,
         [
             lambda: lake.quarantined_records.upsert(keyless),
-            lambda: lake.silver.upsert(silver_rows_of_records(records)),
+            lambda: lake.silver.upsert(silver_rows(lake, current_notices(records)), label),
         ],
     )
+    if publish:
+        lake.transformed_topic.publish(encode_silver_rows(lake.silver.written_by(label)), label)
+    return Receipt({SILVER: partial(lake.silver.upserted, label)})
 
 
-def rebuild_silver(lake: Lake, documents: DataFrame | None = None) -> None:
+def rebuild_silver(
+    lake: Lake, documents: DataFrame | None = None, layout: Layout = RAW_LAYOUT
+) -> None:
     """Replace Silver by what Bronze, or a backup of its `documents`, holds.
 
-    This is the way back when the raw topic is lost or the sector rules have changed.
+    This is the way back when Silver or the raw topic is lost. Gold is left as it is; a change of
+    the sector rules reaches both layers through `roll_out_rules`.
     """
     documents = lake.bronze.read() if documents is None else documents
     unusable_text = F.when(F.col("reason").isNotNull(), F.col("doc"))
     last_set = version_of(F.array_max(F.map_values("set_at")), F.lit(None), F.lit(None))
-    with cached(decode_documents(documents).withColumn("doc", unusable_text)) as decoded:
+    decoded = decode_documents(documents, layout=layout).withColumn("doc", unusable_text)
+    with cached(decoded):
         lake.quarantined_documents.replace(packed(rejected(decoded)))
-        lake.silver.replace(silver_rows(accepted(decoded).withColumn("version", last_set)))
+        lake.silver.replace(silver_rows(lake, accepted(decoded).withColumn("version", last_set)))
 
 
-def silver_rows(flat_notices: DataFrame) -> DataFrame:
+def silver_rows(lake: Lake, flat_notices: DataFrame) -> DataFrame:
     """Flat notices classified and stamped, ready for the Silver table."""
-    return with_processing_time(with_sector(flat_notices))
+    return with_processing_time(classified(lake, flat_notices))
 
 
-def silver_rows_of_records(records: DataFrame) -> DataFrame:
-    """The current notices of landed records, ready for the Silver table."""
-    return with_processing_time(current_notices(records))
+def classified(lake: Lake, notices: DataFrame) -> DataFrame:
+    """Set `ramo_mei` by the rules in force in the lake, or else by the built-in stems."""
+    if not lake.sector_rules.exists():
+        return with_sector(notices)
+    matched = classify_by_rules(notices, lake.sector_rules.read(), RULES_IN_FORCE)
+    return matched.drop("ramo_mei", "rule_set", "rule_id").withColumnRenamed("rule_label", "ramo_mei")

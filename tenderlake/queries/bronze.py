@@ -46,7 +46,7 @@ def patch_bronze_docs(spark: SparkSession, data_dir: str) -> DataFrame:
         KEY,
         "field_name",
         "json_type",
-        F.to_json(value).alias("field_json"),
+        "field_json",
         only_string(value).alias("string_value"),
         F.when(F.col("json_type") == "number", value.try_cast("double")).alias("number_value"),
         "set_at",
@@ -93,7 +93,7 @@ def dead_letter_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw topic into accepted messages and a quarantine, and return the quarantine."""
     lake = new_lake(spark)
     split_messages(lake, read_payloads(spark, data_dir, "raw_messages"), lake.topic("accepted"))
-    return lake.quarantined_messages.read()
+    return lake.quarantined_messages.read().drop("source")
 
 
 def _lake_with_documents(spark: SparkSession, data_dir: str) -> Lake:

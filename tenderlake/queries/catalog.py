@@ -11,13 +11,17 @@ from tenderlake.queries import (
     bronze,
     collection,
     gold,
+    operations,
     predictions,
     sectors,
     silver,
     streams,
 )
 
-_MODULES = (collection, bronze, silver, gold, streams, audits, analytics, sectors, predictions)
+_MODULES = (
+    *(collection, bronze, silver, gold, operations),
+    *(streams, audits, analytics, sectors, predictions),
+)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

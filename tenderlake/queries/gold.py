@@ -14,10 +14,16 @@ from tenderlake.operators.gold import (
     Target,
     with_dimensions,
 )
+from tenderlake.operators.notices import current_facts
 from tenderlake.plans.backfill import backfill, store_as_first_collected
 from tenderlake.plans.daily import catch_up
-from tenderlake.plans.gold import run_gold, store_history, store_period, stored_cells
-from tenderlake.plans.monthly import add_to_monthly_series
+from tenderlake.plans.gold import (
+    add_to_monthly_series,
+    run_gold,
+    store_history,
+    store_period,
+    stored_cells,
+)
 from tenderlake.queries.inputs import new_lake, read_notices, read_records, split_at
 from tenderlake.schemas import KEY, VALUE
 from tenderlake.sources.tables import read_table, stream_table
@@ -59,14 +65,14 @@ def gold_por_mes(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five tables for the whole history, each publication day being a period."""
     lake = new_lake(spark)
-    store_history(lake, read_notices(spark, data_dir))
+    store_history(lake, current_facts(read_records(spark, data_dir)))
     return stored_cells(lake)
 
 
 def build_gold(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """Drain the transformed topic into the five tables, under the period `day`."""
     lake = new_lake(spark)
-    messages = stream_table(spark, data_dir, "transformed_messages")
+    messages = stream_table(spark, data_dir, "transformed_messages", lake.batch_limit.bytes)
     run_gold(lake, messages, day.year, day.month, day.day)
     return stored_cells(lake)
 
@@ -100,5 +106,5 @@ def refresh_monthly_gold(
 
 def _stored_report(spark: SparkSession, data_dir: str, target: Target, day: date) -> DataFrame:
     lake = new_lake(spark)
-    store_period(lake, read_notices(spark, data_dir), day, day, [target])
+    store_period(lake, current_facts(read_records(spark, data_dir)), day, day, [target])
     return target.report(lake.gold(target).read())

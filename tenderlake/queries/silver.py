@@ -5,15 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.operators.notices import flatten, with_sector
+from tenderlake.operators.notices import current_notices, flatten, with_sector
 from tenderlake.plans import dead_letters
-from tenderlake.plans.silver import (
-    load_landed_records,
-    rebuild_silver,
-    run_silver,
-    silver_rows,
-    silver_rows_of_records,
-)
+from tenderlake.plans.silver import load_landed_records, rebuild_silver, run_silver, silver_rows
 from tenderlake.queries.inputs import new_lake, read_notices, read_payloads, read_records, split_at
 from tenderlake.schemas import FLAT_NOTICE, KEY, NOTICE, STAMPED_NOTICE, VALUE
 from tenderlake.sinks.encoding import encode_silver_rows
@@ -43,7 +37,7 @@ def silver_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the raw topic into Silver."""
     lake = new_lake(spark)
-    run_silver(lake, stream_table(spark, data_dir, "raw_messages"))
+    run_silver(lake, stream_table(spark, data_dir, "raw_messages", lake.batch_limit.bytes))
     return lake.silver.read().select(*NOTICE.names)
 
 
@@ -59,25 +53,25 @@ def upsert_silver(
 ) -> DataFrame:
     """Store what was collected before `batch_from`, merge the rest into it, and show outcomes."""
     stored, batch = split_at(read_records(spark, data_dir), batch_from)
-    silver = new_lake(spark).silver
-    silver.replace(silver_rows_of_records(stored))
-    label = silver.merge(silver_rows_of_records(batch))
-    return silver.with_outcomes(label).select(*NOTICE.names, "outcome")
+    lake = new_lake(spark)
+    lake.silver.replace(silver_rows(lake, current_notices(stored)))
+    label = lake.silver.merge(silver_rows(lake, current_notices(batch)))
+    return lake.silver.with_outcomes(label).select(*NOTICE.names, "outcome")
 
 
 def upsert_partial_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the landed notices, merge only the raw topic's statuses, and show outcomes."""
-    silver = new_lake(spark).silver
-    silver.replace(silver_rows_of_records(read_records(spark, data_dir)))
-    label = silver.merge(status_updates(read_payloads(spark, data_dir, "raw_messages")))
-    return silver.with_outcomes(label).select(*NOTICE.names, "outcome")
+    lake = new_lake(spark)
+    lake.silver.replace(silver_rows(lake, read_notices(spark, data_dir)))
+    label = lake.silver.merge(status_updates(read_payloads(spark, data_dir, "raw_messages")))
+    return lake.silver.with_outcomes(label).select(*NOTICE.names, "outcome")
 
 
 def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Silver from the raw topic, replay the dead letters, and tell what became of each."""
     lake = new_lake(spark)
     messages = read_payloads(spark, data_dir, "raw_messages")
-    lake.silver.replace(silver_rows(last_valid(decode_raw(messages))))
+    lake.silver.replace(silver_rows(lake, last_valid(decode_raw(messages))))
     return dead_letters.replay_dead_letters(lake, read_table(spark, data_dir, "dead_letters"))
 
 

@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -81,7 +82,6 @@ VERSION = struct_of(seen_at=TIMESTAMP, source_id=BIGINT, position=BIGINT)
 
 # JSON payloads. Names are fixed; each field accepts any JSON value and is typed afterwards,
 # so that one mistyped field does not spoil its neighbours.
-RAW_RECORD = struct_of(**{field.json_path.split(".")[0]: ANY_JSON for field in NOTICE_FIELDS})
 TRANSFORMED_RECORD = struct_of(**dict.fromkeys(STAMPED_NOTICE.names, ANY_JSON))
 ENVELOPE = struct_of(data=ANY_JSON, totalPaginas=ANY_JSON, totalRegistros=ANY_JSON)
 
@@ -90,7 +90,11 @@ MESSAGE = struct_of(
 )
 # What a stage tells the next one about a message. Null on messages of other producers.
 HEADERS = struct_of(version=VERSION, periodo_inicio=TEXT, periodo_fim=TEXT)
-TOPIC_MESSAGE = struct_of(MESSAGE, HEADERS)
+# Further headers: where and when a parked message was first sent, and whether a message only
+# announces a new sector.
+ORIGIN = struct_of(msg_partition=INT, msg_offset=BIGINT, msg_time=TIMESTAMP)
+TOPIC_HEADERS = struct_of(HEADERS, origin=ORIGIN, is_reclassified=BooleanType())
+TOPIC_MESSAGE = struct_of(MESSAGE, TOPIC_HEADERS)
 
 DOCUMENT = struct_of(numero_controle=TEXT, doc=TEXT, set_at=MapType(TEXT, TIMESTAMP))
 
@@ -138,6 +142,7 @@ DEAD_LETTER = struct_of(
         msg_value=TEXT,
     ),
     HEADERS,
+    source=TEXT,
 )
 
 SECTOR_REVIEW = struct_of(

@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame
 from tenderlake.sinks.encoding import json_safe
 
 
-def upsert_documents(rows: DataFrame, keys: Sequence[str], database: str, collection: str) -> None:
+def upsert_documents(
+    rows: DataFrame, keys: Sequence[str], database: str, collection: str, nest_json: bool = False
+) -> None:
     """Insert each row as a document, or set its fields in the document with the same `keys`.
 
     Times are written as text. Every task writes its own rows, through MongoDB's Spark connector,
     which must be on the class path and finds the server in `spark.mongodb.write.connection.uri`.
-    The collection should have a unique index on the keys.
+    The collection should have a unique index on the keys. With `nest_json`, the connector stores
+    texts that hold a JSON object as nested documents.
     """
     writer = rows.select(*map(json_safe, rows.schema)).write.format("mongodb").mode("append")
     writer.save(
@@ -21,4 +24,5 @@ def upsert_documents(rows: DataFrame, keys: Sequence[str], database: str, collec
         idFieldList=",".join(keys),
         operationType="update",
         upsertDocument=True,
+        convertJson="objectOrArrayOnly" if nest_json else "false",
     )

@@ -12,20 +12,16 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """The sorted names of the entries; none if the folder does not exist yet."""
-        root = self._hadoop_path(self.path)
+    def names(self, below: str = "") -> list[str]:
+        """The sorted names of the entries, or of those `below` one; none if there is no folder."""
+        root = self._hadoop_path(f"{self.path}/{below}")
         if not self._fs.exists(root):
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(root))
 
-    def size(self, name: str) -> int:
-        """The number of bytes in an entry."""
-        return self._fs.getContentSummary(self._hadoop_path(f"{self.path}/{name}")).getLength()
-
     @contextmanager
     def draft(self) -> Iterator[str]:
         """A new hidden path to write to. What was not published from it is removed afterwards."""

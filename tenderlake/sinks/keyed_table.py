@@ -1,38 +1,43 @@
 """Upserts by key on plain Parquet."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenderlake.execution import materialize
-from tenderlake.operators.joins import join_null_safe, sieve
+from tenderlake.operators.joins import join_null_safe
 from tenderlake.operators.merge import merge_rows, require_unique
 from tenderlake.operators.versions import latest
-from tenderlake.schemas import BIGINT, TEXT, struct_of
+from tenderlake.schemas import BIGINT, PERIOD, TEXT, struct_of
 from tenderlake.sinks.log import Log, Segment, new_label, next_number
 
 # Columns that say when a row was seen or written. They are no reason to call it updated.
-BOOKKEEPING = ("version", "data_coleta", "data_atualizacao")
+BOOKKEEPING = ("version", *PERIOD, "data_coleta", "data_atualizacao")
 
-LARGE_TABLE_SETTING = "spark.tenderlake.largeTableBytes"
-DEFAULT_LARGE_TABLE_BYTES = 64 * 2**20
+# A snapshot stands for everything before it, and a fold for all that its partitions held.
+_SNAPSHOT, _FOLD = "snapshot-", "fold-"
 
-_SNAPSHOT = "snapshot-"
+
+class Upserted(NamedTuple):
+    """How many upserts brought a new key, and how many changed a stored row."""
+
+    inserted: int = 0
+    updated: int = 0
 
 
 class KeyedTable:
     """A table with one row per key, in which null keys match each other.
 
-    An upsert appends only its own rows to a log, so its cost follows the batch, not the table.
-    Reading takes each key's last row; if the schema has a `version`, the highest version wins
-    in whatever order the rows came. In a large table, rows that are neither looked up nor
-    touched by a later write stay out of that shuffle.
+    An upsert appends only its own rows to a log. Reading takes each key's last row; if the schema
+    has a `version`, the highest version wins in whatever order the rows came.
 
-    Once `max_segments` writes have piled up, the next upsert first folds them into one snapshot.
-    No file is ever overwritten or removed, so readers are never disturbed; `superseded_paths`
-    lists what a retention job may delete.
+    `partition` derives a plain name such as a year or a day from the key. A lookup reads only the
+    partitions of its keys, and a partition in which `max_segments` writes have piled up is folded
+    by itself. No file is ever overwritten or removed, so readers are never disturbed;
+    `superseded_paths` lists what a retention job may delete.
     """
 
     def __init__(
@@ -41,29 +46,41 @@ class KeyedTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
+        partition: Column | None = None,
         max_segments: int = 32,
     ):
         self.schema = schema
         self.keys = tuple(keys)
+        self._partition = partition
         self._max_segments = max_segments
-        self._log = Log(spark, path, struct_of(schema, _segment=BIGINT, _outcome=TEXT))
+        self._log = Log(spark, path, struct_of(schema, _segment=BIGINT, _outcome=TEXT), partition)
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The table now, or as it was just `before` the write with that label."""
-        return self._current(before).select(*self.schema.names)
+    def read(
+        self, before: str | None = None, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """The table or some `partitions`: now, or just `before` the write with that label."""
+        return self._current(self._live(before, partitions)).select(*self.schema.names)
 
     def lookup(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
-        """The rows whose key columns match a row of `wanted`, which has some or all of them."""
-        segments = self._live_segments(before)
-        rows = self._log.read(segments)
-        if self._is_large(segments):
-            rows, _ = sieve(rows, wanted)
-        found = join_null_safe(rows, wanted, wanted.columns, "left_semi")
-        return (self._last_rows(found) if len(segments) > 1 else found).select(*self.schema.names)
+        """The rows that match a row of `wanted`, which has the key columns or enough of them."""
+        return join_null_safe(self.near(wanted, before), wanted, wanted.columns, "left_semi")
+
+    def near(self, rows: DataFrame, before: str | None = None) -> DataFrame:
+        """The partitions in which the keys of `rows` would lie."""
+        is_prunable = self._partition is not None and self._live(before)
+        return self.read(before, self.partitions_of(rows) if is_prunable else None)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The names of the partitions to which `rows` belong."""
+        return rows.agg(F.collect_set(self._partition)).first()[0]
 
     def count(self) -> int:
         """The number of rows."""
-        return self._current().count()
+        return self.read().count()
+
+    def exists(self) -> bool:
+        """Whether anything was ever written."""
+        return bool(self._log.segments())
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or replace whole rows.
@@ -71,9 +88,9 @@ class KeyedTable:
         This is the fast path for rows that are unique by construction, such as those of an
         aggregate: nothing stored is read. Repeating a `label` writes nothing.
         """
-        if len(self._live_segments()) >= self._max_segments and label not in self.labels():
-            self.compact()
-        self._append(rows, label)
+        if label not in self.labels():
+            self.compact(self._max_segments)
+            self._append(rows, label)
 
     def merge(self, rows: DataFrame) -> str:
         """Upsert rows that may lack some columns, recording the outcome of each.
@@ -85,8 +102,7 @@ class KeyedTable:
         carried = [name for name in self.schema.names if name in rows.columns]
         incoming = materialize(rows.select(*carried))
         require_unique(incoming, self.keys)
-        stored = self.lookup(incoming.select(*self.keys))
-        merged = merge_rows(incoming, stored, self.keys, BOOKKEEPING)
+        merged = merge_rows(incoming, self.near(incoming), self.keys, BOOKKEEPING)
         self.upsert(merged.withColumnRenamed("outcome", "_outcome"), label)
         return label
 
@@ -94,19 +110,32 @@ class KeyedTable:
         """Make `rows` the whole table. The earlier table stays readable until they are written."""
         self._append(rows, _SNAPSHOT + new_label(), keep_empty=True)
 
-    def compact(self) -> None:
-        """Fold all writes into one snapshot, which is read without a shuffle."""
-        if len(self._live_segments()) > 1:
-            self.replace(self.read())
+    def compact(self, min_writes: int = 2) -> None:
+        """Fold each partition that has so many writes into one, which is read without a shuffle."""
+        crowded = {name: paths for name, paths in self._live().items() if len(paths) >= min_writes}
+        if crowded:
+            self._log.append(self._current(crowded), _FOLD + new_label())
 
     def labels(self) -> list[str]:
         """The labels of the upserts so far, oldest first."""
-        labels = (segment.label for segment in self._log.segments())
-        return [label for label in labels if not label.startswith(_SNAPSHOT)]
+        return [segment.label for segment in self._log.segments() if _is_upsert(segment)]
 
-    def written_by(self, label: str) -> DataFrame:
-        """The rows that the write with this label brought."""
-        return self._log.written_by(label).select(*self.schema.names)
+    def written_by(self, *labels: str) -> DataFrame:
+        """The rows that the writes with these labels brought."""
+        return self._log.written_by(*labels).select(*self.schema.names)
+
+    def partitions_written_by(self, label: str) -> list[str]:
+        """The partitions that a write touched."""
+        segments = [segment for segment in self._log.segments() if segment.label == label]
+        return [name for segment in segments for name in self._log.partitions(segment)]
+
+    def changed_since(self, mark: int) -> tuple[DataFrame, int]:
+        """The current rows written after a mark that this method gave earlier, and the new mark."""
+        new_mark = next_number(self._log.segments()) - 1
+        recent = [segment for segment in self._log.segments() if segment.number > mark]
+        partitions = {name for segment in recent for name in self._log.partitions(segment)}
+        rows = self._current(self._live(partitions=partitions)).where(F.col("_segment") > mark)
+        return rows.select(*self.schema.names), new_mark
 
     def with_outcomes(self, label: str) -> DataFrame:
         """The table with the `outcome` of its latest write, whose label is given.
@@ -116,41 +145,59 @@ class KeyedTable:
         numbers = [segment.number for segment in self._log.segments() if segment.label == label]
         recorded = F.coalesce("_outcome", F.lit("written"))
         outcome = F.when(F.col("_segment").isin(numbers), recorded).otherwise("kept")
-        return self._current().select(*self.schema.names, outcome.alias("outcome"))
-
-    def outcome_counts(self, label: str) -> dict[str, int]:
-        """How many rows of a merge had each of the four outcomes."""
-        return dict(self._log.written_by(label).groupBy("_outcome").count().collect())
+        return self._current(self._live()).select(*self.schema.names, outcome.alias("outcome"))
+
+    def outcome_counts(self, *labels: str) -> dict[str, int]:
+        """How many keys had each of the four outcomes, over some consecutive writes together."""
+        labels = [label for label in self.labels() if label in labels]
+        if not labels:
+            return {}
+        incoming = self._last_rows(self._log.written_by(*labels)).select(*self.schema.names)
+        merged = merge_rows(incoming, self.near(incoming, labels[0]), self.keys, BOOKKEEPING)
+        return dict(merged.groupBy("outcome").count().collect())
+
+    def upserted(self, *labels: str) -> Upserted:
+        """What some consecutive writes together did to the table."""
+        counts = self.outcome_counts(*labels)
+        return Upserted(*[counts.get(outcome, 0) for outcome in Upserted._fields])
 
     def superseded_paths(self) -> list[str]:
-        """The folders that a later snapshot has made unnecessary."""
-        live = self._live_segments()
-        return [f"{self._log.path}/{old.name}" for old in self._log.segments() if old < live[0]]
+        """The folders that are no longer read. The last upsert is spared, as a retry may need it."""
+        live = {path for paths in self._live().values() for path in paths}
+        spared = self.labels()[-1:]
+        older = [segment for segment in self._log.segments() if segment.label not in spared]
+        stored = [path for segment in older for path in self._log.partitions(segment).values()]
+        return [path for path in stored if path not in live]
 
     def _append(self, rows: DataFrame, label: str | None, keep_empty: bool = False) -> None:
         numbered = rows.withColumn("_segment", F.lit(next_number(self._log.segments())))
         self._log.append(numbered, label, keep_empty)
 
-    def _live_segments(self, before: str | None = None) -> list[Segment]:
-        live = []
+    def _live(
+        self, before: str | None = None, partitions: Collection[str] | None = None
+    ) -> dict[str, list[str]]:
+        """The folders that make up each partition."""
+        live: dict[str, list[str]] = {}
         for segment in self._log.segments(before):
-            live = [segment] if segment.label.startswith(_SNAPSHOT) else [*live, segment]
-        return live
-
-    def _current(self, before: str | None = None) -> DataFrame:
-        segments = self._live_segments(before)
-        if len(segments) <= 1:
-            return self._log.read(segments)
-        if not self._is_large(segments[:1]):
-            return self._last_rows(self._log.read(segments))
-        later = self._log.read(segments[1:])
-        touched, untouched = sieve(self._log.read(segments[:1]), later.select(*self.keys))
-        return untouched.unionByName(self._last_rows(touched.unionByName(later)))
+            if segment.label.startswith(_SNAPSHOT):
+                live.clear()
+            for name, path in self._log.partitions(segment).items():
+                live[name] = [*live.get(name, []), path] if _is_upsert(segment) else [path]
+        return {name: live[name] for name in live if partitions is None or name in partitions}
+
+    def _current(self, live: dict[str, list[str]]) -> DataFrame:
+        """Each key's last row. Partitions that consist of one write stay out of the shuffle."""
+        settled = [paths[0] for paths in live.values() if len(paths) == 1]
+        layered = [path for paths in live.values() if len(paths) > 1 for path in paths]
+        if not layered:
+            return self._log.scan(*settled)
+        resolved = self._last_rows(self._log.scan(*layered))
+        return resolved.union(self._log.scan(*settled)) if settled else resolved
 
     def _last_rows(self, rows: DataFrame) -> DataFrame:
         order = ["version", "_segment"] if "version" in self.schema.names else ["_segment"]
         return latest(rows, self.keys, order)
 
-    def _is_large(self, segments: Sequence[Segment]) -> bool:
-        limit = self._log.spark.conf.get(LARGE_TABLE_SETTING, str(DEFAULT_LARGE_TABLE_BYTES))
-        return self._log.size(segments) > int(limit)
+
+def _is_upsert(segment: Segment) -> bool:
+    return not segment.label.startswith((_SNAPSHOT, _FOLD))

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenderlake.sinks.files import Folder
 
+_PART = "part"
+
 
 class Segment(NamedTuple):
     """The subfolder that one write made: its place in the log, and the label of that write."""
@@ -33,14 +35,19 @@ class Log:
 
     A segment appears by renaming a finished draft, so a stopped write leaves nothing visible. A
     write whose label is already in the log is skipped; jobs label their writes after the batch,
-    which makes replaying a batch harmless.
+    which makes replaying a batch harmless. With a `partition`, which must give letters, digits and
+    dashes only, a segment has one subfolder for each of its values.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partition: Column | None = None
+    ):
         self.spark = spark
         self.schema = schema
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self._partition = partition
+        self._listed: dict[Segment, dict[str, str]] = {}
 
     def segments(self, before: str | None = None) -> list[Segment]:
         """The published segments, oldest first; only those `before` a label if it is there."""
@@ -48,17 +55,30 @@ class Log:
         segments = (Segment(int(number), label) for number, _, label in parts if number.isdigit())
         return list(takewhile(lambda segment: segment.label != before, segments))
 
-    def append(self, rows: DataFrame, label: str | None = None, keep_empty: bool = False) -> bool:
+    def partitions(self, segment: Segment) -> dict[str, str]:
+        """The folder of each partition of a segment. Without partitions, it is one named ""."""
+        folder = f"{self.path}/{segment.name}"
+        if self._partition is None:
+            return {"": folder}
+        if segment not in self._listed:
+            entries = [name for name in self._folder.names(segment.name) if "=" in name]
+            self._listed[segment] = {name.split("=")[1]: f"{folder}/{name}" for name in entries}
+        return self._listed[segment]
+
+    def append(
+        self, rows: DataFrame, label: str | None = None, keep_empty: bool = False, **options
+    ) -> bool:
         """Add `rows`, fitted to the schema by column name, and tell whether that made a segment.
 
         It does not if the label was used before, nor, without `keep_empty`, if there are no rows.
+        `options` are those of a Parquet writer.
         """
         segments = self.segments()
         if any(segment.label == label for segment in segments):
             return False
         with self._folder.draft() as draft:
-            rows.to(self.schema).write.parquet(draft)
-            if not keep_empty and self._scan(draft).isEmpty():
+            self._writer(rows.to(self.schema)).options(**options).parquet(draft)
+            if not keep_empty and self._is_empty(draft):
                 return False
             self._folder.publish(draft, Segment(next_number(segments), label or new_label()).name)
         return True
@@ -66,17 +86,13 @@ class Log:
     def read(self, segments: Sequence[Segment] | None = None) -> DataFrame:
         """The rows of `segments`, by default of all that are published now."""
         segments = self.segments() if segments is None else segments
-        return self._scan(*[f"{self.path}/{segment.name}" for segment in segments])
-
-    def size(self, segments: Sequence[Segment]) -> int:
-        """The number of bytes in `segments`."""
-        return sum(self._folder.size(segment.name) for segment in segments)
+        return self.scan(*[path for one in segments for path in self.partitions(one).values()])
 
-    def written_by(self, label: str) -> DataFrame:
-        """The rows of the write with this label."""
-        return self.read([segment for segment in self.segments() if segment.label == label])
+    def written_by(self, *labels: str) -> DataFrame:
+        """The rows of the writes with these labels."""
+        return self.read([segment for segment in self.segments() if segment.label in labels])
 
-    def stream(self, **options) -> DataFrame:
+    def stream_files(self, **options) -> DataFrame:
         """The log as a stream, from its first segment on. `options` are those of a file source."""
         reader = self.spark.readStream.schema(self.schema).options(**options)
         return reader.parquet(f"{self.path}/[0-9]*")
@@ -87,11 +103,26 @@ class Log:
         start = self.read(last).agg(F.max(column)).first()[0] + 1 if last else 0
         return F.monotonically_increasing_id() + start
 
-    def _scan(self, *paths: str) -> DataFrame:
+    def scan(self, *paths: str) -> DataFrame:
+        """The rows in some of the log's folders."""
         if not paths:
             return self.spark.range(0).to(self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self._partition is None:
+            return rows.write
+        # Rebalancing gives a partition as few files as its size allows, and splits a large one.
+        regrouped = rows.withColumn(_PART, self._partition).hint("rebalance", F.col(_PART))
+        return regrouped.write.partitionBy(_PART)
+
+    def _is_empty(self, draft: str) -> bool:
+        """Spark writes at most one file without rows, so only a lone file needs a look."""
+        names = self._folder.names(draft.removeprefix(self.path))
+        entries = [name for name in names if not name.startswith(("_", "."))]
+        is_lone_file = len(entries) == 1 and self._partition is None
+        return self.scan(draft).isEmpty() if is_lone_file else not entries
+
 
 def next_number(segments: Sequence[Segment]) -> int:
     """The number that the segment after these will get."""

@@ -1,25 +1,40 @@
 """Topics: keyed message logs between the stages, in a folder or on a Kafka cluster."""
 
 from collections.abc import Mapping
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from tenderlake.schemas import HEADERS, TOPIC_MESSAGE
+from tenderlake.schemas import TOPIC_HEADERS, TOPIC_MESSAGE
 from tenderlake.sinks.log import Log
 
 _HEADER_NAME = "tenderlake"
 _HEADER_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
+class BatchLimit(NamedTuple):
+    """How much one batch may hold: bytes of a folder topic, Kafka messages, or landed pages.
+
+    A drain still takes everything, but a failure costs only one batch.
+    """
+
+    bytes: int = 8 << 30
+    messages: int = 50_000_000
+    pages: int = 1_000_000
+
+
 class Topic(Protocol):
     """What the stages need of a topic."""
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         """Add messages that have a `msg_key`, `msg_value`, `msg_time` and any of the headers."""
 
-    def stream(self) -> DataFrame:
+    def read(self) -> DataFrame:
+        """All messages that the topic holds now."""
+
+    def stream(self, limit: BatchLimit | None = None) -> DataFrame:
         """All messages as a stream, from the earliest on."""
 
 
@@ -38,6 +53,10 @@ class FolderTopic(Log):
         }
         self.append(messages.withColumns(place), label)
 
+    def stream(self, limit: BatchLimit | None = None) -> DataFrame:
+        """All messages as a stream. Batches under a `limit` are whole files, in no fixed order."""
+        return self.stream_files(**{"maxBytesPerTrigger": limit.bytes} if limit else {})
+
 
 class KafkaTopic:
     """A Kafka topic, through Spark's connector, which must be on the class path.
@@ -60,9 +79,17 @@ class KafkaTopic:
         """Send the messages. Kafka has no use for the label."""
         to_kafka_records(messages).write.format("kafka").save(topic=self._name, **self._options)
 
-    def stream(self) -> DataFrame:
+    def read(self) -> DataFrame:
+        """All messages that the topic holds now."""
+        return self._load(self._spark.read)
+
+    def stream(self, limit: BatchLimit | None = None) -> DataFrame:
         """All messages as a stream, from the earliest on."""
-        reader = self._spark.readStream.format("kafka").options(
+        reader = self._spark.readStream
+        return self._load(reader.option("maxOffsetsPerTrigger", limit.messages) if limit else reader)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        reader = reader.format("kafka").options(
             subscribe=self._name,
             startingOffsets="earliest",
             includeHeaders=True,
@@ -75,7 +102,7 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages in the columns of Spark's Kafka sink. The headers travel as one JSON header."""
     header = F.struct(
         F.lit(_HEADER_NAME).alias("key"),
-        F.to_json(F.struct(*HEADERS.names), _HEADER_FORMAT).cast("binary").alias("value"),
+        F.to_json(F.struct(*TOPIC_HEADERS.names), _HEADER_FORMAT).cast("binary").alias("value"),
     )
     return messages.to(TOPIC_MESSAGE).select(
         F.col("msg_key").cast("binary").alias("key"),
@@ -87,7 +114,7 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as messages, with key and value read as UTF-8."""
     ours = F.get(F.filter("headers", lambda header: header["key"] == _HEADER_NAME), 0)
-    headers = F.from_json(ours["value"].cast("string"), HEADERS, _HEADER_FORMAT)
+    headers = F.from_json(ours["value"].cast("string"), TOPIC_HEADERS, _HEADER_FORMAT)
     return records.withColumn("headers", headers).select(
         F.col("partition").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),

@@ -6,11 +6,13 @@ from pyspark.sql.types import ArrayType
 
 from tenderlake.execution import spread
 from tenderlake.operators.parsing import with_parsed_json
-from tenderlake.schemas import ANY_JSON, FLAT_NOTICE, RAW_RECORD
-from tenderlake.sources.records import flat_fields
+from tenderlake.schemas import ANY_JSON, FLAT_NOTICE
+from tenderlake.sources.layouts import RAW_LAYOUT, Layout
 
 
-def read_record_files(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
+def read_record_files(
+    spark: SparkSession, path: str, whole_files: bool = False, layout: Layout = RAW_LAYOUT
+) -> DataFrame:
     """The flat fields of the raw records in UTF-8 files, under the declared schema.
 
     Each line holds one record or an array of records; with `whole_files`, each file does. Blank
@@ -18,15 +20,16 @@ def read_record_files(spark: SparkSession, path: str, whole_files: bool = False)
     """
     texts = spread(spark.read.text(path, wholetext=whole_files))
     lines = texts.where(F.col("value").rlike(r"[^ \t\r\n]"))
-    content = F.col("content")
-    batches = with_parsed_json(lines, F.col("value"), ANY_JSON, "content").withColumn(
+    content, record = F.col("content"), layout.schema()
+    parsed = with_parsed_json(lines, F.col("value"), ANY_JSON, "content", layout.allow_nan)
+    batches = parsed.withColumn(
         "records",
-        F.coalesce(content.try_cast(ArrayType(RAW_RECORD)), F.array(content.try_cast(RAW_RECORD))),
+        F.coalesce(content.try_cast(ArrayType(record)), F.array(content.try_cast(record))),
     )
     is_corrupt = F.exists("records", F.isnull)
     records = batches.select(
         F.when(is_corrupt, F.col("value")).alias("corrupt_text"),
         F.when(is_corrupt, F.array(F.lit(None))).otherwise(F.col("records")).alias("records"),
     ).withColumn("record", F.explode("records"))
-    flat = records.withColumns(flat_fields(F.col("record")))
+    flat = records.withColumns(layout.flat_fields(F.col("record")))
     return flat.select(*FLAT_NOTICE.names, "corrupt_text")

@@ -13,16 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenderlake.functions.json_values import only_string, read_as
-from tenderlake.operators.parsing import with_parsed_json
+from tenderlake.operators.parsing import guard_numbers, is_guarded_number, with_parsed_json
 from tenderlake.operators.versions import latest, version_of
 from tenderlake.schemas import ANY_JSON, KEY, RAW_KEY, STAMPED_NOTICE, TRANSFORMED_RECORD
-from tenderlake.sources.records import (
-    ALL_FIELDS,
-    accepted,
-    flat_fields,
-    record_schema,
-    rejection_reason,
-)
+from tenderlake.sources.layouts import ALL_FIELDS, FLAT_LAYOUT, RAW_LAYOUT, Layout
+from tenderlake.sources.records import accepted
 
 _SILVER_FIELDS = tuple(STAMPED_NOTICE.names)
 
@@ -32,12 +27,14 @@ def decode_raw(messages: DataFrame, fields: Collection[str] = ALL_FIELDS) -> Dat
     return decode_raw_values(messages, fields).withColumn("version", message_version())
 
 
-def decode_raw_values(rows: DataFrame, fields: Collection[str] = ALL_FIELDS) -> DataFrame:
+def decode_raw_values(
+    rows: DataFrame, fields: Collection[str] = ALL_FIELDS, layout: Layout = RAW_LAYOUT
+) -> DataFrame:
     """Decode the raw records in any rows' `msg_value`. The untyped fields stay in `record`."""
-    wanted, record = {KEY, *fields}, F.col("record")
-    parsed = with_parsed_json(rows, F.col("msg_value"), record_schema(wanted), "record")
-    reason = rejection_reason(record, RAW_KEY)
-    return parsed.withColumns(flat_fields(record, wanted) | {"reason": reason})
+    record, schema = F.col("record"), layout.schema(fields)
+    parsed = with_parsed_json(rows, F.col("msg_value"), schema, "record", layout.allow_nan)
+    reason = layout.rejection_reason(record)
+    return parsed.withColumns(layout.flat_fields(record, {KEY, *fields}) | {"reason": reason})
 
 
 def decode_transformed(messages: DataFrame, fields: Collection[str] = _SILVER_FIELDS) -> DataFrame:
@@ -47,13 +44,17 @@ def decode_transformed(messages: DataFrame, fields: Collection[str] = _SILVER_FI
     record = F.col("record")
     columns = {name: read_as(record[name], STAMPED_NOTICE[name].dataType) for name in schema.names}
     return parsed.withColumns(
-        columns | {"reason": rejection_reason(record, KEY), "version": message_version()}
+        columns | {"reason": FLAT_LAYOUT.rejection_reason(record), "version": message_version()}
     )
 
 
-def message_version() -> Column:
-    """The version handed on by an earlier stage, or else the message's own time and place."""
-    return F.coalesce("version", version_of("msg_time", "msg_partition", "msg_offset"))
+def message_version(precedence: int = 0) -> Column:
+    """The version handed on by an earlier stage, or else the message's own time and place.
+
+    Between equal times, the `precedence` of the message's source counts before its partition.
+    """
+    source_id = F.col("msg_partition").cast("bigint") + precedence * 2**32
+    return F.coalesce("version", version_of("msg_time", source_id, "msg_offset"))
 
 
 def without_valid_payloads(decoded: DataFrame) -> DataFrame:
@@ -69,10 +70,11 @@ def last_valid(decoded: DataFrame) -> DataFrame:
 
 def raw_patches(messages: DataFrame) -> DataFrame:
     """The valid raw messages as patches: control number, `version` and the whole `content`."""
-    parsed = with_parsed_json(messages, F.col("msg_value"), ANY_JSON, "content")
+    guarded = messages.withColumn("msg_value", guard_numbers(F.col("msg_value")))
+    parsed = with_parsed_json(guarded, F.col("msg_value"), ANY_JSON, "content")
     key = only_string(F.try_variant_get("content", f"$.{RAW_KEY}", "variant"))
     patches = parsed.select(key.alias(KEY), message_version().alias("version"), "content")
-    return patches.where(F.col(KEY) != "")
+    return patches.where((F.col(KEY) != "") & ~is_guarded_number(F.col(KEY)))
 
 
 def status_updates(messages: DataFrame) -> DataFrame:

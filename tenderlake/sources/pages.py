@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.functions.json_values import as_elements
-from tenderlake.operators.parsing import with_parsed_json
+from tenderlake.operators.parsing import guard_numbers, with_parsed_json
 from tenderlake.operators.versions import version_of
-from tenderlake.schemas import ENVELOPE, KEY, PAGE_SIZE, RAW_KEY
-from tenderlake.sources.records import ALL_FIELDS, flat_fields, record_schema, rejection_reason
+from tenderlake.schemas import ENVELOPE, KEY, PAGE_SIZE
+from tenderlake.sources.layouts import ALL_FIELDS, RAW_LAYOUT, Layout
 
 HTTP_OK = 200
 HTTP_NO_CONTENT = 204
@@ -20,23 +20,31 @@ def pages_needed(records: Column, page_size: int = PAGE_SIZE) -> Column:
     return F.ceil(records / page_size).cast("int")
 
 
-def with_envelope(pages: DataFrame) -> DataFrame:
+def with_envelope(
+    pages: DataFrame, allow_nan: bool = False, keep_numbers: bool = False
+) -> DataFrame:
     """Add the `envelope` of each usable page, and the `items` of its data array if it has one.
 
     A page is usable if it was answered with status 200 and its body is exactly one JSON object.
     """
     body = F.when(F.col("http_status") == HTTP_OK, F.col("body_text"))
-    parsed = with_parsed_json(pages, body, ENVELOPE, "envelope")
-    return parsed.withColumn("items", as_elements(F.col("envelope.data")))
+    bodies = pages.withColumn("body", guard_numbers(body) if keep_numbers else body)
+    parsed = with_parsed_json(bodies, F.col("body"), ENVELOPE, "envelope", allow_nan)
+    return parsed.drop("body").withColumn("items", as_elements(F.col("envelope.data")))
 
 
-def page_items(pages: DataFrame, fields: Collection[str] = ALL_FIELDS) -> DataFrame:
+def page_items(
+    pages: DataFrame,
+    fields: Collection[str] = ALL_FIELDS,
+    layout: Layout = RAW_LAYOUT,
+    keep_numbers: bool = False,
+) -> DataFrame:
     """One row per element of a page's data array, and one per page that could not be used.
 
     An element has its `item_position` from 1, its whole `content`, a `version`, and, if it is an
     object, the `record`, its control number and the other flat `fields` asked for. `reason` says
     why a row cannot be ingested. Only unusable pages keep their `body_text`. The answer to an
-    empty search gives no row.
+    empty search gives no row. With `keep_numbers`, `content` is meant for `original_json`.
     """
     wanted, status, record = {KEY, *fields}, F.col("http_status"), F.col("record")
     page_problem = (
@@ -46,18 +54,18 @@ def page_items(pages: DataFrame, fields: Collection[str] = ALL_FIELDS) -> DataFr
         .otherwise("failed_fetch")
     )
     return (
-        with_envelope(pages)
+        with_envelope(pages, layout.allow_nan, keep_numbers)
         .withColumn("reason", page_problem)
         .withColumn("body_text", F.when(F.col("reason").isNotNull(), F.col("body_text")))
         .select(*pages.columns, "reason", F.posexplode_outer("items").alias("index", "content"))
         .where(F.col("index").isNotNull() | F.col("reason").isNotNull())
         .withColumn("item_position", F.col("index") + 1)
-        .withColumn("record", F.col("content").try_cast(record_schema(wanted)))
+        .withColumn("record", F.col("content").try_cast(layout.schema(wanted)))
         .drop("index")
         .withColumns(
-            flat_fields(record, wanted)
+            layout.flat_fields(record, wanted)
             | {
-                "reason": F.coalesce("reason", rejection_reason(record, RAW_KEY)),
+                "reason": F.coalesce("reason", layout.rejection_reason(record)),
                 "version": version_of("fetched_at", "fetch_id", "item_position"),
             }
         )

@@ -1,42 +1,14 @@
-"""The flat fields of a raw JSON record, wherever the record came from."""
+"""Decoded raw records: telling the usable ones from the others, and decoding stored ones."""
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tenderlake.functions.json_values import only_string, read_as
 from tenderlake.functions.text import is_filled
 from tenderlake.operators.parsing import with_parsed_json
-from tenderlake.schemas import FLAT_NOTICE, KEY, NOTICE_FIELDS, RAW_RECORD
-
-ALL_FIELDS = tuple(FLAT_NOTICE.names)
-
-
-def record_schema(fields: Collection[str]) -> StructType:
-    """The part of the declared raw schema that holds these flat fields."""
-    names = {field.json_path.split(".")[0] for field in NOTICE_FIELDS if field.name in fields}
-    return StructType([field for field in RAW_RECORD if field.name in names])
-
-
-def flat_fields(record: Column, fields: Collection[str] = ALL_FIELDS) -> dict[str, Column]:
-    """The typed `fields` of a parsed raw record, by name. Absent and unfit ones are null."""
-    columns = {}
-    for field in NOTICE_FIELDS:
-        if field.name in fields:
-            name, _, child = field.json_path.partition(".")
-            value = record[name]
-            if child:
-                value = F.try_variant_get(value, f"$.{child}", "variant")
-            columns[field.name] = read_as(value, field.kind)
-    return columns
-
-
-def rejection_reason(record: Column, key_field: str) -> Column:
-    """`malformed` for what is no JSON object, `missing_key` without a non-empty string as key."""
-    has_key = only_string(record[key_field]) != ""
-    return F.when(record.isNull(), "malformed").when(has_key, None).otherwise("missing_key")
+from tenderlake.schemas import KEY
+from tenderlake.sources.layouts import ALL_FIELDS, RAW_LAYOUT, Layout
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -49,13 +21,15 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull())
 
 
-def decode_documents(documents: DataFrame, fields: Collection[str] = ALL_FIELDS) -> DataFrame:
+def decode_documents(
+    documents: DataFrame, fields: Collection[str] = ALL_FIELDS, layout: Layout = RAW_LAYOUT
+) -> DataFrame:
     """Stored documents with their flat `fields` and a rejection `reason`.
 
     The control number is the one the document is stored under, whatever the document says.
     """
     record = F.col("record")
-    parsed = with_parsed_json(documents, F.col("doc"), record_schema({KEY, *fields}), "record")
+    parsed = with_parsed_json(documents, F.col("doc"), layout.schema(fields), "record")
     reason = F.when(record.isNull(), "malformed").when(~is_filled(KEY), "missing_key")
-    columns = flat_fields(record, set(fields) - {KEY}) | {"reason": reason}
+    columns = layout.flat_fields(record, set(fields) - {KEY}) | {"reason": reason}
     return parsed.withColumns(columns).drop("record")

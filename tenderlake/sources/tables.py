@@ -28,8 +28,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None
+) -> DataFrame:
     """An input table as a stream, which also delivers files added to it later."""
     # A file stream takes a folder or a pattern; the braces let a single file pass as a pattern.
     pattern = table_path(data_dir, "{" + name + "}")
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(pattern)
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**limit).parquet(pattern)

@@ -35,7 +35,7 @@ def watch_recoveries(
     letters its events could concern, so it does not matter which stream is ahead. The `letters`
     are by default the lake's own.
     """
-    letters = lake.dead_letters.stream() if letters is None else letters
+    letters = lake.dead_letters.stream_files() if letters is None else letters
     events = lake.log("recovery_events", _EVENT)
     recoveries = lake.table("recoveries", RECOVERY, "letter_id")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.lake import Lake
-from tenderlake.operators.joins import sieve, span_of
+from tenderlake.operators.joins import span_of
 from tenderlake.operators.merge import unmatched_rows
 from tenderlake.operators.versions import earliest
 from tenderlake.sinks.topics import FolderTopic
@@ -37,8 +37,7 @@ def drop_redeliveries(lake: Lake, messages: DataFrame) -> FolderTopic:
     def pass_on(batch: Batch) -> None:
         firsts = earliest(batch.rows, _SAME_MESSAGE, ["msg_offset"])
         nearby = output.read().where(F.col("msg_time").between(*span_of(batch.rows, "msg_time")))
-        seen, _ = sieve(nearby, batch.rows.select("msg_partition", "msg_time"))
-        output.append(unmatched_rows(firsts, seen, _SAME_MESSAGE), batch.label)
+        output.append(unmatched_rows(firsts, nearby, _SAME_MESSAGE), batch.label)
 
     drain(messages, lake.position("deduplicated"), pass_on)
     return output

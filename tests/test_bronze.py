@@ -5,8 +5,11 @@ from datetime import date
 
 import pytest
 
+from tenderlake.functions.json_values import json_type
+from tenderlake.operators.documents import document_fields
 from tenderlake.plans.bronze import run_bronze
 from tenderlake.schemas import DOCUMENT, KEY
+from tenderlake.sources.messages import decode_raw
 from tests.building import Outage, fail, files_under, frame, page, pages, raw, rows_of
 
 
@@ -28,6 +31,20 @@ def test_records_patch_documents_field_by_field_in_order(spark, lake):
     assert [json.loads(row[2]) for row in published] == [first, raw("b"), second, third]
 
 
+def test_values_keep_their_json_types_in_documents_and_messages(spark, lake):
+    fields = {"situacaoCompraId": "1.0", "huge": "1e999", "long": "9" * 50, "list": '[-0.00,"1.0 ,"]'}
+    text = ",".join(f'"{name}": {value} ' for name, value in fields.items())
+    run_bronze(lake, pages(spark, page(1, f'{{"data": [{{"numeroControle": "a", {text}}}]}}')))
+    assert rows_of(decode_raw(lake.raw_topic.read()), "situacao_id") == [(None,)]
+
+    later = [page(2, [{"numeroControle": "a"}, {"numeroControle": 1.0}]), page(3, '{"data": [01.0]}')]
+    run_bronze(lake, pages(spark, *later))
+    stored = document_fields(lake.bronze.read())
+    assert dict(rows_of(stored, "field_name", "field_json")) == fields | {"numeroControle": '"a"'}
+    assert stored.where(json_type(stored.field_value) == "number").count() == 3
+    assert rows_of(lake.quarantined_pages.read(), "reason") == [("malformed_page",), ("missing_key",)]
+
+
 def test_an_older_day_ingested_later_only_adds_fields(spark, lake):
     old, new = raw("a", "Divulgada", observacao="x"), raw("a", "Anulada")
     landed = pages(spark, page(1, [old], day="20260509"), page(2, [new], day="20260510"))

@@ -1,16 +1,24 @@
 import json
-from functools import partial
 from pathlib import Path
 
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from tenderlake.cli import main
 from tenderlake.operators.gold import BY_MONTH, BY_STATUS
-from tenderlake.plans.monthly import add_to_monthly_series
+from tenderlake.plans.gold import add_to_monthly_series
 from tenderlake.schemas import KEY
-from tenderlake.sources.api import SearchApi
 from tenderlake.sources.tables import table_path
-from tests.building import message, messages, page, raw, record, records, rows_of, write_tables
+from tests.building import (
+    message,
+    messages,
+    page,
+    pages,
+    raw,
+    record,
+    records,
+    rows_of,
+    write_tables,
+)
 
 CELL = ("periodo_inicio", "situacao_nome", "total_contratacoes")
 
@@ -36,16 +44,14 @@ def test_the_command_line_writes_a_query_result(spark, tmp_path):
     assert rows_of(spark.read.parquet(output)) == [(1, "a", "Compras")]
 
 
-def test_a_day_goes_from_the_source_to_a_report(spark, lake, tmp_path, monkeypatch):
-    body = json.dumps({"data": [raw("a"), raw("b")], "totalPaginas": 1, "totalRegistros": 2})
-    source = partial(SearchApi, pause_seconds=0, get=lambda url: (200, body))
-    monkeypatch.setattr("tenderlake.cli.SearchApi", source)
+def test_a_day_goes_from_landed_pages_to_a_report(spark, lake, tmp_path, capsys):
+    lake.landed_pages.append(pages(spark, page(1, [raw("a"), raw("b")])))
     day = ["--lake", lake.root, "--ano", "2026", "--mes", "5", "--dia", "10"]
     output = str(tmp_path / "report")
 
-    main(["land", *day, "--url", "https://source.example/search", "--run-id", "1"])
     main(["bronze", *day])
-    main(["silver", "--lake", lake.root])
+    main(["silver", "--lake", lake.root, "--counts"])
+    assert capsys.readouterr().out == "contratacoes_processadas: 2 inserted, 0 updated\n"
     main(["gold", "--lake", lake.root])
     main(["report", "gold_situacao", "--lake", lake.root, "--output", output])
     assert rows_of(spark.read.parquet(output), *CELL) == [("20260510", "Divulgada", 2)]
@@ -95,3 +101,9 @@ def test_a_mirror_hands_the_connector_the_rows_and_their_key(spark, lake, tmp_pa
     assert (options["collection"], options["idfieldlist"]) == ("gold_por_mes", "uf,ano,mes")
     assert (document["uf"], document["valor_total"]) == (None, 100.0)
     assert isinstance(document["data_atualizacao"], str)
+
+    received.write_text("")
+    add_to_monthly_series(lake, records(spark, record(2, "b", uf="BA")))
+    for _ in range(2):
+        main(["mirror", "gold_por_mes", "--lake", lake.root, "--database", "reports"])
+    assert json.loads(received.read_text())[1]["uf"] == "BA"

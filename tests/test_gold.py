@@ -6,8 +6,7 @@ from tenderlake.operators.gold import BY_MONTH, BY_SECTOR, BY_STATE, BY_STATUS,
 from tenderlake.operators.notices import current_notices
 from tenderlake.operators.periods import collection_day, resolve_windows
 from tenderlake.plans.backfill import backfill, store_as_first_collected
-from tenderlake.plans.gold import run_gold, store_period, stored_cells
-from tenderlake.plans.monthly import add_to_monthly_series
+from tenderlake.plans.gold import add_to_monthly_series, run_gold, store_period, stored_cells
 from tenderlake.schemas import AGENCY, KEY, RUN_REQUEST, VALUE
 from tests.building import (
     Outage,
@@ -103,7 +102,7 @@ def test_the_monthly_series_rewrites_only_touched_cells_and_can_be_repeated(spar
 def test_a_monthly_refresh_that_was_stopped_is_finished_by_the_next(spark, lake, monkeypatch):
     landed = records(spark, record(1, "a"))
     with monkeypatch.context() as outage, pytest.raises(Outage):
-        outage.setattr(lake.monthly_moves, "append", fail)
+        outage.setattr(lake.monthly_shares, "upsert", fail)
         add_to_monthly_series(lake, landed)
     add_to_monthly_series(lake, landed)
     assert rows_of(lake.gold(BY_MONTH).read(), *FIGURES) == [("SP", 1, 100.0, 1)]

@@ -14,7 +14,6 @@ from tenderlake.operators.gold import TARGETS
 from tenderlake.operators.skew import HOT_ROWS_SETTING
 from tenderlake.queries.catalog import all_queries
 from tenderlake.queries.statements import statements
-from tenderlake.sinks.keyed_table import LARGE_TABLE_SETTING
 from tests.comparing import assert_same_result, run_sql
 
 QUERIES, STATEMENTS = all_queries(), statements()
@@ -50,7 +49,6 @@ def on_ordinary(request, spark, small_tables):
 def on_odd(request, spark, odd_tables):
     skewed = spark.newSession()
     skewed.conf.set(HOT_ROWS_SETTING, "3")
-    skewed.conf.set(LARGE_TABLE_SETTING, "0")
     yield from comparisons(request, skewed, odd_tables)
 
 

@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from tenderlake.lake import SILVER
 from tenderlake.plans.dead_letters import replay_dead_letters, split_messages
 from tenderlake.plans.silver import load_landed_records, rebuild_silver, run_silver
 from tenderlake.reports.agencies import agency_profiles
@@ -26,7 +27,8 @@ from tests.building import (
 
 def feed(lake, *rows: dict) -> int:
     lake.raw_topic.append(messages(lake.spark, *rows))
-    return run_silver(lake)
+    run_silver(lake)
+    return lake.silver.count()
 
 
 def statuses(lake) -> dict:
@@ -65,7 +67,7 @@ def test_bad_messages_are_quarantined_and_an_idle_run_writes_nothing(lake):
         ("{}", "silver", "missing_key"),
     ]
     written = files_under(lake.root)
-    assert run_silver(lake) == 1
+    assert dict(run_silver(lake)) == {SILVER: (0, 0)}
     assert files_under(lake.root) == written
 
 

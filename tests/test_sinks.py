@@ -1,32 +1,30 @@
 import json
-from collections.abc import Iterator
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenderlake.operators.merge import DuplicateKeyError
 from tenderlake.sinks.encoding import encode_landed_records, json_safe
-from tenderlake.sinks.keyed_table import DEFAULT_LARGE_TABLE_BYTES, LARGE_TABLE_SETTING, KeyedTable
+from tenderlake.sinks.keyed_table import KeyedTable
 from tenderlake.sinks.topics import from_kafka_records, to_kafka_records
 from tests.building import at, files_under, frame, message, messages, record, records, rows_of
 
 ROW = "k string, a int, b int"
 
 
-@pytest.fixture(params=[DEFAULT_LARGE_TABLE_BYTES, 0], ids=["small", "large"])
-def either_size(request, spark) -> Iterator[None]:
-    """Run a test once as it is, and once with every table counting as large."""
-    spark.conf.set(LARGE_TABLE_SETTING, request.param)
-    yield
-    spark.conf.unset(LARGE_TABLE_SETTING)
+@pytest.fixture(params=[False, True], ids=["whole", "partitioned"])
+def partition(request, spark) -> Column | None:
+    """Run a test once on a plain table, and once on one with a partition for each key."""
+    return F.coalesce("k", F.lit("none")) if request.param else None
 
 
 @pytest.fixture
-def table(spark, tmp_path, either_size) -> KeyedTable:
-    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(ROW), ["k"], max_segments=3)
+def table(spark, tmp_path, partition) -> KeyedTable:
+    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(ROW), ["k"], partition, 3)
     table.upsert(frame(spark, ROW, [("x", 1, 1), ("y", 2, 2), (None, 3, 3)]), "first")
     return table
 
@@ -86,9 +84,9 @@ def test_a_table_can_be_replaced_by_nothing(spark, table):
     assert table.count() == 0
 
 
-def test_the_highest_version_wins_in_any_order(spark, tmp_path, either_size):
+def test_the_highest_version_wins_in_any_order(spark, tmp_path, partition):
     schema = StructType.fromDDL("k string, a int, version int")
-    table = KeyedTable(spark, str(tmp_path), schema, ["k"])
+    table = KeyedTable(spark, str(tmp_path), schema, ["k"], partition)
     table.upsert(frame(spark, schema, [("x", 1, 5), ("y", 1, 5)]))
     label = table.merge(frame(spark, schema, [("x", 2, 4), ("y", 2, 6)]))
     assert rows_of(table.read(), "k", "a") == [("x", 1), ("y", 2)]

@@ -41,6 +41,10 @@ MALFORMED = [
     f"{OBJECT},null",
     f"{OBJECT}]",
     f'{OBJECT}],"more":[1',
+    f'{OBJECT},null],"x":[1',
+    f'{OBJECT},null],"frame_end":true}} junk',
+    f'{OBJECT},{{}}]}} junk',
+    f'{{}}],"framed":[{{}},{OBJECT}',
     "{'numeroControle': 'a'}",
     '{"numeroControle": "a",}',
     '{"numeroControle": "a", "anoCompra": NaN}',
@@ -125,6 +129,14 @@ def test_old_producers_nan_and_float_years_become_nulls_and_integers(spark):
     ]
 
 
+def test_no_bare_word_but_nan_stands_for_a_number(spark):
+    words = ["NaN", "[NaN, NaN]", '"Infinity"', "Infinity", "-Infinity", "-INF", "-NaN", "NaNa"]
+    texts = [f'{{"x": "\\" NaN", "{KEY}": "NaN", "y": {word}}}' for word in words]
+    decoded = decode_transformed(messages(spark, *map(message, range(len(texts)), texts)))
+    outcomes = [row[1:] for row in rows_of(decoded, "msg_offset", KEY, "reason")]
+    assert outcomes == [("NaN", None)] * 3 + [(None, "malformed")] * 5
+
+
 def test_a_null_status_is_an_update_but_an_absent_one_is_not(spark):
     topic = messages(
         spark,
