@@ -1,6 +1,7 @@
 """How jobs use the cluster: shared scratch space, caching and parallelism."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -9,13 +10,15 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-
 # Optional settings for a new session. They save time, and no job depends on them.
 SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_settings_lock = threading.Lock()
+_earlier_values: dict[tuple[int, str], list[str]] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names, which every executor can reach.
@@ -59,13 +62,19 @@ def written(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a session setting for a while."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+    """Change a session setting for a while. Threads may overlap; the last one out restores it."""
+    key = (id(spark), name)
+    with _settings_lock:
+        earlier = _earlier_values.setdefault(key, [])
+        earlier.append(spark.conf.get(name))
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        with _settings_lock:
+            spark.conf.set(name, earlier.pop())
+            if not earlier:
+                del _earlier_values[key]
 
 
 @contextmanager

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenderlake.functions.money import AMOUNT
-from tenderlake.operators.gold import BY_MONTH, TARGETS, Target
+from tenderlake.operators.gold import TARGETS, Target
 from tenderlake.schemas import (
     BIGINT,
     DEAD_LETTER,
@@ -150,9 +150,9 @@ class Lake:
     @cached_property
     def monthly_shares(self) -> KeyedTable:
         """Each agency's part of each monthly cell."""
-        schema = struct_of(uf=TEXT, ano=INT, mes=INT, cnpj_orgao=TEXT, notices=BIGINT, amount=AMOUNT)
-        keys = (*BY_MONTH.keys, "cnpj_orgao")
-        return self.table("monthly_shares", schema, *keys, partition=_purchase_year_partition())
+        key = struct_of(uf=TEXT, ano=INT, mes=INT, cnpj_orgao=TEXT)
+        schema = struct_of(key, notices=BIGINT, amount=AMOUNT)
+        return self.table("monthly_shares", schema, *key.names, partition=_purchase_year_partition())
 
     @cached_property
     def sector_rules(self) -> KeyedTable:

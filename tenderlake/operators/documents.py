@@ -68,7 +68,7 @@ def count_patches(stored: DataFrame, patches: DataFrame) -> tuple[int, int]:
 
 
 def _comparable(value: Column) -> Column:
-    """A digest that equal JSON values share. Variants sort names and settle how numbers are spelt."""
+    """A digest that equal JSON values share. Variants sort names and respell numbers."""
     text = F.to_json(F.try_parse_json(F.to_json(F.try_parse_json(original_json(value)))))
     plain_number = F.when(text.rlike(r"\A-?[0-9.]+E[0-9]+\z"), text.try_cast("decimal(38, 10)"))
     return F.md5(F.coalesce(F.to_json(plain_number.cast(ANY_JSON)), text))

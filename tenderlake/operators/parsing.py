@@ -18,7 +18,7 @@ _UP_TO_NAN = rf'\G((?:[^"N]++|{_STRING})*+)NaN'
 _UP_TO_LONE_SURROGATE = (
     r"\G((?:[^\\]++|\\u[dD][89abAB]..\\u[dD][c-fC-F]..|\\(?!u[dD][89a-fA-F]).)*+)\\u\p{XDigit}{4}"
 )
-# A number that a variant would not give back: one like 1.0, one with an exponent, or a very long one.
+# A number that a variant would not give back: like 1.0, with an exponent, or very long.
 _FRAGILE_NUMBER = (
     r"(?=-?[0-9]++\.0++(?![0-9])|[-.0-9]++[eE]|[-.0-9]{39})"
     r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?=\s*+[,}\]])"

@@ -120,7 +120,7 @@ def store_period(
 def store_history(lake: Lake, notices: DataFrame, targets: Sequence[Target] = TARGETS) -> None:
     """Count classified `notices`, each publication day being a period.
 
-    Raises `DuplicateKeyError`, before anything is written, if a notice would count twice in a table.
+    Raises `DuplicateKeyError`, before anything is written, if a notice would count twice.
     """
     with cached(with_period(notices.select(KEY, *MESSAGE_FIELDS), publication_day())) as dated:
         require_unique(dated, [KEY] if BY_MONTH in targets else [KEY, *PERIOD])

@@ -47,10 +47,11 @@ def _move_in_gold(lake: Lake, sectors: DataFrame) -> DataFrame:
     table.upsert(concerned.withColumns(corrected), label)
     refresh_periods(lake, table.partitions_written_by(label), label, [BY_SECTOR], zero_emptied=True)
 
+    enters = F.col("enters")
     both_ends = F.create_map(F.lit(True), sector, F.lit(False), "facts.ramo_mei")
     return (
         concerned.where(~sector.eqNullSafe(F.col("facts.ramo_mei")))
         .select(*PERIOD, "facts.uf", F.explode(both_ends).alias("enters", "ramo_mei"))
         .groupBy(*BY_SECTOR.keys)
-        .agg(F.count_if("enters").alias("moved_in"), F.count_if(~F.col("enters")).alias("moved_out"))
+        .agg(F.count_if(enters).alias("moved_in"), F.count_if(~enters).alias("moved_out"))
     )

@@ -116,4 +116,5 @@ def classified(lake: Lake, notices: DataFrame) -> DataFrame:
     if not lake.sector_rules.exists():
         return with_sector(notices)
     matched = classify_by_rules(notices, lake.sector_rules.read(), RULES_IN_FORCE)
-    return matched.drop("ramo_mei", "rule_set", "rule_id").withColumnRenamed("rule_label", "ramo_mei")
+    labelled = matched.withColumn("ramo_mei", F.col("rule_label"))
+    return labelled.drop("rule_set", "rule_label", "rule_id")

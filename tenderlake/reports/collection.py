@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlake.functions.dates import period_label, publication_day, utc_day
-from tenderlake.operators.joins import join_null_safe
+from tenderlake.operators.joins import broadcast_if_small, join_null_safe
 from tenderlake.operators.notices import LANDING_ORDER, current_notices, dated, sightings
 from tenderlake.operators.periods import accepted_windows
 from tenderlake.operators.skew import reduce_per_key
@@ -28,7 +28,8 @@ def answer_requests(
     )
     search = ("periodo_inicio", "uf_filter")
     total = F.zeroifnull("notices")
-    return join_null_safe(accepted_windows(requests), counts, search, "left").select(
+    windows = accepted_windows(requests)
+    return join_null_safe(windows, broadcast_if_small(counts), search, "left").select(
         "run_id",
         *search,
         total.alias("total_registros"),

@@ -162,7 +162,7 @@ class KeyedTable:
         return Upserted(*[counts.get(outcome, 0) for outcome in Upserted._fields])
 
     def superseded_paths(self) -> list[str]:
-        """The folders that are no longer read. The last upsert is spared, as a retry may need it."""
+        """The folders that are no longer read. The last upsert is spared for a retry."""
         live = {path for paths in self._live().values() for path in paths}
         spared = self.labels()[-1:]
         older = [segment for segment in self._log.segments() if segment.label not in spared]

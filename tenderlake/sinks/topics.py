@@ -55,7 +55,8 @@ class FolderTopic(Log):
 
     def stream(self, limit: BatchLimit | None = None) -> DataFrame:
         """All messages as a stream. Batches under a `limit` are whole files, in no fixed order."""
-        return self.stream_files(**{"maxBytesPerTrigger": limit.bytes} if limit else {})
+        options = {"maxBytesPerTrigger": limit.bytes} if limit else {}
+        return self.stream_files(**options)
 
 
 class KafkaTopic:
@@ -85,8 +86,8 @@ class KafkaTopic:
 
     def stream(self, limit: BatchLimit | None = None) -> DataFrame:
         """All messages as a stream, from the earliest on."""
-        reader = self._spark.readStream
-        return self._load(reader.option("maxOffsetsPerTrigger", limit.messages) if limit else reader)
+        options = {"maxOffsetsPerTrigger": limit.messages} if limit else {}
+        return self._load(self._spark.readStream.options(**options))
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         reader = reader.format("kafka").options(

@@ -32,17 +32,19 @@ def test_records_patch_documents_field_by_field_in_order(spark, lake):
 
 
 def test_values_keep_their_json_types_in_documents_and_messages(spark, lake):
-    fields = {"situacaoCompraId": "1.0", "huge": "1e999", "long": "9" * 50, "list": '[-0.00,"1.0 ,"]'}
+    fields = {"situacaoCompraId": "1.0", "huge": "1e999", "long": "9" * 50}
+    fields["list"] = '[-0.00,"1.0 ,"]'
     text = ",".join(f'"{name}": {value} ' for name, value in fields.items())
     run_bronze(lake, pages(spark, page(1, f'{{"data": [{{"numeroControle": "a", {text}}}]}}')))
     assert rows_of(decode_raw(lake.raw_topic.read()), "situacao_id") == [(None,)]
 
-    later = [page(2, [{"numeroControle": "a"}, {"numeroControle": 1.0}]), page(3, '{"data": [01.0]}')]
-    run_bronze(lake, pages(spark, *later))
+    later = page(2, [{"numeroControle": "a"}, {"numeroControle": 1.0}])
+    run_bronze(lake, pages(spark, later, page(3, '{"data": [01.0]}')))
     stored = document_fields(lake.bronze.read())
     assert dict(rows_of(stored, "field_name", "field_json")) == fields | {"numeroControle": '"a"'}
     assert stored.where(json_type(stored.field_value) == "number").count() == 3
-    assert rows_of(lake.quarantined_pages.read(), "reason") == [("malformed_page",), ("missing_key",)]
+    reasons = rows_of(lake.quarantined_pages.read(), "reason")
+    assert reasons == [("malformed_page",), ("missing_key",)]
 
 
 def test_an_older_day_ingested_later_only_adds_fields(spark, lake):

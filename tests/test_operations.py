@@ -113,9 +113,9 @@ def test_other_field_names_reach_gold_and_every_stage_reports_its_counts(spark,
     layout = Layout({KEY: "meta.long id", "uf": "place.state.code", "situacao_nome": "status"})
 
     def other(key: str, status: str, **more) -> dict:
-        return {"meta": {"long id": key}, "place": {"state": {"code": "AC"}}, "status": status} | more
+        return dict(meta={"long id": key}, place={"state": {"code": "AC"}}, status=status, **more)
 
-    first = page(1, [other("a", "open", n=1), other("a", "open", n=1.0), other("a", "open", n=None)])
+    first = page(1, [other("a", "open", n=number) for number in (1, 1.0, None)])
     second = page(2, [other("a", "shut"), other("b", "open"), raw("in the usual layout")])
     receipts = [
         run_day(lake, pages(spark, *landed), 2026, 5, 10, layout)
@@ -147,10 +147,12 @@ def test_a_failure_in_the_third_batch_costs_only_that_batch(spark, tmp_path, mon
     for offset, key in enumerate("abca"):
         lake.raw_topic.append(messages(spark, message(offset, raw(key, str(offset)))).coalesce(1))
     upsert = lake.silver.upsert
+
+    def fail_third(rows, label: str) -> None:
+        return fail() if label.endswith("-2") else upsert(rows, label)
+
     with monkeypatch.context() as outage, pytest.raises(Outage):
-        outage.setattr(
-            lake.silver, "upsert", lambda *write: fail() if write[1][-2:] == "-2" else upsert(*write)
-        )
+        outage.setattr(lake.silver, "upsert", fail_third)
         run_silver(lake)
     assert rows_of(lake.dead_letters.read(), "msg_value") == [(json.dumps(raw("c", "2")),)]
 
@@ -161,7 +163,8 @@ def test_a_failure_in_the_third_batch_costs_only_that_batch(spark, tmp_path, mon
 
 def test_a_parked_batch_blocks_its_stage_until_the_caller_moves_on(spark, lake, monkeypatch):
     parking = Parking(lake.topic("parked"))
-    lake.raw_topic.append(messages(spark, message(5, raw("a")), message(6, raw("b")), message(7, "{")))
+    batch = [message(5, raw("a")), message(6, raw("b")), message(7, "{cut")]
+    lake.raw_topic.append(messages(spark, *batch))
     with monkeypatch.context() as outage:
         outage.setattr(lake.silver, "upsert", fail)
         for _ in range(2):
