@@ -4,6 +4,8 @@ Each stage takes (spark, docs, sf_dir) and works on all that the stage before it
 last return the columns of `documents`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tenderlake.llm.pii_examples import annotated_examples
 from tenderlake.llm.quality_classifier import drop_low_quality, fit_quality_classifier, is_held_out
 from tenderlake.llm.tables import read_corpus_table
 from tenderlake.llm.tokens import Vocabulary
+from tenderlake.sinks.files import Folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +67,24 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Write each stage's result to a folder of its own, skipping those that are finished."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder for the results; name it again to resume a run")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    results = Folder(spark, args.output)
+    docs = read_corpus_table(spark, args.data_dir, "documents")
+    for name, stage in STAGES:
+        if name not in results.names():
+            with results.draft() as draft:
+                stage(spark, docs, args.data_dir).write.parquet(draft)
+                results.publish(draft, name)
+        docs = spark.read.parquet(f"{results.path}/{name}")
+
+
+if __name__ == "__main__":
+    main()

@@ -20,7 +20,7 @@ def hashed_words(texts: pa.Array) -> list[np.ndarray]:
 
 
 def occurrence_labelled(shingles: np.ndarray) -> np.ndarray:
-    """Hash each shingle together with how often it came before, which makes all of them distinct."""
+    """Hash each shingle together with how often it came before, which makes them distinct."""
     ordered = np.sort(shingles)
     labelled = shingles.copy()
     if (ordered[1:] == ordered[:-1]).any():

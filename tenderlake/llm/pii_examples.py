@@ -36,6 +36,8 @@ _IPS = ("{byte}.{byte}.{byte}.{byte}", "2001:db8:{hex}:{hex}:{hex}:{hex}:{hex}:{
 _ADDRESSES = ("{house} {name} {street}", "{house} {name} {name} {street}", "{house} rue {name}")
 _IBANS = ("DE00 #### #### #### #### ##", "GB00 ^^^^ #### #### #### ##", "ES00" + "#" * 20)
 _NAMES = ("{given} {name}", "{given} ^. {name}", "{given} {name}-{name}")
+_SERIALS = ("#" * 16, "#" * 13, "#" * 10, "#" * 6, "^^####")
+_NO_IPS = ("{byte}.{byte}.9##.{byte}", "3##.{byte}.{byte}.#")
 
 # Each kind with what may stand before it and its forms. The kind None is for look-alikes.
 FORMS = (
@@ -50,13 +52,13 @@ FORMS = (
     ("birth_date", ("born", "born on", "DOB:", "date of birth:", "geboren am", "né le"), _DATES),
     ("national_id", ("", "SSN", "SSN:", "number is"), ("###-##-####", "###.###.###-##")),
     ("iban", ("", "IBAN", "IBAN:", "account"), _IBANS),
-    (None, ("", "", "order", "serial:"), (*_CARDS, "#" * 16, "#" * 13, "#" * 10, "#" * 6, "^^####")),
+    (None, ("", "", "order", "serial:"), (*_CARDS, *_SERIALS)),
     (None, ("", "on", "due on", "updated:", "since", "am", "le"), _DATES),
     (None, ("", "Version", "version", "release"), ("#", "#.#", "#.#.#", "v#.##", "#.#.####.###")),
     (None, ("", "about", "in", "at"), ("19##", "{house}", "#,###", "$##.##", "##%", "1#:##")),
     (None, ("", "pages", "ISBN"), ("##-##", "###-###", "19##-20##", "978-#-###-#####-#")),
     (None, ("", "the", "in"), ("{house} {name}", "{house} {name} {name}", "{name} {house}")),
-    (None, ("", "build"), ("{byte}.{byte}.9##.{byte}", "3##.{byte}.{byte}.#", "@{word}", "{word}#")),
+    (None, ("", "build"), (*_NO_IPS, "@{word}", "{word}#")),
 )
 
 _SYLLABLES = "al an ber ca do el fer gar in jo ki lo ma ne or pe ri son ta ul vi win".split()

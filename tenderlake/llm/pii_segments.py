@@ -123,8 +123,8 @@ def _features(
 
     def whole(per_token: np.ndarray) -> np.ndarray:
         """A hash of the span's values in order, with the spacing between them."""
-        places = np.minimum(np.arange(len(tokens))[:, None] + np.arange(MAX_TOKENS), len(tokens) - 1)
-        sums = np.cumsum((per_token + spaced)[places] * _POWERS, axis=1)
+        places = np.arange(len(tokens))[:, None] + np.arange(MAX_TOKENS)
+        sums = np.cumsum((per_token + spaced).take(places, mode="clip") * _POWERS, axis=1)
         return sums[first, last - first] - spaced[first] * _POWERS[0]
 
     form = whole(outline)

@@ -1,4 +1,4 @@
-"""Each operator with its usual settings over the whole corpus in `data_dir`, as a compact report."""
+"""Each operator with its usual settings over the whole corpus in `data_dir`, as a report."""
 
 from pathlib import Path
 

@@ -27,8 +27,9 @@ CODE_WORDS = """
     network new node number object of offset on option org output package page parse path policy
     process product properties provider proxy public query queue read record remove request resource
     response result retry row schema search security server service session set settings size source
-    src start state static status store stream string system table task test text thread time timeout
-    to type update url user utf util validate value version view widget window with worker write xml
+    src start state static status store stream string system table task test text thread time
+    timeout to type update url user utf util validate value version view widget window with worker
+    write xml
 """.split()
 
 # Base 62, both forms of base 64, base 32, base 36 in both cases, letters, and hexadecimal.

@@ -16,7 +16,7 @@ _MIN_SIGHTINGS = 2
 
 
 class Candidates(NamedTuple):
-    """The segments of one sequence that may be entities, each with one hash per feature template."""
+    """The segments of a sequence that may be entities, each with a hash per feature template."""
 
     tokens: int
     starts: np.ndarray

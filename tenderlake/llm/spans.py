@@ -59,7 +59,7 @@ def beyond(known: Sequence[Span], spans: Sequence[Span]) -> list[Span]:
 
 
 def masked(text: str, spans: Iterable[Span]) -> str:
-    """The text with each span replaced by `<KIND>`. Overlapping spans share the first one's mask."""
+    """The text with each span replaced by `<KIND>`. Overlapping spans share the first mask."""
     parts, done = [], 0
     for kind, start, end in sorted(spans, key=lambda span: (span.start, -span.end)):
         if start >= done:

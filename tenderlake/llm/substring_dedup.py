@@ -124,11 +124,11 @@ def _cut_by_broadcast(
     def cut(texts: pa.Array, ids: pa.Array) -> Columns:
         automata = [SuffixAutomaton(*tables) for tables in shared.value]
         words = split_words(texts)
-        streams = (hashes.tolist() for hashes in np.split(words.hashes(), words.offsets[1:-1]))
-        spans = [
-            [] if row is None else [s for a in automata for s in a.maximal_spans(symbols, row, width)]
-            for row, symbols in zip(ids.to_pylist(), streams)
-        ]
+        streams = np.split(words.hashes(), words.offsets[1:-1])
+        spans: list[list[list[int]]] = [[] for _ in streams]
+        for found, row, hashes in zip(spans, ids.to_pylist(), streams):
+            for automaton in automata if row is not None else ():
+                found += automaton.maximal_spans(hashes.tolist(), row, width)
         return _cut(texts, spans)
 
     return with_text_columns(docs, text_col, cut, _RESULT, row_id)

@@ -27,7 +27,7 @@ class SuffixAutomaton(NamedTuple):
         return automaton
 
     def matching_statistics(self, symbols: Iterable[Hashable], before: int) -> Iterator[int]:
-        """Per symbol, the length of the longest match that ends there, with owners below `before`."""
+        """Per symbol, the longest match that ends there and has an owner below `before`."""
         edges, links, lengths, owners = self
         state = length = 0
         for symbol in symbols:
@@ -64,7 +64,8 @@ class SuffixAutomaton(NamedTuple):
             return new
         known = links[new] = edges[last][symbol]
         if lengths[known] > lengths[last] + 1:
-            part = self._add_state(dict(edges[known]), links[known], lengths[last] + 1, owners[known])
+            length = lengths[last] + 1
+            part = self._add_state(dict(edges[known]), links[known], length, owners[known])
             links[known] = links[new] = part
             while last >= 0 and edges[last].get(symbol) == known:
                 edges[last][symbol] = part

@@ -45,7 +45,8 @@ def by_hand(text: str) -> list[tuple]:
 
 
 def test_pattern_spans_equal_the_plain_patterns(spark, pii_model):
-    parts = ["a", "_", "@", ".", "b.c", "é📌", " ", "-", "+1", "(555)", "0", "255", "256", "1.2", "٣"]
+    parts = ["a", "_", "@", ".", "b.c", "é📌", " ", "-", "+1", "(555)", "0", "255", "256"]
+    parts += ["1.2", "٣"]
     parts += ["4111111111111111", "4111 1111", "10.0.0.1", "x@y.example", "+44 20 7946 0000", "\n"]
     draw = random.Random(1)
     texts = ["".join(draw.choices(parts, k=10)) for _ in range(1500)]

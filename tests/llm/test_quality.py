@@ -98,7 +98,8 @@ def test_the_gradient_equals_finite_differences():
 def test_junk_counts_wherever_it_stands_and_equal_texts_score_alike(spark, quality_network):
     good = prose(2000, seed=100)
     junk = prose(8000, seed=101).replace(" ", "### ")
-    scored = score_quality(documents(spark, [good, good + junk, junk + good, good]), quality_network)
+    docs = documents(spark, [good, good + junk, junk + good, good])
+    scored = score_quality(docs, quality_network)
     assert by_id(scored, "predicted") == [1, 0, 0, 1]
     scores = by_id(scored, "score")
     assert scores[0] == scores[3]

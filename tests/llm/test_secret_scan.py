@@ -15,7 +15,8 @@ HEX = "0123456789abcdef" * 2
 IDENTIFIERS = """
     internationalization getElementsByClassName AbstractSingletonProxyFactoryBean
     MAXIMUM_NUMBER_OF_RETRY_ATTEMPTS src/main/java/org/example/Widget state-of-the-art-performance
-    calculate_monthly_interest_rate Donaudampfschifffahrtsgesellschaft ConcurrentModificationException
+    calculate_monthly_interest_rate Donaudampfschifffahrtsgesellschaft
+    ConcurrentModificationException
     test_invoice_totals_2024_final usr/local/share/applications onBeforeUnloadListener
     ------------------------------ ______________________________ 12345678901234567890123
     electroencephalography background-color-transparent 2024-01-15/2024-02-15/2024-03-15
@@ -28,7 +29,8 @@ def spans_of(spark, model, texts) -> list[list[tuple]]:
 
 
 def by_hand(text: str) -> list[tuple]:
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "(password|passwd|secret|token|api_?key)"
+    assign = rf"""(?ai){names}["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     spans = [("assign", *m.span()) for m in re.finditer(assign, text) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]

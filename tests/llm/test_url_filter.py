@@ -19,7 +19,7 @@ def judged(spark, urls, rules, **settings) -> list[tuple]:
 
 def test_hosts_paths_and_precedence(spark):
     cases = {
-        "https://WWW.Example.ORG/es/a?b#c": ("www.example.org", "/es/a", "example.org/es/", "block"),
+        "https://M.Example.ORG/es/a?b#c": ("m.example.org", "/es/a", "example.org/es/", "block"),
         "http://example.org/en/1999": ("example.org", "/en/1999", "example.org/en/1", "block"),
         "http://example.org/en/2": ("example.org", "/en/2", "org/", "allow"),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
@@ -60,7 +60,8 @@ def test_colliding_prefixes_change_nothing(spark, monkeypatch, hot_keys, is_broa
 
 
 def test_odd_rules_and_no_rules(spark):
-    rules = [("block", "A.example", None), ("block", None, "/"), (None, "example", "/"), ("block", "")]
+    rules = [("block", "A.example", None), ("block", None, "/"), (None, "example", "/")]
+    rules += [("block", "", "/")]
     urls = ["http://a.example", "http://b.example/", "file:///etc"]
     verdicts = [row[2:] for row in judged(spark, urls, frame(spark, RULES, rules))]
     assert verdicts == [("a.example", "block"), (None, "allow"), (None, "allow")]
