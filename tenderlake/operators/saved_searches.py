@@ -91,15 +91,15 @@ def _through_index(offers: DataFrame, searches: DataFrame, market: Sequence[str]
 
 
 def _entries(piece_lengths: Sequence[int]) -> Column:
-    """Everything under which an offer is indexed."""
+    """Everything under which an offer is indexed. Without a value, it lies below all values."""
     text = F.coalesce("objeto_compra", F.lit(""))
     pieces = [F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}})).")) for n in piece_lengths]
-    value = _value_step(F.col(VALUE))
+    value = _value_step(F.coalesce(VALUE, F.lit(float("-inf"))))
     first, last = _time_step(F.col("first_seen")), _time_step(F.col("last_seen"))
     return F.array_distinct(
         F.concat(
             *[F.transform(some, lambda piece: F.xxhash64(piece)) for some in pieces],
-            F.when(F.col(VALUE).isNull(), F.array()).otherwise(_cells_of("value", value, value)),
+            _cells_of("value", value, value),
             _cells_of("time", first, last),
         )
     )
