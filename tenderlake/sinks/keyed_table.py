@@ -162,12 +162,20 @@ class KeyedTable:
         return Upserted(*[counts.get(outcome, 0) for outcome in Upserted._fields])
 
     def superseded_paths(self) -> list[str]:
-        """The folders that are no longer read. The last upsert is spared for a retry."""
+        """The folders that are no longer read, oldest first.
+
+        The last upsert is spared even if it was folded, because a retry of its batch needs it.
+        """
         live = {path for paths in self._live().values() for path in paths}
-        spared = self.labels()[-1:]
-        older = [segment for segment in self._log.segments() if segment.label not in spared]
-        stored = [path for segment in older for path in self._log.partitions(segment).values()]
-        return [path for path in stored if path not in live]
+        spared, superseded = self.labels()[-1:], []
+        for segment in self._log.segments()[:-1]:
+            if segment.label in spared:
+                continue
+            stored = self._log.partitions(segment).values()
+            unread = [path for path in stored if path not in live]
+            is_whole = len(unread) == len(stored)
+            superseded += [f"{self._log.path}/{segment.name}"] if is_whole else unread
+        return superseded
 
     def _append(self, rows: DataFrame, label: str | None, keep_empty: bool = False) -> None:
         numbered = rows.withColumn("_segment", F.lit(next_number(self._log.segments())))

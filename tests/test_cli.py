@@ -9,6 +9,7 @@ from tenderlake.plans.gold import add_to_monthly_series
 from tenderlake.schemas import KEY
 from tenderlake.sources.tables import table_path
 from tests.building import (
+    files_under,
     message,
     messages,
     page,
@@ -58,13 +59,16 @@ def test_a_day_goes_from_landed_pages_to_a_report(spark, lake, tmp_path, capsys)
 
 
 def test_compacting_keeps_the_rows_and_lists_the_folded_folders(lake, tmp_path, capsys):
-    for turn, key in enumerate("ab"):
+    for turn, key in enumerate("abc"):
         data_dir = write_tables(tmp_path / key, raw_notices=[record(turn, key)])
         main(["load", "--lake", lake.root, "--records", table_path(data_dir, "raw_notices")])
     main(["compact", "--lake", lake.root])
     listed = capsys.readouterr().out.splitlines()
     assert len(listed) == 2 and all(Path(path).is_dir() for path in listed)
-    assert rows_of(lake.silver.read(), KEY) == [("a",), ("b",)]
+    for file in set().union(*map(files_under, listed)):
+        file.write_bytes(b"spoiled on purpose")
+    assert rows_of(lake.silver.read(), KEY) == [("a",), ("b",), ("c",)]
+    assert rows_of(lake.silver.written_by(lake.silver.labels()[-1]), KEY) == [("c",)]
 
 
 def test_a_consumer_follows_the_raw_topic_of_the_lake(spark, lake):
