@@ -26,10 +26,11 @@ def corpus(spark, tmp_path_factory) -> str:
     texts = [prose(100, seed).replace(" ", " " if seed % 2 else "### ") for seed in range(40)]
     rows = [*enumerate(texts), (3, texts[3]), (40, texts[1]), (41, f"{texts[1]} one more word")]
     rows += [(42, f"{prose(80, seed=502)} {ITEM}"), (43, PRIVATE), (None, prose(70, seed=503))]
+    blank = [(44, None), (45, "")]
     return write_corpus(
         tmp_path_factory.mktemp("corpus"),
-        documents=[(doc_id, text, None, None, len(text)) for doc_id, text in rows] + [(44,)],
-        labels=[(seed, seed % 2) for seed in range(40)] + [(44, 0), (None, 1), (1, None)],
+        documents=[(doc_id, text, None, None, len(text)) for doc_id, text in rows] + blank,
+        labels=[(seed, seed % 2) for seed in range(40)] + [(45, 0), (None, 1), (1, None)],
         benchmark=[(7, ITEM), (8, None)],
         pages=[(1, "https://a.example.org/es/1"), (1, "https://a.example.org/es/1"), (None, None)],
     )
