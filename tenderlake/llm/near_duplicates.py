@@ -19,8 +19,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderlake.execution import written
-from tenderlake.llm.batches import Columns, private_name, to_list, whole_text, with_text_columns
+from tenderlake.llm.batches import (
+    Columns,
+    private_name,
+    stored,
+    to_list,
+    whole_text,
+    with_text_columns,
+)
 from tenderlake.llm.order_minhash import OrderMinHash, hashed_words, occurrence_labelled
 from tenderlake.operators.components import component_roots
 from tenderlake.operators.joins import lookup_join, salted_join
@@ -43,12 +49,12 @@ def near_duplicate_classes(
     only to the same words. Every row counts, and a class with only null ids has a null `class_id`.
     """
     texts = _classified_texts(docs, method, id_col, text_col)
-    classes = written(
+    classes = stored(
         texts.groupBy("class")
         .agg(F.min("id").alias("class_id"), F.sum("copies").alias("class_size"))
         .where(F.col("class_size") > 1)
     )
-    shared = written(
+    shared = stored(
         lookup_join(texts, classes, ["class"]).select(
             F.col("digest").alias(_DIGEST), F.struct("class_id", "class_size").alias(_ROW)
         )
@@ -75,13 +81,13 @@ def drop_near_duplicates(
     """
     texts = _classified_texts(docs, method, id_col, text_col)
     rank = F.struct(F.col("id").isNull(), "id", "digest")
-    keepers = written(
+    keepers = stored(
         texts.groupBy("class")
         .agg(F.min(rank).digest.alias("kept"), F.sum("copies").alias("rows"))
         .where(F.col("rows") > 1)
     )
     keep = F.struct((F.col("digest") == F.col("kept")).alias("text"), "id")
-    shared = written(
+    shared = stored(
         lookup_join(texts, keepers, ["class"]).select(
             F.col("digest").alias(_DIGEST), keep.alias(_KEEP)
         )
@@ -106,20 +112,21 @@ def _classified_texts(
     rows = docs.select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), _digest(text_col).alias("digest")
     )
-    texts = written(
+    texts = stored(
         with_text_columns(rows, "text", partial(_sketch, method), "length long, keys array<long>")
         .groupBy("digest")
         .agg(F.min("id"), F.count("*"), F.first("length"), F.first("keys"))
         .toDF("digest", "id", "copies", "length", "keys")
         .withColumn("node", F.monotonically_increasing_id())
     )
-    members = written(_shared_keys(texts.select("node", "length", F.explode("keys").alias("key"))))
-    words = _words_of(members.select("node").distinct(), texts, rows)
-
-    roots = _roots(_alike(_central_pairs(members, method), words, method))
-    unsettled = _in_mixed_groups(_with_class(members, roots)).select("node", "length", "class")
-    rare = _rare_shingles(unsettled.distinct().join(words, "node"), method)
-    links = _alike(_pairs_across_classes(rare, method), words, method)
+    members = stored(_shared_keys(texts.select("node", "length", F.explode("keys").alias("key"))))
+    weights = members.groupBy("node").agg(F.sum("count").alias("weight"))
+    nodes = stored(texts.drop("keys").join(weights, "node"))
+    words = _words_of(nodes, rows)
+
+    roots = _roots(_alike(_central_pairs(members, nodes, method), words, method))
+    unsettled = lookup_join(words, _unsettled(_with_class(members, roots)), ["node"])
+    links = _alike(_pairs_across_classes(_rare_shingles(unsettled, method), method), words, method)
     return _with_class(texts.drop("keys"), _roots(links.union(roots)))
 
 
@@ -130,36 +137,42 @@ def _sketch(method: OrderMinHash, texts: pa.Array) -> Columns:
 
 def _shared_keys(entries: DataFrame) -> DataFrame:
     """The entries whose `key` occurs more than once, with that `count`."""
-    shared = written(entries.groupBy("key").count().where(F.col("count") > 1))
+    shared = stored(entries.groupBy("key").count().where(F.col("count") > 1))
     return lookup_join(entries, shared, ["key"])
 
 
-def _words_of(nodes: DataFrame, texts: DataFrame, rows: DataFrame) -> DataFrame:
+def _words_of(nodes: DataFrame, rows: DataFrame) -> DataFrame:
     """The hashed `words` of the given nodes, each taken from its first row."""
     row = F.struct("digest", "id").alias("row")
-    wanted = written(texts.join(nodes, "node").select(row, "node"))
-    found = lookup_join(rows.select(row, "text"), wanted, ["row"])
+    found = lookup_join(rows.select(row, "text"), nodes.select(row, "node"), ["row"])
 
     def pack(texts: pa.Array) -> Columns:
         return {"words": [words.tobytes() for words in hashed_words(texts)]}
 
     packed = with_text_columns(found, "text", pack, "words binary")
-    return written(packed.select("node", "words").dropDuplicates(["node"]))
+    return stored(packed.select("node", "words").dropDuplicates(["node"]))
 
 
-def _central_pairs(members: DataFrame, method: OrderMinHash) -> DataFrame:
+def _central_pairs(members: DataFrame, nodes: DataFrame, method: OrderMinHash) -> DataFrame:
     """Each node with the centres of its buckets: the members whose own buckets are fullest."""
-    weighed = members.withColumn("weight", F.sum("count").over(Window.partitionBy("node")))
+    weighed = lookup_join(members, nodes.select("node", "weight"), ["node"])
     centre = F.max(F.struct("weight", "node", "length")).alias("centre")
     lengths = F.col("length"), F.col("centre.length")
     return (
-        lookup_join(members, written(weighed.groupBy("key").agg(centre)), ["key"])
+        lookup_join(members, stored(weighed.groupBy("key").agg(centre)), ["key"])
         .where(F.col("node") != F.col("centre.node"))
         .where(_suffices(F.least(*lengths), F.greatest(*lengths), method))
         .select("node", F.col("centre.node").alias("other"))
     )
 
 
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The nodes that share a bucket with a node of another class."""
+    classes = members.groupBy("key").agg((F.min("class") < F.max("class")).alias("are_several"))
+    mixed = lookup_join(members, stored(classes.where("are_several")), ["key"])
+    return stored(mixed.select("node", "length", "class").distinct())
+
+
 def _rare_shingles(nodes: DataFrame, method: OrderMinHash) -> DataFrame:
     """The shingles of each node that can be the rarest one it shares with an alike node.
 
@@ -171,11 +184,10 @@ def _rare_shingles(nodes: DataFrame, method: OrderMinHash) -> DataFrame:
         keys = [occurrence_labelled(one).view(np.int64) for one in _shingles(method, words)]
         return pa.array(keys, pa.list_(pa.int64()))
 
-    spread = written(nodes).repartition(nodes.sparkSession.sparkContext.defaultParallelism)
-    keys = written(spread.withColumn("keys", labelled("words")).drop("words"))
+    keys = stored(nodes.withColumn("keys", labelled("words")).drop("words"))
     shingles = keys.select("node", "length", "class", F.explode("keys").alias("key"))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "key")
-    return written(
+    return stored(
         _shared_keys(shingles)
         .withColumn("rest", F.row_number().over(commonest_first))
         .where(_suffices(F.col("rest"), F.col("length"), method))
@@ -193,12 +205,12 @@ def _in_mixed_groups(entries: DataFrame) -> DataFrame:
         .where(F.col("n") > 1)
         .drop("n")
     )
-    return lookup_join(entries, written(mixed), ["key"])
+    return lookup_join(entries, stored(mixed), ["key"])
 
 
 def _pairs_across_classes(rare: DataFrame, method: OrderMinHash) -> DataFrame:
     """Nodes of different classes that share a rare shingle. A largest class never meets itself."""
-    entries = written(_in_mixed_groups(rare))
+    entries = stored(_in_mixed_groups(rare))
     is_in_largest = F.col("class") == F.col("largest")
     outsiders = entries.where(~is_in_largest).select(
         "key", F.struct("node", "class", "length", "rest").alias("other")
@@ -225,8 +237,8 @@ def _alike(pairs: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFram
         verdicts = map(method.are_alike, _shingles(method, ones), _shingles(method, others))
         return pa.array(verdicts, pa.bool_())
 
-    return written(
-        salted_join(written(pairs.distinct()), words.toDF("other", "other_words"), ["other"])
+    return stored(
+        salted_join(stored(pairs.distinct()), words.toDF("other", "other_words"), ["other"])
         .join(words, "node")
         .where(are_alike.asNondeterministic()("words", "other_words"))
         .select("node", "other")
@@ -238,14 +250,15 @@ def _shingles(method: OrderMinHash, packed: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _with_class(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = nodes.join(roots, "node", "left")
+    joined = lookup_join(nodes, roots, ["node"], "left")
     return joined.withColumn("class", F.coalesce("root", "node")).drop("root")
 
 
 def _roots(links: DataFrame) -> DataFrame:
     """Connected components. Each task first contracts a bounded share, which saves passes."""
     tasks = max(math.ceil(links.count() / _LINKS_PER_TASK), 1)
-    return component_roots(links.repartition(tasks).mapInArrow(_contract, "node long, root long"))
+    forest = links.repartition(tasks).mapInArrow(_contract, "node long, root long")
+    return component_roots(forest) if tasks > 1 else stored(forest)
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
