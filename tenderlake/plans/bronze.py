@@ -58,7 +58,7 @@ def ingest_fetches(
         ingested[batch.label] = _items(spread(nearby).join(wanted, "fetch_id"), layout)
         _store_and_publish(lake, ingested[batch.label], batch.label)
 
-    stream = admitted.stream_files(maxBytesPerTrigger=most * _BYTES_PER_FETCH)
+    stream = admitted.stream(maxBytesPerTrigger=most * _BYTES_PER_FETCH)
     drain(stream, lake.position("bronze"), ingest)
     return Receipt({BRONZE: lambda: _upserted(lake, ingested)})
 

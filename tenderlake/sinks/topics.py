@@ -53,10 +53,11 @@ class FolderTopic(Log):
         }
         self.append(messages.withColumns(place), label)
 
-    def stream(self, limit: BatchLimit | None = None) -> DataFrame:
+    def stream(self, limit: BatchLimit | None = None, **options) -> DataFrame:
         """All messages as a stream. Batches under a `limit` are whole files, in no fixed order."""
-        options = {"maxBytesPerTrigger": limit.bytes} if limit else {}
-        return self.stream_files(**options)
+        if limit:
+            options["maxBytesPerTrigger"] = limit.bytes
+        return super().stream(**options)
 
 
 class KafkaTopic:
