@@ -26,7 +26,7 @@ BLOCK_WORDS = 1024
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 _WINDOWS_PER_MEETING = 2_000_000
 _ROUTES_PER_HOLDER = 256
-# A larger corpus is dealt out in several rounds, so that parcels do not shrink to single windows.
+# A larger corpus is dealt out in several steps, so that parcels do not shrink to single windows.
 _PARCELS_PER_DEAL = 8192
 _PARCELS = "task int, windows binary, routes binary"
 _ENDS = ("id", "block", "earlier_id", "earlier_block")
@@ -48,10 +48,12 @@ def repeat_routes(texts: DataFrame, width: int) -> DataFrame:
     while spreads[0] * _PARCELS_PER_DEAL < buckets:
         spreads.insert(0, spreads[0] * _PARCELS_PER_DEAL)
 
+    # What a task deals out depends on the order of its input, which a retry must therefore repeat.
+    texts = texts.sortWithinPartitions("id", "text")
     parcels = flat_map_texts(texts, partial(_fingerprint, width, buckets, spreads[0]), _PARCELS)
     for spread in spreads[1:]:
-        forward = partial(_forward, buckets, spread)
-        parcels = parcels.repartitionById(buckets, "task").mapInArrow(forward, _PARCELS)
+        arrived = parcels.repartitionById(buckets, "task").sortWithinPartitions("windows", "routes")
+        parcels = arrived.mapInArrow(partial(_forward, buckets, spread), _PARCELS)
     return stored(
         parcels.repartitionById(buckets, "task")
         .mapInArrow(_settle, ", ".join(f"{name} long" for name in _COLUMNS))
