@@ -20,7 +20,7 @@ from tenderlake.schemas import VALUE
 _CONDITIONS = ("search_term", "valor_min", "valor_max", "active_from", "active_to")
 _PIECE_LENGTH = 4
 # A market is busy if its offers and its searches both exceed this share of a hot key's rows.
-_BUSY_SHARE = 0.02
+_BUSY_SHARE = 0.2
 # Values and times lie on lines of 2**24 steps. Cells grow fourfold from level to level.
 _LINE_BITS, _LEVEL_BITS = 24, 2
 
