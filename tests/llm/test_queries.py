@@ -62,6 +62,7 @@ def test_shard_records_have_their_size_and_checksum(spark, corpus):
     assert rows_of(shards, "doc_id", "size", "text_crc32", "law", "grown_shard") == [
         (43, len(PRIVATE.encode()) + 8, zlib.crc32(PRIVATE.encode()), "rows", None),
         (44, 8, 0, "rows", None),
+        (45, 8, 0, "rows", None),
     ]
 
 
