@@ -37,9 +37,10 @@ def _refresh(lake: Lake, label: str, zero_emptied: bool) -> None:
     shares, series = lake.monthly_shares, lake.gold(BY_MONTH)
     if label in series.labels():
         return
+    has_other_shares = shares.exists()
     shares.upsert(_moved_shares(lake, label), label)
     current = shares.written_by(label)
-    if shares.labels() != [label]:
+    if has_other_shares:
         months = shares.read(partitions=shares.partitions_written_by(label))
         touched = current.select(*BY_MONTH.keys).distinct()
         current = join_null_safe(months, touched, BY_MONTH.keys, "left_semi")
