@@ -154,6 +154,6 @@ def _shape(token: str) -> str:
 
 
 def _passed_check(text: str) -> int:
-    if re.fullmatch("[0-9 -]+", text):
+    if re.fullmatch("[0-9]+(?:[ -][0-9]+)*", text):
         return int(is_card_number(text))
     return 2 if is_ip_address(text) else 3 if is_iban(text) else 0

@@ -75,6 +75,7 @@ def test_the_model_adds_what_patterns_miss_and_spares_look_alikes(spark, pii_mod
         "Licensed under the Apache License, Version 2.0.",
         "In 1998 about 4,500 people paid $12.50 each, on pages 10-14.",
         "order 4111111111111112 was shipped at 12:30",
+        "columns 4111    1111    1111    1111 of a table",
         "The 3 Musketeers went to New York.",
     ]
     masked = by_id(redact_pii(documents(spark, [*cases, *clean]), pii_model), "text")
