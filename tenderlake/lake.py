@@ -152,7 +152,8 @@ class Lake:
         """Each agency's part of each monthly cell."""
         key = struct_of(uf=TEXT, ano=INT, mes=INT, cnpj_orgao=TEXT)
         schema = struct_of(key, notices=BIGINT, amount=AMOUNT)
-        return self.table("monthly_shares", schema, *key.names, partition=_purchase_year_partition())
+        by_year = _purchase_year_partition()
+        return self.table("monthly_shares", schema, *key.names, partition=by_year)
 
     @cached_property
     def sector_rules(self) -> KeyedTable:

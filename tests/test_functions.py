@@ -9,7 +9,7 @@ from tenderlake.functions.text import literal_pattern, words
 from tenderlake.operators.notices import with_sector
 from tests.building import frame, in_order, rows_of
 
-NAN, INFINITY = float("nan"), float("inf")
+NAN = float("nan")
 
 
 def assert_maps(spark, kind: str, expression, cases: list[tuple]) -> None:
