@@ -6,6 +6,7 @@ Chunks of a fixed size are judged as well, because a repetitive half and a rando
 out to an ordinary ratio.
 """
 
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -88,6 +89,12 @@ def apply_quality_rules(
     )
 
 
+def ratio_meter() -> Callable[[bytes], float]:
+    """A function from bytes to their Zstandard size per byte, without the frame; 1 for none."""
+    compress = zstandard.ZstdCompressor(level=_LEVEL, write_content_size=False).compress
+    return lambda data: (len(compress(data)) - _FRAME_BYTES) / len(data) if data else 1.0
+
+
 def _measure(rules: QualityRules, texts: pa.Array) -> Columns:
     words = split_words(texts)
     encoded = to_list(texts.cast(pa.large_binary()))
@@ -122,11 +129,7 @@ def _in_repeated_window(words: Words) -> np.ndarray:
 
 
 def _compression(rules: QualityRules, texts: list[bytes]) -> Columns:
-    compress = zstandard.ZstdCompressor(level=_LEVEL, write_content_size=False).compress
-    size = rules.chunk_bytes
-
-    def ratio(data: bytes) -> float:
-        return (len(compress(data)) - _FRAME_BYTES) / len(data) if data else 1.0
+    ratio, size = ratio_meter(), rules.chunk_bytes
 
     def chunk_ratios(text: bytes) -> list[float]:
         starts = [*range(0, len(text) - size, size), len(text) - size]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.llm import pii_patterns, secret_scan
 from tenderlake.llm.batches import whole_text
+from tenderlake.llm.compression_bands import fit_bands
 from tenderlake.llm.decontamination import find_contamination
 from tenderlake.llm.near_duplicates import near_duplicate_classes
 from tenderlake.llm.packing import pack_documents
@@ -115,8 +116,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its word statistics, how well it compresses, and whether it is kept."""
-    return apply_quality_rules(read_corpus_table(spark, data_dir, "documents")).select(
+    """Per document: its word statistics, its ratio, and its verdict under the corpus's bands."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return apply_quality_rules(docs, fit_bands(docs)).select(
         "doc_id",
         "n_words",
         "word_chars",
