@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.execution import written
 from tenderlake.llm.batches import private_name
-from tenderlake.llm.decontamination import drop_contaminated
+from tenderlake.llm.decontamination import drop_contaminated, item_passages
 from tenderlake.llm.near_duplicates import drop_near_duplicates
 from tenderlake.llm.packing import pack_documents
 from tenderlake.llm.pii import fit_pii_model, redact_pii
@@ -34,8 +34,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of `benchmark`, even an edited one."""
-    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold an item of `benchmark` or a long part of one, even edited."""
+    return drop_contaminated(docs, item_passages(read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

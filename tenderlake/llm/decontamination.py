@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.execution import written
@@ -27,6 +27,7 @@ from tenderlake.llm.words import Words, split_words, window_hashes
 from tenderlake.operators.joins import lookup_join
 
 ERROR_RATE = 0.2
+PASSAGE_WORDS = 64
 SHARD_BYTES = 16 << 20
 
 _DIGEST = private_name("digest")
@@ -73,6 +74,27 @@ def drop_contaminated(
     return lookup_join(keyed, found, [_DIGEST], "left_anti").drop(_DIGEST)
 
 
+def item_passages(benchmark: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
+    """The benchmark's items, and passages of the long ones, so that quoting a part counts too.
+
+    Passages keep their item's id and overlap by half, so a quotation of one and a half passages
+    always holds a whole one. The last ends with its item. A null text becomes the empty one.
+    """
+    if passage_words < 2:
+        raise ValueError("a passage has at least two words")
+    words = F.regexp_extract_all(whole_text("text"), F.lit(r"[^\p{Z}\t-\r]+"), 0)
+    last = F.greatest(F.size("words") - passage_words, F.lit(0))
+    step = passage_words // 2
+    starts = F.sequence(F.lit(0), last + step - 1, F.lit(step))
+
+    def passage(start: Column) -> Column:
+        return F.array_join(F.slice("words", F.least(start, last) + 1, passage_words), " ")
+
+    texts = F.array_union(F.array(F.array_join("words", " ")), F.transform(starts, passage))
+    split = benchmark.select("item_id", words.alias("words"))
+    return split.select("item_id", F.explode(texts).alias("text"))
+
+
 def _matches(
     docs: DataFrame, benchmark: DataFrame, error_rate: float, shard_bytes: int, text_col: str
 ) -> DataFrame:

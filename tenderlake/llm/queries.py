@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tenderlake.llm import pii_patterns, secret_scan
 from tenderlake.llm.batches import whole_text
 from tenderlake.llm.compression_bands import fit_bands
-from tenderlake.llm.decontamination import find_contamination
+from tenderlake.llm.decontamination import find_contamination, item_passages
 from tenderlake.llm.near_duplicates import near_duplicate_classes
 from tenderlake.llm.packing import pack_documents
 from tenderlake.llm.pii import find_pii, fit_pii_model
@@ -36,10 +36,11 @@ URL_RULES = (
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: whether it holds benchmark items, how many, and the closest one."""
+    """Per document: how many benchmark items it holds or quotes at length, and the closest."""
     docs = read_corpus_table(spark, data_dir, "documents")
+    items = item_passages(read_corpus_table(spark, data_dir, "benchmark"))
     closest = F.get("matches", 0)
-    return find_contamination(docs, read_corpus_table(spark, data_dir, "benchmark")).select(
+    return find_contamination(docs, items).select(
         "doc_id",
         "contaminated",
         F.size("matches").cast("bigint").alias("n_items"),

@@ -2,9 +2,9 @@ import random
 
 import pytest
 
-from tenderlake.llm.decontamination import drop_contaminated, find_contamination
-from tests.building import frame
-from tests.llm.corpora import by_id, documents, edit_distances, edited, prose
+from tenderlake.llm.decontamination import drop_contaminated, find_contamination, item_passages
+from tests.building import frame, rows_of
+from tests.llm.corpora import by_id, documents, edit_distances, edited, prose, words
 
 ITEMS = "item_id bigint, text string"
 
@@ -61,3 +61,23 @@ def test_an_item_without_an_id_still_counts_and_no_items_drop_nothing(spark):
     assert drop_contaminated(docs, frame(spark, ITEMS, [])).count() == 2
     with pytest.raises(ValueError):
         drop_contaminated(docs, frame(spark, ITEMS, []), error_rate=1)
+
+
+def test_long_items_stay_whole_and_gain_overlapping_passages(spark):
+    items = [(1, "a b\nc  d e f g"), (2, "a b c d"), (3, "a b c d e f"), (None, " a"), (5, None)]
+    assert rows_of(item_passages(frame(spark, ITEMS, items), passage_words=4)) == [
+        (None, "a"),
+        *[(1, "a b c d"), (1, "a b c d e f g"), (1, "c d e f"), (1, "d e f g")],
+        *[(2, "a b c d"), (3, "a b c d"), (3, "a b c d e f"), (3, "c d e f"), (5, "")],
+    ]
+    assert item_passages(frame(spark, ITEMS, [])).isEmpty()
+
+
+def test_an_edited_quotation_from_anywhere_in_a_long_item_is_found(spark):
+    draw, item = random.Random(1), words(500, seed=1)
+    quotations = [edited(item[start : start + 96], 10, draw) for start in range(405)]
+    texts = [f"{prose(20, seed=2)} {' '.join(quoted)}" for quoted in [*quotations, item[:40]]]
+    docs, benchmark = documents(spark, texts), frame(spark, ITEMS, [(7, " ".join(item))])
+    assert not any(matches(docs, benchmark))
+    found = [[item_id for _, item_id in row] for row in matches(docs, item_passages(benchmark))]
+    assert found == [[7]] * len(quotations) + [[]]
