@@ -25,6 +25,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.executorEnv.PYTHONPATH", str(Path(__file__).parents[1]))
+        .config("spark.stage.maxConsecutiveAttempts", "20")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
