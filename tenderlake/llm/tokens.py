@@ -18,7 +18,6 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
 # The bytes with which no white-space character starts in UTF-8.
 _STARTS_NO_SPACE = np.array([b > 0x20 and b not in (0xC2, 0xE1, 0xE2, 0xE3) for b in range(256)])
-_REMEMBERED_WORDS = 500_000
 
 
 class Vocabulary(NamedTuple):
@@ -37,46 +36,67 @@ class Vocabulary(NamedTuple):
         """The id that ends a document: the first one that the vocabulary leaves free."""
         return max(map(int, self.ranks.split()[1::2])) + 1
 
+    def ids(self) -> dict[bytes, int]:
+        """The id of each token."""
+        fields = self.ranks.split()
+        return dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
+
     def encoder(self) -> Callable[[str], list[int]]:
         """A function from a text to its ids. No string in the text has a special meaning."""
-        fields = self.ranks.split()
-        ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
-        return tiktoken.Encoding(
-            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        ).encode_ordinary
+        return _encoding(self.ids()).encode_ordinary
 
 
 class Tokenizer:
-    """A task's use of a vocabulary. The encoder is built when it is first needed."""
+    """A task's use of a vocabulary. Its tables are built when they are first needed."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._encode: Callable[[str], list[int]] | None = None
-        self._known: dict[str, int] = {}
+        self._tables: tuple[tiktoken.Encoding, np.ndarray] | None = None
 
     def encode(self, text: str) -> list[int]:
         """The token ids of a text."""
-        if self._encode is None:
-            self._encode = self._vocabulary.encoder()
-        return self._encode(text)
+        encoding, _ = self._loaded()
+        return encoding.encode_ordinary(text)
 
     def counts(self, texts: pa.Array) -> np.ndarray:
         """The exact number of tokens of each text, encoding each distinct word only once.
 
         No token reaches back over a space that is followed by something other than white space,
-        so texts may be cut before every such space.
+        so texts may be cut before every such space, and the cut words joined in any order.
         """
         data, offsets = utf8(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[np.flatnonzero((data[:-1] == ord(" ")) & _STARTS_NO_SPACE[data[1:]])] = True
+        opens_word = np.append((data[:-1] == ord(" ")) & _STARTS_NO_SPACE[data[1:]], [False] * 2)
+        opens_word[offsets - 1] = False
+        is_cut = opens_word.copy()
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
         words = words.dictionary_encode()
-        distinct = to_list(words.dictionary)
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        known = self._known
-        known.update((word, len(self.encode(word))) for word in distinct if word not in known)
-        sizes = np.fromiter(map(known.get, distinct), np.int64)[words.indices.to_numpy()]
-        return np.diff(offsets_of(sizes)[np.searchsorted(cuts, offsets)])
+        distinct, numbers = words.dictionary, words.indices.to_numpy()
+
+        is_joinable = np.zeros(len(distinct), bool)
+        is_joinable[numbers] = opens_word[cuts[:-1]]
+        sizes = np.zeros(len(distinct), np.int64)
+        sizes[is_joinable] = self._joined_counts(distinct.filter(is_joinable))
+        sizes[~is_joinable] = [*map(len, map(self.encode, to_list(distinct.filter(~is_joinable))))]
+        return np.diff(offsets_of(sizes[numbers])[np.searchsorted(cuts, offsets)])
+
+    def _joined_counts(self, words: pa.Array) -> np.ndarray:
+        """Encode all words in one call, and tell from the tokens' lengths where each word ends."""
+        encoding, token_bytes = self._loaded()
+        data, offsets = utf8(words)
+        ids = encoding.encode_ordinary(data.tobytes().decode())
+        return np.diff(np.searchsorted(offsets_of(token_bytes[ids]), offsets))
+
+    def _loaded(self) -> tuple[tiktoken.Encoding, np.ndarray]:
+        """The encoding, and the number of bytes of each token by its id."""
+        if self._tables is None:
+            ids = self._vocabulary.ids()
+            token_bytes = np.zeros(max(ids.values()) + 1, np.int64)
+            token_bytes[list(ids.values())] = list(map(len, ids))
+            self._tables = _encoding(ids), token_bytes
+        return self._tables
+
+
+def _encoding(ids: dict[bytes, int]) -> tiktoken.Encoding:
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ids, special_tokens={})
