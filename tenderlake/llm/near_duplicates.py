@@ -93,12 +93,17 @@ def drop_near_duplicates(
         )
     )
     is_keeper = F.col(_KEEP).text & F.col(_KEEP).id.eqNullSafe(F.col(id_col))
-    return (
-        lookup_join(docs.withColumn(_DIGEST, _digest(text_col)), shared, [_DIGEST], "left")
-        .where(F.col(_KEEP).isNull() | is_keeper)
-        .dropDuplicates([_DIGEST])
-        .drop(_DIGEST, _KEEP)
-    )
+    keyed = docs.withColumn(_DIGEST, _digest(text_col))
+    kept = lookup_join(keyed, shared, [_DIGEST], "left").where(F.col(_KEEP).isNull() | is_keeper)
+    # Only rows that share an id can tie, and settling ties shuffles every kept text.
+    if _has_repeats(docs, id_col):
+        kept = kept.dropDuplicates([_DIGEST])
+    return kept.drop(_DIGEST, _KEEP)
+
+
+def _has_repeats(rows: DataFrame, column: str) -> bool:
+    counts = rows.groupBy(F.col(column).alias("value")).count()
+    return not counts.where(F.col("count") > 1).isEmpty()
 
 
 def _digest(text_col: str) -> Column:
