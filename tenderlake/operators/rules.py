@@ -18,6 +18,8 @@ from tenderlake.operators.joins import salted_join
 MAX_INLINED_RULES = 500
 
 _WORD_CHARACTERS = r"\p{L}\p{Nd}"
+_WORD_START = rf"(?:\A|[^{_WORD_CHARACTERS}])"
+_WORD_END = f"(?![{_WORD_CHARACTERS}])"
 _OPENING_SIZE = 4
 _INLINED_RULE = "struct<rule_id: bigint, rule_label: string, term: string, pattern: string>"
 
@@ -82,44 +84,71 @@ def _match_inline(notices: DataFrame, rules: Sequence[Row]) -> DataFrame:
 
 
 def _pattern(rule: Row) -> str:
-    before = rf"(?:\A|[^{_WORD_CHARACTERS}])" if rule.starts_word else ""
-    after = f"(?![{_WORD_CHARACTERS}])" if rule.ends_word else ""
+    before = _WORD_START if rule.starts_word else ""
+    after = _WORD_END if rule.ends_word else ""
     return before + literal_pattern(rule.term) + after
 
 
 def _match_by_join(notices: DataFrame, rules: DataFrame) -> DataFrame:
-    """Look up the rules whose term could open at each place of a text, and test them there.
+    """Find the rules that each distinct text could match through its words, and test those.
 
-    A text that many notices share is searched once.
+    A term's anchor is its longest part between spaces. Wherever the term occurs, its anchor lies
+    within one word, so only the vocabulary is searched character by character.
     """
     notices = materialize(notices.withColumn("_digest", F.md5("_text")))
-    opening = F.substring("term", 1, _OPENING_SIZE)
-    terms = rules.where(is_filled("term")).withColumn("opening", opening)
-    longest, opening_sizes = terms.agg(
-        F.zeroifnull(F.max(F.length("term"))), F.collect_set(F.length("opening"))
-    ).first()
-
-    # An excerpt runs from the character before a place to the one after the longest term.
-    every_place = F.lit(f"(?s)(?=(.{{2,{longest + 2}}})).")
-    excerpts = F.regexp_extract_all(F.concat(F.lit(" "), "_text"), every_place, 1)
-    openings = F.array(*[F.substring("excerpt", 2, size) for size in opening_sizes])
-    texts = notices.select("_digest", "_text").distinct()
-    places = texts.select("_digest", F.explode(excerpts).alias("excerpt")).withColumn(
-        "opening", F.explode(openings.cast("array<string>"))
+    texts = materialize(notices.select("_digest", "_text").distinct())
+    words = texts.select("_digest", F.explode(F.array_distinct(_words("_text"))).alias("word"))
+    longest = F.array_max(F.transform(_words("term"), lambda word: F.struct(F.length(word), word)))
+    anchor = longest.cast("struct<size: int, word: string>").word
+    terms = rules.where(is_filled("term")).withColumn("anchor", anchor)
+
+    anchored = materialize(_anchors_within(words.select("word").distinct(), terms))
+    candidates = (
+        salted_join(words.withColumn("word", F.xxhash64("word")), anchored, ["word"])
+        .groupBy("_digest")
+        .agg(F.collect_set("term").alias("terms"))
     )
+    present = F.filter("terms", lambda term: F.contains("_text", term))
+    occurrences = texts.join(candidates, "_digest").withColumn("term", F.explode(present))
+    found = materialize(occurrences.select("_digest", "term", _word_bounds().alias("bounds")))
 
-    size, in_word = F.length("term"), f"[{_WORD_CHARACTERS}]"
-    found = (
-        (F.substring("excerpt", 2, size) == F.col("term"))
-        & ~(F.col("starts_word") & F.substring("excerpt", 1, 1).rlike(in_word))
-        & ~(F.col("ends_word") & F.substring("excerpt", size + 2, 1).rlike(in_word))
-    )
+    needed = F.col("starts_word").cast("int") + F.col("ends_word").cast("int")
     winners = (
-        salted_join(places, terms, ["opening"])
-        .where(found)
+        salted_join(found, terms, ["term"])
+        .where(F.col("bounds") >= needed)
         .groupBy("_digest", "rule_set")
         .agg(F.min(F.struct("priority", "rule_id", "rule_label")).alias("_winner"))
     )
     set_names = rules.agg(F.collect_set("rule_set")).scalar()
     per_set = notices.withColumn("_sets", set_names).withColumn("rule_set", F.explode("_sets"))
     return salted_join(per_set, winners, ["_digest", "rule_set"], "left")
+
+
+def _words(column: str) -> Column:
+    """The runs of characters between spaces, and each space by itself."""
+    return F.regexp_extract_all(column, F.lit("[^ ]+| "), 0)
+
+
+def _anchors_within(vocabulary: DataFrame, terms: DataFrame) -> DataFrame:
+    """The hash of each `word` with every `term` whose anchor it holds, found by its opening."""
+    opening = F.substring("anchor", 1, _OPENING_SIZE).alias("opening")
+    anchors = terms.select("term", "anchor", opening).distinct()
+    longest, opening_sizes = anchors.agg(
+        F.max(F.length("anchor")), F.collect_set(F.length("opening"))
+    ).first()
+
+    excerpts = F.regexp_extract_all("word", F.lit(f"(?s)(?=(.{{1,{longest or 1}}}))."), 1)
+    openings = F.array(*[F.substring("excerpt", 1, size) for size in opening_sizes])
+    places = vocabulary.select(
+        F.xxhash64("word").alias("word"), F.explode(excerpts).alias("excerpt")
+    ).withColumn("opening", F.explode(openings.cast("array<string>")))
+    holding = salted_join(places, anchors, ["opening"]).where(F.startswith("excerpt", "anchor"))
+    return holding.select("word", "term").distinct()
+
+
+def _word_bounds() -> Column:
+    """2 if `term` stands in the text as a whole word, 1 if it at least starts one, else 0."""
+    literal = F.regexp_replace("term", r"\p{Punct}", r"\\$0")
+    starting = F.concat(F.lit(_WORD_START), literal)
+    whole = F.concat(starting, F.lit(_WORD_END))
+    return F.when(F.rlike("_text", whole), 2).when(F.rlike("_text", starting), 1).otherwise(0)

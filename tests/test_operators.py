@@ -167,3 +167,21 @@ def test_rules_match_literally_by_priority_and_word_bounds(spark, max_inlined_ru
     assert Counter(rows_of(unknown, "rule_set", "rule_label")) == {
         ("unknown", "Outros"): len(RULE_CASES)
     }
+
+
+def test_joined_rules_equal_inlined_ones_on_awkward_terms(spark, either_path):
+    draw = random.Random(1)
+    parts = ["a", "ab", "É", "𝒜", "📌", "7", " ", " ", "\n", ".", "(", "+", "$", "\\", "\\E", "#"]
+
+    def text(most: int) -> str:
+        return "".join(draw.choices(parts, k=draw.randint(1, most)))
+
+    modes = ["word", "word_start", "anywhere"]
+    rows = [(n, f"set {n % 40}", n % 7, f"label {n}", text(4), modes[n % 3]) for n in range(200)]
+    rules = frame(spark, SECTOR_RULE, rows)
+    texts = [text(40) for _ in range(150)]
+    notices = frame(spark, f"{KEY} int, objeto_compra string", enumerate(texts))
+
+    inlined, joined = (classify_by_rules(notices, rules, None, most) for most in (500, 0))
+    assert inlined.select("rule_id").distinct().count() > 50
+    assert rows_of(joined) == rows_of(inlined)
