@@ -12,7 +12,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self, below: str = "") -> list[str]:
@@ -22,6 +23,14 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(root))
 
+    def parquet_rows(self, name: str) -> int:
+        """The number of rows that a Parquet file's footer states. No job is run."""
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        inputs = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+        file = inputs.fromPath(self._hadoop_path(f"{self.path}/{name}"), self._fs.getConf())
+        with closing(reader.open(file)) as footer:
+            return footer.getRecordCount()
+
     @contextmanager
     def draft(self) -> Iterator[str]:
         """A new hidden path to write to. What was not published from it is removed afterwards."""

@@ -118,10 +118,11 @@ class Log:
 
     def _is_empty(self, draft: str) -> bool:
         """Spark writes at most one file without rows, so only a lone file needs a look."""
-        names = self._folder.names(draft.removeprefix(self.path))
-        entries = [name for name in names if not name.startswith(("_", "."))]
-        is_lone_file = len(entries) == 1 and self._partition is None
-        return self.scan(draft).isEmpty() if is_lone_file else not entries
+        below = draft.removeprefix(self.path)
+        entries = [name for name in self._folder.names(below) if not name.startswith(("_", "."))]
+        if len(entries) == 1 and self._partition is None:
+            return self._folder.parquet_rows(f"{below}/{entries[0]}") == 0
+        return not entries
 
 
 def next_number(segments: Sequence[Segment]) -> int:
