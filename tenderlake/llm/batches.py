@@ -64,7 +64,10 @@ def run_members(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive row ranges of at most `SLICE_BYTES`. A longer text gets a range of its own."""
+    """Consecutive row ranges of at most `SLICE_BYTES`. A longer text gets a range of its own.
+
+    After the last one, Arrow gives back its freed memory, which an idle worker would keep.
+    """
     _, offsets = utf8(texts)
     start = 0
     while start < len(texts):
@@ -72,6 +75,7 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
         stop = max(fitting, start + 1)
         yield slice(start, stop)
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def with_text_columns(
