@@ -1,14 +1,14 @@
 """Figures by state and sector, beyond the five Gold tables. All take current notices."""
 
 from collections.abc import Mapping
-from itertools import combinations
+from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderlake.execution import materialize
+from tenderlake.execution import materialize, written
 from tenderlake.functions.money import amount_of, as_double, sum_amounts, sum_values, to_cents
-from tenderlake.operators.gold import grouping_set_name, with_dimensions
+from tenderlake.operators.gold import with_dimensions
 from tenderlake.operators.joins import join_null_safe
 from tenderlake.operators.notices import dated
 from tenderlake.operators.versions import top_per_group
@@ -20,29 +20,42 @@ QUANTILES = {"p25": 0.25, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 _CUBE = ("uf", "ramo_mei", "faixa_valor", "situacao_nome")
 
 
-def dashboard_cube(notices: DataFrame) -> DataFrame:
+def dashboard_cube(notices: DataFrame, rows_per_task: int = 50_000) -> DataFrame:
     """Totals and exact distinct agencies for all 16 subsets of state, sector, band and status.
 
-    Notices are first reduced per agency, so that far fewer rows are repeated 16 times.
+    Notices are reduced per agency and cell into the shared folder. Totals are rolled up from the
+    finest cells. Distinct counts cannot be, so whole agencies are dealt out to tasks of about
+    `rows_per_task` reduced rows, whose counts add up. More input makes more tasks, not larger ones.
     """
-    subsets = {
-        ",".join(subset): subset
-        for size in range(len(_CUBE) + 1)
-        for subset in combinations(_CUBE, size)
-    }
-    cube = (
+    per_agency = written(
         with_dimensions(notices)
         .groupBy(*_CUBE, AGENCY)
         .agg(F.count("*").alias("notices"), sum_values(VALUE).alias("amount"))
-        .cube(*_CUBE)
+    )
+    totals = per_agency.groupBy(*_CUBE).agg(
+        F.sum("notices").alias("notices"), sum_amounts(F.col("amount")).alias("amount")
+    )
+    # Left to itself, Spark would size these tasks for the rows before they are repeated 16 times.
+    cores = notices.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, ceil(per_agency.count() / rows_per_task))
+    agencies = (
+        _in_every_subset(per_agency.select(*_CUBE, AGENCY).repartition(tasks, AGENCY))
+        .distinct()
+        .groupBy("subset", *_CUBE)
+        .agg(F.count(AGENCY).alias("agencies"))
+    )
+    cube = (
+        _in_every_subset(totals)
+        .unionByName(agencies, allowMissingColumns=True)
+        .groupBy("subset", *_CUBE)
         .agg(
-            grouping_set_name(subsets, _CUBE).alias("grouped_by"),
             F.sum("notices").alias("total_contratacoes"),
             to_cents(sum_amounts(F.col("amount"))).alias("valor_total"),
-            F.count_distinct(AGENCY).alias("orgaos_distintos"),
+            F.sum("agencies").alias("orgaos_distintos"),
         )
     )
-    return cube.select("grouped_by", *cube.drop("grouped_by").columns)
+    grouped_by = F.concat_ws(",", *[F.when(_is_in_subset(name), name) for name in _CUBE])
+    return cube.select(grouped_by.alias("grouped_by"), *cube.drop("subset").columns)
 
 
 def monthly_trend(notices: DataFrame) -> DataFrame:
@@ -149,3 +162,17 @@ def value_quantiles(
             *[estimates[place].alias(name) for place, name in enumerate(quantiles)],
         )
     )
+
+
+def _in_every_subset(rows: DataFrame) -> DataFrame:
+    """Each row once per `subset` of the cube's dimensions, with null in the other dimensions.
+
+    Unlike `cube`, this lets Spark go on using the partitioning of `rows` by any other column.
+    """
+    repeated = rows.withColumn("subset", F.explode(F.lit(list(range(2 ** len(_CUBE))))))
+    return repeated.withColumns({name: F.when(_is_in_subset(name), F.col(name)) for name in _CUBE})
+
+
+def _is_in_subset(dimension: str) -> Column:
+    """Whether `subset`, which has one bit per dimension of the cube, holds this one."""
+    return F.col("subset").bitwiseAND(1 << _CUBE.index(dimension)) != 0

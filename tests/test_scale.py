@@ -1,13 +1,18 @@
 """Properties of plans and files that small inputs would never miss, but large ones depend on."""
 
 import re
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
 
 from tenderlake.queries.catalog import all_queries
+from tenderlake.queries.inputs import read_notices
+from tenderlake.queries.statements import statements
+from tenderlake.reports.markets import dashboard_cube
 from tenderlake.streaming.relay import drop_redeliveries
-from tests.building import at, files_under, message, messages
+from tests.building import at, files_under, message, messages, record, write_tables
+from tests.comparing import assert_same_result, run_sql
 
 QUERIES = all_queries()
 
@@ -62,6 +67,28 @@ def test_the_pages_of_one_run_are_listed_by_many_tasks(plan_of):
     assert re.search(r"hashpartitioning\(run_id#\w+, block_start#", plan_of("missing_pages"))
 
 
+def test_the_cube_shuffles_no_row_per_agency_and_subset(plan_of):
+    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", plan_of("gold_dashboard_cube"))
+    assert [re.sub(r"#\w+", "", key) for key in keys if "cnpj_orgao" in key] == ["cnpj_orgao"]
+
+
+@pytest.mark.parametrize("rows_per_task", [2, 6])
+def test_the_cube_counts_agencies_exactly_in_tasks_of_a_set_size(
+    spark, tmp_path, capsys, rows_per_task
+):
+    agencies = [None, *map(str, range(1, 2 * spark.sparkContext.defaultParallelism))]
+    cells = list(product(agencies, ["SP", "RJ", None], ["Divulgada", None]))
+    landed = [
+        record(number, f"n{number}", agency=agency, uf=uf, status=status)
+        for number, (agency, uf, status) in enumerate(cells * 2)
+    ]
+    tables = write_tables(tmp_path, raw_notices=landed)
+    cube = dashboard_cube(read_notices(spark, tables), rows_per_task)
+    cube.explain()
+    assert f", {len(cells) // rows_per_task}), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert_same_result(cube, run_sql(statements()["gold_dashboard_cube"], tables))
+
+
 @pytest.mark.parametrize("name", ["decode_raw_messages", "scan_paged_envelopes", "upsert_new_rows"])
 def test_json_is_parsed_once_per_row(plan_of, name):
     assert plan_of(name).count("from_json(") == 1
