@@ -31,8 +31,11 @@ def compare_with_stored(
 
     `stored` is null for a new key. Only columns that the incoming row carries are compared,
     except those in `ignore`; null equals null. The names come sorted.
+
+    Both sides are shuffled by key and never broadcast. Spark takes rows decoded from JSON for a
+    small fraction of their size, and would send even a large table through one machine.
     """
-    packed = stored.select(*keys, F.struct(*stored.columns).alias("stored"))
+    packed = stored.select(*keys, F.struct(*stored.columns).alias("stored")).hint("merge")
     differences = [
         F.when(~F.col(column).eqNullSafe(F.col(f"stored.{column}")), column)
         for column in sorted(set(incoming.columns) - {*keys, *ignore})

@@ -1,17 +1,19 @@
 """Properties of plans and files that small inputs would never miss, but large ones depend on."""
 
+import json
 import re
 from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
 
+from tenderlake.execution import setting
 from tenderlake.queries.catalog import all_queries
 from tenderlake.queries.inputs import read_notices
 from tenderlake.queries.statements import statements
 from tenderlake.reports.markets import dashboard_cube
 from tenderlake.streaming.relay import drop_redeliveries
-from tests.building import at, files_under, message, messages, record, write_tables
+from tests.building import at, files_under, message, messages, raw, record, rows_of, write_tables
 from tests.comparing import assert_same_result, run_sql
 
 QUERIES = all_queries()
@@ -94,6 +96,21 @@ def test_json_is_parsed_once_per_row(plan_of, name):
     assert plan_of(name).count("from_json(") == 1
 
 
+def test_a_merge_preview_broadcasts_no_table_that_exceeds_the_threshold(spark, tmp_path, capsys):
+    keys = [f"n{number}" for number in range(200)]
+    tables = write_tables(
+        tmp_path,
+        raw_messages=[message(offset, raw(key, "Revogada")) for offset, key in enumerate(keys)],
+        bronze_docs=[(key, json.dumps(raw(key))) for key in keys],
+    )
+    half = (tmp_path / "bronze_docs.parquet").stat().st_size // 2
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", str(half)):
+        changed = QUERIES["upsert_changed_rows"](spark, tables)
+        changed.explain()
+        assert "BroadcastExchange" not in capsys.readouterr().out
+        assert rows_of(changed, "changed_fields") == [("situacao_nome",)] * len(keys)
+
+
 def test_what_a_stream_writes_can_be_skipped_by_time(spark, lake):
     setting = "spark.sql.parquet.outputTimestampType"
     callers_choice = spark.conf.get(setting)
